@@ -56,6 +56,7 @@ class CleanedFolder:
 
         With ``modified_before``, files that were last changed from that time on are left for later.
         """
+        self.outputs.open()
         listing = landing.listing()
         if modified_before:
             listing = listing.where(F.col("modified_at") < time_literal(modified_before))
@@ -85,7 +86,7 @@ class CleanedFolder:
 
     def export_csv(self, folder: str) -> None:
         """Copy the outputs to headed CSV files, for tools that cannot read Parquet."""
-        column, expression = self.outputs.partitioning
+        column, expression, _ = self.outputs.partitioning
         trips = self.read().withColumn(column, F.expr(expression)).drop("source_file")
         write_headed_csv(trips, folder, column)
 

@@ -29,10 +29,14 @@ log = logging.getLogger(__name__)
 
 def standardize_features(rides: DataFrame, scaling_path: str) -> DataFrame:
     """Fit and save the scaling, and return the rides with their scaled features."""
+    rides = rides.select("ride_id", *FEATURES)
+    usable, skipped = rides.agg(F.count_if(has_features()), F.count_if(~has_features())).first()
+    log.info("Scaling %d rides and skipping %d for null features", usable, skipped)
+    if not usable:
+        return rides.limit(0).withColumns({f"scaled_{name}": F.lit(0.0) for name in FEATURES})
     scaling = fit_scaling(rides)
     scaling.write().overwrite().save(scaling_path)
-    log.info("Skipped %d rides for null features", rides.where(~has_features()).count())
-    return with_scaled_features(rides.select("ride_id", *FEATURES), scaling)
+    return with_scaled_features(rides, scaling)
 
 
 def train(rides: DataFrame, store: ModelStore) -> str:

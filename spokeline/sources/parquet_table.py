@@ -20,15 +20,20 @@ UNDATED = "undated"
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided: the name of the folder column, and the SQL text for its value."""
+    """How a table is divided: the name of the folder column, and the SQL text for its value.
+
+    A new table gets an empty file in the partition ``initial``, which tells tools its columns.
+    """
 
     column: str
     expression: str
+    initial: str | None = None
 
 
 def by_month(time_column: str) -> Partitioning:
     """One partition per calendar month, such as ``2024-02``, and one for rows without a time."""
-    return Partitioning("period", f"coalesce(date_format({time_column}, 'yyyy-MM'), '{UNDATED}')")
+    month = f"coalesce(date_format({time_column}, 'yyyy-MM'), '{UNDATED}')"
+    return Partitioning("period", month, initial=UNDATED)
 
 
 class ParquetTable:
@@ -60,7 +65,9 @@ class ParquetTable:
             if self._files.exists(f"{folder}/change.json"):
                 self._apply(folder, json.loads(self._files.read_text(f"{folder}/change.json")))
         if not self._files.exists(self.path):
-            self.write_empty(UNDATED if self.partitioning else None)
+            self._files.make_folder(self.path)
+            if not self.partitioning or self.partitioning.initial:
+                self.write_empty(self.partitioning and self.partitioning.initial)
         return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -151,7 +158,7 @@ class ParquetTable:
         rows = conform(rows, self.schema)
         measures = {"rows": F.count(F.lit(1))}
         if self.partitioning:
-            column, expression = self.partitioning
+            column, expression, _ = self.partitioning
             # Rebalancing merges small partitions into few files and splits large ones over tasks.
             rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
             measures["partitions"] = F.collect_set(column)
