@@ -11,70 +11,71 @@ from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.functions.measures import row_count
-from spokeline.functions.times import time_literal
 from spokeline.operators.cleaning import clean_trips
-from spokeline.operators.frames import first_per_key
+from spokeline.parallel import side_by_side
+from spokeline.sources.files import Files
+from spokeline.sources.finished_files import FinishedFiles
+from spokeline.sources.journal import EVERYTHING, Journal
 from spokeline.sources.landing import CsvLanding, Landing, write_headed_csv
 from spokeline.sources.parquet_table import ParquetTable, Partitioning
 from spokeline.sources.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
-OUTPUT_PREFIX = "cleaned_"
+# A task reads from few files, so the outputs are written without a shuffle.
+_BY_FILE = Partitioning("cleaned", "source_file", separator="_", rebalance=False)
 
 
 class CleanedFolder:
-    """A Parquet table with a partition ``output=cleaned_<name>`` for each delivered file.
+    """A folder with the Parquet output ``cleaned_<name>`` for each delivered file.
 
-    The record of which files have been cleaned lies beside it, in ``<folder>.finished``.
+    The record of which files ``refresh`` has cleaned lies beside it, in ``<folder>.finished``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        by_file = Partitioning("output", f"concat('{OUTPUT_PREFIX}', source_file)")
-        self.outputs = ParquetTable(spark, folder, schemas.CLEANED_TRIPS, by_file)
-        record = schemas.struct(schemas.TRIP_FILES, written_in_run=schemas.INT)
-        self._finished = ParquetTable(spark, f"{self.outputs.path}.finished", record)
+        self.spark = spark
+        self.path = folder.rstrip("/")
+        self.outputs = ParquetTable(spark, self.path, schemas.CLEANED_TRIPS, _BY_FILE)
+        self.finished = FinishedFiles(spark, f"{self.path}.finished")
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The cleaned trips of the named files, or of all."""
-        return self.outputs.read(None if names is None else _output_names(names))
+        return self.outputs.read(names)
 
-    def write(self, raw: DataFrame, names: Collection[str] = ()) -> int:
-        """Clean raw trips in one pass, replace the outputs of their files, and return the row count.
+    def write(
+        self, raw: DataFrame, names: Collection[str] = (), quarantine: Quarantine | None = None
+    ) -> int:
+        """Clean raw trips, replace the outputs of their files, and return the rows kept.
 
-        The files in ``names`` get an output even if none of their rows survives.
+        The files in ``names`` get an output even if none of their rows survives. The rows that
+        are dropped go to the ``quarantine``, if there is one.
         """
-        rows = self.outputs.overwrite_partitions(clean_trips(raw), stale=_output_names(names))
-        for output in _output_names(names):
-            if not self.outputs.has_partition(output):
-                self.outputs.write_empty(output)
-        log.info("Wrote %d cleaned trips to %s", rows, self.outputs.path)
+        rows, _ = side_by_side(
+            self.spark,
+            lambda: self.outputs.replace_partitions(clean_trips(raw), names),
+            lambda: quarantine and quarantine.keep_rejected(raw, names),
+        )
+        for name in names:
+            self.outputs.create_partition(name)
+        log.info("Wrote %d cleaned trips to %s", rows, self.path)
         return rows
 
-    def refresh(self, landing: Landing, modified_before: datetime | None = None) -> list[str]:
-        """Clean the files that are new or have changed since the last run, and return their names.
+    def refresh(
+        self,
+        landing: Landing,
+        quarantine: Quarantine | None = None,
+        modified_before: datetime | None = None,
+    ) -> list[str]:
+        """Clean the files that are new or have changed since the last run; return their names.
 
-        With ``modified_before``, files that were last changed from that time on are left for later.
+        With ``modified_before``, files that were changed from that time on are left for later.
         """
         self.outputs.open()
-        listing = landing.listing()
-        if modified_before:
-            listing = listing.where(F.col("modified_at") < time_literal(modified_before))
-        finished = self.finished()
-        pending = listing.join(finished, ["file_name", "modified_at"], "left_anti")
-        names = sorted(row.file_name for row in pending.select("file_name").collect())
-        if names:
-            self.write(landing.trips(names), names)
-            # Recorded last, so that files are cleaned again if the run stops before this line.
-            run = finished.agg(F.zeroifnull(F.max("written_in_run")) + 1).scalar()
-            self._finished.append(pending.withColumn("written_in_run", run))
-        log.info("%d files were new or changed", len(names))
+        with self.finished.changes(landing, modified_before) as names:
+            if names:
+                self.write(landing.trips(names), names, quarantine)
         return names
 
-    def finished(self) -> DataFrame:
-        """Each file that ``refresh`` has cleaned: as modified when, and in which run."""
-        return first_per_key(self._finished.open().read(), ["file_name"], [F.desc("written_in_run")])
-
     def inventory(self) -> DataFrame:
         """The finished files with the rows and minutes that their outputs hold."""
         sizes = (
@@ -82,30 +83,19 @@ class CleanedFolder:
             .groupBy(F.col("source_file").alias("file_name"))
             .agg(row_count("cleaned_rows"), F.sum("trip_duration_minutes").alias("total_minutes"))
         )
-        return self.finished().join(sizes, "file_name", "left").fillna(0)
+        return self.finished.read().join(sizes, "file_name", "left").fillna(0)
 
     def export_csv(self, folder: str) -> None:
         """Copy the outputs to headed CSV files, for tools that cannot read Parquet."""
-        column, expression, _ = self.outputs.partitioning
-        trips = self.read().withColumn(column, F.expr(expression)).drop("source_file")
-        write_headed_csv(trips, folder, column)
-
+        files = Files(self.spark)
+        trips = self.read().withColumnRenamed("source_file", _BY_FILE.column)
+        with Journal(files, folder.rstrip("/")).change() as change:
+            write_headed_csv(trips, change.staging, _BY_FILE.column)
+            _BY_FILE.name_folders(files, change.staging)
+            change.outdated.add(EVERYTHING)
 
-def clean_folder(
-    spark: SparkSession, input_folder: str, output_folder: str, quarantine_folder: str | None = None
-) -> int:
-    """Clean every CSV file of a folder, and return the number of rows kept.
 
-    What is not kept goes to the quarantine, by default ``<output_folder>.quarantine``.
-    """
-    cleaned = CleanedFolder(spark, output_folder)
-    quarantine = Quarantine(spark, quarantine_folder or f"{cleaned.outputs.path}.quarantine")
-    landing = CsvLanding(spark, input_folder, quarantine)
+def clean_folder(landing: CsvLanding, cleaned: CleanedFolder) -> int:
+    """Clean every CSV file of a landing folder, and return the number of rows kept."""
     names = landing.names()
-    raw = landing.trips(names)
-    quarantine.keep_rejected(raw, names)
-    return cleaned.write(raw, names)
-
-
-def _output_names(names: Collection[str]) -> list[str]:
-    return [OUTPUT_PREFIX + name for name in names]
+    return cleaned.write(landing.trips(names), names, landing.quarantine)

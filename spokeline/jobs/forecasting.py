@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from spokeline.functions.measures import error_summary, row_count
 from spokeline.functions.times import time_literal
 from spokeline.ml.demand import DemandHistory, DemandModel
 from spokeline.operators.frames import empty_frame
+from spokeline.parallel import side_by_side
 from spokeline.schemas import BIGINT, DATE, DOUBLE, TEXT
 from spokeline.sources.parquet_table import ParquetTable, Partitioning, publish
 
@@ -54,7 +55,7 @@ def forecast_next_week(
         return empty_frame(trips.sparkSession, forecasts.schema)
     version = f"demand-{history.last_date}"
     model = DemandModel.fit(history.before(week=1))
-    model.save(trips.sparkSession, f"{model_folder}/{version}.json")
+    model.save(trips.sparkSession, f"{model_folder}/{version}")
     rows = model.predict(history.grid(stations, week=1)).withColumns(
         {
             "forecast_id": F.concat_ws("/", F.lit(version), "forecast_date", "station_id"),
@@ -62,7 +63,7 @@ def forecast_next_week(
             "created_at": time_literal(run_time or history.last_date + timedelta(days=1)),
         }
     )
-    log.info("Issued %d forecasts as %s", forecasts.overwrite_partitions(rows, [version]), version)
+    log.info("Issued %d forecasts as %s", forecasts.replace_partitions(rows, [version]), version)
     return forecasts.read([version])
 
 
@@ -82,7 +83,9 @@ def backtest(trips: DataFrame, stations: DataFrame, folder: str, weeks: int = 3)
         named = rows.withColumns({"cutoff_date": F.lit(cutoff), "actual_demand": F.col("demand")})
         return named.select(*BACKTEST.names)
 
-    tested = publish(reduce(DataFrame.union, map(forecast, range(1 - weeks, 1))), f"{folder}/forecasts")
+    fits = (partial(forecast, week) for week in range(1 - weeks, 1))
+    forecasts = reduce(DataFrame.union, side_by_side(trips.sparkSession, *fits))
+    tested = publish(forecasts, f"{folder}/forecasts")
     scores = tested.groupBy("cutoff_date").agg(
         row_count("forecasts"),
         *error_summary(F.col("predicted_demand") - F.col("actual_demand")),

@@ -13,11 +13,12 @@ from spokeline import schemas
 from spokeline.functions.missing import any_null
 from spokeline.operators.cleaning import derived_columns
 from spokeline.operators.forecasts import newest_forecasts
-from spokeline.operators.repair import merge_sightings
+from spokeline.operators.register import merge_sightings
 from spokeline.operators.stations import station_day_totals
 from spokeline.schemas import BIGINT, DATE, DOUBLE, TEXT
 from spokeline.scratch import materialize
 from spokeline.sources.parquet_table import ParquetTable, by_month
+from spokeline.sources.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -35,32 +36,23 @@ STATION_DAY_SUMMARY = schemas.struct(
 )
 
 
-def backfill_month(warehouse: ParquetTable, month: date, quarantine_folder: str) -> int:
+def backfill_month(warehouse: ParquetTable, month: date, quarantine: Quarantine) -> int:
     """Recompute one month's derived columns, and move its unusable rows to the quarantine.
 
     Returns the number of rows that the month keeps. The files of other months are not opened.
     """
-    period = [f"{month:%Y-%m}"]
-    rows = warehouse.open().read(period)
+    period = f"{month:%Y-%m}"
     reason = F.when(any_null("ended_at", *schemas.ROUTE_COLUMNS), "missing_value").when(
         F.col("ended_at") <= F.col("started_at"), "non_positive_duration"
     )
-    judged = rows.withColumn("reason", reason)
-
-    # Saved before they are deleted, and only once if an earlier attempt stopped in between.
-    deleted = deleted_trips(warehouse.spark, quarantine_folder).open()
-    moved = deleted.append(judged.dropna(subset="reason").join(deleted.read(), "ride_id", "left_anti"))
-    kept = warehouse.replace(judged.where("reason IS NULL").withColumns(derived_columns()), period)
-    log.info("Repaired %d rows of %s and quarantined %d", kept, period[0], moved)
+    judged = warehouse.open().read([period]).withColumn("reason", reason)
+    moved = quarantine.keep_deleted(judged.where("reason IS NOT NULL"))
+    repaired = judged.where("reason IS NULL").withColumns(derived_columns())
+    kept = warehouse.replace_partitions(repaired, [period])
+    log.info("Repaired %d rows of %s and quarantined %d", kept, period, moved)
     return kept
 
 
-def deleted_trips(spark: SparkSession, quarantine_folder: str) -> ParquetTable:
-    """The quarantine's table of warehouse rows that a backfill took out."""
-    schema = schemas.struct(schemas.BIKE_TRIPS, reason=TEXT)
-    return ParquetTable(spark, f"{quarantine_folder}/deleted_trips", schema)
-
-
 def update_register(register: ParquetTable, raw: DataFrame, run_time: datetime) -> DataFrame:
     """Add unknown stations and take over new names. Returns the register with each ``action``."""
     merged = materialize(merge_sightings(register.open().read(), raw, run_time), "register")
@@ -94,7 +86,11 @@ class StationDaySummary:
 
     def report(self, load_id: str) -> DataFrame:
         """The summary, with the ``action`` that the latest load, ``load_id``, took on each row."""
-        action = F.when(F.col("last_load") != load_id, "unchanged").when(F.col("loads") > 1, "updated")
+        action = (
+            F.when(F.col("last_load") != load_id, "unchanged")
+            .when(F.col("loads") > 1, "updated")
+            .otherwise("inserted")
+        )
         return self.table.read().select(
             "start_station_id",
             "trip_date",
@@ -103,20 +99,23 @@ class StationDaySummary:
             "casual_trips",
             F.try_divide("total_minutes", "timed_trips").alias("avg_duration"),
             "max_duration",
-            action.otherwise("inserted").alias("action"),
+            action.alias("action"),
         )
 
 
 def merge_totals(
-    table: ParquetTable, totals: DataFrame, keys: Sequence[str], merges: Sequence[str], change_id: str
+    table: ParquetTable,
+    totals: DataFrame,
+    keys: Sequence[str],
+    merges: Sequence[str],
+    change_id: str,
 ) -> None:
     """Combine new totals with the stored ones by the SQL aggregates in ``merges``, exactly once."""
     if table.open().has_applied(change_id):
         return
     totals = materialize(totals, "new-totals")
-    partitions = table.partitions_of(totals)
-    both = table.read(partitions).unionByName(totals, allowMissingColumns=True)
-    table.replace(both.groupBy(*keys).agg(*map(F.expr, merges)), partitions, change_id)
+    both = table.read(table.partitions_of(totals)).unionByName(totals, allowMissingColumns=True)
+    table.replace_partitions(both.groupBy(*keys).agg(*map(F.expr, merges)), change_id=change_id)
 
 
 def current_forecasts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -128,4 +127,4 @@ def publish_forecasts(current: ParquetTable, issued: DataFrame) -> None:
     """Merge forecasts into the current ones. The newer wins, in whatever order they come."""
     candidates = materialize(newest_forecasts(issued), "new-forecasts")
     months = current.open().partitions_of(candidates)
-    current.replace(newest_forecasts(current.read(months).unionByName(candidates)), months)
+    current.replace_partitions(newest_forecasts(current.read(months).unionByName(candidates)))

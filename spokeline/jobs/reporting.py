@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators import charts
 from spokeline.operators.sketches import delivery_sketches, running_distincts
-from spokeline.scratch import materialize
-from spokeline.sources.parquet_table import ParquetTable, Partitioning, publish
+from spokeline.parallel import side_by_side
+from spokeline.scratch import materialize, scratch_scope
+from spokeline.sources.parquet_table import BY_DELIVERY, ParquetTable, publish
 
-# The columns that name a bar or cell of each chart.
-CHART_BUCKETS = {
-    "duration": ["bin"],
+# The columns that name a bar or cell of each chart that counts trips.
+COUNT_CHARTS = {
     "hour": ["hour"],
     "rider_type": ["member_casual"],
     "weekday_hour": ["day_of_week", "hour"],
@@ -26,31 +26,34 @@ def write_exploration(cleaned: DataFrame, folder: str) -> DataFrame:
 
     The ``duration`` table holds the bin edges, and ``duration_density`` the curve drawn over it.
     """
-    needed = cleaned.select("trip_duration_minutes", "hour", "member_casual", "day_of_week")
-    trips = materialize(needed, "exploration")
-    spread = charts.duration_spread(trips)
-    publish(charts.duration_density(trips, spread), f"{folder}/duration_density")
-
-    def buckets(chart: str) -> DataFrame:
-        columns = CHART_BUCKETS[chart]
-        if chart == "duration":
-            table = charts.duration_histogram(trips, spread)
-        else:
-            table = charts.trips_by(trips, *columns)
-        return publish(table, f"{folder}/{chart}").select(
+    spark = cleaned.sparkSession
+    with scratch_scope(spark):
+        needed = cleaned.select("trip_duration_minutes", "hour", "member_casual", "day_of_week")
+        trips = materialize(needed, "exploration")
+        spread = charts.duration_spread(trips)
+        tables = {
+            "duration": charts.duration_histogram(trips, spread),
+            "duration_density": charts.duration_density(trips, spread),
+            **{chart: charts.trips_by(trips, *columns) for chart, columns in COUNT_CHARTS.items()},
+        }
+        writes = (partial(publish, table, f"{folder}/{name}") for name, table in tables.items())
+        written = dict(zip(tables, side_by_side(spark, *writes)))
+
+    buckets = (
+        written[chart].select(
             F.lit(chart).alias("chart"), F.concat_ws(" ", *columns).alias("bucket"), "trips"
         )
-
-    return reduce(DataFrame.union, map(buckets, CHART_BUCKETS)).where("trips > 0")
+        for chart, columns in {"duration": ["bin"], **COUNT_CHARTS}.items()
+    )
+    return reduce(DataFrame.union, buckets).where("trips > 0")
 
 
 def track_delivery_distincts(raw: DataFrame, sketch_folder: str) -> DataFrame:
-    """Store sketches of the given files, and estimate distinct rides and routes from all stored ones.
+    """Store sketches of the given files; estimate distinct rides and routes from all stored ones.
 
     ``raw`` need only hold the new files; earlier ones are not read again.
     """
     sketches = delivery_sketches(raw)
-    by_delivery = Partitioning("delivery", "source_file")
-    table = ParquetTable(raw.sparkSession, sketch_folder, sketches.schema, by_delivery)
-    table.overwrite_partitions(sketches)
+    table = ParquetTable(raw.sparkSession, sketch_folder, sketches.schema, BY_DELIVERY)
+    table.replace_partitions(sketches)
     return running_distincts(table.read())

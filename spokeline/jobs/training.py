@@ -18,7 +18,7 @@ from spokeline.ml.duration import (
 )
 from spokeline.ml.model_store import ModelStore, load_model, resolve_model
 from spokeline.operators.cleaning import clean_trips
-from spokeline.operators.duplicates import one_row_per_ride
+from spokeline.operators.duplicates import preferred_version_per_ride
 from spokeline.operators.features import feature_table, has_features, labelled_rides
 from spokeline.schemas import FEATURES
 from spokeline.scratch import materialize
@@ -28,14 +28,14 @@ log = logging.getLogger(__name__)
 
 
 def standardize_features(rides: DataFrame, scaling_path: str) -> DataFrame:
-    """Fit and save the scaling, and return the rides with their scaled features."""
+    """Fit the scaling, save it to a new path, and return the rides with their scaled features."""
     rides = rides.select("ride_id", *FEATURES)
     usable, skipped = rides.agg(F.count_if(has_features()), F.count_if(~has_features())).first()
     log.info("Scaling %d rides and skipping %d for null features", usable, skipped)
     if not usable:
         return rides.limit(0).withColumns({f"scaled_{name}": F.lit(0.0) for name in FEATURES})
     scaling = fit_scaling(rides)
-    scaling.write().overwrite().save(scaling_path)
+    scaling.save(scaling_path)
     return with_scaled_features(rides, scaling)
 
 
@@ -51,7 +51,7 @@ def process_and_train(raw: DataFrame, features_path: str, store: ModelStore) ->
 
     Returns every ride with features, as predicted by the model after loading it back.
     """
-    features = publish(feature_table(one_row_per_ride(clean_trips(raw))), features_path)
+    features = publish(feature_table(preferred_version_per_ride(clean_trips(raw))), features_path)
     rides = features.select("ride_id", *FEATURES, "ride_duration", is_held_out().alias("is_test"))
     path = store.save(fit_forest(rides.where("NOT is_test")))
     scored = load_model(store.spark, path).predict(rides)

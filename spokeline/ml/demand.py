@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from spokeline.operators.stations import daily_demand
 from spokeline.scratch import materialize
 from spokeline.sources.files import Files
+from spokeline.sources.journal import Journal
 
 RECENT_WEEKS = 4
 QUARTER_WEEKS = 13
@@ -51,7 +52,8 @@ class DemandHistory:
         first, last = trips.agg(*(F.to_date(f("started_at")) for f in (F.min, F.max))).first()
         if last is None:
             return None
-        return cls(materialize(_estimates(daily_demand(trips), last), "demand-history"), first, last)
+        rows = materialize(_estimates(daily_demand(trips), last), "demand-history")
+        return cls(rows, first, last)
 
     def before(self, week: int) -> DataFrame:
         """The rows to learn from ahead of a week: earlier ones with four full weeks behind them."""
@@ -59,7 +61,7 @@ class DemandHistory:
         return self.rows.where(F.col("week").between(1 - full_weeks + RECENT_WEEKS, week - 1))
 
     def grid(self, stations: DataFrame, week: int) -> DataFrame:
-        """A row for every registered station and date of a week; zeros where there is no history."""
+        """A row for every registered station and date of a week, with zeros for no history."""
         days = F.explode(F.sequence(F.lit(7 * week - 6), F.lit(7 * week))).alias("day")
         dates = stations.select("station_id", days).select(
             "station_id", F.date_add(F.lit(self.last_date), "day").alias("forecast_date")
@@ -85,7 +87,11 @@ class DemandModel:
             {"excess": F.col("demand") - F.col("baseline"), "weight": 1 / (1 + F.col("baseline"))}
         )
         regression = LinearRegression(
-            labelCol="excess", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
+            labelCol="excess",
+            weightCol="weight",
+            fitIntercept=False,
+            regParam=1e-3,
+            solver="normal",
         )
         assembler = VectorAssembler(inputCols=list(ESTIMATES), outputCol="features")
         weights = tuple(map(float, regression.fit(assembler.transform(examples)).coefficients))
@@ -96,12 +102,16 @@ class DemandModel:
         return cls(weights, max(dispersion or 0.0, 0.0))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DemandModel:
-        saved = json.loads(Files(spark).read_text(path))
+    def load(cls, spark: SparkSession, folder: str) -> DemandModel:
+        saved = json.loads(Files(spark).read_text(f"{folder}/model.json"))
         return cls(tuple(saved["weights"]), saved["dispersion"])
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        Files(spark).write_text(path, json.dumps({"estimates": ESTIMATES, **asdict(self)}))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model, in place of one that the folder may hold."""
+        files, text = Files(spark), json.dumps({"estimates": ESTIMATES, **asdict(self)})
+        with Journal(files, folder).change() as change:
+            files.write_text(f"{change.staging}/model.json", text)
+            change.outdated.add("model.json")
 
     def mean(self) -> Column:
         """The expected demand of a history row."""
@@ -113,8 +123,10 @@ class DemandModel:
         mean = F.col("predicted_demand")
         # Half a trip more on each side allows for demand coming in whole trips.
         reach = _Z * F.sqrt(mean + self.dispersion * mean * mean) + 0.5
-        return rows.withColumn("predicted_demand", self.mean()).withColumns(
-            {"confidence_lower": F.greatest(mean - reach, F.lit(0.0)), "confidence_upper": mean + reach}
+        return (
+            rows.withColumn("predicted_demand", self.mean())
+            .withColumn("confidence_lower", F.greatest(mean - reach, F.lit(0.0)))
+            .withColumn("confidence_upper", mean + reach)
         )
 
 
@@ -122,7 +134,8 @@ def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
     """Each station-day's demand, its ``baseline``, and how far each other estimate is from that."""
     offset = F.datediff("demand_date", F.lit(last_date)) + 6
     weeks = (
-        daily.withColumns({"week": F.floor(offset / 7).cast("int"), "slot": F.pmod(offset, F.lit(7))})
+        daily.withColumn("week", F.floor(offset / 7).cast("int"))
+        .withColumn("slot", F.pmod(offset, F.lit(7)))
         .groupBy("station_id", "week")
         .agg(*(F.expr(f"sum(IF(slot = {slot}, demand, 0)) AS day_{slot}") for slot in range(7)))
         .withColumn("total", F.expr(" + ".join(f"day_{slot}" for slot in range(7))))

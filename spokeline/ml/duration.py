@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple, Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.measures import accuracy, mean_absolute_error, prediction_error, row_count
 from spokeline.operators.features import has_features, labelled_rides
+from spokeline.parallel import side_by_side
 from spokeline.schemas import FEATURES
 
 SEED = 42
@@ -105,7 +104,17 @@ def fit_forests(rides: DataFrame, sizes: Sequence[ForestSize]) -> list[ScaledFor
         )
         return ScaledForest(PipelineModel([*scaling.stages, forest.fit(scaled)]))
 
-    return _side_by_side(rides, fit, sizes)
+    return side_by_side(rides.sparkSession, *(partial(fit, size) for size in sizes))
+
+
+def adopt_forest(rides: DataFrame, path: str) -> ScaledForest:
+    """Load a bare Spark ML forest, and pair it with a scaling fitted on ``rides``.
+
+    These should be the rides that it was trained on, as its thresholds assume their scaling.
+    """
+    forest = RandomForestRegressionModel.read().session(rides.sparkSession).load(path)
+    stages = [*fit_scaling(rides).stages, forest.setPredictionCol("prediction")]
+    return ScaledForest(PipelineModel(stages))
 
 
 def cross_validate(
@@ -118,16 +127,19 @@ def cross_validate(
         scored = rides.where(fold == number).select(*FEATURES, "ride_duration")
         for i, forest in enumerate(fit_forests(rides.where(fold != number), sizes)):
             scored = forest.predict(scored, f"candidate_{i}")
-        cells = ", ".join(f"{depth}, {trees}, candidate_{i}" for i, (depth, trees) in enumerate(sizes))
+        cells = ", ".join(
+            f"{size.max_depth}, {size.num_trees}, candidate_{i}" for i, size in enumerate(sizes)
+        )
         return scored.selectExpr(
             "ride_duration",
             f"stack({len(sizes)}, {cells}) AS (max_depth, num_trees, predicted_duration)",
         )
 
+    fits = (partial(out_of_fold, number) for number in range(folds))
     error = prediction_error()
     best_first = Window.orderBy("mean_absolute_error", "max_depth", "num_trees")
     return (
-        reduce(DataFrame.union, _side_by_side(rides, out_of_fold, range(folds)))
+        reduce(DataFrame.union, side_by_side(rides.sparkSession, *fits))
         .groupBy("max_depth", "num_trees")
         .agg(row_count("validated_rows"), mean_absolute_error(error), accuracy(error))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
@@ -145,10 +157,10 @@ def feature_importance(rides: DataFrame, model: DurationModel) -> DataFrame:
         return F.struct(F.lit(withheld).alias("feature"), *named)
 
     # One pass scores every ride as it is and once without each feature.
-    variants = examples.select("ride_duration", F.inline(F.array(*map(variant, ("none", *FEATURES)))))
-    base = F.max(F.when(F.col("feature") == "none", F.col("withheld_mae"))).over(Window.partitionBy())
+    variants = F.array(*map(variant, ("none", *FEATURES)))
+    base = F.expr("max(IF(feature = 'none', withheld_mae, NULL)) OVER ()")
     return (
-        model.predict(variants)
+        model.predict(examples.select("ride_duration", F.inline(variants)))
         .groupBy("feature")
         .agg(row_count("rides"), F.avg(F.abs(prediction_error())).alias("withheld_mae"))
         .select("feature", "rides", base.alias("base_mae"), "withheld_mae")
@@ -165,10 +177,3 @@ def _training_examples(rides: DataFrame) -> DataFrame:
         if not examples.isEmpty():
             return examples
     raise ValueError("There is no ride with all features and a positive duration to learn from.")
-
-
-def _side_by_side(rides: DataFrame, work, items: Sequence) -> list:
-    """Submit the Spark jobs of several fits at once, as each alone leaves executors idle."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(rides.sparkSession)(work), i) for i in items]
-        return [future.result() for future in futures]

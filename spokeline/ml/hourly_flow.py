@@ -1,4 +1,4 @@
-"""Forecasts of a day's hourly departures and arrivals, and of the bikes that they leave standing."""
+"""Forecasts of a day's hourly departures and arrivals, and of the bikes left standing."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def last_start_date(trips: DataFrame) -> date | None:
 
 
 def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> DataFrame:
-    """Predicted and actual departures and arrivals of each registered station in each hour of a day.
+    """Predicted and actual departures and arrivals per registered station and hour of a day.
 
     A prediction is the station's volume on recent days of the same kind, spread over the hours by
     its own rhythm. Where it has few events, that rhythm leans on the whole system's. Only events
@@ -37,7 +37,8 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
 
     def weight(when: Column, half_life: int) -> Column:
         age = F.datediff(F.lit(day), when)
-        likeness = F.when(is_weekend(when) == is_weekend(F.lit(day)), 1).otherwise(UNLIKE_DAY_WEIGHT)
+        is_alike = is_weekend(when) == is_weekend(F.lit(day))
+        likeness = F.when(is_alike, 1).otherwise(UNLIKE_DAY_WEIGHT)
         return F.when(age > 0, likeness * F.pow(0.5, age / half_life)).otherwise(0.0)
 
     event_date = F.col("event_date")
@@ -49,7 +50,7 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
     sums = (
         station_events(trips)
         .dropna(subset="at")
-        .select("station_id", "change", F.hour("at").alias("hour"), F.to_date("at").alias("event_date"))
+        .selectExpr("station_id", "change", "hour(at) AS hour", "to_date(at) AS event_date")
         .withColumns(weights)
         .groupBy("station_id", "hour")
         .agg(
@@ -124,7 +125,8 @@ def forecast_availability(
         return F.least(F.greatest(stock, F.lit(0.0)), capacity)
 
     so_far = Window.partitionBy("station_id").orderBy("hour_start")
-    changes = F.collect_list(F.col("predicted_arrivals") - F.col("predicted_departures")).over(so_far)
+    # A station has 24 rows here, so the lists are short.
+    changes = F.collect_list(F.expr("predicted_arrivals - predicted_departures")).over(so_far)
     stock = F.aggregate(
         "changes", within_docks(F.col("bikes")), lambda held, change: within_docks(held + change)
     )

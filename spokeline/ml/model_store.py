@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from spokeline import schemas
 from spokeline.ml.duration import DurationModel, ScaledForest
 from spokeline.ml.node_forest import NodeForest
-from spokeline.sources.files import Files, is_hidden
+from spokeline.sources.files import Files
 
 
 class ModelStore:
@@ -30,24 +30,23 @@ class ModelStore:
 
     def save(self, model: ScaledForest) -> str:
         """Save a model as a new version, without making it current, and return its path."""
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/versions/{version}"
         model.pipeline.write().session(self.spark).save(path)
         return path
 
     def decide(self, current: str, **evidence: Any) -> None:
         """Record that the model at the path ``current`` is the one to use, and why."""
-        draft = f"{self._decisions}/_{uuid.uuid4().hex}"
-        self._files.write_text(draft, json.dumps({"current": current, **evidence}, indent=2))
-        self._files.move(draft, f"{self._decisions}/{len(self._decision_names()) + 1:06d}.json")
+        number = len(self._files.list(self._decisions)) + 1
+        record = json.dumps({"current": current, **evidence}, indent=2)
+        self._files.write_text(f"{self._decisions}/{number:06d}.json", record)
 
     def last_decision(self) -> dict[str, Any] | None:
         """The latest record, if there is one."""
-        names = self._decision_names()
-        return json.loads(self._files.read_text(f"{self._decisions}/{names[-1]}")) if names else None
-
-    def _decision_names(self) -> list[str]:
-        return [entry.name for entry in self._files.list(self._decisions) if not is_hidden(entry.name)]
+        records = self._files.list(self._decisions)
+        if not records:
+            return None
+        return json.loads(self._files.read_text(f"{self._decisions}/{records[-1].name}"))
 
 
 def resolve_model(spark: SparkSession, path: str) -> str:

@@ -38,7 +38,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 
 
 def cluster_stations(trips: DataFrame, clusters: int = 4, min_trips: int = 10) -> StationTypes:
-    """Split the stations' profiles by k-means. Clusters are numbered by their smallest station id."""
+    """Split the stations by k-means. Clusters are numbered by their smallest station id."""
     assigned = _assign(materialize(hourly_profiles(trips, min_trips), "station-profiles"), clusters)
     centres = assigned.groupBy("label").agg(
         F.min("station_id").alias("first_station"),
@@ -70,9 +70,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("station_id")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
+    means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="label")
     for seed in _SEEDS:
-        means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="label")
-        model = means.fit(points)
+        model = means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
     raise RuntimeError(f"No seed gave {clusters} clusters that all have stations.")

@@ -80,5 +80,6 @@ def is_too_long() -> Column:
     checks = " OR ".join(
         f"(octet_length({name}) > {limit} AND length({name}) > {limit})"
         for name, limit in schemas.LENGTH_LIMITS.items()
+        if name in _TEXT_COLUMNS
     )
     return F.expr(f"coalesce({checks}, false)")

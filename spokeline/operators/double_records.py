@@ -1,8 +1,9 @@
 """Trips that were recorded twice under different ride ids.
 
 Joining trips to their neighbours takes quadratic time when a faulty dock reports one trip a
-million times. Instead the trips are put in order and cut into blocks of even size, and each
-block counts the matches of its trips with range queries, without listing any pair.
+million times. Instead a count first rules out the many trips that have no neighbour. The others
+are put in order and cut into blocks of even size, and each block counts the matches of its trips
+with range queries, without listing any pair.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.measures import row_count
+from spokeline.operators.frames import Tally
 from spokeline.scratch import materialize
 from spokeline.session import ship_with_tasks
 
@@ -44,16 +46,13 @@ def double_recorded_trips(
         F.unix_micros("started_at").alias("start"),
         F.unix_micros("ended_at").alias("end"),
     )
-    block_count = max(
-        math.ceil(trips.count() / trips_per_block), trips.sparkSession.sparkContext.defaultParallelism
-    )
+    tally = Tally()
+    suspects = materialize(tally.watch(_suspects(complete, tolerance)), "suspects")
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    block_count = max(math.ceil(tally.rows / trips_per_block), tasks)
+    ordered = suspects.repartitionByRange(block_count, *_KEYS, "start", "ride_id")
     # The cuts come from a sample, so they are written down before anything depends on them.
-    blocks = materialize(
-        complete.repartitionByRange(block_count, *_KEYS, "start", "ride_id").withColumn(
-            "block", F.spark_partition_id()
-        ),
-        "trip-blocks",
-    )
+    blocks = materialize(ordered.withColumn("block", F.spark_partition_id()), "trip-blocks")
 
     def match(block: pd.DataFrame) -> pd.DataFrame:
         return _match_block(block, tolerance)
@@ -68,6 +67,15 @@ def double_recorded_trips(
     )
 
 
+def _suspects(trips: DataFrame, tolerance: int) -> DataFrame:
+    """The trips that share a cell with another. Cells overlap, so that every match shares one."""
+    step = F.expr(f"start DIV {tolerance + 1}")
+    cells = F.array(F.xxhash64(*_KEYS, step), F.xxhash64(*_KEYS, step + 1))
+    placed = trips.withColumn("cell", F.explode(cells))
+    shared = materialize(placed.groupBy("cell").count().where("count > 1"), "shared-cells")
+    return placed.join(shared, "cell", "left_semi").drop("cell").distinct()
+
+
 def _lead_ins(blocks: DataFrame, tolerance: int) -> DataFrame:
     """For each block, the trips of earlier blocks within its reach; equal times share a row."""
     heads = (

@@ -13,10 +13,11 @@ _RANGE_CHUNK = 4096
 
 
 class Tally:
-    """Aggregates that are computed while a frame is written, without a pass of their own."""
+    """The row count and other aggregates of a frame, taken while it is written."""
 
     def __init__(self, **measures: Column) -> None:
-        self._measures = [measure.alias(name) for name, measure in measures.items()]
+        named = {"rows": F.count(F.lit(1)), **measures}
+        self._measures = [measure.alias(name) for name, measure in named.items()]
         self._observation = Observation()
 
     def watch(self, frame: DataFrame) -> DataFrame:
@@ -26,6 +27,10 @@ class Tally:
         """A measure, once the watched frame has been written."""
         return self._observation.get[name]
 
+    @property
+    def rows(self) -> int:
+        return self["rows"]
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""

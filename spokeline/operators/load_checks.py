@@ -11,7 +11,8 @@ from spokeline import schemas
 from spokeline.functions.measures import mean_duration, row_count
 from spokeline.functions.missing import any_null
 from spokeline.functions.times import calendar_fields, minutes_between, time_literal
-from spokeline.operators.cleaning import is_too_long
+from spokeline.operators.cleaning import clean_trips, is_too_long
+from spokeline.operators.duplicates import preferred_version_per_ride
 from spokeline.operators.frames import fill_date_gaps
 
 # The counts that make an all-or-nothing load refuse a file.
@@ -45,6 +46,35 @@ def loadable_files(listing: DataFrame, cleaned: DataFrame, stored: DataFrame) ->
     return judged.withColumn("loadable", F.greatest(*VIOLATIONS) == 0)
 
 
+def delivery_ledger(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file, what loading all new rides would do with each of its rows.
+
+    A row is rejected by cleaning, too long, repeated (another version of its ride is preferred),
+    already stored, or new. The five counts add up to ``delivered_rows``.
+    """
+    cleaned = clean_trips(raw)
+    rides = preferred_version_per_ride(cleaned.where(~is_too_long()))
+    delivered = raw.groupBy("source_file").agg(row_count("delivered_rows"))
+    usable = cleaned.groupBy("source_file").agg(
+        row_count("cleaned_rows"), F.count_if(is_too_long()).alias("too_long_rows")
+    )
+    chosen = (
+        rides.join(stored.selectExpr("ride_id", "true AS is_stored"), "ride_id", "left")
+        .groupBy("source_file")
+        .agg(row_count("chosen_rows"), F.count("is_stored").alias("stored_rows"))
+    )
+    counts = delivered.join(usable, "source_file", "left").join(chosen, "source_file", "left")
+    return counts.fillna(0).selectExpr(
+        "source_file",
+        "delivered_rows",
+        "delivered_rows - cleaned_rows AS rejected_rows",
+        "too_long_rows",
+        "cleaned_rows - too_long_rows - chosen_rows AS repeated_rows",
+        "stored_rows",
+        "chosen_rows - stored_rows AS new_rows",
+    )
+
+
 def latest_load_date(trips: DataFrame) -> date | None:
     """The date of the last load, if there was one."""
     return trips.agg(F.to_date(F.max("created_at"))).first()[0]
@@ -96,7 +126,7 @@ def audit_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     duration = F.col("trip_duration_minutes")
     deviation = F.abs(duration - minutes_between("started_at", "ended_at"))
     problems = {
-        "missing_value": any_null(*schemas.TIME_COLUMNS, *schemas.ROUTE_COLUMNS) | duration.isNull(),
+        "missing_value": any_null(*schemas.REQUIRED_COLUMNS, "trip_duration_minutes"),
         "non_positive_duration": (F.col("ended_at") <= F.col("started_at")) | (duration <= 0),
         "duration_mismatch": deviation > DURATION_TOLERANCE_MINUTES,
         "calendar_mismatch": F.isnotnull("started_at") & wrong_calendar,

@@ -38,9 +38,9 @@ def flow_rank(
     Stations are dealt into blocks by hash. In one pass a block follows its bikes until they
     leave the network or ride to a station of another block, so that only those cost a shuffle.
     """
-    route_tally = Tally(routes=F.count(F.lit(1)))
+    route_tally = Tally()
     routes = materialize(route_tally.watch(route_counts(trips)), "routes")
-    block_count = max(math.ceil(route_tally["routes"] / routes_per_block), 1)
+    block_count = max(math.ceil(route_tally.rows / routes_per_block), 1)
 
     def block_of(station: str) -> Column:
         return F.pmod(F.xxhash64(station), F.lit(block_count))
@@ -95,7 +95,8 @@ def service_zones(trips: DataFrame) -> DataFrame:
     paths = materialize(
         choices.groupBy("station_id")
         .agg(F.min("choice")["destination"].alias("main_destination"))
-        .selectExpr("*", "coalesce(main_destination, station_id) AS ahead", "station_id AS smallest"),
+        .withColumn("ahead", F.coalesce("main_destination", "station_id"))
+        .withColumn("smallest", F.col("station_id")),
         "zone-paths",
     )
     while True:
@@ -148,5 +149,5 @@ def _ride_within_block(
     leaving = pd.DataFrame(
         {"station_id": links["end_station_id"], "visits": 0.0, "bikes": visits[origin] * chance}
     )
-    staying = {"station_id": stations, "visits": state["visits"].to_numpy() + visits, "bikes": bikes}
-    return pd.concat([pd.DataFrame(staying).astype({"bikes": float}), leaving[~stays]])
+    staying = state.assign(visits=state["visits"] + visits, bikes=bikes.astype(float))
+    return pd.concat([staying[leaving.columns], leaving[~stays]])

@@ -1,4 +1,4 @@
-"""Summaries of predicted durations. Those without a window function also work on streams."""
+"""Summaries of predicted durations. The first two also work on streams."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from spokeline.functions.measures import (
     row_count,
 )
 from spokeline.operators.frames import ascending, ascending_struct
+from spokeline.operators.quantiles import exact_quantiles
 
 METRIC_WINDOW = "5 minutes"
 
@@ -86,7 +87,8 @@ def daily_accuracy(log: DataFrame, baseline_days: int = 28, alert_ratio: float =
     """Errors per day, with an alert when accuracy falls well below that of the days before."""
     error = prediction_error()
     before = Window.orderBy(F.unix_date("metric_date")).rangeBetween(-baseline_days, -1)
-    earlier_hits, earlier_total = F.sum("hits").over(before), F.sum("total_predictions").over(before)
+    earlier_hits = F.sum("hits").over(before)
+    earlier_total = F.sum("total_predictions").over(before)
 
     def exact(count: Column) -> Column:
         return count.cast("decimal(15, 0)")
@@ -142,6 +144,25 @@ def error_by_segment(log: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def calibration(log: DataFrame, band_minutes: int = 5) -> DataFrame:
+    """What rides really took, for each band of predicted minutes.
+
+    ``p10_actual`` and ``p90_actual`` give the range that can be quoted with such a prediction.
+    """
+    band = F.floor(F.col("predicted_duration") / band_minutes) * float(band_minutes)
+    return exact_quantiles(
+        log.dropna(subset=["ride_duration", "predicted_duration"]).withColumn("band_start", band),
+        ["band_start"],
+        "ride_duration",
+        {"p10_actual": 0.1, "p90_actual": 0.9},
+        also=[
+            row_count("predictions"),
+            F.avg("predicted_duration").alias("mean_predicted"),
+            F.avg("ride_duration").alias("mean_actual"),
+        ],
+    )
+
+
 def reconcile_with_totals(written: DataFrame, totals: DataFrame) -> DataFrame:
     """Set what the predictions table holds for each station beside its running total of trips."""
     rows = written.selectExpr("start_station_id", "ride_id", "predicted_duration")

@@ -13,6 +13,8 @@ from spokeline.functions.missing import any_null, is_na_token, present
 from spokeline.functions.times import parse_time, time_format_number
 from spokeline.operators.cleaning import defects, rejection_reason, with_parsed_times
 
+MIN_CLEAN_PERCENT = 80
+
 
 def time_formats(raw: DataFrame) -> DataFrame:
     """Each distinct time text: how often it occurs, the format it matches, and its timestamp."""
@@ -30,12 +32,13 @@ def time_formats(raw: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, missing-value tokens, distinct values and lengths of each trip column, in one scan."""
-    cells = ", ".join(
-        f"'{name}', NULL, {name}" if name in schemas.COORDINATE_COLUMNS else f"'{name}', {name}, NULL"
-        for name in schemas.TRIP_COLUMNS
-    )
+
+    def cell(name: str) -> str:
+        text, number = ("NULL", name) if name in schemas.COORDINATE_COLUMNS else (name, "NULL")
+        return f"struct('{name}' AS column_name, {text} AS text, {number} AS number)"
+
     values = (
-        raw.selectExpr(f"stack({len(schemas.TRIP_COLUMNS)}, {cells}) AS (column_name, text, number)")
+        raw.selectExpr(f"inline(array({', '.join(map(cell, schemas.TRIP_COLUMNS))}))")
         .groupBy("column_name", "text", "number")
         .agg(row_count("rows"))
     )
@@ -63,7 +66,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_gate(raw: DataFrame, min_clean_percent: float = 80) -> DataFrame:
+def quality_gate(raw: DataFrame, min_clean_percent: float = MIN_CLEAN_PERCENT) -> DataFrame:
     """Count each delivered file's faults, and pass it if enough of its rows are usable."""
     found = defects()
     known_rider = F.coalesce(F.col("member_casual").isin(*RIDER_TYPES), F.lit(False))

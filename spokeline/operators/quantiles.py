@@ -33,7 +33,7 @@ def exact_quantiles(
     """
     shares = sorted(set(quantiles.values()))
     margin = 3 / accuracy
-    edges = [edge for share in shares for edge in (max(share - margin, 0.0), min(share + margin, 1.0))]
+    edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
     groups = materialize(
         rows.groupBy(*keys).agg(
             *also,

@@ -1,30 +1,26 @@
-"""Filling the gaps in trips from the station register, and in the register from trips."""
+"""Filling the gaps in trips from the station register."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.functions.geo import KM_PER_DEGREE, planar_km, trip_distance
 from spokeline.functions.missing import any_null, is_missing
-from spokeline.functions.times import time_literal
 from spokeline.operators.frames import first_per_key
-from spokeline.operators.quantiles import exact_quantiles
 
 SIDES = ("start", "end")
 
 
-def trip_ends(raw: DataFrame) -> DataFrame:
-    """Two rows per delivered trip: the ``side``, station and coordinates of each end."""
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Each trip twice, with the ``side``, station and coordinates of one of its ends added."""
     ends = ", ".join(
         f"struct('{side}' AS side, {side}_station_id AS station_id,"
         f" {side}_station_name AS station_name, {side}_lat AS lat, {side}_lng AS lng)"
         for side in SIDES
     )
-    return raw.selectExpr("ride_id", "source_file", f"inline(array({ends}))")
+    return trips.selectExpr("*", f"inline(array({ends}))")
 
 
 def nearest_stations(raw: DataFrame, stations: DataFrame, radius_km: float = 0.2) -> DataFrame:
@@ -93,7 +89,8 @@ def fill_coordinates(trips: DataFrame, stations: DataFrame) -> DataFrame:
             lng: F.when(lacks_place, F.col("longitude")).otherwise(F.col(lng)),
             f"{side}_source": source.otherwise("missing"),
         }
-        trips = trips.join(places, station, "left").withColumns(filled).drop("latitude", "longitude")
+        placed = trips.join(places, station, "left")
+        trips = placed.withColumns(filled).drop("latitude", "longitude")
     return trips.select(
         "ride_id",
         *schemas.COORDINATE_COLUMNS,
@@ -101,48 +98,3 @@ def fill_coordinates(trips: DataFrame, stations: DataFrame) -> DataFrame:
         "end_source",
         trip_distance().alias("distance"),
     )
-
-
-def merge_sightings(stations: DataFrame, raw: DataFrame, run_time: datetime) -> DataFrame:
-    """The register after taking in what delivered trips say, with the ``action`` for each station.
-
-    A station takes its most frequent name in the last file that mentions it. An unknown one is
-    added at the median of the coordinates reported for it.
-    """
-    sightings = trip_ends(raw).where(~is_missing("station_id") & ~is_missing("station_name"))
-    names = first_per_key(
-        sightings.groupBy("station_id", "source_file", "station_name").count(),
-        ["station_id"],
-        [F.desc("source_file"), F.desc("count"), F.asc("station_name")],
-    ).selectExpr("station_id", "station_name AS current_name")
-
-    readings = sightings.join(stations, "station_id", "left_anti").unpivot(
-        "station_id", ["lat", "lng"], "axis", "degrees"
-    )
-    places = (
-        exact_quantiles(readings, ["station_id", "axis"], "degrees", {"median": 0.5})
-        .groupBy("station_id")
-        .agg(*(F.expr(f"max(median) FILTER (WHERE axis = '{a}') AS {a}") for a in ("lat", "lng")))
-    )
-
-    is_new = F.isnull("is_listed")
-    is_changed = F.expr("current_name IS NOT NULL AND current_name IS DISTINCT FROM station_name")
-    now = time_literal(run_time)
-    return (
-        stations.withColumn("is_listed", F.lit(True))
-        .join(names, "station_id", "full")
-        .join(places, "station_id", "left")
-        .select(
-            "station_id",
-            F.coalesce("current_name", "station_name").alias("station_name"),
-            F.coalesce("latitude", "lat").alias("latitude"),
-            F.coalesce("longitude", "lng").alias("longitude"),
-            "capacity",
-            F.when(is_new, now).otherwise(F.col("created_at")).alias("created_at"),
-            F.when(is_changed, now).otherwise(F.col("updated_at")).alias("updated_at"),
-            F.when(is_new, "inserted")
-            .when(is_changed, "updated")
-            .otherwise("unchanged")
-            .alias("action"),
-        )
-    )

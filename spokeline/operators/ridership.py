@@ -48,7 +48,7 @@ def rider_behavior(trips: DataFrame) -> DataFrame:
 
 
 def seasonal_rollup(trips: DataFrame) -> DataFrame:
-    """Usage by year, month and rider type, with subtotals and a grand total told apart by ``level``."""
+    """Usage by year, month and rider type, with subtotals and a total marked by ``level``."""
     dimensions = ("year", "month", "member_casual")
     level = F.expr(
         "CASE grouping_id() WHEN 0 THEN 'rider' WHEN 1 THEN 'month' WHEN 3 THEN 'year'"

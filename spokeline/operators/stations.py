@@ -9,13 +9,14 @@ from spokeline.functions.measures import RIDER_TYPES, rider_trips, row_count
 from spokeline.functions.times import is_weekend
 from spokeline.operators.balances import balance_extremes
 from spokeline.operators.frames import fill_date_gaps
+from spokeline.scratch import materialize
 
 # A station's usual demand is that of this many weeks before.
 USUAL_WEEKS = 4
 
 
 def station_events(trips: DataFrame) -> DataFrame:
-    """Each trip as a ``change`` of -1 bikes where it starts and +1 where it ends, ``at`` those times."""
+    """Each trip as a ``change`` of -1 bikes ``at`` its start and +1 at its end, by station."""
     events = trips.selectExpr(
         """inline(array(
             struct(start_station_id AS station_id, started_at AS at, -1 AS change),
@@ -124,6 +125,7 @@ def demand_spikes(trips: DataFrame, min_ratio: float = 2, min_score: float = 3)
         .orderBy(F.unix_date("demand_date"))
         .rangeBetween(-span, -1)
     )
+    usual = F.zeroifnull(F.sum("demand").over(same_weekday)) / USUAL_WEEKS
     first_judged = daily.agg(F.date_add(F.min("demand_date"), span)).scalar()
     count, expected = F.col("trips"), F.col("expected_trips")
     return (
@@ -131,7 +133,7 @@ def demand_spikes(trips: DataFrame, min_ratio: float = 2, min_score: float = 3)
             F.col("station_id").alias("start_station_id"),
             F.col("demand_date").alias("trip_date"),
             F.col("demand").alias("trips"),
-            (F.zeroifnull(F.sum("demand").over(same_weekday)) / USUAL_WEEKS).alias("expected_trips"),
+            usual.alias("expected_trips"),
         )
         .withColumn("score", (count - expected) / F.sqrt(F.greatest(expected, F.lit(1))))
         .where(F.col("trip_date") >= first_judged)
@@ -139,13 +141,46 @@ def demand_spikes(trips: DataFrame, min_ratio: float = 2, min_score: float = 3)
     )
 
 
+def silences(trips: DataFrame, min_expected: float = 10) -> DataFrame:
+    """Runs of hours without a departure or arrival at a station that suggest it was out of service.
+
+    ``expected_events`` is the station's usual share of what the whole system did meanwhile, so
+    nights and bad weather raise no alarm. Chance leaves 10 expected events out once in 22,000 runs.
+    """
+    events = station_events(trips).dropna(subset="at")
+    hours = events.groupBy("station_id", F.date_trunc("hour", "at").alias("hour"))
+    active = materialize(hours.agg(row_count("events")), "active-hours")
+    # One row per hour of the calendar, so a single window can add them up.
+    system = (
+        active.groupBy("hour")
+        .agg(F.sum("events").alias("system_events"))
+        .withColumn("through", F.sum("system_events").over(Window.orderBy("hour")))
+        .selectExpr("hour", "through", "through - system_events AS before")
+    )
+    lifetime = Window.partitionBy("station_id")
+    in_order = lifetime.orderBy("hour")
+    system_total = F.max("through").over(lifetime) - F.min("before").over(lifetime)
+    meanwhile = F.lead("before").over(in_order) - F.col("through")
+    return (
+        active.join(system, "hour")
+        .select(
+            "station_id",
+            F.expr("try_add(hour, INTERVAL 1 HOUR)").alias("silent_from"),
+            F.lead("hour").over(in_order).alias("silent_until"),
+            (meanwhile / system_total * F.sum("events").over(lifetime)).alias("expected_events"),
+        )
+        .where(F.col("expected_events") >= min_expected)
+    )
+
+
 def demand_features(trips: DataFrame) -> DataFrame:
     """Each station's daily demand without gaps, with lags and a mean that use earlier days only."""
     daily = daily_demand(trips)
     last_date = daily.agg(F.max("demand_date")).scalar()
     history = Window.partitionBy("station_id").orderBy("demand_date")
     before = history.rowsBetween(-28, -1)
-    return fill_date_gaps(daily, "demand_date", {"demand": 0}, ["station_id"], last_date).withColumns(
+    series = fill_date_gaps(daily, "demand_date", {"demand": 0}, ["station_id"], last_date)
+    return series.withColumns(
         {
             "day_of_week": F.dayofweek("demand_date"),
             "lag_1": F.lag("demand", 1).over(history),

@@ -6,3 +6,26 @@ table that they would alter, and the plan returns what they left there.
 Where SQL can state a plan's result, a constant beside it does, in DuckDB's dialect. It is written
 for clarity and not for scale, and the tests compare the plan with it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("deliveries", "warehouse", "ridership", "stations", "durations", "forecasts", "streams")
+
+
+def find_plans() -> dict[str, Plan]:
+    """All plans by name: the public functions of the modules in ``TOPICS``."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

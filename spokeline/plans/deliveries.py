@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline import schemas
 from spokeline.functions.missing import NA_TOKEN_LIST
-from spokeline.jobs.cleaning import CleanedFolder
+from spokeline.jobs.cleaning import CleanedFolder, clean_folder
 from spokeline.jobs.reporting import track_delivery_distincts
 from spokeline.operators import duplicates, quality, repair
 from spokeline.operators.cleaning import clean_trips
@@ -16,9 +16,10 @@ from spokeline.operators.csv_records import numbered_lines_as_text, parse_trip_f
 from spokeline.plans import sql_fragments as sql
 from spokeline.plans.sandbox import new_quarantine
 from spokeline.scratch import scratch_folder
-from spokeline.sources.dataset import read_table
-from spokeline.sources.landing import ArchivedLanding
+from spokeline.sources.dataset import read_table, read_tables
+from spokeline.sources.landing import ArchivedLanding, CsvLanding
 from spokeline.sources.parquet_table import publish
+from spokeline.streaming.replay import Replay
 
 FIRST_RUN_TIME = datetime(2025, 1, 1)
 
@@ -83,6 +84,21 @@ def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TRIP_FILES_SQL = f"WITH {sql.cleaned()} SELECT * FROM cleaned"
 
 
+def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived CSV files, clean that folder, and return the rows of all outputs."""
+    replay = Replay.as_text(read_table(spark, data_dir, "trip_csv_lines"))
+    replay.deliver()
+    cleaned = CleanedFolder(spark, scratch_folder(spark, "cleaned"))
+    clean_folder(CsvLanding(spark, replay.landing, new_quarantine(spark)), cleaned)
+    return cleaned.read()
+
+
+CLEAN_CSV_FOLDER_SQL = f"""
+WITH csv_trips AS ({READ_TRIP_CSV_BY_HEADER_SQL}), {sql.cleaned("csv_trips")}
+SELECT * FROM cleaned WHERE source_file LIKE '%.csv'
+"""
+
+
 def reprocess_changed_files(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN_TIME
 ) -> DataFrame:
@@ -142,7 +158,9 @@ def _column_profile_sql(name: str) -> str:
 PROFILE_TRIP_COLUMNS_SQL = " UNION ALL ".join(map(_column_profile_sql, schemas.TRIP_COLUMNS))
 
 
-def trip_quality_gate(spark: SparkSession, data_dir: str, min_clean_percent: float = 80) -> DataFrame:
+def trip_quality_gate(
+    spark: SparkSession, data_dir: str, min_clean_percent: float = quality.MIN_CLEAN_PERCENT
+) -> DataFrame:
     """Write the report that passes or fails each delivered file, and return it."""
     report = quality.quality_gate(read_table(spark, data_dir, "raw_trips"), min_clean_percent)
     return publish(report, scratch_folder(spark, "quality"))
@@ -192,7 +210,7 @@ FROM raw_trips WHERE ride_id NOT IN ({NA_TOKEN_LIST}) GROUP BY ride_id HAVING co
 
 def fill_missing_stations(spark: SparkSession, data_dir: str, radius_km: float = 0.2) -> DataFrame:
     """The nearest registered station for each trip end that was delivered without one."""
-    raw, stations = (read_table(spark, data_dir, name) for name in ("raw_trips", "bike_stations"))
+    raw, stations = read_tables(spark, data_dir, "raw_trips", "bike_stations")
     return repair.nearest_stations(raw, stations, radius_km)
 
 

@@ -12,14 +12,16 @@ from spokeline.plans import sql_fragments as sql
 from spokeline.plans.sandbox import new_model_store, stored_model, table_copy
 from spokeline.schemas import FEATURES
 from spokeline.scratch import scratch_folder
-from spokeline.sources.dataset import read_table, table_path
+from spokeline.sources.dataset import read_table, read_tables, table_path
 from spokeline.sources.parquet_table import ParquetTable, publish
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, calendar and distance features of every raw trip, as live scoring derives them."""
     featured = features.live_features(read_table(spark, data_dir, "raw_trips"))
-    return featured.select("ride_id", "started_at_ts", "ended_at_ts", "trip_duration_minutes", *FEATURES)
+    return featured.select(
+        "ride_id", "started_at_ts", "ended_at_ts", "trip_duration_minutes", *FEATURES
+    )
 
 
 TRIP_FEATURES_SQL = f"""
@@ -55,9 +57,10 @@ FROM processed_rides WHERE {sql.HAS_FEATURES}"""
 
 
 def process_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model from raw trips; returns each ride as the reloaded model predicts it."""
+    """Train and save a model from raw trips; returns the reloaded model's predictions."""
     raw = read_table(spark, data_dir, "raw_trips")
-    return training.process_and_train(raw, scratch_folder(spark, "features"), new_model_store(spark))
+    features_path = scratch_folder(spark, "features")
+    return training.process_and_train(raw, features_path, new_model_store(spark))
 
 
 def tune_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +141,7 @@ FROM days WINDOW earlier AS (
 
 def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of trip that the model gets wrong, judged against the warehouse's durations."""
-    log, trips = (read_table(spark, data_dir, name) for name in ("ride_predictions", "bike_trips"))
+    log, trips = read_tables(spark, data_dir, "ride_predictions", "bike_trips")
     return predictions.error_by_segment(log, trips)
 
 
@@ -148,14 +151,29 @@ SELECT member_casual, rideable_type,
            AS length_band,
        count(*) AS predictions, count(DISTINCT ride_id) AS rides, avg(miss) AS mean_error,
        avg(abs(miss)) AS mean_absolute_error, avg((abs(miss) <= 5)::INT) AS accuracy_within_5_mins
-FROM (SELECT t.*, trip_duration_minutes AS minutes, predicted_duration - trip_duration_minutes AS miss
+FROM (SELECT t.*, trip_duration_minutes AS minutes,
+             predicted_duration - trip_duration_minutes AS miss
       FROM ride_predictions JOIN bike_trips t USING (ride_id))
 WHERE minutes > 0 AND miss IS NOT NULL GROUP BY 1, 2, 3"""
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The durations that rides really had, for each five minutes of predicted duration."""
+    return predictions.calibration(read_table(spark, data_dir, "ride_predictions"))
+
+
+PREDICTION_CALIBRATION_SQL = """
+SELECT floor(predicted_duration / 5) * 5 AS band_start, count(*) AS predictions,
+       avg(predicted_duration) AS mean_predicted, avg(ride_duration) AS mean_actual,
+       quantile_cont(ride_duration, 0.1) AS p10_actual,
+       quantile_cont(ride_duration, 0.9) AS p90_actual
+FROM ride_predictions
+WHERE predicted_duration IS NOT NULL AND ride_duration IS NOT NULL GROUP BY 1"""
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's model inputs have moved from those of the feature table."""
-    trips, rides = (read_table(spark, data_dir, name) for name in ("bike_trips", "processed_rides"))
+    trips, rides = read_tables(spark, data_dir, "bike_trips", "processed_rides")
     return features.feature_drift(trips, rides)
 
 
@@ -175,11 +193,13 @@ usual AS (
     SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share
     FROM (SELECT {_FEATURE_BINS} FROM processed_rides) GROUP BY 1, 2),
 shares AS (
-    SELECT month_start, feature, trips, bin, greatest(sum(a), 1e-4) AS a, greatest(sum(b), 1e-4) AS b
+    SELECT month_start, feature, trips, bin,
+           greatest(sum(a), 1e-4) AS a, greatest(sum(b), 1e-4) AS b
     FROM (SELECT month_start, feature, trips, bin, n / trips AS a, 0 AS b FROM observed
           UNION ALL
           SELECT month_start, feature, trips, bin, 0, share
-          FROM (SELECT DISTINCT month_start, feature, trips FROM observed) JOIN usual USING (feature))
+          FROM (SELECT DISTINCT month_start, feature, trips FROM observed)
+          JOIN usual USING (feature))
     GROUP BY 1, 2, 3, 4)
 SELECT month_start, feature, trips, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP BY 1, 2, 3"""
 

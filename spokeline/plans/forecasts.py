@@ -12,12 +12,12 @@ from spokeline.operators import forecasts
 from spokeline.plans import sql_fragments as sql
 from spokeline.plans.sandbox import RUN_TIME
 from spokeline.scratch import scratch_folder
-from spokeline.sources.dataset import read_table
+from spokeline.sources.dataset import read_table, read_tables
 
 
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue and store next week's daily departures, with bounds, for every registered station."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     folder = scratch_folder(spark, "demand")
     issued = forecasting.issued_forecasts_table(spark, f"{folder}/forecasts")
     return forecasting.forecast_next_week(trips, stations, issued, f"{folder}/models")
@@ -25,7 +25,7 @@ def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three weeks as the demand model would have forecast them, beside what happened."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return forecasting.backtest(trips, stations, scratch_folder(spark, "backtest"))
 
 
@@ -33,7 +33,7 @@ def forecast_hourly_station_flow(
     spark: SparkSession, data_dir: str, day: date | None = None
 ) -> DataFrame:
     """A day's predicted and actual hourly flow at every station; by default the last day's."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     day = day or hourly_flow.last_start_date(trips) or RUN_TIME.date()
     return hourly_flow.forecast_hourly_flow(trips, stations, day)
 
@@ -41,8 +41,8 @@ def forecast_hourly_station_flow(
 def forecast_bike_availability(
     spark: SparkSession, data_dir: str, day: date | None = None
 ) -> DataFrame:
-    """The bikes and free docks to expect, hour by hour; by default on the day after the last trip."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    """The bikes and free docks to expect each hour; by default on the day after the last trip."""
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     day = day or (hourly_flow.last_start_date(trips) or RUN_TIME.date()) + timedelta(days=1)
     return hourly_flow.forecast_availability(trips, stations, day)
 
@@ -59,12 +59,13 @@ PUBLISH_CURRENT_FORECASTS_SQL = """
 SELECT * FROM demand_forecasts
 WHERE station_id IS NOT NULL AND forecast_date IS NOT NULL AND predicted_demand IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY station_id, forecast_date ORDER BY created_at DESC NULLS LAST, forecast_id DESC) = 1"""
+    PARTITION BY station_id, forecast_date
+    ORDER BY created_at DESC NULLS LAST, forecast_id DESC) = 1"""
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued forecasts against the trips that happened, by model version and lead time."""
-    issued, trips = (read_table(spark, data_dir, name) for name in ("demand_forecasts", "bike_trips"))
+    issued, trips = read_tables(spark, data_dir, "demand_forecasts", "bike_trips")
     return forecasts.forecast_accuracy(issued, trips)
 
 
@@ -73,7 +74,8 @@ WITH {sql.DAILY_DEMAND}, {sql.calendar("started_at")},
 judged AS (
     SELECT f.*, (forecast_date - created_at::DATE)::INT AS lead_days, coalesce(trips, 0) AS actual,
            predicted_demand - actual AS miss
-    FROM demand_forecasts f LEFT JOIN daily ON daily.station_id = f.station_id AND day = forecast_date
+    FROM demand_forecasts f
+    LEFT JOIN daily ON daily.station_id = f.station_id AND day = forecast_date
     WHERE f.station_id IS NOT NULL AND forecast_date IN (SELECT day FROM calendar))
 SELECT model_version, lead_days, count(*) AS forecasts, avg(miss) AS mean_error,
        avg(abs(miss)) AS mean_absolute_error, sqrt(avg(miss * miss)) AS rmse,

@@ -56,7 +56,8 @@ def trips_by_rider_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIPS_BY_RIDER_TYPE_SQL = """
-SELECT member_casual, count(*) AS trips FROM bike_trips WHERE member_casual IS NOT NULL GROUP BY ALL"""
+SELECT member_casual, count(*) AS trips
+FROM bike_trips WHERE member_casual IS NOT NULL GROUP BY ALL"""
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ SEASONAL_ROLLUP_SQL = """
 SELECT CASE grouping(year, month, member_casual)
             WHEN 0 THEN 'rider' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'total' END AS level,
        year, month, member_casual, count(*) AS trips, sum(trip_duration_minutes) AS total_minutes,
-       avg(trip_duration_minutes) AS avg_duration, count(DISTINCT start_station_id) AS active_stations
+       avg(trip_duration_minutes) AS avg_duration,
+       count(DISTINCT start_station_id) AS active_stations
 FROM bike_trips GROUP BY ROLLUP (year, month, member_casual)"""
 
 

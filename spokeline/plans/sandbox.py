@@ -22,14 +22,14 @@ RUN_TIME = datetime(2025, 3, 8, 2)
 def warehouse_copy(spark: SparkSession, data_dir: str) -> ParquetTable:
     """A warehouse of its own that starts out with the dataset's ``bike_trips``."""
     warehouse = parquet_warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.overwrite(read_table(spark, data_dir, "bike_trips"))
+    warehouse.append(read_table(spark, data_dir, "bike_trips"))
     return warehouse
 
 
 def table_copy(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
     """A writable copy of one of the dataset's tables."""
     table = ParquetTable(spark, scratch_folder(spark, name), schemas.DATASET_TABLES[name])
-    table.overwrite(read_table(spark, data_dir, name))
+    table.append(read_table(spark, data_dir, name))
     return table
 
 

@@ -92,11 +92,12 @@ def cleaned(raw: str = "raw_trips") -> str:
         FROM (SELECT * REPLACE (
                   {each(texts, ("ride_id", "rideable_type", *stations, "member_casual"))},
                   start_time AS started_at, end_time AS ended_at) FROM timed)
-        WHERE {each("@ IS NOT NULL", schemas.REQUIRED_COLUMNS, " AND ")} AND ended_at > started_at)"""
+        WHERE {each("@ IS NOT NULL", schemas.REQUIRED_COLUMNS, " AND ")}
+          AND ended_at > started_at)"""
 
 
 def scored(rides: str) -> str:
-    """``scored``: the ``rides`` that have features, as the saved forest predicts them (recursive)."""
+    """``scored``: the ``rides`` with features, as the saved forest predicts them (recursive)."""
     features = ", ".join(schemas.FEATURES)
     return f"""
     walk AS (
@@ -119,8 +120,8 @@ def calendar(column: str) -> str:
     """``calendar``: each ``day`` from the first to the last date in a column of ``bike_trips``."""
     return f"""
     calendar AS (
-        SELECT unnest(generate_series(min({column})::DATE, max({column})::DATE, INTERVAL 1 DAY))::DATE
-            AS day
+        SELECT unnest(generate_series(
+            min({column})::DATE, max({column})::DATE, INTERVAL 1 DAY))::DATE AS day
         FROM bike_trips)"""
 
 
@@ -144,7 +145,8 @@ STATION_EVENTS = """
             SELECT end_station_id, ended_at, 1 FROM bike_trips)
         WHERE station_id IS NOT NULL)"""
 
-FLOW_COUNTS = """count(*) FILTER (change < 0) AS departures, count(*) FILTER (change > 0) AS arrivals,
+FLOW_COUNTS = """count(*) FILTER (change < 0) AS departures,
+    count(*) FILTER (change > 0) AS arrivals,
     coalesce(sum(change), 0)::BIGINT AS net_flow"""
 
 RIDER_COUNTS = each("count(*) FILTER (member_casual = '@') AS @_trips", ("member", "casual"))
@@ -152,4 +154,5 @@ RIDER_COUNTS = each("count(*) FILTER (member_casual = '@') AS @_trips", ("member
 DAILY_DEMAND = """
     daily AS (
         SELECT start_station_id AS station_id, started_at::DATE AS day, count(*) AS trips
-        FROM bike_trips WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL)"""
+        FROM bike_trips
+        WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL)"""

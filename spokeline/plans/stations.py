@@ -8,7 +8,7 @@ from spokeline.ml.station_types import cluster_stations
 from spokeline.operators import network, routes, sketches, stations
 from spokeline.plans import sql_fragments as sql
 from spokeline.scratch import scratch_folder
-from spokeline.sources.dataset import read_table
+from spokeline.sources.dataset import read_table, read_tables
 from spokeline.sources.parquet_table import publish
 
 _ROUTES = """
@@ -20,7 +20,7 @@ _ROUTES = """
 
 def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures, arrivals and daily use per dock."""
-    trips, register = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, register = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return stations.utilization(trips, register)
 
 
@@ -29,8 +29,8 @@ WITH {sql.STATION_EVENTS}
 SELECT *, (departures + arrivals) / IF(capacity > 0, capacity, NULL)
           / (SELECT max(started_at)::DATE - min(started_at)::DATE + 1 FROM bike_trips)
               AS uses_per_dock_day
-FROM (SELECT coalesce(s.station_id, e.station_id) AS station_id, s.station_id IS NOT NULL AS is_listed,
-             station_name, capacity, {sql.FLOW_COUNTS}
+FROM (SELECT coalesce(s.station_id, e.station_id) AS station_id,
+             s.station_id IS NOT NULL AS is_listed, station_name, capacity, {sql.FLOW_COUNTS}
       FROM bike_stations s FULL JOIN station_events e ON s.station_id = e.station_id
       GROUP BY 1, 2, 3, 4)"""
 
@@ -51,7 +51,7 @@ FROM station_events WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
 
 def station_daily_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes and free docks that each station needed each day, and whether they fitted."""
-    trips, register = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, register = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return stations.daily_stock_need(trips, register)
 
 
@@ -59,7 +59,8 @@ STATION_DAILY_STOCK_NEED_SQL = f"""
 WITH {sql.STATION_EVENTS},
 balances AS (
     SELECT *, event_time::DATE AS flow_date,
-           sum(change) OVER (PARTITION BY station_id, event_time::DATE ORDER BY event_time) AS balance
+           sum(change) OVER (PARTITION BY station_id, event_time::DATE ORDER BY event_time)
+               AS balance
     FROM station_events WHERE event_time IS NOT NULL)
 SELECT station_id, flow_date, sum(change)::BIGINT AS net_flow,
        greatest(-min(balance), 0)::BIGINT AS bikes_needed,
@@ -75,7 +76,8 @@ def monthly_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_STATION_RANKING_SQL = """
 WITH ranked AS (
-    SELECT date_trunc('month', started_at)::DATE AS month_start, start_station_id, count(*) AS trips,
+    SELECT date_trunc('month', started_at)::DATE AS month_start, start_station_id,
+           count(*) AS trips,
            count(*) / sum(count(*)) OVER (PARTITION BY month_start) AS trip_share,
            rank() OVER (PARTITION BY month_start ORDER BY count(*) DESC)::INT AS place
     FROM bike_trips WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY 1, 2)
@@ -94,12 +96,33 @@ WITH {sql.DAILY_DEMAND},
 compared AS (
     SELECT d.station_id AS start_station_id, d.day AS trip_date, d.trips,
            coalesce(sum(e.trips), 0) / 4 AS expected_trips
-    FROM daily d LEFT JOIN daily e ON e.station_id = d.station_id AND d.day - e.day IN (7, 14, 21, 28)
+    FROM daily d
+    LEFT JOIN daily e ON e.station_id = d.station_id AND d.day - e.day IN (7, 14, 21, 28)
     WHERE d.day >= (SELECT min(day) + 28 FROM daily) GROUP BY 1, 2, 3)
 SELECT *, (trips - expected_trips) / sqrt(greatest(expected_trips, 1)) AS score
 FROM compared WHERE trips >= 2 * expected_trips AND score >= 3"""
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a station was silent for longer than the system's traffic can explain."""
+    return stations.silences(read_table(spark, data_dir, "bike_trips"))
+
+
+STATION_OUTAGES_SQL = f"""
+WITH {sql.STATION_EVENTS},
+active AS (
+    SELECT DISTINCT station_id, hour, rank() OVER (ORDER BY hour) - 1 AS earlier,
+           count(*) OVER (ORDER BY hour) AS so_far, count(*) OVER (PARTITION BY station_id) AS own
+    FROM (SELECT station_id, date_trunc('hour', event_time) AS hour
+          FROM station_events WHERE event_time IS NOT NULL))
+SELECT station_id, hour + INTERVAL 1 HOUR AS silent_from, lead(hour) OVER series AS silent_until,
+       (lead(earlier) OVER series - so_far)
+           / (max(so_far) OVER station - min(earlier) OVER station) * own AS expected_events
+FROM active
+WINDOW station AS (PARTITION BY station_id), series AS (PARTITION BY station_id ORDER BY hour)
+QUALIFY expected_events >= 10"""
+
+
 def station_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's gap-free series of daily demand, with lagged values for forecasting."""
     return stations.demand_features(read_table(spark, data_dir, "bike_trips"))
@@ -108,8 +131,8 @@ def station_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 STATION_DEMAND_FEATURES_SQL = f"""
 WITH {sql.DAILY_DEMAND},
 grid AS (
-    SELECT station_id,
-           unnest(generate_series(min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS day
+    SELECT station_id, unnest(generate_series(
+        min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS day
     FROM daily GROUP BY station_id)
 SELECT station_id, day AS demand_date, coalesce(trips, 0) AS demand,
        dayofweek(day)::INT + 1 AS day_of_week,
@@ -117,7 +140,8 @@ SELECT station_id, day AS demand_date, coalesce(trips, 0) AS demand,
        IF(count(*) OVER earlier = 28, avg(demand) OVER earlier, NULL) AS mean_28
 FROM grid LEFT JOIN daily USING (station_id, day)
 WINDOW series AS (PARTITION BY station_id ORDER BY day),
-       earlier AS (PARTITION BY station_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)"""
+       earlier AS (PARTITION BY station_id ORDER BY day
+                   ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)"""
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +161,7 @@ WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2"
 
 def top_destinations(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The most common destinations from each station, for members and for casual riders."""
-    trips, register = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, register = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return routes.top_destinations(trips, register, places)
 
 
@@ -181,7 +205,8 @@ main AS (
     SELECT station_id,
            first(destination ORDER BY trips DESC, destination) FILTER (origin = station_id)
                AS main_destination
-    FROM (SELECT *, unnest([origin, destination]) AS station_id FROM routes WHERE origin != destination)
+    FROM (SELECT *, unnest([origin, destination]) AS station_id
+          FROM routes WHERE origin != destination)
     GROUP BY station_id),
 links AS (
     SELECT station_id AS here, main_destination AS there FROM main

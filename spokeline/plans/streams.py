@@ -6,7 +6,8 @@ first and restarted from its checkpoint for the second.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,12 @@ from spokeline.jobs import training
 from spokeline.ml.duration import DurationModel
 from spokeline.ml.model_store import load_model
 from spokeline.operators.predictions import reconcile_with_totals, window_metrics
+from spokeline.parallel import side_by_side
 from spokeline.plans import sql_fragments as sql
 from spokeline.plans.deliveries import READ_TRIP_CSV_SQL
 from spokeline.plans.sandbox import new_model_store, new_quarantine, stored_model
 from spokeline.scratch import materialize, scratch_folder
-from spokeline.sources.dataset import read_table, stream_table
+from spokeline.sources.dataset import read_table, read_tables, stream_table
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming import demand, ingest, live_scoring
@@ -35,31 +37,41 @@ _AT_ONCE = "0 seconds"
 _LIVE_SCORES = f"RECURSIVE {sql.LIVE_FEATURES}, {sql.scored('live')}"
 
 
-def _trip_replay(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
-    """The dataset's deliveries as waiting CSV files, and the stream that they will arrive in."""
-    replay = Replay.of_trips(read_table(spark, data_dir, "raw_trips"))
-    return replay, stream_trip_files(spark, replay.landing, files_per_batch=None, multi_line=True)
+def _trip_replay(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = schemas.TRIP_COLUMNS
+) -> tuple[Replay, DataFrame]:
+    """The dataset's deliveries, waiting, and the stream of raw trips that they will arrive in."""
+    raw = read_table(spark, data_dir, "raw_trips").select(*columns, "source_file")
+    replay = Replay.by_file(raw)
+    return replay, replay.stream(raw.schema)
+
+
+def _run(replay: Replay) -> StreamingJob:
+    """A run of the replay's job that resumes where the last one ended, catches up and stops."""
+    return StreamingJob(replay.spark, f"{replay.folder}/job", interval=None)
 
 
 def _runs(replay: Replay) -> Iterator[StreamingJob]:
-    """After each wave, a new run of one job that takes what has arrived and stops."""
-    for _ in replay.waves():
-        yield StreamingJob(f"{replay.folder}/job", interval=None)
+    """A run after each wave."""
+    return (_run(replay) for _ in replay.waves())
 
 
-def _score_replay(
-    spark: SparkSession, data_dir: str, model: DurationModel, views: Collection[str]
+def _score(
+    runs: Iterable[StreamingJob], trips: DataFrame, model: DurationModel, views: Collection[str]
 ) -> DataFrame:
-    replay, trips = _trip_replay(spark, data_dir)
-    predictions = live_scoring.predictions_table(spark, f"{replay.folder}/predictions")
-    for job in _runs(replay):
+    """The predictions table after these runs of the live job."""
+    spark = trips.sparkSession
+    predictions = live_scoring.predictions_table(spark, scratch_folder(spark, "predictions"))
+    for job in runs:
         live_scoring.start_live_scoring(job, trips, model, predictions, views)
     return predictions.read()
 
 
 def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions table after the live job, with both of its views, has scored every trip."""
-    written = _score_replay(spark, data_dir, stored_model(spark, data_dir), live_scoring.VIEWS)
+    """The predictions table after the live job, with both views, has scored every CSV file."""
+    replay = Replay.as_csv(read_table(spark, data_dir, "raw_trips"))
+    trips = stream_trip_files(spark, replay.landing, files_per_batch=None, multi_line=True)
+    written = _score(_runs(replay), trips, stored_model(spark, data_dir), live_scoring.VIEWS)
     return written.select(*schemas.PREDICTIONS.names)
 
 
@@ -68,7 +80,8 @@ STREAM_SCORE_TRIPS_SQL = f"WITH {_LIVE_SCORES} SELECT {sql.PREDICTION_COLUMNS} F
 
 def stream_station_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's running totals per start station, after the last trip."""
-    _score_replay(spark, data_dir, stored_model(spark, data_dir), [STATION_VIEW])
+    replay, trips = _trip_replay(spark, data_dir)
+    _score(_runs(replay), trips, stored_model(spark, data_dir), [STATION_VIEW])
     return spark.table(STATION_VIEW)
 
 
@@ -83,17 +96,16 @@ FROM scored GROUP BY 1, 2"""
 
 def stream_wall_clock_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's accuracy in each five minutes of the time during which it ran."""
-    _score_replay(spark, data_dir, stored_model(spark, data_dir), [METRICS_VIEW])
+    replay, trips = _trip_replay(spark, data_dir)
+    _score(_runs(replay), trips, stored_model(spark, data_dir), [METRICS_VIEW])
     return spark.table(METRICS_VIEW)
 
 
 def live_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest start stations, read from the view of a job that is still running."""
     replay, trips = _trip_replay(spark, data_dir)
-    predictions = live_scoring.predictions_table(spark, f"{replay.folder}/predictions")
-    with StreamingJob(f"{replay.folder}/job", _AT_ONCE) as job:
-        model = stored_model(spark, data_dir)
-        live_scoring.start_live_scoring(job, trips, model, predictions, [STATION_VIEW])
+    with StreamingJob(spark, f"{replay.folder}/job", _AT_ONCE) as job:
+        _score([job], trips, stored_model(spark, data_dir), [STATION_VIEW])
         for _ in replay.waves():
             job.catch_up()
         return materialize(live_scoring.top_stations(spark), "top-stations")
@@ -111,17 +123,9 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     The first restart finds the second half of the files, and the last finds nothing new.
     """
     replay, trips = _trip_replay(spark, data_dir)
-    predictions = live_scoring.predictions_table(spark, f"{replay.folder}/predictions")
-    model = stored_model(spark, data_dir)
-
-    def run() -> None:
-        job = StreamingJob(f"{replay.folder}/job", interval=None)
-        live_scoring.start_live_scoring(job, trips, model, predictions, [STATION_VIEW])
-
-    for _ in replay.waves(2):
-        run()
-    run()
-    return reconcile_with_totals(predictions.read(), spark.table(STATION_VIEW))
+    runs = chain(_runs(replay), [_run(replay)])
+    written = _score(runs, trips, stored_model(spark, data_dir), [STATION_VIEW])
+    return reconcile_with_totals(written, spark.table(STATION_VIEW))
 
 
 STREAM_RESTART_RECOVERY_SQL = f"""
@@ -135,14 +139,16 @@ def stream_score_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Train a model on the feature table, save it, and score the stream with the loaded copy."""
     store = new_model_store(spark)
     training.train(read_table(spark, data_dir, "processed_rides"), store)
-    written = _score_replay(spark, data_dir, load_model(spark, store.folder), views=())
+    replay, trips = _trip_replay(spark, data_dir)
+    written = _score(_runs(replay), trips, load_model(spark, store.folder), views=())
     return written.select("ride_id", *schemas.FEATURES, "ride_duration", "predicted_duration")
 
 
 def stream_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy view after following the prediction log, by its logged times, to its end."""
-    job = StreamingJob(scratch_folder(spark, "metrics"), interval=None)
-    publish_view(job, METRICS_VIEW, window_metrics(stream_table(spark, data_dir, "ride_predictions")))
+    log = stream_table(spark, data_dir, "ride_predictions")
+    job = StreamingJob(spark, scratch_folder(spark, "metrics"), interval=None)
+    publish_view(job, METRICS_VIEW, window_metrics(log))
     return spark.table(METRICS_VIEW)
 
 
@@ -158,7 +164,7 @@ WHERE processing_timestamp IS NOT NULL GROUP BY 1, 2"""
 def live_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest accuracy windows, read from the view of a job that is still running."""
     log = stream_table(spark, data_dir, "ride_predictions")
-    with StreamingJob(scratch_folder(spark, "metrics"), _AT_ONCE) as job:
+    with StreamingJob(spark, scratch_folder(spark, "metrics"), _AT_ONCE) as job:
         publish_view(job, METRICS_VIEW, window_metrics(log))
         job.catch_up()
         return materialize(live_scoring.recent_metrics(spark), "recent-metrics")
@@ -169,7 +175,7 @@ LIVE_RECENT_METRICS_SQL = f"{STREAM_PREDICTION_METRICS_SQL} ORDER BY window_end
 
 def stream_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse that started empty, after continuous loading of the unread CSV files."""
-    replay = Replay.of_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    replay = Replay.as_text(read_table(spark, data_dir, "trip_csv_lines"))
     arrivals = stream_arrivals(spark, replay.landing)
     warehouse = ingest.streamed_warehouse(spark, f"{replay.folder}/warehouse")
     quarantine = new_quarantine(spark)
@@ -216,9 +222,11 @@ FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, started_at) - to_minutes(unnest
 GROUP BY 1, 2, 3"""
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, lateness: str = "24 hours") -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, lateness: str = demand.LATENESS
+) -> DataFrame:
     """The final trip counts of the hours that the stream has closed."""
-    replay, trips = _trip_replay(spark, data_dir)
+    replay, trips = _trip_replay(spark, data_dir, ["started_at"])
     output = f"{replay.folder}/hours"
     for job in _runs(replay):
         demand.start_closed_hours(job, trips, output, lateness).report()
@@ -248,21 +256,20 @@ FROM moves LEFT JOIN bike_stations USING (station_id) GROUP BY 1, 2, 3"""
 
 def stream_match_outcomes(spark: SparkSession, data_dir: str, wait_hours: int = 48) -> DataFrame:
     """Every logged prediction with the trip that was loaded for it in time, if there was one."""
-    log, trips = (read_table(spark, data_dir, name) for name in ("ride_predictions", "bike_trips"))
-    log = log.select("ride_id", "processing_timestamp", "predicted_duration")
-    trips = trips.select("ride_id", "created_at", "trip_duration_minutes")
-    made = Replay.in_time_order(log, "processing_timestamp")
-    loaded = Replay.in_time_order(trips, "created_at")
-    streams = [
-        ParquetTable(spark, replay.landing, rows.schema).stream()
-        for replay, rows in ((made, log), (loaded, trips))
-    ]
+    log, trips = read_tables(spark, data_dir, "ride_predictions", "bike_trips")
+    scorings = log.select("ride_id", "processing_timestamp")
+    loads = trips.select("ride_id", "created_at", "trip_duration_minutes")
+    made, loaded = side_by_side(
+        spark,
+        lambda: Replay.by_quarter(scorings, "processing_timestamp"),
+        lambda: Replay.by_quarter(loads, "created_at"),
+    )
     matcher = OutcomeMatcher(spark, f"{made.folder}/matcher", wait_hours)
     for job, is_last in zip(_runs(made), loaded.waves()):
         if is_last:
             matcher.advance()
-        matcher.start(job, *streams)
-    return matcher.read()
+        matcher.start(job, made.stream(scorings.schema), loaded.stream(loads.schema))
+    return matcher.with_outcomes(log)
 
 
 STREAM_MATCH_OUTCOMES_SQL = """

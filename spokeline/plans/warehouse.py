@@ -12,13 +12,13 @@ from spokeline.functions.missing import NA_TOKEN_LIST
 from spokeline.functions.times import time_literal
 from spokeline.jobs import loading, maintenance
 from spokeline.jobs.cleaning import CleanedFolder
-from spokeline.operators import double_records, load_checks, repair
+from spokeline.operators import double_records, load_checks, register, repair
 from spokeline.operators.cleaning import clean_trips, derived_columns
 from spokeline.plans import sql_fragments as sql
 from spokeline.plans.sandbox import RUN_TIME, new_quarantine, table_copy, warehouse_copy
 from spokeline.scratch import scratch_folder
 from spokeline.sources.database import Database, DatabaseTable
-from spokeline.sources.dataset import read_table
+from spokeline.sources.dataset import read_table, read_tables
 from spokeline.sources.landing import ArchivedLanding
 
 BACKFILL_MONTH = date(2024, 2, 1)
@@ -50,7 +50,33 @@ FROM trip_files LEFT JOIN cleaned ON source_file = file_name
 WHERE file_name LIKE '%.csv' GROUP BY file_name"""
 
 
-def load_newest_file(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, where a full load would leave every one of its rows."""
+    return load_checks.delivery_ledger(*read_tables(spark, data_dir, "raw_trips", "bike_trips"))
+
+
+RECONCILE_DELIVERIES_SQL = f"""
+WITH {sql.cleaned()},
+fates AS (
+    SELECT source_file,
+           CASE WHEN too_long THEN 'too_long'
+                WHEN row_number() OVER versions > 1 THEN 'repeated'
+                WHEN ride_id IN (SELECT ride_id FROM bike_trips) THEN 'stored'
+                ELSE 'new' END AS fate
+    FROM (SELECT *, {sql.TOO_LONG} AS too_long FROM cleaned)
+    WINDOW versions AS (PARTITION BY ride_id, too_long ORDER BY {sql.PREFERENCE}))
+SELECT source_file, delivered_rows, delivered_rows - count(fate) AS rejected_rows,
+       count(*) FILTER (fate = 'too_long') AS too_long_rows,
+       count(*) FILTER (fate = 'repeated') AS repeated_rows,
+       count(*) FILTER (fate = 'stored') AS stored_rows,
+       count(*) FILTER (fate = 'new') AS new_rows
+FROM (SELECT source_file, count(*) AS delivered_rows FROM raw_trips GROUP BY ALL)
+LEFT JOIN fates USING (source_file) GROUP BY 1, 2"""
+
+
+def load_newest_file(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
     """The warehouse after loading the most recently modified file, whole or not at all."""
     warehouse = warehouse_copy(spark, data_dir)
     loading.load_newest_file(ArchivedLanding(spark, data_dir), warehouse, load_time)
@@ -89,7 +115,9 @@ WHERE NOT {sql.TOO_LONG}
 QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY {sql.PREFERENCE}) = 1"""
 
 
-def daily_trip_ingest(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
+def daily_trip_ingest(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
     """The nightly run from raw files to the warehouse; returns the summary of the day's load."""
     return loading.run_daily_ingest(
         read_table(spark, data_dir, "raw_trips"),
@@ -111,14 +139,16 @@ def upsert_corrected_trips(
     warehouse = warehouse_copy(spark, data_dir)
     cleaned = clean_trips(read_table(spark, data_dir, "raw_trips"))
     actions = loading.merge_corrections(cleaned, warehouse, new_quarantine(spark), load_time)
-    return warehouse.read().drop("id").join(actions, "ride_id", "left").fillna({"action": "untouched"})
+    merged = warehouse.read().drop("id").join(actions, "ride_id", "left")
+    return merged.fillna({"action": "untouched"})
 
 
 UPSERT_CORRECTED_TRIPS_SQL = f"""
 WITH {sql.cleaned()},
 latest AS (
     SELECT * FROM cleaned WHERE NOT {sql.TOO_LONG}
-    QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY source_file DESC, {sql.PREFERENCE}) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY ride_id ORDER BY source_file DESC, {sql.PREFERENCE}) = 1),
 actions AS (
     SELECT ride_id, b.created_at AS first_loaded,
            CASE WHEN b.id IS NULL THEN 'inserted' WHEN l.source_file IS NULL THEN 'untouched'
@@ -165,8 +195,8 @@ FROM compared"""
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored trips that break the cleaning rules, contradict themselves or name unknown stations."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    """Stored trips that break a cleaning rule, contradict themselves or name unknown stations."""
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return load_checks.audit_trips(trips, stations)
 
 
@@ -186,8 +216,10 @@ WHERE started_at IS NOT NULL AND (day_of_week IS DISTINCT FROM dayname(started_a
    OR {sql.each("@ IS DISTINCT FROM @(started_at)", ("hour", "month", "year"), " OR ")})
 UNION ALL
 SELECT ride_id, 'unknown_station', id FROM bike_trips
-WHERE start_station_id IS NOT NULL AND start_station_id NOT IN (SELECT station_id FROM bike_stations)
-   OR end_station_id IS NOT NULL AND end_station_id NOT IN (SELECT station_id FROM bike_stations)"""
+WHERE start_station_id IS NOT NULL
+      AND start_station_id NOT IN (SELECT station_id FROM bike_stations)
+   OR end_station_id IS NOT NULL
+      AND end_station_id NOT IN (SELECT station_id FROM bike_stations)"""
 
 
 def double_recorded_trips(
@@ -199,9 +231,11 @@ def double_recorded_trips(
 
 
 DOUBLE_RECORDED_TRIPS_SQL = """
-SELECT later.ride_id, first(earlier.ride_id ORDER BY earlier.started_at, earlier.ride_id) AS duplicate_of,
+SELECT later.ride_id,
+       first(earlier.ride_id ORDER BY earlier.started_at, earlier.ride_id) AS duplicate_of,
        count(*) AS earlier_matches, start_station_id, later.started_at
-FROM bike_trips later JOIN bike_trips earlier USING (start_station_id, end_station_id, rideable_type)
+FROM bike_trips later
+JOIN bike_trips earlier USING (start_station_id, end_station_id, rideable_type)
 WHERE abs(epoch_us(later.started_at) - epoch_us(earlier.started_at)) <= 5000000
   AND abs(epoch_us(later.ended_at) - epoch_us(earlier.ended_at)) <= 5000000
   AND (earlier.started_at, earlier.ride_id) < (later.started_at, later.ride_id)
@@ -210,15 +244,17 @@ GROUP BY ALL"""
 
 def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored trip's ends and distance, with missing places taken from the station register."""
-    trips, stations = (read_table(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
+    trips, stations = read_tables(spark, data_dir, "bike_trips", "bike_stations")
     return repair.fill_coordinates(trips, stations)
 
 
 _PLACE_SOURCE = """CASE WHEN @_lat + @_lng IS NOT NULL AND (@_lat != 0 OR @_lng != 0) THEN 'trip'
     WHEN @_place.latitude + @_place.longitude IS NOT NULL THEN 'register' ELSE 'missing' END"""
 _FILLED_PLACE = f"""
-    CASE {_PLACE_SOURCE} WHEN 'trip' THEN @_lat WHEN 'register' THEN @_place.latitude END AS @_lat,
-    CASE {_PLACE_SOURCE} WHEN 'trip' THEN @_lng WHEN 'register' THEN @_place.longitude END AS @_lng"""
+    CASE {_PLACE_SOURCE} WHEN 'trip' THEN @_lat
+         WHEN 'register' THEN @_place.latitude END AS @_lat,
+    CASE {_PLACE_SOURCE} WHEN 'trip' THEN @_lng
+         WHEN 'register' THEN @_place.longitude END AS @_lng"""
 
 FILL_MISSING_COORDINATES_SQL = f"""
 SELECT *, {sql.DISTANCE} AS distance FROM (
@@ -232,7 +268,7 @@ SELECT *, {sql.DISTANCE} AS distance FROM (
 def backfill_month(spark: SparkSession, data_dir: str, month: date = BACKFILL_MONTH) -> DataFrame:
     """The warehouse's times and derived columns after one month of it has been repaired."""
     warehouse = warehouse_copy(spark, data_dir)
-    maintenance.backfill_month(warehouse, month, scratch_folder(spark, "quarantine"))
+    maintenance.backfill_month(warehouse, month, new_quarantine(spark))
     return warehouse.read().select("id", "ride_id", *schemas.TIME_COLUMNS, *derived_columns())
 
 
@@ -250,12 +286,13 @@ def upsert_station_register(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The station register after adding unknown stations and taking over new names from trips."""
-    register = table_copy(spark, data_dir, "bike_stations")
-    return maintenance.update_register(register, read_table(spark, data_dir, "raw_trips"), run_time)
+    stations = table_copy(spark, data_dir, "bike_stations")
+    return maintenance.update_register(stations, read_table(spark, data_dir, "raw_trips"), run_time)
 
 
 _SIGHTINGS = f"""
-    SELECT @_station_id AS station_id, @_station_name AS name, @_lat AS lat, @_lng AS lng, source_file
+    SELECT @_station_id AS station_id, @_station_name AS name,
+           @_lat AS lat, @_lng AS lng, source_file
     FROM raw_trips
     WHERE @_station_id NOT IN ({NA_TOKEN_LIST}) AND @_station_name NOT IN ({NA_TOKEN_LIST})"""
 
@@ -276,6 +313,49 @@ SELECT station_id, name, lat, lng, NULL, {_NOW}, {_NOW}, 'inserted'
 FROM names JOIN places USING (station_id) ANTI JOIN bike_stations USING (station_id)"""
 
 
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each station has gone by, and from which month to which."""
+    return register.name_history(read_table(spark, data_dir, "bike_trips"))
+
+
+STATION_NAME_HISTORY_SQL = """
+WITH mentions AS (
+    SELECT unnest([start_station_id, end_station_id]) AS station_id,
+           unnest([start_station_name, end_station_name]) AS station_name,
+           date_trunc('month', started_at)::DATE AS valid_from
+    FROM bike_trips WHERE started_at IS NOT NULL),
+monthly AS (
+    SELECT station_id, station_name, valid_from FROM mentions
+    WHERE station_id IS NOT NULL AND station_name IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id, valid_from ORDER BY count(*) DESC, station_name) = 1),
+changes AS (
+    SELECT * FROM monthly QUALIFY station_name IS DISTINCT FROM
+        lag(station_name) OVER (PARTITION BY station_id ORDER BY valid_from))
+SELECT *, (SELECT min(valid_from) FROM changes later
+           WHERE later.station_id = c.station_id AND later.valid_from > c.valid_from) AS valid_until
+FROM changes c"""
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str, tolerance_km: float = 0.2) -> DataFrame:
+    """How far each registered station is from where the warehouse's trips say that it stands."""
+    stations, trips = read_tables(spark, data_dir, "bike_stations", "bike_trips")
+    return register.check_places(stations, trips, tolerance_km)
+
+
+MISPLACED_STATIONS_SQL = """
+WITH reported AS (
+    SELECT station_id, median(lat) AS reported_lat, median(lng) AS reported_lng
+    FROM (SELECT unnest([start_station_id, end_station_id]) AS station_id,
+                 unnest([start_lat, end_lat]) AS lat, unnest([start_lng, end_lng]) AS lng
+          FROM bike_trips)
+    WHERE abs(lat) + abs(lng) > 0 GROUP BY station_id)
+SELECT station_id, latitude, longitude, reported_lat, reported_lng,
+       111 * sqrt(pow(reported_lat - latitude, 2) + pow(reported_lng - longitude, 2)) AS offset_km,
+       offset_km > 0.2 AS is_misplaced
+FROM bike_stations LEFT JOIN reported USING (station_id)"""
+
+
 def refresh_station_day_summary(
     spark: SparkSession, data_dir: str, cutoff: datetime = SUMMARY_CUTOFF
 ) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,64 +25,80 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def locate(self, path: str):
+        """The Hadoop file system that holds a path, and the path in its terms."""
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
+
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
+    def is_mounted(self, path: str) -> bool:
+        """Whether the path is reached through the operating system, unlike HDFS or a bucket."""
+        system, _ = self.locate(path)
+        return system.getUri().getScheme() == "file"
+
     def list(self, folder: str) -> list[Entry]:
-        """The entries of a folder in name order; none if it does not exist."""
-        system, location = self._locate(folder)
+        """The entries of a folder that Spark's readers see, by name; none if it is absent."""
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
+        named = ((status.getPath().getName(), status) for status in system.listStatus(location))
         return sorted(
-            Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-            for status in system.listStatus(location)
+            Entry(name, status.isDirectory(), status.getModificationTime())
+            for name, status in named
+            if not name.startswith(("_", "."))
         )
 
     def make_folder(self, folder: str) -> None:
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
-        system, location = self._locate(source)
-        if not system.rename(location, self._path(target)):
+        """Rename a file or folder to a path that is still free."""
+        system, destination = self.locate(target)
+        if system.exists(destination):
+            raise FileExistsError(f"Could not move {source}, because {target} exists")
+        system.mkdirs(destination.getParent())
+        if not system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def move_data(self, source: str, target: str) -> None:
-        """Move the data files under ``source`` to the same places under ``target``."""
-        self.make_folder(target)
+    def merge(self, source: str, target: str) -> None:
+        """Move the files under the folder ``source`` to the same places under ``target``."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
         for entry in self.list(source):
-            if not is_hidden(entry.name):
-                move = self.move_data if entry.is_folder else self.move
-                move(f"{source}/{entry.name}", f"{target}/{entry.name}")
+            move = self.merge if entry.is_folder else self.move
+            move(f"{source}/{entry.name}", f"{target}/{entry.name}")
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str = "") -> None:
-        system, location = self._locate(path)
-        with closing(system.create(location, True)) as stream:
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears complete or not at all."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        system, location = self.locate(draft)
+        with closing(system.create(location, False)) as stream:
             stream.write(bytearray(text.encode()))
+        self.move(draft, path)
 
-    @contextmanager
-    def own_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder, and remove it when the block succeeds. After a failure it stays."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        yield folder
-        system, location = self._locate(folder)
-        system.delete(location, True)
 
-    def _locate(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._settings), location
+class OwnFolder:
+    """A folder made just now under a random name: the only kind that the library removes."""
 
+    def __init__(self, files: Files, parent: str, prefix: str = "") -> None:
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = files.locate(self.path)
+        self._system.mkdirs(self._location)
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file of this name."""
-    return name.startswith(("_", "."))
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
 
 def literal_path(path: str) -> str:
@@ -91,7 +106,7 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def partition_folder(column: str, value: str) -> str:
-    """The name that Spark's partitioned writer gives to the folder of a value."""
-    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
-    return f"{column}={escaped}"
+def escape_partition_value(value: str) -> str:
+    """A value as Spark's partitioned writer spells it in the name of a folder."""
+    special = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+    return re.sub(special, lambda found: f"%{ord(found[0]):02X}", value)

@@ -19,8 +19,9 @@ from pyspark.sql.streaming import DataStreamReader
 from spokeline import schemas
 from spokeline.operators.csv_records import CsvText, parse_trip_files
 from spokeline.operators.frames import empty_frame
+from spokeline.schemas import TEXT
 from spokeline.sources.dataset import read_table, with_finite_numbers
-from spokeline.sources.files import Entry, Files, is_hidden, literal_path
+from spokeline.sources.files import Entry, Files, literal_path
 from spokeline.sources.quarantine import Quarantine
 
 CSV_SUFFIX = ".csv"
@@ -98,7 +99,7 @@ class ArchivedLanding:
 def delivery_name(entry: Entry) -> str | None:
     """The name under which an entry of a landing folder was delivered, if it is a delivery."""
     if not entry.is_folder:
-        return None if is_hidden(entry.name) else entry.name
+        return entry.name
     if entry.name.startswith(FOLDER_PREFIX):
         return unquote(entry.name.removeprefix(FOLDER_PREFIX))
     return None
@@ -121,8 +122,8 @@ def delivery_of(uri: Column) -> Column:
 def read_csv_text(spark: SparkSession, paths: Collection[str]) -> CsvText:
     """Read files as unparsed lines. Large files are split over tasks."""
     if not paths:
-        columns = schemas.struct(source_file=schemas.TEXT, part=schemas.TEXT, line_text=schemas.TEXT)
-        return CsvText(empty_frame(spark, columns), empty_frame(spark, columns))
+        nothing = empty_frame(spark, schemas.struct(source_file=TEXT, part=TEXT, line_text=TEXT))
+        return CsvText(nothing, nothing)
     paths = [literal_path(path) for path in paths]
     part = F.col("_metadata.file_path").alias("part")
     columns = (delivery_of(F.col("part")).alias("source_file"), "part", "line_text")
@@ -143,9 +144,8 @@ def read_csv_text(spark: SparkSession, paths: Collection[str]) -> CsvText:
 
 def write_headed_csv(rows: DataFrame, folder: str, partition_column: str) -> None:
     """Write standard CSV files that keep white space, with a subfolder per value of a column."""
-    rows.write.partitionBy(partition_column).option("partitionOverwriteMode", "dynamic").csv(
+    rows.write.partitionBy(partition_column).csv(
         folder,
-        mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

@@ -2,32 +2,48 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
-from typing import NamedTuple
-from urllib.parse import quote
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeline import schemas
 from spokeline.operators.frames import Tally, empty_frame
-from spokeline.sources.files import Files, partition_folder
+from spokeline.sources.files import Files, escape_partition_value, literal_path
+from spokeline.sources.journal import EVERYTHING, Journal
 from spokeline.sources.table import conform
 
 UNDATED = "undated"
 
 
-class Partitioning(NamedTuple):
-    """How a table is divided: the name of the folder column, and the SQL text for its value.
+@dataclass(frozen=True)
+class Partitioning:
+    """Puts each row in the folder ``<column><separator><value of the SQL expression>``.
 
     A new table gets an empty file in the partition ``initial``, which tells tools its columns.
+    ``rebalance`` shuffles the rows into files of even size; turn it off where each task holds
+    rows of a few partitions anyway.
     """
 
     column: str
     expression: str
+    separator: str = "="
     initial: str | None = None
+    rebalance: bool = True
+
+    def folder_name(self, value: str) -> str:
+        return self.column + self.separator + escape_partition_value(value)
+
+    def name_folders(self, files: Files, written: str) -> None:
+        """Give the folders that Spark's partitioned writer has made their separator."""
+        if self.separator != "=":
+            for entry in files.list(written):
+                name = entry.name.replace("=", self.separator, 1)
+                files.move(f"{written}/{entry.name}", f"{written}/{name}")
+
+
+BY_DELIVERY = Partitioning("delivery", "source_file")
 
 
 def by_month(time_column: str) -> Partitioning:
@@ -37,11 +53,10 @@ def by_month(time_column: str) -> Partitioning:
 
 
 class ParquetTable:
-    """A Parquet folder that any tool can read, with changes that survive a stop.
+    """A Parquet folder that any tool can read, with one writing job at a time.
 
-    ``append`` and ``replace`` first write their rows to ``<path>.journal`` and only then touch
-    the table. If the job stops in between, the next ``open`` completes the change. ``overwrite``
-    and ``overwrite_partitions`` skip the journal; they are for rows that a rerun derives again.
+    Every change goes through a :class:`Journal`, so it is made whole or not at all, and the new
+    rows may be derived from the table itself.
     """
 
     def __init__(
@@ -56,132 +71,101 @@ class ParquetTable:
         self.schema = schema
         self.partitioning = partitioning
         self._files = Files(spark)
-        self._journal = f"{self.path}.journal"
+        self._journal = Journal(self._files, self.path)
 
     def open(self) -> ParquetTable:
         """Complete an interrupted change, and create the table if it is absent."""
-        for entry in self._files.list(f"{self._journal}/pending"):
-            folder = f"{self._journal}/pending/{entry.name}"
-            if self._files.exists(f"{folder}/change.json"):
-                self._apply(folder, json.loads(self._files.read_text(f"{folder}/change.json")))
-        if not self._files.exists(self.path):
+        self._journal.recover()
+        if not self.partitioning:
+            self._create(self.path)
+        elif not self._files.exists(self.path):
             self._files.make_folder(self.path)
-            if not self.partitioning or self.partitioning.initial:
-                self.write_empty(self.partitioning and self.partitioning.initial)
+            if self.partitioning.initial:
+                self.create_partition(self.partitioning.initial)
         return self
 
+    def create_partition(self, partition: str) -> None:
+        """Give a partition a file with the table's columns and no rows, unless it exists."""
+        self._create(self._folder_of(partition))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the files of the others are not opened."""
-        rows = self._read_folder(self.path)
+        """All rows, or those of some partitions; the files of the others are not even listed."""
+        folders = [self.path]
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(*partitions))
-        return rows.selectExpr(*self.schema.names)
+            folders = list(filter(self._files.exists, map(self._folder_of, partitions)))
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """Follow the rows of a table that is only ever appended to."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(literal_path(self.path), recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong."""
-        return sorted(rows.agg(F.collect_set(F.expr(self.partitioning.expression))).first()[0])
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return sorted(value for (value,) in values.collect())
 
     def has_applied(self, change_id: str) -> bool:
-        """Whether the change with this id is already in the table."""
-        return self._files.exists(self._receipt(change_id))
+        """Whether the change with this id is in the table."""
+        self._journal.recover()
+        return self._journal.has_applied(change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> int:
-        """Add all of the rows or none, once per ``change_id``, and return how many."""
-        return self._commit(rows, change_id, kind="append")
+        """Add the rows, once per ``change_id``, and return how many."""
+        if change_id and self.has_applied(change_id):
+            return 0
+        with self._journal.change(change_id) as change:
+            return self._write(rows, change.staging)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        change_id: str | None = None,
+    def replace(self, rows: DataFrame) -> int:
+        """Make the rows the whole table, and return how many there are."""
+        with self._journal.change() as change:
+            change.outdated.add(EVERYTHING)
+            return self._write(rows, change.staging)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str] = (), change_id: str | None = None
     ) -> int:
-        """Make ``rows`` the content of the table, or of the partitions that they all belong in.
+        """Replace the partitions that the rows fall in, once per ``change_id``.
 
-        The rows may be derived from the table itself.
+        The named ``partitions`` lose their old rows even if they get no new ones. Returns the
+        number of rows written.
         """
-        names = None if partitions is None else sorted(partitions)
-        return self._commit(rows, change_id, kind="replace", partitions=names)
-
-    def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return how many there are."""
-        return self._write(rows, self.path, "static")["rows"]
-
-    def overwrite_partitions(self, rows: DataFrame, stale: Collection[str] = ()) -> int:
-        """Overwrite the partitions that ``rows`` fall in, and empty the ``stale`` ones among the rest."""
-        written = self._write(rows, self.path, "dynamic")
-        for partition in set(stale).difference(written["partitions"] or ()):
-            if self.has_partition(partition):
-                self.write_empty(partition)
-        return written["rows"]
-
-    def has_partition(self, partition: str) -> bool:
-        return self._files.exists(self._folder_of(partition, self.path))
-
-    def write_empty(self, partition: str | None = None) -> None:
-        """Leave a partition, or the whole table, with its columns and no rows."""
-        folder = self.path if partition is None else self._folder_of(partition, self.path)
-        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(folder)
-
-    def _commit(self, rows: DataFrame, change_id: str | None, **change) -> int:
         if change_id and self.has_applied(change_id):
             return 0
-        with self._files.own_folder(f"{self._journal}/pending") as folder:
-            count = self._write(rows, f"{folder}/rows", "static")["rows"]
-            change["id"] = change_id or folder.rpartition("/")[2]
-            # The change counts as made from the moment that its description has this name.
-            self._files.write_text(f"{folder}/draft.json", json.dumps(change))
-            self._files.move(f"{folder}/draft.json", f"{folder}/change.json")
-            self._apply(folder, change)
+        with self._journal.change(change_id) as change:
+            count = self._write(rows, change.staging)
+            change.outdated.update(entry.name for entry in self._files.list(change.staging))
+            change.outdated.update(map(self.partitioning.folder_name, partitions))
         return count
 
-    def _apply(self, folder: str, change: dict) -> None:
-        """Bring a journaled change into the table. Every step may be repeated."""
-        if self.has_applied(change["id"]):
-            return
-        staged = f"{folder}/rows"
-        if change["kind"] == "append":
-            self._files.move_data(staged, self.path)
-        else:
-            mode = "static" if change["partitions"] is None else "dynamic"
-            self._writer(self._read_folder(staged), mode).parquet(self.path)
-            for partition in change["partitions"] or ():
-                if not self._files.exists(self._folder_of(partition, staged)):
-                    self.write_empty(partition)
-        self._files.write_text(self._receipt(change["id"]))
-
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> Tally:
-        rows = conform(rows, self.schema)
-        measures = {"rows": F.count(F.lit(1))}
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        rows, tally = conform(rows, self.schema), Tally()
         if self.partitioning:
-            column, expression, _ = self.partitioning
-            # Rebalancing merges small partitions into few files and splits large ones over tasks.
-            rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-            measures["partitions"] = F.collect_set(column)
-        tally = Tally(**measures)
-        self._writer(tally.watch(rows), mode).parquet(folder)
-        return tally
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        extra = {self.partitioning.column: schemas.TEXT} if self.partitioning else {}
-        return self.spark.read.schema(schemas.struct(self.schema, **extra)).parquet(folder)
+            column = self.partitioning.column
+            rows = rows.withColumn(column, F.expr(self.partitioning.expression))
+            if self.partitioning.rebalance:
+                # This merges small partitions into few files and splits large ones over tasks.
+                rows = rows.hint("rebalance", column)
+            tally.watch(rows).write.partitionBy(column).parquet(folder)
+            self.partitioning.name_folders(self._files, folder)
+        else:
+            tally.watch(rows).write.parquet(folder)
+        return tally.rows
 
-    def _folder_of(self, partition: str, root: str) -> str:
-        return f"{root}/{partition_folder(self.partitioning.column, partition)}"
+    def _create(self, folder: str) -> None:
+        if not self._files.exists(folder):
+            empty_frame(self.spark, self.schema).write.parquet(folder)
 
-    def _receipt(self, change_id: str) -> str:
-        return f"{self._journal}/applied/{quote(change_id, safe='')}"
+    def _folder_of(self, partition: str) -> str:
+        return f"{self.path}/{self.partitioning.folder_name(partition)}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a derived table in place of its previous edition, and return it as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = ParquetTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()

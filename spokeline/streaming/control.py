@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokeline.scratch import scratch_scope
+from spokeline.sources.files import Files
+
 DEFAULT_INTERVAL = "30 seconds"
 
+_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class StreamingJob:
     """Queries that belong together: they share a state folder and end together.
@@ -17,12 +25,21 @@ class StreamingJob:
     its end as it is started, so that the next one finds all that it wrote.
     """
 
-    def __init__(self, state_folder: str, interval: str | None = DEFAULT_INTERVAL) -> None:
+    def __init__(
+        self, spark: SparkSession, state_folder: str, interval: str | None = DEFAULT_INTERVAL
+    ) -> None:
+        self.spark = spark
         self.state_folder = state_folder
         self.interval = interval
         self.queries: list[StreamingQuery] = []
+        # On a mounted folder a rename is atomic by itself. Without Hadoop's native library, the
+        # default way starts several processes for every checkpoint file.
+        if Files(spark).is_mounted(state_folder) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
+            spark.conf.set(_CHECKPOINT_MANAGER, _PLAIN_RENAMES)
 
-    def start(self, name: str, writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, name: str, writer: DataStreamWriter, interval: str | None = None
+    ) -> StreamingQuery:
         """Start a query, or resume the one that ran under this name before."""
         writer = writer.option("checkpointLocation", f"{self.state_folder}/checkpoints/{name}")
         if self.interval is None:
@@ -37,12 +54,16 @@ class StreamingJob:
     def for_each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch and an id that is the same if the batch is replayed."""
+        """Call ``handle`` with each batch and an id that is the same if the batch is replayed.
+
+        The scratch space that a call takes is released when it returns.
+        """
 
         def with_id(batch: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so a fresh start cannot reuse an old batch id.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number}")
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(self.spark):
+                handle(batch, f"{query_id}-{number}")
 
         return self.start(name, stream.writeStream.foreachBatch(with_id))
 
@@ -54,7 +75,7 @@ class StreamingJob:
     def wait(self, on_poll: Callable[[], object] = lambda: None, poll_seconds: float = 1) -> None:
         """Block until one query ends, then stop the others and raise its error if it failed."""
         try:
-            while all(query.isActive for query in self.queries):
+            while self.queries and all(query.isActive for query in self.queries):
                 self.queries[0].awaitTermination(poll_seconds)
                 on_poll()
         finally:

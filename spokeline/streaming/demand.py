@@ -16,15 +16,17 @@ from spokeline.operators.cleaning import clean_trips
 from spokeline.operators.frames import with_columns_once
 from spokeline.operators.stations import flow_counts, sliding_departures, station_events
 from spokeline.schemas import BIGINT, TEXT, TIMESTAMP
+from spokeline.scratch import materialize
 from spokeline.sources.parquet_table import ParquetTable, by_month
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.event_time import from_event_time, to_event_time
-from spokeline.streaming.ingest import append_unseen
+from spokeline.streaming.ingest import unseen_rows
 from spokeline.streaming.views import publish_view
 
 log = logging.getLogger(__name__)
 
 BALANCE_VIEW = "station_balance"
+LATENESS = "24 hours"
 
 WINDOW = schemas.struct(window_start=TIMESTAMP, window_end=TIMESTAMP)
 CLOSED_HOURS = schemas.struct(WINDOW, trips=BIGINT)
@@ -86,7 +88,7 @@ class LateData:
 
 
 def start_closed_hours(
-    job: StreamingJob, raw: DataFrame, output_folder: str, lateness: str = "24 hours"
+    job: StreamingJob, raw: DataFrame, output_folder: str, lateness: str = LATENESS
 ) -> LateData:
     """Append each clock hour's trip count once trips have moved ``lateness`` beyond its end.
 
@@ -112,14 +114,17 @@ def start_closed_hours(
 def start_station_balance(job: StreamingJob, raw: DataFrame, stations: DataFrame) -> None:
     """Keep the view ``station_balance``: the bikes taken from and returned to each station.
 
-    One query reduces the stream to trips not seen before, and a second sums those up.
+    One query reduces the stream to trips not seen before, and a second sums those up. Copies of a
+    trip share their start, so a batch is only compared with the months that it touches.
     """
-    trips = ParquetTable(raw.sparkSession, f"{job.state_folder}/trips", _DISTINCT_TRIPS).open()
+    path = f"{job.state_folder}/trips"
+    trips = ParquetTable(job.spark, path, _DISTINCT_TRIPS, by_month("started_at")).open()
 
     def keep_new(batch: DataFrame, _batch_id: str) -> None:
-        append_unseen(trips, batch.distinct(), schemas.REQUIRED_COLUMNS)
+        batch = materialize(batch.distinct(), "batch")
+        trips.append(unseen_rows(batch, trips.read(trips.partitions_of(batch)), batch.columns))
 
-    job.for_each_batch("distinct_trips", clean_trips(raw).select(*schemas.REQUIRED_COLUMNS), keep_new)
+    job.for_each_batch("distinct_trips", clean_trips(raw).select(*_DISTINCT_TRIPS.names), keep_new)
 
     register = stations.select("station_id", "station_name", "capacity")
     totals = (
@@ -131,5 +136,5 @@ def start_station_balance(job: StreamingJob, raw: DataFrame, stations: DataFrame
             F.expr("max(IF(change > 0, at, NULL)) AS last_arrival"),
         )
     )
-    board = totals.join(register, "station_id", "left").select(*register.columns, *totals.columns[1:])
-    publish_view(job, BALANCE_VIEW, board)
+    board = totals.join(register, "station_id", "left")
+    publish_view(job, BALANCE_VIEW, board.select(*register.columns, *totals.columns[1:]))

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline import schemas
@@ -23,6 +23,7 @@ from spokeline.operators.cleaning import clean_trips, is_too_long
 from spokeline.operators.csv_records import parse_trip_files
 from spokeline.operators.duplicates import PREFERENCE
 from spokeline.operators.frames import ascending, first_per_key
+from spokeline.parallel import side_by_side
 from spokeline.scratch import materialize
 from spokeline.sources.landing import read_csv_text
 from spokeline.sources.parquet_table import ParquetTable, by_month
@@ -33,15 +34,20 @@ from spokeline.streaming.control import StreamingJob
 log = logging.getLogger(__name__)
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Append the rows whose key is not in the table yet. Keys must be distinct and not null.
+def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a materialized batch whose key is not stored. Keys are distinct and not null.
 
-    The table is first narrowed to the keys of the batch. For a batch small enough to broadcast,
-    that is a scan of the key columns, and nothing of the table is shuffled.
+    The stored rows are first narrowed to the keys of the batch. For a batch small enough to
+    broadcast, that is a scan of their key columns, and none of them is shuffled.
     """
-    rows = materialize(rows, "batch")
-    seen = table.read().select(*keys).join(rows, list(keys), "left_semi")
-    return table.append(rows.join(seen, list(keys), "left_anti"))
+    seen = stored.select(*keys).join(batch, list(keys), "left_semi")
+    return batch.join(seen, list(keys), "left_anti")
+
+
+def append_first_versions(table: Table, rows: DataFrame, order: Sequence[Column]) -> int:
+    """Append the first row, in the given order, of each ride that the table does not have."""
+    rides = materialize(first_per_key(rows, ["ride_id"], order), "batch")
+    return table.append(unseen_rows(rides, table.read(), ["ride_id"]))
 
 
 def start_deduplication(job: StreamingJob, raw: DataFrame, output: Table) -> None:
@@ -50,8 +56,7 @@ def start_deduplication(job: StreamingJob, raw: DataFrame, output: Table) -> Non
     order = ascending("source_file", *schemas.TRIP_COLUMNS[1:])
 
     def pass_on(batch: DataFrame, _batch_id: str) -> None:
-        rides = append_unseen(output, first_per_key(batch, ["ride_id"], order), ["ride_id"])
-        log.info("Passed on %d new rides", rides)
+        log.info("Passed on %d new rides", append_first_versions(output, batch, order))
 
     job.for_each_batch("deduplication", raw.where(~is_missing("ride_id")), pass_on)
 
@@ -65,18 +70,20 @@ def start_continuous_load(
     job: StreamingJob, arrivals: DataFrame, warehouse: Table, quarantine: Quarantine
 ) -> None:
     """Parse, clean and load the CSV files that ``arrivals`` announces; quarantine all else."""
-    spark = arrivals.sparkSession
     warehouse.open()
     order = ascending("source_file", *PREFERENCE)
 
     def load(batch: DataFrame, _batch_id: str) -> None:
         uris, names = batch.agg(F.collect_set("uri"), F.collect_set("source_file")).first()
-        parsed = parse_trip_files(read_csv_text(spark, [unquote(uri) for uri in uris]))
+        parsed = parse_trip_files(read_csv_text(job.spark, [unquote(uri) for uri in uris]))
         cleaned = clean_trips(parsed.trips)
-        quarantine.keep_unreadable(parsed, names)
-        quarantine.keep_rejected(parsed.trips, names)
-        quarantine.keep_too_long(cleaned, names)
-        rides = first_per_key(cleaned.where(~is_too_long()), ["ride_id"], order)
-        log.info("Loaded %d rides from %s", append_unseen(warehouse, rides, ["ride_id"]), names)
+        loaded, *_ = side_by_side(
+            job.spark,
+            lambda: append_first_versions(warehouse, cleaned.where(~is_too_long()), order),
+            lambda: quarantine.keep_unreadable(parsed, names),
+            lambda: quarantine.keep_rejected(parsed.trips, names),
+            lambda: quarantine.keep_too_long(cleaned, names),
+        )
+        log.info("Loaded %d rides from %s", loaded, ", ".join(sorted(names)))
 
     job.for_each_batch("load", arrivals, load)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from spokeline.operators.predictions import (
     station_totals,
     window_metrics,
 )
+from spokeline.parallel import side_by_side
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.sources.table import Table
 from spokeline.streaming.control import StreamingJob
@@ -62,14 +64,14 @@ def start_live_scoring(
     if isinstance(predictions, ParquetTable):
         scored_log = predictions.open()
     else:
-        scored_log = predictions_table(trips.sparkSession, f"{job.state_folder}/scored").open()
+        scored_log = predictions_table(job.spark, f"{job.state_folder}/scored").open()
 
     def score_batch(batch: DataFrame, batch_id: str) -> None:
         if scored_log.has_applied(batch_id):
             return
-        arrived = Tally(rows=F.count(F.lit(1)))
+        arrived = Tally()
         scored = scored_log.append(score_trips(arrived.watch(batch), model), batch_id)
-        log.info("Scored %d trips and skipped %d for null features", scored, arrived["rows"] - scored)
+        log.info("Scored %d trips and skipped %d for null features", scored, arrived.rows - scored)
 
     stamped = trips.withColumn("processing_timestamp", F.current_timestamp())
     job.for_each_batch("scoring", stamped, score_batch)
@@ -79,8 +81,7 @@ def start_live_scoring(
     if scored_log is not predictions:
         job.for_each_batch("database", live, predictions.open().append)
     publish = publish_in_memory if views_in_memory else publish_view
-    for name in views:
-        publish(job, name, VIEWS[name](live))
+    side_by_side(job.spark, *(partial(publish, job, name, VIEWS[name](live)) for name in views))
     if console_interval:
         feed = live.writeStream.format("console").option("truncate", False)
         job.start("console", feed, console_interval)

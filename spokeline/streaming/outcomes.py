@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.functions.times import time_literal
-from spokeline.operators.frames import explode_range
-from spokeline.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP
+from spokeline.schemas import BOOLEAN, DOUBLE, TEXT, TIMESTAMP
+from spokeline.session import STATE_ON_DISK, using_settings
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.event_time import from_event_time, to_event_time
 
 END_OF_TIME = datetime(9000, 1, 1)
 
-OUTCOMES = schemas.struct(
+_SCORING = ["ride_id", "processing_timestamp"]
+_OUTCOMES = schemas.struct(
     ride_id=TEXT,
     processing_timestamp=TIMESTAMP,
-    predicted_duration=DOUBLE,
     matched=BOOLEAN,
     actual_duration=DOUBLE,
     loaded_at=TIMESTAMP,
-    absolute_error=DOUBLE,
 )
 
 
@@ -34,6 +33,9 @@ class OutcomeMatcher:
     A prediction matches the trip with its ``ride_id`` that is loaded within ``wait_hours`` after
     it. Once both streams have moved past that time it comes out as unmatched, so the state only
     covers the wait and the ``lateness`` by which a stream may be out of order.
+
+    The predictions that one batch made for a ride share their outcome, and enter the join as one
+    row. So the rows that a ride can hold there are bounded by the clock, however often it repeats.
     """
 
     def __init__(
@@ -46,52 +48,52 @@ class OutcomeMatcher:
         self._ticks = ParquetTable(spark, f"{folder}/ticks", schemas.struct(time=TIMESTAMP)).open()
 
     def start(self, job: StreamingJob, predictions: DataFrame, trips: DataFrame) -> None:
-        # Copies are counted first, so a ride that was replayed without end is one row in the join.
+        """Add the join to a job, or resume it from the job's checkpoint."""
         made = (
-            self._timed(predictions, "processing_timestamp", "predicted_at", "predicted_duration")
-            .groupBy("key", "predicted_at", "predicted_duration")
-            .agg(F.count("is_row").alias("copies"))
-            .where("copies > 0")
+            self._timed(predictions, "processing_timestamp", "predicted_at")
+            .groupBy("key", "predicted_at")
+            .agg(F.count("is_row").alias("rows"))
+            .where("rows > 0")
         )
         loaded = self._timed(trips, "created_at", "loaded", "trip_duration_minutes")
-        loaded = loaded.withColumnRenamed("key", "trip_key")
         in_time = F.expr(
             "key = trip_key AND loaded >= predicted_at"
             f" AND loaded <= predicted_at + INTERVAL {self.wait_hours} HOURS"
         )
-        outcomes = made.join(loaded, in_time, "left").select(
+        outcomes = made.join(loaded.withColumnRenamed("key", "trip_key"), in_time, "left").select(
             F.expr("substring(key, 2) AS ride_id"),
             from_event_time(F.col("predicted_at")).alias("processing_timestamp"),
-            "predicted_duration",
             F.isnotnull("trip_key").alias("matched"),
             F.col("trip_duration_minutes").alias("actual_duration"),
             from_event_time(F.col("loaded")).alias("loaded_at"),
-            F.expr("abs(predicted_duration - trip_duration_minutes) AS absolute_error"),
-            "copies",
         )
-        job.start("outcomes", outcomes.writeStream.format("parquet").option("path", self._output))
+        writer = outcomes.writeStream.format("parquet").option("path", self._output)
+        with using_settings(self.spark, STATE_ON_DISK):
+            job.start("outcomes", writer)
 
     def advance(self, time: datetime = END_OF_TIME) -> None:
         """Declare that both streams have reached ``time``; by default, that they have ended.
 
         An idle stream does not move its watermark, so without this the last predictions wait on.
         """
-        self._ticks.append(self.spark.range(1).select(time_literal(time).alias("time")))
+        tick = self.spark.range(1, numPartitions=1).select(time_literal(time).alias("time"))
+        self._ticks.append(tick)
 
-    def read(self) -> DataFrame:
-        """One row for each prediction row that has been settled."""
-        settled = self.spark.read.schema(schemas.struct(OUTCOMES, copies=BIGINT)).parquet(self._output)
-        further = explode_range(settled, F.lit(2), F.col("copies"), "copy", spread=True)
-        return settled.select(*OUTCOMES.names).union(further.select(*OUTCOMES.names))
+    def with_outcomes(self, log: DataFrame) -> DataFrame:
+        """Each row of the prediction log whose wait is over, with its outcome and its error."""
+        outcomes = self.spark.read.schema(_OUTCOMES).parquet(self._output)
+        error = F.abs(F.col("predicted_duration") - F.col("actual_duration"))
+        settled = log.select(*_SCORING, "predicted_duration").join(outcomes, _SCORING)
+        return settled.withColumn("absolute_error", error)
 
-    def _timed(self, rows: DataFrame, time: str, event_time: str, value: str) -> DataFrame:
+    def _timed(self, rows: DataFrame, time: str, event_time: str, *values: str) -> DataFrame:
         """The stream's rows together with the ticks, under one watermark.
 
         A null key would be filtered out before it reached the watermark. So the ticks have the
         empty key, and the rows have their ``ride_id`` behind one more character.
         """
         own = rows.dropna(subset=["ride_id", time]).selectExpr(
-            "concat('#', ride_id) AS key", value, f"{time} AS time", "true AS is_row"
+            "concat('#', ride_id) AS key", f"{time} AS time", "true AS is_row", *values
         )
         ticks = self._ticks.stream().withColumn("key", F.lit(""))
         return (

@@ -1,4 +1,4 @@
-"""Delivering archived rows again as files, to rebuild or rehearse a stream from history."""
+"""Delivering archived rows again as files, to rebuild a job's tables and state from history."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokeline.scratch import scratch_folder
 from spokeline.sources.files import Files
 from spokeline.sources.landing import write_headed_csv
+from spokeline.sources.parquet_table import ParquetTable
 
 LINES_PER_PART = 500_000
 
@@ -20,10 +22,11 @@ class Replay:
     """Deliveries that wait in scratch, and the ``landing`` folder that they are moved into.
 
     Each delivery is a folder of parts, so a large one is written by many tasks and still appears
-    at one stroke.
+    at one stroke. The rows themselves are passed on as they are.
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
         self.folder = scratch_folder(spark, "replay")
         self.landing = f"{self.folder}/landing"
         self._waiting = f"{self.folder}/waiting"
@@ -31,22 +34,20 @@ class Replay:
         self._files.make_folder(self.landing)
 
     @classmethod
-    def of_trips(cls, raw: DataFrame) -> Replay:
+    def as_csv(cls, raw: DataFrame) -> Replay:
         """Raw trips as headed CSV, one delivery per ``source_file``."""
         replay = cls(raw.sparkSession)
         write_headed_csv(raw, replay._waiting, "source_file")
         return replay
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Replay:
+    def as_text(cls, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Replay:
         """Numbered lines as the text of their files. Every part starts with its file's header."""
         replay = cls(lines.sparkSession)
-        cut = lines.selectExpr(
-            "file_name AS source_file", f"line_no DIV {lines_per_part} AS part", "line_no", "line_text"
-        )
+        part = f"line_no DIV {lines_per_part} AS part"
+        cut = lines.selectExpr("file_name AS source_file", part, "line_no", "line_text")
         headers = (
             cut.selectExpr("source_file", "part", "IF(line_no = 1, line_text, '') AS header")
-            .distinct()
             .groupBy("source_file")
             .agg(F.collect_set("part").alias("parts"), F.max("header").alias("line_text"))
             .selectExpr("source_file", "explode(parts) AS part", "1L AS line_no", "line_text")
@@ -62,20 +63,34 @@ class Replay:
         return replay
 
     @classmethod
-    def in_time_order(cls, rows: DataFrame, time: str) -> Replay:
-        """Rows as Parquet, one delivery per calendar quarter of ``time``; those without are left out."""
+    def by_file(cls, raw: DataFrame) -> Replay:
+        """Rows as Parquet, one delivery per ``source_file``."""
+        replay = cls(raw.sparkSession)
+        named = raw.withColumn("delivery", F.col("source_file"))
+        named.write.partitionBy("delivery").parquet(replay._waiting)
+        return replay
+
+    @classmethod
+    def by_quarter(cls, rows: DataFrame, time: str) -> Replay:
+        """The rows that have a ``time`` as Parquet, one delivery per calendar quarter."""
         replay = cls(rows.sparkSession)
         quarter = F.lpad(F.expr(f"string(4 * year({time}) + quarter({time}))"), 8, "0")
         timed = rows.dropna(subset=time).withColumn("quarter", quarter).hint("rebalance", "quarter")
         timed.write.partitionBy("quarter").parquet(replay._waiting)
         return replay
 
+    def stream(self, schema: StructType) -> DataFrame:
+        """The rows of Parquet deliveries, as they land."""
+        return ParquetTable(self.spark, self.landing, schema).stream()
+
     def waves(self, count: int = 2) -> Iterator[bool]:
-        """Deliver all in name order, in ``count`` even waves; after each, yield if it was the last."""
-        folders = (entry.name for entry in self._files.list(self._waiting) if entry.is_folder)
-        names = sorted(folders, key=unquote)
-        size = math.ceil(len(names) / count)
-        for wave in range(count):
-            for name in names[wave * size : (wave + 1) * size]:
-                self._files.move(f"{self._waiting}/{name}", f"{self.landing}/{name}")
-            yield wave == count - 1
+        """Deliver in name order, in ``count`` even waves; after each, yield if it was the last."""
+        for remaining in range(count, 0, -1):
+            self.deliver(one_in=remaining)
+            yield remaining == 1
+
+    def deliver(self, one_in: int = 1) -> None:
+        """Move what is waiting to the landing folder: all of it, or that share, rounded up."""
+        names = sorted((entry.name for entry in self._files.list(self._waiting)), key=unquote)
+        for name in names[: math.ceil(len(names) / one_in)]:
+            self._files.move(f"{self._waiting}/{name}", f"{self.landing}/{name}")

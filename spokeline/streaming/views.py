@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.operators.frames import empty_frame
-from spokeline.sources.files import Files
+from spokeline.sources.files import Files, OwnFolder, literal_path
 from spokeline.streaming.control import StreamingJob
 
-# Editions of a view are written to this many folders in turn. A reader therefore has two batches
-# of time before the files that it started on are replaced.
+# A run keeps this many editions of a view, so that a reader has two batches of time to finish.
 _EDITIONS = 3
 
 
@@ -20,23 +21,27 @@ def publish_view(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQu
     The rows are kept in the job's state folder. So no process has to hold them in memory, and a
     restarted job shows them again before any new data has come.
     """
-    spark, files = totals.sparkSession, Files(totals.sparkSession)
+    files, schema = Files(job.spark), totals.schema
     folder = f"{job.state_folder}/views/{name}"
-    pointer = f"{folder}/current"
+    editions: deque[OwnFolder] = deque()
 
-    def show(edition: str) -> None:
-        spark.read.schema(totals.schema).parquet(f"{folder}/{edition}").createOrReplaceTempView(name)
+    def show(path: str) -> None:
+        job.spark.read.schema(schema).parquet(literal_path(path)).createOrReplaceTempView(name)
 
     def write_edition(rows: DataFrame, batch: int) -> None:
-        edition = f"edition-{batch % _EDITIONS}"
-        rows.write.mode("overwrite").parquet(f"{folder}/{edition}")
-        files.write_text(pointer, edition)
-        show(edition)
-
-    if last_edition := files.exists(pointer) and files.read_text(pointer):
-        show(last_edition)
+        edition = OwnFolder(files, folder, f"{batch:012d}-")
+        rows.write.mode("append").parquet(edition.path)
+        files.write_text(f"{edition.path}/_complete", "")
+        show(edition.path)
+        editions.append(edition)
+        if len(editions) > _EDITIONS:
+            editions.popleft().remove()
+
+    newest_first = (f"{folder}/{entry.name}" for entry in reversed(files.list(folder)))
+    if last := next((path for path in newest_first if files.exists(f"{path}/_complete")), None):
+        show(last)
     else:
-        empty_frame(spark, totals.schema).createOrReplaceTempView(name)
+        empty_frame(job.spark, schema).createOrReplaceTempView(name)
     return job.start(name, totals.writeStream.outputMode("complete").foreachBatch(write_edition))
 
 
@@ -45,4 +50,5 @@ def publish_in_memory(job: StreamingJob, name: str, totals: DataFrame) -> Stream
 
     After a restart this view stays empty until the next batch.
     """
-    return job.start(name, totals.writeStream.outputMode("complete").format("memory").queryName(name))
+    writer = totals.writeStream.outputMode("complete").format("memory").queryName(name)
+    return job.start(name, writer)

@@ -31,7 +31,8 @@ START_TEXTS = [
 ]
 END_TEXTS = [
     "2024-01-02 10:10:00", "2024-01-02 10:10:00", "2024-01-02 10:00:00", "1/13/2024 10:20",
-    "2024-01-02 10:00:00.000001", "2024-01-02T16:00:00+05:30", "2024-03-01 00:00:00.25", "2261-12-31",
+    "2024-01-02 10:00:00.000001", "2024-01-02T16:00:00+05:30", "2024-03-01 00:00:00.25",
+    "2261-12-31",
 ]
 BAD_TIMES = [
     *MISSING, "2023-02-29 10:00:00", "2024-01-02 24:00:00", "2024-01-02 10:00:60", "1677-12-31",
@@ -62,6 +63,7 @@ def _mostly(random: Random, usual: list, rare: list, rate: float = 0.1):
 
 def _raw_trips(random: Random) -> list[dict]:
     ids = [f"r{number}" for number in range(400, 560)] + ["R400", "r400 ", "x" * 256]
+    bad_names = [*MISSING, "é" * 256]
     trips = [
         {
             "ride_id": _mostly(random, ids, MISSING, 0.05),
@@ -70,7 +72,7 @@ def _raw_trips(random: Random) -> list[dict]:
             "ended_at": _mostly(random, END_TEXTS, BAD_TIMES),
             "member_casual": _mostly(random, RIDERS, [*MISSING, "m" * 21]),
             "source_file": random.choice(FILES),
-            **{f"{side}_station_name": _mostly(random, NAMES, [*MISSING, "é" * 256]) for side in SIDES},
+            **{f"{side}_station_name": _mostly(random, NAMES, bad_names) for side in SIDES},
             **{f"{side}_station_id": _mostly(random, STATIONS, MISSING) for side in SIDES},
             **{f"{side}_lat": random.choice(LATITUDES) for side in SIDES},
             **{f"{side}_lng": random.choice(LONGITUDES) for side in SIDES},
@@ -100,7 +102,7 @@ def _csv_lines(random: Random) -> list[dict]:
     standard = list(schemas.TRIP_COLUMNS)
     headers = {
         "a.csv": standard,
-        "b [1].csv": ["﻿" + '"RIDE_ID"', *standard[1:]],
+        "b [1].csv": ['\ufeff"RIDE_ID"', *standard[1:]],
         "c.csv": standard[::-1],
         "d.csv": ["note", *schemas.REQUIRED_COLUMNS, "ride_id"],
         "e.csv": standard[1:],
@@ -156,7 +158,8 @@ def _stored_trips(random: Random) -> list[dict]:
         edits += [{"hour": 24}, {"day_of_week": "monday"}, {"trip_duration_minutes": NAN}]
         trips.append(trip | _mostly(random, [{}], edits, 0.3))
     island = {"start_station_id": "island", "end_station_id": "dead end"}
-    return [*trips, stored_trip(900), stored_trip(901, created_at=LOAD_TIME, **island)]
+    loaded_today = stored_trip(901, id=2703, created_at=LOAD_TIME, **island)
+    return [*trips, stored_trip(900, id=2700), loaded_today]
 
 
 def _stations() -> list[dict]:
@@ -172,6 +175,7 @@ def _stations() -> list[dict]:
 
 
 def _rides(random: Random) -> list[dict]:
+    distances = [0.0, 1.0, 2.0, 2.0000001, 9.99, 10.0, 6000.0]
     rides = [
         {
             "ride_id": _mostly(random, [f"r{number}" for number in range(150)], [None]),
@@ -180,7 +184,7 @@ def _rides(random: Random) -> list[dict]:
             "hour_of_day": _mostly(random, [0, 8, 8, 9, 23], [None]),
             "day_of_week": _mostly(random, [1, 2, 7], [None]),
             "month": _mostly(random, [1, 6, 7], [None]),
-            "distance": _mostly(random, [0.0, 1.0, 2.0, 2.0000001, 9.99, 10.0, 6000.0], [None, NAN]),
+            "distance": _mostly(random, distances, [None, NAN]),
             "ride_duration": _mostly(random, [4.0, 10.0, 17.5, 1440.0], [None, 0.0, -3.0], 0.2),
         }
         for _ in range(300)
@@ -189,8 +193,8 @@ def _rides(random: Random) -> list[dict]:
 
 
 def _predictions(random: Random, stored: list[dict]) -> list[dict]:
-    instant = timedelta(microseconds=1)
-    leads = [timedelta(0), -instant, timedelta(hours=5), timedelta(hours=48), timedelta(2) + instant]
+    instant, wait = timedelta(microseconds=1), timedelta(hours=48)
+    leads = [timedelta(0), -instant, timedelta(hours=5), wait, wait + instant]
     loaded = [trip for trip in stored[:100] if trip["created_at"]]
     rows = []
     for trip in random.choices(loaded, k=300):
@@ -210,7 +214,7 @@ def _predictions(random: Random, stored: list[dict]) -> list[dict]:
 
 
 def _forecasts(random: Random) -> list[dict]:
-    days = [date(2023, 1, 19), date(2023, 1, 20), date(2024, 2, 22), date(2024, 3, 2), date(2024, 7, 2)]
+    days = [date(2023, 1, 19) + timedelta(offset) for offset in (0, 1, 399, 408, 530)]
     issued = [datetime(2023, 1, 1), datetime(2024, 2, 21, 23, 59), datetime(2024, 2, 22), None]
     return [
         {

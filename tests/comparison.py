@@ -22,7 +22,8 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
             else f.name
             for f in schema
         )
-        connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{table_path(data_dir, name)}'")
+        path = table_path(data_dir, name)
+        connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{path}'")
     return connection.sql(query).to_arrow_table()
 
 

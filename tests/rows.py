@@ -106,7 +106,8 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     tables = {"duration_model": small_forest()} | tables
     for name, schema in schemas.DATASET_TABLES.items():
         columns = to_arrow_schema(schema, timestamp_utc=False)
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), columns), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), columns)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
