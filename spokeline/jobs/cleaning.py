@@ -22,8 +22,7 @@ from spokeline.sources.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
-# A task reads from few files, so the outputs are written without a shuffle.
-_BY_FILE = Partitioning("cleaned", "source_file", separator="_", rebalance=False)
+_BY_FILE = Partitioning("cleaned", "source_file", separator="_")
 
 
 class CleanedFolder:
@@ -52,7 +51,7 @@ class CleanedFolder:
         """
         rows, _ = side_by_side(
             self.spark,
-            lambda: self.outputs.replace_partitions(clean_trips(raw), names),
+            lambda: self.outputs.replace_partitions(clean_trips(raw), names, rebalance=False),
             lambda: quarantine and quarantine.keep_rejected(raw, names),
         )
         for name in names:

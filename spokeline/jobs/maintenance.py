@@ -48,7 +48,7 @@ def backfill_month(warehouse: ParquetTable, month: date, quarantine: Quarantine)
     judged = warehouse.open().read([period]).withColumn("reason", reason)
     moved = quarantine.keep_deleted(judged.where("reason IS NOT NULL"))
     repaired = judged.where("reason IS NULL").withColumns(derived_columns())
-    kept = warehouse.replace_partitions(repaired, [period])
+    kept = warehouse.replace_partitions(repaired, [period], rebalance=False)
     log.info("Repaired %d rows of %s and quarantined %d", kept, period, moved)
     return kept
 

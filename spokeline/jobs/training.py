@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from spokeline.functions.measures import accuracy, mean_absolute_error, prediction_error, row_count
 from spokeline.ml.duration import (
     ForestSize,
-    cross_validate,
     fit_forest,
     fit_scaling,
     is_held_out,
     with_scaled_features,
 )
+from spokeline.ml.evaluation import cross_validate
 from spokeline.ml.model_store import ModelStore, load_model, resolve_model
 from spokeline.operators.cleaning import clean_trips
 from spokeline.operators.duplicates import preferred_version_per_ride

@@ -1,23 +1,26 @@
-"""Fitting and judging models of trip duration."""
+"""Fitting models of trip duration.
+
+A forest is not fitted on single rides. Rides that share their calendar features and a narrow band
+of distance are first pooled into one weighted example. A tree that minimises squared error splits
+such examples as it would split the rides, and there are a few hundred thousand at most. So
+training costs a scan, and nothing that grows with the rides is cached or passed over repeatedly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import product
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.measures import accuracy, mean_absolute_error, prediction_error, row_count
 from spokeline.operators.features import has_features, labelled_rides
 from spokeline.parallel import side_by_side
 from spokeline.schemas import FEATURES
+from spokeline.scratch import materialize
 
 SEED = 42
 HOLDOUT_ONE_IN = 5
@@ -27,6 +30,9 @@ HOLDOUT_ONE_IN = 5
 ORDINARY_MINUTES = 120
 ORDINARY_KM = 100
 
+# A band of distance is 50 metres wide for the shortest rides, and 5 percent for long ones.
+_BAND_WIDTH = 0.05
+
 
 class DurationModel(Protocol):
     """Anything that predicts minutes from the four features."""
@@ -40,9 +46,6 @@ class ForestSize(NamedTuple):
     num_trees: int = 20
 
 
-CANDIDATE_SIZES = tuple(ForestSize(*size) for size in product((5, 8), (10, 20)))
-
-
 class ScaledForest:
     """A fitted scaling and a random forest, which are saved and applied as one."""
 
@@ -65,11 +68,16 @@ def is_held_out() -> Column:
     return fold_of_ride(HOLDOUT_ONE_IN) == 0
 
 
+def feature_assembler() -> VectorAssembler:
+    """The step that puts the four features in the vector ``features``."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+
+
 def fit_scaling(rides: DataFrame) -> PipelineModel:
     """Learn to divide each feature by its sample standard deviation, without centring."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     scaler = StandardScaler(inputCol="features", outputCol="scaled_features")
-    return Pipeline(stages=[assembler, scaler]).fit(rides.where(has_features()).select(*FEATURES))
+    complete = rides.where(has_features()).select(*FEATURES)
+    return Pipeline(stages=[feature_assembler(), scaler]).fit(complete)
 
 
 def with_scaled_features(rides: DataFrame, scaling: PipelineModel) -> DataFrame:
@@ -80,31 +88,56 @@ def with_scaled_features(rides: DataFrame, scaling: PipelineModel) -> DataFrame:
     )
 
 
-def fit_forest(rides: DataFrame, size: ForestSize = ForestSize()) -> ScaledForest:
-    """Fit the scaling and a random forest on the ordinary labelled rides."""
-    return fit_forests(rides, [size])[0]
-
-
-def fit_forests(rides: DataFrame, sizes: Sequence[ForestSize]) -> list[ScaledForest]:
-    """Fit forests of several sizes side by side, on one scaling."""
-    examples = _training_examples(rides)
-    scaling = fit_scaling(examples)
-    scaled = scaling.transform(examples).select("scaled_features", "ride_duration")
-
-    def fit(size: ForestSize) -> ScaledForest:
-        forest = RandomForestRegressor(
-            featuresCol="scaled_features",
-            labelCol="ride_duration",
-            maxDepth=size.max_depth,
-            numTrees=size.num_trees,
-            # Distance carries most of the signal, so no split should have to do without it.
-            featureSubsetStrategy="all",
-            minInstancesPerNode=10,
-            seed=SEED,
+def training_examples(rides: DataFrame) -> DataFrame:
+    """The ordinary labelled rides or, if there are none, all labelled ones, each of weight 1."""
+    labelled = labelled_rides(rides).withColumn("weight", F.lit(1))
+    ordinary = labelled.where(f"ride_duration <= {ORDINARY_MINUTES} AND distance <= {ORDINARY_KM}")
+    for examples in (ordinary, labelled):
+        if not examples.isEmpty():
+            return examples
+    raise ValueError("There is no ride with all features and a positive duration to learn from.")
+
+
+def pool_examples(examples: DataFrame, *keys: str) -> DataFrame:
+    """Merge weighted examples that are alike in their features and equal in ``keys``."""
+    band = F.sinh(F.rint(F.asinh("distance") / _BAND_WIDTH) * _BAND_WIDTH)
+    return (
+        examples.withColumn("distance", band)
+        .groupBy(*keys, *FEATURES)
+        .agg(
+            F.expr("sum(ride_duration * weight) / sum(weight)").alias("ride_duration"),
+            F.sum("weight").alias("weight"),
         )
-        return ScaledForest(PipelineModel([*scaling.stages, forest.fit(scaled)]))
+        # The forest draws its samples by position, so a fixed order makes the seed count.
+        .sortWithinPartitions(*keys, *FEATURES)
+    )
 
-    return side_by_side(rides.sparkSession, *(partial(fit, size) for size in sizes))
+
+def forest_regressor(size: ForestSize, vector: str) -> RandomForestRegressor:
+    """The estimator for pooled examples that have their features in the column ``vector``."""
+    return RandomForestRegressor(
+        featuresCol=vector,
+        labelCol="ride_duration",
+        weightCol="weight",
+        maxDepth=size.max_depth,
+        numTrees=size.num_trees,
+        # Distance carries most of the signal, so no split should have to do without it.
+        featureSubsetStrategy="all",
+        minInstancesPerNode=10,
+        seed=SEED,
+    )
+
+
+def fit_forest(rides: DataFrame, size: ForestSize = ForestSize()) -> ScaledForest:
+    """Fit the scaling and a random forest on the ordinary labelled rides."""
+    examples = training_examples(rides)
+    scaling, pooled = side_by_side(
+        rides.sparkSession,
+        lambda: fit_scaling(examples),
+        lambda: materialize(pool_examples(examples), "examples"),
+    )
+    forest = forest_regressor(size, "scaled_features").fit(scaling.transform(pooled))
+    return ScaledForest(PipelineModel([*scaling.stages, forest]))
 
 
 def adopt_forest(rides: DataFrame, path: str) -> ScaledForest:
@@ -115,65 +148,3 @@ def adopt_forest(rides: DataFrame, path: str) -> ScaledForest:
     forest = RandomForestRegressionModel.read().session(rides.sparkSession).load(path)
     stages = [*fit_scaling(rides).stages, forest.setPredictionCol("prediction")]
     return ScaledForest(PipelineModel(stages))
-
-
-def cross_validate(
-    rides: DataFrame, sizes: Sequence[ForestSize] = CANDIDATE_SIZES, folds: int = 3
-) -> DataFrame:
-    """Each size's error over all rides, each predicted by a forest that has not seen its fold."""
-    fold = fold_of_ride(folds)
-
-    def out_of_fold(number: int) -> DataFrame:
-        scored = rides.where(fold == number).select(*FEATURES, "ride_duration")
-        for i, forest in enumerate(fit_forests(rides.where(fold != number), sizes)):
-            scored = forest.predict(scored, f"candidate_{i}")
-        cells = ", ".join(
-            f"{size.max_depth}, {size.num_trees}, candidate_{i}" for i, size in enumerate(sizes)
-        )
-        return scored.selectExpr(
-            "ride_duration",
-            f"stack({len(sizes)}, {cells}) AS (max_depth, num_trees, predicted_duration)",
-        )
-
-    fits = (partial(out_of_fold, number) for number in range(folds))
-    error = prediction_error()
-    best_first = Window.orderBy("mean_absolute_error", "max_depth", "num_trees")
-    return (
-        reduce(DataFrame.union, side_by_side(rides.sparkSession, *fits))
-        .groupBy("max_depth", "num_trees")
-        .agg(row_count("validated_rows"), mean_absolute_error(error), accuracy(error))
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
-    )
-
-
-def feature_importance(rides: DataFrame, model: DurationModel) -> DataFrame:
-    """How the model's mean absolute error grows when a feature is replaced by its mean."""
-    examples = labelled_rides(rides)
-    means = examples.agg(*(F.avg(name).alias(name) for name in FEATURES)).first()
-
-    def variant(withheld: str) -> Column:
-        values = (F.lit(means[name]) if name == withheld else F.col(name) for name in FEATURES)
-        named = (value.cast("double").alias(name) for name, value in zip(FEATURES, values))
-        return F.struct(F.lit(withheld).alias("feature"), *named)
-
-    # One pass scores every ride as it is and once without each feature.
-    variants = F.array(*map(variant, ("none", *FEATURES)))
-    base = F.expr("max(IF(feature = 'none', withheld_mae, NULL)) OVER ()")
-    return (
-        model.predict(examples.select("ride_duration", F.inline(variants)))
-        .groupBy("feature")
-        .agg(row_count("rides"), F.avg(F.abs(prediction_error())).alias("withheld_mae"))
-        .select("feature", "rides", base.alias("base_mae"), "withheld_mae")
-        .where("feature != 'none'")
-        .withColumn("error_ratio", F.try_divide("withheld_mae", "base_mae"))
-    )
-
-
-def _training_examples(rides: DataFrame) -> DataFrame:
-    """The ordinary labelled rides or, if there are none, all labelled rides."""
-    labelled = labelled_rides(rides).select(*FEATURES, "ride_duration")
-    ordinary = labelled.where(f"ride_duration <= {ORDINARY_MINUTES} AND distance <= {ORDINARY_KM}")
-    for examples in (ordinary, labelled):
-        if not examples.isEmpty():
-            return examples
-    raise ValueError("There is no ride with all features and a positive duration to learn from.")

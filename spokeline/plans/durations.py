@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline import schemas
 from spokeline.jobs import scoring, training
-from spokeline.ml.duration import feature_importance
+from spokeline.ml.evaluation import feature_importance
 from spokeline.operators import features, predictions
 from spokeline.plans import sql_fragments as sql
 from spokeline.plans.sandbox import new_model_store, stored_model, table_copy

@@ -55,6 +55,17 @@ LENGTH_LIMITS = {
     "day_of_week": 20,
 }
 
+# Few rows share a value in these. Trying a Parquet dictionary on them nearly doubles a write.
+_VARIED_COLUMNS = (
+    "id",
+    "ride_id",
+    *TIME_COLUMNS,
+    *COORDINATE_COLUMNS,
+    "trip_duration_minutes",
+    "distance",
+)
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS}
+
 # The inputs of the duration model, in vector order.
 FEATURES = ("hour_of_day", "day_of_week", "month", "distance")
 

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.schemas import PARQUET_OPTIONS
 from spokeline.sources.files import Files, OwnFolder, literal_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -29,7 +30,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     shuffles it otherwise.
     """
     path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 

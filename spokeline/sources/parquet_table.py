@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeline.operators.frames import Tally, empty_frame
+from spokeline.schemas import PARQUET_OPTIONS
 from spokeline.sources.files import Files, escape_partition_value, literal_path
 from spokeline.sources.journal import EVERYTHING, Journal
 from spokeline.sources.table import conform
@@ -22,15 +23,17 @@ class Partitioning:
     """Puts each row in the folder ``<column><separator><value of the SQL expression>``.
 
     A new table gets an empty file in the partition ``initial``, which tells tools its columns.
-    ``rebalance`` shuffles the rows into files of even size; turn it off where each task holds
-    rows of a few partitions anyway.
     """
 
     column: str
     expression: str
     separator: str = "="
     initial: str | None = None
-    rebalance: bool = True
+
+    def arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Add the partition column. Rebalancing merges small partitions and splits large ones."""
+        rows = rows.withColumn(self.column, F.expr(self.expression))
+        return rows.hint("rebalance", self.column) if rebalance else rows
 
     def folder_name(self, value: str) -> str:
         return self.column + self.separator + escape_partition_value(value)
@@ -127,33 +130,33 @@ class ParquetTable:
             return self._write(rows, change.staging)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), change_id: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        change_id: str | None = None,
+        rebalance: bool = True,
     ) -> int:
-        """Replace the partitions that the rows fall in, once per ``change_id``.
+        """Replace the partitions that the rows fall in, once per ``change_id``; count the rows.
 
-        The named ``partitions`` lose their old rows even if they get no new ones. Returns the
-        number of rows written.
+        The named ``partitions`` lose their old rows even if they get no new ones. Turn
+        ``rebalance`` off to save the shuffle where each task holds rows of few partitions anyway.
         """
         if change_id and self.has_applied(change_id):
             return 0
         with self._journal.change(change_id) as change:
-            count = self._write(rows, change.staging)
+            count = self._write(rows, change.staging, rebalance)
             change.outdated.update(entry.name for entry in self._files.list(change.staging))
             change.outdated.update(map(self.partitioning.folder_name, partitions))
         return count
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        rows, tally = conform(rows, self.schema), Tally()
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> int:
+        rows, tally, columns = conform(rows, self.schema), Tally(), []
+        if self.partitioning:
+            columns = [self.partitioning.column]
+            rows = self.partitioning.arrange(rows, rebalance)
+        tally.watch(rows).write.options(**PARQUET_OPTIONS).partitionBy(*columns).parquet(folder)
         if self.partitioning:
-            column = self.partitioning.column
-            rows = rows.withColumn(column, F.expr(self.partitioning.expression))
-            if self.partitioning.rebalance:
-                # This merges small partitions into few files and splits large ones over tasks.
-                rows = rows.hint("rebalance", column)
-            tally.watch(rows).write.partitionBy(column).parquet(folder)
             self.partitioning.name_folders(self._files, folder)
-        else:
-            tally.watch(rows).write.parquet(folder)
         return tally.rows
 
     def _create(self, folder: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeline.schemas import PARQUET_OPTIONS
 from spokeline.scratch import scratch_folder
 from spokeline.sources.files import Files
 from spokeline.sources.landing import write_headed_csv
@@ -67,7 +68,7 @@ class Replay:
         """Rows as Parquet, one delivery per ``source_file``."""
         replay = cls(raw.sparkSession)
         named = raw.withColumn("delivery", F.col("source_file"))
-        named.write.partitionBy("delivery").parquet(replay._waiting)
+        named.write.options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(replay._waiting)
         return replay
 
     @classmethod
@@ -75,8 +76,8 @@ class Replay:
         """The rows that have a ``time`` as Parquet, one delivery per calendar quarter."""
         replay = cls(rows.sparkSession)
         quarter = F.lpad(F.expr(f"string(4 * year({time}) + quarter({time}))"), 8, "0")
-        timed = rows.dropna(subset=time).withColumn("quarter", quarter).hint("rebalance", "quarter")
-        timed.write.partitionBy("quarter").parquet(replay._waiting)
+        timed = rows.dropna(subset=time).withColumn("quarter", quarter)
+        timed.write.options(**PARQUET_OPTIONS).partitionBy("quarter").parquet(replay._waiting)
         return replay
 
     def stream(self, schema: StructType) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -37,6 +39,13 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_is_close, found, wanted)), f"{found} != {wanted}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with its details."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Timestamps without a zone, and texts in one representation."""
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spokeline.session import build_session
+from spokeline.sources.landing import CsvLanding
+from spokeline.sources.quarantine import Quarantine
 from tests.awkward import awkward_tables
 from tests.rows import write_dataset
 
@@ -56,3 +59,21 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three datasets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Path:
+    """An empty landing folder."""
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def quarantine(spark: SparkSession, tmp_path: Path) -> Quarantine:
+    return Quarantine(spark, str(tmp_path / "quarantine"))
+
+
+@pytest.fixture
+def landing(spark: SparkSession, inbox: Path, quarantine: Quarantine) -> CsvLanding:
+    """The files that are delivered to ``inbox``."""
+    return CsvLanding(spark, str(inbox), quarantine)
