@@ -32,6 +32,8 @@ ORDINARY_KM = 100
 
 # A band of distance is 50 metres wide for the shortest rides, and 5 percent for long ones.
 _BAND_WIDTH = 0.05
+# From fewer examples a tree might draw none at all, and would then predict 0.
+_MIN_EXAMPLES_TO_SAMPLE = 50
 
 
 class DurationModel(Protocol):
@@ -113,9 +115,12 @@ def pool_examples(examples: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def forest_regressor(size: ForestSize, vector: str) -> RandomForestRegressor:
-    """The estimator for pooled examples that have their features in the column ``vector``."""
-    return RandomForestRegressor(
+def fit_trees(pooled: DataFrame, vector: str, size: ForestSize) -> RandomForestRegressionModel:
+    """Fit a forest on pooled examples that have their features in the column ``vector``."""
+    count = pooled.count()
+    if not count:
+        raise ValueError("There are too few different rides to fit a forest.")
+    regressor = RandomForestRegressor(
         featuresCol=vector,
         labelCol="ride_duration",
         weightCol="weight",
@@ -124,8 +129,10 @@ def forest_regressor(size: ForestSize, vector: str) -> RandomForestRegressor:
         # Distance carries most of the signal, so no split should have to do without it.
         featureSubsetStrategy="all",
         minInstancesPerNode=10,
+        bootstrap=count >= _MIN_EXAMPLES_TO_SAMPLE,
         seed=SEED,
     )
+    return regressor.fit(pooled)
 
 
 def fit_forest(rides: DataFrame, size: ForestSize = ForestSize()) -> ScaledForest:
@@ -136,7 +143,7 @@ def fit_forest(rides: DataFrame, size: ForestSize = ForestSize()) -> ScaledFores
         lambda: fit_scaling(examples),
         lambda: materialize(pool_examples(examples), "examples"),
     )
-    forest = forest_regressor(size, "scaled_features").fit(scaling.transform(pooled))
+    forest = fit_trees(scaling.transform(pooled), "scaled_features", size)
     return ScaledForest(PipelineModel([*scaling.stages, forest]))
 
 

@@ -15,8 +15,8 @@ from spokeline.ml.duration import (
     DurationModel,
     ForestSize,
     feature_assembler,
+    fit_trees,
     fold_of_ride,
-    forest_regressor,
     pool_examples,
     training_examples,
 )
@@ -42,7 +42,7 @@ def cross_validate(
     def fit_without(fold: int) -> list[RandomForestRegressionModel]:
         others = materialize(pool_examples(pooled.where(F.col("fold") != fold)), "examples")
         examples = assembler.transform(others)
-        fits = (partial(forest_regressor(size, "features").fit, examples) for size in sizes)
+        fits = (partial(fit_trees, examples, "features", size) for size in sizes)
         return side_by_side(spark, *fits)
 
     forests = side_by_side(spark, *(partial(fit_without, fold) for fold in range(folds)))

@@ -34,8 +34,9 @@ class OutcomeMatcher:
     it. Once both streams have moved past that time it comes out as unmatched, so the state only
     covers the wait and the ``lateness`` by which a stream may be out of order.
 
-    The predictions that one batch made for a ride share their outcome, and enter the join as one
-    row. So the rows that a ride can hold there are bounded by the clock, however often it repeats.
+    The predictions that one batch made for a ride share their outcome. They enter the join as one
+    row, once both streams are ``lateness`` past them. So the rows that a ride can hold there are
+    bounded by the clock, however often it repeats.
     """
 
     def __init__(
