@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from spokeline.cli import ingestion, models, reports, streams
 from spokeline.cli.arguments import CheckFailed, add_command
 from spokeline.scratch import scratch_scope
@@ -35,6 +37,7 @@ COMMANDS = (
     streams.dedupe_live,
     streams.count_live,
     reports.explore,
+    reports.summarize_load,
     reports.list_plans,
     reports.run_plan,
 )
@@ -52,13 +55,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data has failed a check."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("spokeline").setLevel(logging.INFO)
+    owns_session = SparkSession.getActiveSession() is None
     spark = build_session(f"spokeline-{command.__name__}")
+    _set_up_logging(spark)
     try:
         with scratch_scope(spark):
             command(spark, **arguments)
     except CheckFailed as failure:
         log.error("%s", failure)
         return 1
+    finally:
+        if owns_session:
+            spark.stop()
     return 0
+
+
+def _set_up_logging(spark: SparkSession) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spokeline").setLevel(logging.INFO)
+    # The batch jobs read whole lines and check headers themselves; Spark would object to each.
+    log4j = spark._jvm.org.apache.logging.log4j
+    checker = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+    log4j.core.config.Configurator.setLevel(checker, log4j.Level.ERROR)

@@ -46,7 +46,7 @@ HELP = {
     "interval": "time between batches",
     "landing": "folder of delivered CSV files",
     "lateness": "how far trips must have moved past an hour before it is closed",
-    "load_date": "date of the load, by default today in UTC",
+    "load_date": "date of the load in UTC; as an option, by default today",
     "load_time": "time to stamp on the rows, by default now",
     "min_clean_percent": "share of a file's rows that must be usable",
     "model": "model store, saved pipeline, or Parquet table of forest nodes",
@@ -63,6 +63,7 @@ HELP = {
     "quarantine": "folder for what cannot be used, by default beside the output",
     "state": "folder for the job's checkpoints; it must outlive the job",
     "stations": "Parquet table of registered stations",
+    "strict_header": "refuse files that lack a trip column or have them in another order",
     "warehouse": "table of trips: a Parquet folder or db:<table>",
     "warehouse_folder": "Parquet table of trips",
 }

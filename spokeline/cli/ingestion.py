@@ -41,10 +41,12 @@ def clean(
     cleaned: str,
     quarantine: str | None = None,
     only_changed: bool = False,
+    strict_header: bool = False,
     csv_copy: str | None = None,
 ) -> None:
     """Write the output cleaned_<name> for each delivered CSV file."""
-    files = CsvLanding(spark, landing, quarantine_at(spark, quarantine, cleaned))
+    unusable = quarantine_at(spark, quarantine, cleaned)
+    files = CsvLanding(spark, landing, unusable, by_header=not strict_header)
     outputs = CleanedFolder(spark, cleaned)
     if only_changed:
         outputs.refresh(files, files.quarantine)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import inspect
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from spokeline.cli.arguments import CheckFailed, warehouse_at
 from spokeline.jobs.cleaning import CleanedFolder
+from spokeline.jobs.maintenance import StationDaySummary
 from spokeline.jobs.reporting import write_exploration
+from spokeline.operators.load_checks import loaded_on
 from spokeline.plans import find_plans
 from spokeline.sources.parquet_table import publish
 
@@ -17,6 +21,14 @@ def explore(spark: SparkSession, cleaned: str, output: str) -> None:
     write_exploration(CleanedFolder(spark, cleaned).read(), output)
 
 
+def summarize_load(spark: SparkSession, warehouse: str, load_date: date, output: str) -> None:
+    """Add a day's finished load to the summary per station and day. Each date is added once."""
+    trips = loaded_on(warehouse_at(spark, warehouse).read(), load_date)
+    if trips.isEmpty():
+        raise CheckFailed(f"No trips were loaded on {load_date}")
+    StationDaySummary(spark, output).refresh(trips, load_date.isoformat())
+
+
 def list_plans(_spark: SparkSession) -> None:
     """Print the name and purpose of every plan."""
     for name, plan in find_plans().items():

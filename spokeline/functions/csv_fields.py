@@ -6,6 +6,8 @@ tell such a line from a sound one, so that it can be set aside instead of being
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def column_name(field: Column) -> Column:
+    """A header field without quotes and capitals. Names are ASCII, so only that is folded."""
+    return F.translate(unquote(field), ascii_uppercase, ascii_lowercase)
+
+
 def parse_decimal(text: Column) -> Column:
     """A finite number in decimal or exponent notation; null for any other text."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

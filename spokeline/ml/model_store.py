@@ -15,6 +15,8 @@ from spokeline.ml.duration import DurationModel, ScaledForest
 from spokeline.ml.node_forest import NodeForest
 from spokeline.sources.files import Files
 
+_VERSIONS = "versions/"
+
 
 class ModelStore:
     """A folder of model versions, with a numbered record of each decision on which is current.
@@ -31,13 +33,16 @@ class ModelStore:
     def save(self, model: ScaledForest) -> str:
         """Save a model as a new version, without making it current, and return its path."""
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.folder}/versions/{version}"
+        path = f"{self.folder}/{_VERSIONS}{version}"
         model.pipeline.write().session(self.spark).save(path)
         return path
 
     def decide(self, current: str, **evidence: Any) -> None:
         """Record that the model at the path ``current`` is the one to use, and why."""
         number = len(self._files.list(self._decisions)) + 1
+        # Own versions are named relative to the store, so that it can be moved or copied.
+        if current.startswith(f"{self.folder}/{_VERSIONS}"):
+            current = current.removeprefix(f"{self.folder}/")
         record = json.dumps({"current": current, **evidence}, indent=2)
         self._files.write_text(f"{self._decisions}/{number:06d}.json", record)
 
@@ -46,7 +51,10 @@ class ModelStore:
         records = self._files.list(self._decisions)
         if not records:
             return None
-        return json.loads(self._files.read_text(f"{self._decisions}/{records[-1].name}"))
+        decision = json.loads(self._files.read_text(f"{self._decisions}/{records[-1].name}"))
+        if decision["current"].startswith(_VERSIONS):
+            decision["current"] = f"{self.folder}/{decision['current']}"
+        return decision
 
 
 def resolve_model(spark: SparkSession, path: str) -> str:

@@ -80,14 +80,18 @@ def latest_load_date(trips: DataFrame) -> date | None:
     return trips.agg(F.to_date(F.max("created_at"))).first()[0]
 
 
+def loaded_on(trips: DataFrame, load_date: date | None) -> DataFrame:
+    """The rows that were loaded on a date; none without a date."""
+    if load_date is None:
+        return trips.limit(0)
+    # A range, unlike a test of the date part, is pushed down to the files or the database.
+    start, end = time_literal(load_date), time_literal(load_date + timedelta(days=1))
+    return trips.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+
+
 def load_summary(trips: DataFrame, load_date: date | None) -> DataFrame:
     """One row with the trips, stations and mean duration of the rows loaded on a date."""
-    on_date = F.lit(False)
-    if load_date is not None:
-        # A range, unlike a test of the date part, is pushed down to the files or the database.
-        start, end = time_literal(load_date), time_literal(load_date + timedelta(days=1))
-        on_date = (F.col("created_at") >= start) & (F.col("created_at") < end)
-    figures = trips.where(on_date).agg(*_load_figures())
+    figures = loaded_on(trips, load_date).agg(*_load_figures())
     return figures.select(F.lit(load_date).cast("date").alias("load_date"), "*")
 
 
@@ -100,6 +104,7 @@ def load_history(trips: DataFrame) -> DataFrame:
         .agg(*_load_figures(), F.count_if(is_late).alias("late_trips"))
     )
     no_load = dict.fromkeys(nights.columns[1:], 0) | {"avg_duration": None}
+    # One row per night, so a single window can hold the calendar.
     before = Window.orderBy("load_date").rowsBetween(-USUAL_VOLUME_DAYS, -1)
     has_history = F.count("total_trips").over(before) == USUAL_VOLUME_DAYS
     total, usual = F.col("total_trips"), F.col("usual_trips")

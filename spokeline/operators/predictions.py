@@ -86,6 +86,7 @@ def latest_per_ride(log: DataFrame) -> DataFrame:
 def daily_accuracy(log: DataFrame, baseline_days: int = 28, alert_ratio: float = 0.75) -> DataFrame:
     """Errors per day, with an alert when accuracy falls well below that of the days before."""
     error = prediction_error()
+    # One row per day, so a single window can hold the calendar.
     before = Window.orderBy(F.unix_date("metric_date")).rangeBetween(-baseline_days, -1)
     earlier_hits = F.sum("hits").over(before)
     earlier_total = F.sum("total_predictions").over(before)

@@ -98,6 +98,7 @@ def daily_trend(trips: DataFrame) -> DataFrame:
         .groupBy(F.to_date("started_at").alias("trip_date"))
         .agg(row_count("trips"), *map(rider_trips, RIDER_TYPES))
     )
+    # One row per day, so a single window can hold the calendar.
     calendar = Window.orderBy("trip_date")
     week = calendar.rowsBetween(-6, 0)
     year_before = F.lag("trips", YEAR_DAYS).over(calendar)

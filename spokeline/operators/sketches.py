@@ -42,6 +42,7 @@ def delivery_sketches(raw: DataFrame) -> DataFrame:
 
 def running_distincts(sketches: DataFrame) -> DataFrame:
     """Distinct rides and routes in each file and in all up to it, from the sketches alone."""
+    # One row of 16 KB per file, so a single window can run through them.
     so_far = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, 0)
     kinds = ("rides", "routes")
     merged = {kind: F.hll_union_agg(f"{kind}_sketch").over(so_far) for kind in kinds}

@@ -22,7 +22,7 @@ RUN_TIME = datetime(2025, 3, 8, 2)
 def warehouse_copy(spark: SparkSession, data_dir: str) -> ParquetTable:
     """A warehouse of its own that starts out with the dataset's ``bike_trips``."""
     warehouse = parquet_warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.append(read_table(spark, data_dir, "bike_trips"))
+    warehouse.replace_partitions(read_table(spark, data_dir, "bike_trips"), rebalance=False)
     return warehouse
 
 

@@ -53,6 +53,10 @@ def test_warehouse_from_first_night_to_forecast(spark, tmp_path, inbox, read, ca
     assert "total_trips: 1" in capsys.readouterr().out
     assert run("validate", warehouse, "--load-date", "2025-03-10") == 1
 
+    for day, status in (("08", 0), ("09", 0), ("09", 0), ("10", 1)):
+        assert run("summarize-load", warehouse, f"2025-03-{day}", tmp_path / "summary") == status
+    assert values(read(tmp_path / "summary"), "trips", "loads") == [(2, 2)]
+
     assert run("merge", cleaned, warehouse) == 0
     assert run("backfill", warehouse, "2024-07") == 0
     assert run("register-table", warehouse, "--name", "registered_trips") == 0

@@ -116,9 +116,10 @@ def test_pooling_keeps_the_weight_and_the_minutes_of_the_rides(steady_rides):
     assert_same(duration.pool_examples(pooled), pooled)
 
 
-def test_fitting_is_repeatable_and_survives_saving(spark, steady_rides, store):
+def test_fitting_is_repeatable_and_survives_saving_and_moving(spark, tmp_path, steady_rides, store):
     training.train(steady_rides, store)
-    loaded = load_model(spark, store.folder).predict(steady_rides)
+    moved = Path(store.folder).rename(tmp_path / "moved")
+    loaded = load_model(spark, str(moved)).predict(steady_rides)
     assert_same(loaded, duration.fit_forest(steady_rides.repartition(3)).predict(steady_rides))
 
 
