@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 RIDER_TYPES = ("member", "casual")
@@ -10,6 +10,9 @@ RIDER_TYPES = ("member", "casual")
 # A predicted duration counts as accurate if it is off by at most this many minutes.
 ACCURATE_MINUTES = 5
 
+# A count of more than this many times the typical one is a festival or a faulty dock.
+SURGE_FACTOR = 5
+
 
 def row_count(name: str) -> Column:
     """The number of rows, under ``name``."""
@@ -26,6 +29,15 @@ def mean_duration() -> Column:
     return F.avg("trip_duration_minutes").alias("avg_duration")
 
 
+def without_surge(count: str, series: WindowSpec) -> Column:
+    """A count cut down to what is ordinary in its series so far, for forecasts to learn from.
+
+    The typical count is the geometric mean, which a single surge hardly moves.
+    """
+    typical = F.exp(F.avg(F.log(count)).over(series.rowsBetween(Window.unboundedPreceding, 0)))
+    return F.least(count, F.round(SURGE_FACTOR * typical).cast("long"))
+
+
 def prediction_error(predicted: str = "predicted_duration") -> Column:
     """Predicted minus actual minutes of one ride."""
     return F.col(predicted) - F.col("ride_duration")

@@ -8,6 +8,9 @@ all stations, learns how far to move from there towards each of four other estim
 - the station's share of the last quarter, at the system's present volume;
 - the station's own pattern of weekdays in that quarter, at that volume.
 
+Surges count in the starting point, but the estimates and the regression only see ``ordinary``
+demand, so that one wild day does not bend the forecasts of a whole quarter.
+
 Weeks are counted from the last date with trips: week 0 ends on it, and week 1 follows it.
 """
 
@@ -15,13 +18,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeline.functions.measures import without_surge
+from spokeline.operators.frames import fill_date_gaps, spread_by
 from spokeline.operators.stations import daily_demand
 from spokeline.scratch import materialize
 from spokeline.sources.files import Files
@@ -29,6 +34,7 @@ from spokeline.sources.journal import Journal
 
 RECENT_WEEKS = 4
 QUARTER_WEEKS = 13
+HISTORY_WEEKS = 3 * 52
 ESTIMATES = ("by_system_weekday", "by_last_week", "by_quarter_share", "by_own_weekday")
 
 # The standard normal quantile of a 95 percent interval.
@@ -58,7 +64,8 @@ class DemandHistory:
     def before(self, week: int) -> DataFrame:
         """The rows to learn from ahead of a week: earlier ones with four full weeks behind them."""
         full_weeks = ((self.last_date - self.first_date).days + 1) // 7
-        return self.rows.where(F.col("week").between(1 - full_weeks + RECENT_WEEKS, week - 1))
+        first_week = 1 - min(full_weeks - RECENT_WEEKS, HISTORY_WEEKS)
+        return self.rows.where(F.col("week").between(first_week, week - 1))
 
     def grid(self, stations: DataFrame, week: int) -> DataFrame:
         """A row for every registered station and date of a week, with zeros for no history."""
@@ -84,7 +91,7 @@ class DemandModel:
             return cls()
         # The variance of a count grows with its mean, so busy stations must not drown the others.
         examples = history.withColumns(
-            {"excess": F.col("demand") - F.col("baseline"), "weight": 1 / (1 + F.col("baseline"))}
+            {"excess": F.expr("ordinary - baseline"), "weight": 1 / (1 + F.col("baseline"))}
         )
         regression = LinearRegression(
             labelCol="excess",
@@ -97,7 +104,7 @@ class DemandModel:
         weights = tuple(map(float, regression.fit(assembler.transform(examples)).coefficients))
 
         mean, weight = cls(weights).mean(), F.col("weight")
-        beyond_poisson = F.sum(weight * ((F.col("demand") - mean) ** 2 - mean))
+        beyond_poisson = F.sum(weight * ((F.col("ordinary") - mean) ** 2 - mean))
         dispersion = examples.agg(F.try_divide(beyond_poisson, F.sum(weight * mean**2))).first()[0]
         return cls(weights, max(dispersion or 0.0, 0.0))
 
@@ -114,7 +121,7 @@ class DemandModel:
             change.outdated.add("model.json")
 
     def mean(self) -> Column:
-        """The expected demand of a history row."""
+        """The expected ordinary demand of a history row."""
         shift = sum(weight * F.col(name) for weight, name in zip(self.weights, ESTIMATES))
         return F.greatest(F.col("baseline") + shift, F.lit(0.0))
 
@@ -124,7 +131,7 @@ class DemandModel:
         # Half a trip more on each side allows for demand coming in whole trips.
         reach = _Z * F.sqrt(mean + self.dispersion * mean * mean) + 0.5
         return (
-            rows.withColumn("predicted_demand", self.mean())
+            rows.withColumn("predicted_demand", self.mean() + F.col("recent_surges"))
             .withColumn("confidence_lower", F.greatest(mean - reach, F.lit(0.0)))
             .withColumn("confidence_upper", mean + reach)
         )
@@ -132,48 +139,56 @@ class DemandModel:
 
 def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
     """Each station-day's demand, its ``baseline``, and how far each other estimate is from that."""
-    offset = F.datediff("demand_date", F.lit(last_date)) + 6
-    weeks = (
-        daily.withColumn("week", F.floor(offset / 7).cast("int"))
-        .withColumn("slot", F.pmod(offset, F.lit(7)))
-        .groupBy("station_id", "week")
-        .agg(*(F.expr(f"sum(IF(slot = {slot}, demand, 0)) AS day_{slot}") for slot in range(7)))
-        .withColumn("total", F.expr(" + ".join(f"day_{slot}" for slot in range(7))))
-    )
-    # A week is its own outcome at age 0, and history to the weeks of the following quarter.
-    looking_back = (
-        weeks.withColumn("age", F.expr(f"explode(sequence(0, least({QUARTER_WEEKS}, 1 - week)))"))
-        .groupBy("station_id", F.expr("week + age AS week"))
-        .agg(
-            F.expr("sum(IF(age = 1, total, 0)) AS last_week"),
-            F.expr(f"sum(IF(age BETWEEN 1 AND {RECENT_WEEKS}, total, 0)) AS recent"),
-            F.expr("sum(IF(age > 0, total, 0)) AS quarter"),
-            *(F.expr(f"sum(IF(age = 0, day_{slot}, 0)) AS now_{slot}") for slot in range(7)),
-            *(F.expr(f"sum(IF(age > 0, day_{slot}, 0)) AS past_{slot}") for slot in range(7)),
+    start = last_date - timedelta(weeks=HISTORY_WEEKS + QUARTER_WEEKS)
+    ordinary = without_surge("demand", Window.partitionBy("station_id").orderBy("demand_date"))
+    daily = spread_by(daily.where(F.col("demand_date") > start), "station_id")
+    series = fill_date_gaps(
+        daily.withColumn("ordinary", ordinary),
+        "demand_date",
+        {"demand": 0, "ordinary": 0},
+        ["station_id"],
+        until=F.lit(last_date + timedelta(weeks=1)),
+    ).withColumn("week", F.ceil(F.datediff("demand_date", F.lit(last_date)) / 7))
+
+    def earlier(column: str, weeks: int, *keys: Column) -> Column:
+        """The sum over the weeks before, from running totals, which cost less than a frame."""
+        own = Window.partitionBy("station_id", *keys).orderBy("week")
+        until_now, until_then = (
+            F.zeroifnull(F.sum(column).over(own.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (-1, -1 - weeks)
         )
-    )
-
-    def share_of_system_quarter(name: str) -> Column:
-        system = Window.partitionBy("week")
-        return F.zeroifnull(F.try_divide(F.sum(name).over(system), F.sum("quarter").over(system)))
-
-    days = ", ".join(f"{slot}, now_{slot}, past_{slot}, shape_{slot}" for slot in range(7))
-    baseline = f"recent / {7 * RECENT_WEEKS}"
+        return until_now - until_then
+
+    def share_of_system_quarter(column: str) -> Column:
+        day = Window.partitionBy("demand_date")
+        return F.zeroifnull(F.try_divide(F.sum(column).over(day), F.sum("quarter").over(day)))
+
+    sums = {
+        "last_week": earlier("ordinary", 1),
+        "recent": earlier("ordinary", RECENT_WEEKS),
+        "recent_demand": earlier("demand", RECENT_WEEKS),
+        "quarter": earlier("ordinary", QUARTER_WEEKS),
+        "same_weekday": earlier("ordinary", QUARTER_WEEKS, F.weekday("demand_date")),
+    }
+    levels = {
+        "baseline": F.col("recent") / (7 * RECENT_WEEKS),
+        "shape": share_of_system_quarter("same_weekday"),
+        "pace": share_of_system_quarter("recent") / RECENT_WEEKS,
+    }
     return (
-        looking_back.withColumns(
-            {f"shape_{slot}": share_of_system_quarter(f"past_{slot}") for slot in range(7)}
-            | {"pace": share_of_system_quarter("recent") / RECENT_WEEKS}
-        )
-        .selectExpr("*", f"stack(7, {days}) AS (slot, demand, past, shape)")
+        series.withColumns(sums)
+        .withColumns(levels)
         .selectExpr(
             "station_id",
             "week",
-            f"date_add(DATE '{last_date}', 7 * week - 6 + slot) AS forecast_date",
+            "demand_date AS forecast_date",
             "demand",
-            f"{baseline} AS baseline",
-            f"recent / {RECENT_WEEKS} * shape - {baseline} AS by_system_weekday",
-            f"last_week * shape - {baseline} AS by_last_week",
-            f"quarter * pace * shape - {baseline} AS by_quarter_share",
-            f"past * pace - {baseline} AS by_own_weekday",
+            "ordinary",
+            "baseline",
+            f"(recent_demand - recent) / {7 * RECENT_WEEKS} AS recent_surges",
+            f"recent / {RECENT_WEEKS} * shape - baseline AS by_system_weekday",
+            "last_week * shape - baseline AS by_last_week",
+            "quarter * pace * shape - baseline AS by_quarter_share",
+            "same_weekday * pace - baseline AS by_own_weekday",
         )
     )

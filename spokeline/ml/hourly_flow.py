@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.functions.measures import without_surge
 from spokeline.functions.times import is_weekend, time_literal
-from spokeline.operators.frames import explode_dates
+from spokeline.operators.frames import explode_dates, spread_by
 from spokeline.operators.stations import daily_stock_need, station_events
 
 # The days after which an event counts half. Volume follows the season; daily rhythm hardly moves.
@@ -32,39 +33,12 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
 
     A prediction is the station's volume on recent days of the same kind, spread over the hours by
     its own rhythm. Where it has few events, that rhythm leans on the whole system's. Only events
-    before ``day`` are learned from.
+    before ``day`` are learned from, with their surges cut off.
     """
-
-    def weight(when: Column, half_life: int) -> Column:
-        age = F.datediff(F.lit(day), when)
-        is_alike = is_weekend(when) == is_weekend(F.lit(day))
-        likeness = F.when(is_alike, 1).otherwise(UNLIKE_DAY_WEIGHT)
-        return F.when(age > 0, likeness * F.pow(0.5, age / half_life)).otherwise(0.0)
-
-    event_date = F.col("event_date")
-    weights = {
-        "actual": (event_date == F.lit(day)).cast("long"),
-        "volume": weight(event_date, VOLUME_HALF_LIFE),
-        "rhythm": weight(event_date, RHYTHM_HALF_LIFE),
-    }
-    sums = (
-        station_events(trips)
-        .dropna(subset="at")
-        .selectExpr("station_id", "change", "hour(at) AS hour", "to_date(at) AS event_date")
-        .withColumns(weights)
-        .groupBy("station_id", "hour")
-        .agg(
-            *(
-                F.expr(f"sum(IF(change = {change}, {measure}, 0)) AS {measure}_{direction}")
-                for measure in weights
-                for direction, change in _DIRECTIONS.items()
-            )
-        )
-    )
     # Days without any event count too, as days of no volume.
     span = trips.agg(F.to_date(F.min("started_at")).alias("first_date"))
     calendar = explode_dates(span, "first_date", F.lit(day), "event_date")
-    days_seen = calendar.agg(F.sum(weights["volume"])).scalar()
+    days_seen = calendar.agg(F.sum(_weight(day, VOLUME_HALF_LIFE))).scalar()
 
     def predicted(direction: str) -> Column:
         station, rhythm = Window.partitionBy("station_id"), F.col(f"rhythm_{direction}")
@@ -79,7 +53,7 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
     hours = stations.select("station_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     same_hour = Window.partitionBy("hour")
     return (
-        hours.join(sums, ["station_id", "hour"], "left")
+        hours.join(_hourly_sums(trips, day), ["station_id", "hour"], "left")
         .fillna(0)
         .withColumns({f"system_{d}": F.sum(f"rhythm_{d}").over(same_hour) for d in _DIRECTIONS})
         .withColumn("days_seen", days_seen)
@@ -148,3 +122,39 @@ def forecast_availability(
             outlook.when(capacity - bikes < 1, "full").otherwise("ok").alias("outlook"),
         )
     )
+
+
+def _weight(day: date, half_life: int) -> Column:
+    """How much an ``event_date`` says about ``day``; nothing unless it is earlier."""
+    age = F.datediff(F.lit(day), "event_date")
+    is_alike = is_weekend("event_date") == is_weekend(F.lit(day))
+    likeness = F.when(is_alike, 1).otherwise(UNLIKE_DAY_WEIGHT)
+    return F.when(age > 0, likeness * F.pow(0.5, age / half_life)).otherwise(0.0)
+
+
+def _hourly_sums(trips: DataFrame, day: date) -> DataFrame:
+    """Per station, hour and direction: the events of ``day``, and weighted sums of earlier ones."""
+    same_hours = Window.partitionBy("station_id", "hour", "change", is_weekend("event_date"))
+    measures = {
+        "actual": F.when(F.col("event_date") == day, F.col("count")).otherwise(0),
+        "volume": F.col("ordinary") * _weight(day, VOLUME_HALF_LIFE),
+        "rhythm": F.col("ordinary") * _weight(day, RHYTHM_HALF_LIFE),
+    }
+    return (
+        station_events(trips)
+        .dropna(subset="at")
+        .selectExpr("station_id", "hour(at) AS hour", "change", "to_date(at) AS event_date")
+        .groupBy("station_id", "hour", "change", "event_date")
+        .count()
+        .transform(spread_by, "station_id", "hour")
+        .withColumn("ordinary", without_surge("count", same_hours.orderBy("event_date")))
+        .withColumns(measures)
+        .groupBy("station_id", "hour")
+        .agg(
+            *(
+                F.expr(f"sum(IF(change = {change}, {measure}, 0)) AS {measure}_{direction}")
+                for measure in measures
+                for direction, change in _DIRECTIONS.items()
+            )
+        )
+    )

@@ -53,6 +53,19 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     )
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys ahead of a step that multiplies rows or works long on each.
+
+    Adaptive execution sizes tasks by the bytes shuffled, and would give such a step too few.
+    """
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key in the given order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.measures import RIDER_TYPES, rider_trips, row_count
 from spokeline.functions.times import is_weekend
 from spokeline.operators.balances import balance_extremes
-from spokeline.operators.frames import fill_date_gaps
+from spokeline.operators.frames import fill_date_gaps, spread_by
 from spokeline.scratch import materialize
 
 # A station's usual demand is that of this many weeks before.
@@ -179,7 +179,8 @@ def demand_features(trips: DataFrame) -> DataFrame:
     last_date = daily.agg(F.max("demand_date")).scalar()
     history = Window.partitionBy("station_id").orderBy("demand_date")
     before = history.rowsBetween(-28, -1)
-    series = fill_date_gaps(daily, "demand_date", {"demand": 0}, ["station_id"], last_date)
+    by_station = spread_by(daily, "station_id")
+    series = fill_date_gaps(by_station, "demand_date", {"demand": 0}, ["station_id"], last_date)
     return series.withColumns(
         {
             "day_of_week": F.dayofweek("demand_date"),

@@ -144,6 +144,21 @@ def test_hourly_flow_learns_nothing_from_its_own_day_or_later(spark, awkward_dat
     )
 
 
+def test_one_wild_hour_weeks_ago_hardly_moves_the_forecasts(spark, sample_data, tmp_path):
+    trips, stations = read_tables(spark, sample_data, "bike_trips", "bike_stations")
+    last = hourly_flow.last_start_date(trips)
+    start = datetime.combine(last - timedelta(weeks=6), time(12))
+    busiest = trips.agg(F.mode("start_station_id")).first()[0]
+    surge = frame(spark, trips.schema, [stored_trip(0, start, start_station_id=busiest)] * 4000)
+
+    def peaks(known, folder: str) -> list[float]:
+        hourly = hourly_flow.forecast_hourly_flow(known, stations, last)
+        daily = forecasting.backtest(known, stations, str(tmp_path / folder), weeks=1)
+        return [values(hourly, "predicted_departures")[-1], values(daily, "predicted_demand")[-1]]
+
+    assert peaks(trips.union(surge), "wild") == pytest.approx(peaks(trips, "calm"), abs=3)
+
+
 def test_counted_stock_drains_and_fills_within_the_docks(spark, commute):
     stock = spark.createDataFrame([("A", 3.0), ("B", 8.0), ("C", 1.0)], ["station_id", "bikes"])
     forecast = hourly_flow.forecast_availability(*commute, MONDAY, stock)
