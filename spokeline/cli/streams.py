@@ -9,7 +9,7 @@ from spokeline.cli.arguments import quarantine_at, table_at
 from spokeline.ml.model_store import load_model
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
-from spokeline.streaming import demand, ingest, live_scoring
+from spokeline.streaming import deduplication, demand, ingest, live_scoring
 from spokeline.streaming.control import DEFAULT_INTERVAL, StreamingJob
 
 
@@ -75,8 +75,9 @@ def dedupe_live(
 ) -> None:
     """Pass each arriving ride on once, as it was first delivered."""
     trips = stream_trip_files(spark, landing, files_per_batch, multi_line)
+    rides = ParquetTable(spark, output, schemas.RAW_TRIPS)
     with StreamingJob(spark, state, None if once else interval) as job:
-        ingest.start_deduplication(job, trips, ParquetTable(spark, output, schemas.RAW_TRIPS))
+        deduplication.start_deduplication(job, trips, rides)
         job.wait()
 
 

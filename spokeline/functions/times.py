@@ -22,18 +22,19 @@ _SECONDS = rf"{_MINUTES}:\d\d?"
 _FRACTION = r"\.\d{1,9}"
 _ZONE = r"Z|[+-]\d\d:\d\d"
 
-# The accepted formats as (date, time of day), in order of precedence and numbered from 1.
-TIME_FORMATS = (
-    (_YEAR_FIRST, f" {_SECONDS}"),
-    (_YEAR_FIRST, f" {_SECONDS}{_FRACTION}"),
-    (_YEAR_FIRST, f" {_MINUTES}"),
-    (_YEAR_FIRST, ""),
-    (_MONTH_FIRST, f" {_SECONDS}"),
-    (_MONTH_FIRST, f" {_MINUTES}"),
-    (_DAY_FIRST, f" {_SECONDS}"),
-    (_DAY_FIRST, f" {_MINUTES}"),
-    (_YEAR_FIRST, f"T{_SECONDS}(?:{_FRACTION})?(?:{_ZONE})?"),
-)
+# The accepted formats with their patterns for date and time of day, in order of precedence and
+# numbered from 1.
+TIME_FORMATS = {
+    "Y-m-d H:M:S": (_YEAR_FIRST, f" {_SECONDS}"),
+    "Y-m-d H:M:S.f": (_YEAR_FIRST, f" {_SECONDS}{_FRACTION}"),
+    "Y-m-d H:M": (_YEAR_FIRST, f" {_MINUTES}"),
+    "Y-m-d": (_YEAR_FIRST, ""),
+    "m/d/Y H:M:S": (_MONTH_FIRST, f" {_SECONDS}"),
+    "m/d/Y H:M": (_MONTH_FIRST, f" {_MINUTES}"),
+    "d/m/Y H:M:S": (_DAY_FIRST, f" {_SECONDS}"),
+    "d/m/Y H:M": (_DAY_FIRST, f" {_MINUTES}"),
+    "Y-m-dTH:M:S[.f][zone]": (_YEAR_FIRST, f"T{_SECONDS}(?:{_FRACTION})?(?:{_ZONE})?"),
+}
 
 
 def parse_time(text: Column) -> Column:
@@ -64,7 +65,7 @@ def time_format_number(text: Column) -> Column:
     return F.coalesce(
         *(
             F.when(text.rlike(rf"\A{day}{clock}\z"), number)
-            for number, (day, clock) in enumerate(TIME_FORMATS, start=1)
+            for number, (day, clock) in enumerate(TIME_FORMATS.values(), start=1)
         )
     )
 
@@ -101,5 +102,5 @@ def time_literal(moment: date) -> Column:
 
 
 def _has_order(text: Column, order: str) -> Column:
-    clocks = "|".join(clock for day, clock in TIME_FORMATS if day == order)
+    clocks = "|".join(clock for day, clock in TIME_FORMATS.values() if day == order)
     return text.rlike(rf"\A{order}(?:{clocks})\z")

@@ -88,7 +88,9 @@ class CleanedFolder:
         """Copy the outputs to headed CSV files, for tools that cannot read Parquet."""
         files = Files(self.spark)
         trips = self.read().withColumnRenamed("source_file", _BY_FILE.column)
-        with Journal(files, folder.rstrip("/")).change() as change:
+        journal = Journal(files, folder.rstrip("/"))
+        journal.refuse_foreign()
+        with journal.change() as change:
             write_headed_csv(trips, change.staging, _BY_FILE.column)
             _BY_FILE.name_folders(files, change.staging)
             change.outdated.add(EVERYTHING)

@@ -53,9 +53,10 @@ def cross_validate(
             scored = forests[fold][number].setPredictionCol(output).transform(scored)
         # Catalyst moves each forest into its branch, so only one of them is evaluated per ride.
         branches = " ".join(f"WHEN {fold} THEN {output}" for fold, output in enumerate(outputs))
+        scored = scored.withColumn(f"size_{number}", F.expr(f"CASE fold {branches} END"))
         candidates.append(
             f"struct({size.max_depth} AS max_depth, {size.num_trees} AS num_trees,"
-            f" CASE fold {branches} END AS predicted_duration)"
+            f" size_{number} AS predicted_duration)"
         )
 
     error = prediction_error()

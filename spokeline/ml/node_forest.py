@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -48,34 +48,41 @@ def _evaluate(nodes: Sequence[Row], rides: DataFrame, output: str) -> DataFrame:
     if unknown := {feature for feature, _ in scalings}.difference(FEATURES):
         raise ValueError(f"The saved forest splits on unknown features: {sorted(unknown)}")
 
-    def condition(node: Row) -> str:
+    def terms(node: Row) -> list[str]:
+        """SQL terms that add up to a subtree's prediction; a large one is cut into several."""
         if node.is_leaf:
-            return f"{node.node_value!r}D"
+            return [f"{node.node_value!r}D"]
         scaled = f"_scaled_{scalings.index((node.feature, node.feature_std))}"
-        left, right = condition(by_id[node.left_id]), condition(by_id[node.right_id])
-        return f"IF({scaled} <= {node.threshold!r}D, {left}, {right})"
-
-    trees = [condition(node) for node in sorted(nodes) if node.node_depth == 0]
+        left, right = terms(by_id[node.left_id]), terms(by_id[node.right_id])
+        if sum(map(_node_count, left + right)) < _NODES_PER_STEP:
+            branches = zip(left, right, strict=True)
+        else:
+            branches = [(term, "0D") for term in left] + [("0D", term) for term in right]
+        return [f"IF({scaled} <= {node.threshold!r}D, {yes}, {no})" for yes, no in branches]
+
+    roots = [node for node in sorted(nodes) if node.node_depth == 0]
     # No feature is null here. Saying so spares the generated code a null test at every node.
     scored = rides.selectExpr(
         "*",
         "0D AS _total",
         *(f"coalesce({f} / {std!r}D, 0D) AS _scaled_{i}" for i, (f, std) in enumerate(scalings)),
     )
-    for step in _in_steps(trees):
+    for step in _in_steps(term for root in roots for term in terms(root)):
         scored = with_columns_once(scored, {"_total": F.expr(" + ".join(["_total", *step]))})
-    return scored.select(*rides.columns, (F.col("_total") / len(trees)).alias(output))
+    return scored.select(*rides.columns, (F.col("_total") / len(roots)).alias(output))
+
+
+def _node_count(term: str) -> int:
+    return 2 * term.count("IF(") + 1
 
 
-def _in_steps(trees: Sequence[str]) -> Iterator[list[str]]:
-    step, step_nodes = [], 0
-    for tree in trees:
-        tree_nodes = 2 * tree.count("IF(") + 1
-        if step and step_nodes + tree_nodes > _NODES_PER_STEP:
+def _in_steps(terms: Iterable[str]) -> Iterator[list[str]]:
+    step = []
+    for term in terms:
+        if step and sum(map(_node_count, [*step, term])) > _NODES_PER_STEP:
             yield step
-            step, step_nodes = [], 0
-        step.append(tree)
-        step_nodes += tree_nodes
+            step = []
+        step.append(term)
     yield step
 
 

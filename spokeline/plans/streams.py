@@ -24,7 +24,7 @@ from spokeline.scratch import materialize, scratch_folder
 from spokeline.sources.dataset import read_table, read_tables, stream_table
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
-from spokeline.streaming import demand, ingest, live_scoring
+from spokeline.streaming import deduplication, demand, ingest, live_scoring
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.live_scoring import METRICS_VIEW, STATION_VIEW
 from spokeline.streaming.outcomes import OutcomeMatcher
@@ -195,7 +195,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, trips = _trip_replay(spark, data_dir)
     output = ParquetTable(spark, f"{replay.folder}/rides", schemas.RAW_TRIPS)
     for job in _runs(replay):
-        ingest.start_deduplication(job, trips, output)
+        deduplication.start_deduplication(job, trips, output)
     return output.read()
 
 

@@ -41,6 +41,11 @@ class Journal:
         """Whether the change with this id is already in the folder."""
         return self._files.exists(self._receipt(change_id))
 
+    def refuse_foreign(self) -> None:
+        """Raise if the folder has content but no journal, as after a mistyped output path."""
+        if self._files.list(self._folder) and not self._files.exists(self._root):
+            raise FileExistsError(f"{self._folder} holds files that no earlier run has written.")
+
     def recover(self) -> None:
         """Complete a change that an earlier run stopped in the middle of."""
         for entry in self._files.list(f"{self._root}/pending"):

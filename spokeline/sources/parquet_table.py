@@ -74,11 +74,11 @@ class ParquetTable:
         self.schema = schema
         self.partitioning = partitioning
         self._files = Files(spark)
-        self._journal = Journal(self._files, self.path)
+        self.journal = Journal(self._files, self.path)
 
     def open(self) -> ParquetTable:
         """Complete an interrupted change, and create the table if it is absent."""
-        self._journal.recover()
+        self.journal.recover()
         if not self.partitioning:
             self._create(self.path)
         elif not self._files.exists(self.path):
@@ -113,19 +113,19 @@ class ParquetTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is in the table."""
-        self._journal.recover()
-        return self._journal.has_applied(change_id)
+        self.journal.recover()
+        return self.journal.has_applied(change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> int:
         """Add the rows, once per ``change_id``, and return how many."""
         if change_id and self.has_applied(change_id):
             return 0
-        with self._journal.change(change_id) as change:
+        with self.journal.change(change_id) as change:
             return self._write(rows, change.staging)
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole table, and return how many there are."""
-        with self._journal.change() as change:
+        with self.journal.change() as change:
             change.outdated.add(EVERYTHING)
             return self._write(rows, change.staging)
 
@@ -143,7 +143,7 @@ class ParquetTable:
         """
         if change_id and self.has_applied(change_id):
             return 0
-        with self._journal.change(change_id) as change:
+        with self.journal.change(change_id) as change:
             count = self._write(rows, change.staging, rebalance)
             change.outdated.update(entry.name for entry in self._files.list(change.staging))
             change.outdated.update(map(self.partitioning.folder_name, partitions))
@@ -170,5 +170,6 @@ class ParquetTable:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a derived table in place of its previous edition, and return it as written."""
     table = ParquetTable(rows.sparkSession, path, rows.schema)
+    table.journal.refuse_foreign()
     table.replace(rows)
     return table.read()

@@ -52,7 +52,11 @@ class StreamingJob:
         return query
 
     def for_each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and an id that is the same if the batch is replayed.
 
@@ -65,7 +69,7 @@ class StreamingJob:
             with scratch_scope(self.spark):
                 handle(batch, f"{query_id}-{number}")
 
-        return self.start(name, stream.writeStream.foreachBatch(with_id))
+        return self.start(name, stream.writeStream.outputMode(output_mode).foreachBatch(with_id))
 
     def catch_up(self) -> None:
         """Wait until all that has arrived has passed through every query. They keep running."""

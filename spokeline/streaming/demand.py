@@ -13,14 +13,13 @@ from spokeline.functions.measures import row_count
 from spokeline.functions.times import parse_year_first_time
 from spokeline.jobs.maintenance import merge_totals
 from spokeline.operators.cleaning import clean_trips
-from spokeline.operators.frames import with_columns_once
+from spokeline.operators.frames import unseen_rows, with_columns_once
 from spokeline.operators.stations import flow_counts, sliding_departures, station_events
 from spokeline.schemas import BIGINT, TEXT, TIMESTAMP
 from spokeline.scratch import materialize
 from spokeline.sources.parquet_table import ParquetTable, by_month
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.event_time import from_event_time, to_event_time
-from spokeline.streaming.ingest import unseen_rows
 from spokeline.streaming.views import publish_view
 
 log = logging.getLogger(__name__)

@@ -1,28 +1,23 @@
-"""Streams that pass on each ride the first time that it is seen.
+"""Loading trip files continuously as they land.
 
-A copy may come months after the original, so nothing may be forgotten. What has been seen is
-therefore not kept as stream state, which would grow without end, but looked up in the output
-table. That also makes a replayed batch harmless.
-
-The first batch with a ride decides which version is kept, so a delivery must not be split over
-batches. Watch deliveries that consist of several parts without a limit on files per batch.
+Whether a ride is new is looked up in the warehouse itself. So the table may already hold rides,
+and neither a replayed batch nor a lost checkpoint can add one twice. The price is a scan of the
+stored ids for each batch, so a large warehouse calls for a long interval between batches.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline import schemas
-from spokeline.functions.missing import is_missing
 from spokeline.operators.cleaning import clean_trips, is_too_long
 from spokeline.operators.csv_records import parse_trip_files
 from spokeline.operators.duplicates import PREFERENCE
-from spokeline.operators.frames import ascending, first_per_key
+from spokeline.operators.frames import ascending, first_per_key, unseen_rows
 from spokeline.parallel import side_by_side
 from spokeline.scratch import materialize
 from spokeline.sources.landing import read_csv_text
@@ -34,33 +29,6 @@ from spokeline.streaming.control import StreamingJob
 log = logging.getLogger(__name__)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a materialized batch whose key is not stored. Keys are distinct and not null.
-
-    The stored rows are first narrowed to the keys of the batch. For a batch small enough to
-    broadcast, that is a scan of their key columns, and none of them is shuffled.
-    """
-    seen = stored.select(*keys).join(batch, list(keys), "left_semi")
-    return batch.join(seen, list(keys), "left_anti")
-
-
-def append_first_versions(table: Table, rows: DataFrame, order: Sequence[Column]) -> int:
-    """Append the first row, in the given order, of each ride that the table does not have."""
-    rides = materialize(first_per_key(rows, ["ride_id"], order), "batch")
-    return table.append(unseen_rows(rides, table.read(), ["ride_id"]))
-
-
-def start_deduplication(job: StreamingJob, raw: DataFrame, output: Table) -> None:
-    """Append each ride of a stream of raw trips to ``output`` once, as it was first delivered."""
-    output.open()
-    order = ascending("source_file", *schemas.TRIP_COLUMNS[1:])
-
-    def pass_on(batch: DataFrame, _batch_id: str) -> None:
-        log.info("Passed on %d new rides", append_first_versions(output, batch, order))
-
-    job.for_each_batch("deduplication", raw.where(~is_missing("ride_id")), pass_on)
-
-
 def streamed_warehouse(spark: SparkSession, path: str) -> ParquetTable:
     """The table of cleaned trips that continuous loading fills."""
     return ParquetTable(spark, path, schemas.CLEANED_TRIPS, by_month("started_at"))
@@ -71,7 +39,11 @@ def start_continuous_load(
 ) -> None:
     """Parse, clean and load the CSV files that ``arrivals`` announces; quarantine all else."""
     warehouse.open()
-    order = ascending("source_file", *PREFERENCE)
+
+    def append_new(trips: DataFrame) -> int:
+        first_versions = first_per_key(trips, ["ride_id"], ascending("source_file", *PREFERENCE))
+        rides = materialize(first_versions, "batch")
+        return warehouse.append(unseen_rows(rides, warehouse.read(), ["ride_id"]))
 
     def load(batch: DataFrame, _batch_id: str) -> None:
         uris, names = batch.agg(F.collect_set("uri"), F.collect_set("source_file")).first()
@@ -79,7 +51,7 @@ def start_continuous_load(
         cleaned = clean_trips(parsed.trips)
         loaded, *_ = side_by_side(
             job.spark,
-            lambda: append_first_versions(warehouse, cleaned.where(~is_too_long()), order),
+            lambda: append_new(cleaned.where(~is_too_long())),
             lambda: quarantine.keep_unreadable(parsed, names),
             lambda: quarantine.keep_rejected(parsed.trips, names),
             lambda: quarantine.keep_too_long(cleaned, names),

@@ -76,7 +76,7 @@ def start_live_scoring(
     stamped = trips.withColumn("processing_timestamp", F.current_timestamp())
     job.for_each_batch("scoring", stamped, score_batch)
 
-    # Batch scoring may share the table; its rows have no processing time.
+    # Rows that batch scoring once wrote to the table have no processing time.
     live = scored_log.stream().dropna(subset="processing_timestamp")
     if scored_log is not predictions:
         job.for_each_batch("database", live, predictions.open().append)

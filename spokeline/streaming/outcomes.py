@@ -18,6 +18,9 @@ from spokeline.streaming.event_time import from_event_time, to_event_time
 END_OF_TIME = datetime(9000, 1, 1)
 
 _SCORING = ["ride_id", "processing_timestamp"]
+# A tick's key is stored and not added as a constant. From a batch of ticks alone, Catalyst would
+# otherwise infer a filter on that key, and apply it to the other stream as well.
+_TICKS = schemas.struct(key=TEXT, time=TIMESTAMP, is_row=BOOLEAN)
 _OUTCOMES = schemas.struct(
     ride_id=TEXT,
     processing_timestamp=TIMESTAMP,
@@ -46,7 +49,7 @@ class OutcomeMatcher:
         self.wait_hours = wait_hours
         self.lateness = lateness
         self._output = f"{folder}/outcomes"
-        self._ticks = ParquetTable(spark, f"{folder}/ticks", schemas.struct(time=TIMESTAMP)).open()
+        self._ticks = ParquetTable(spark, f"{folder}/ticks", _TICKS).open()
 
     def start(self, job: StreamingJob, predictions: DataFrame, trips: DataFrame) -> None:
         """Add the join to a job, or resume it from the job's checkpoint."""
@@ -77,8 +80,8 @@ class OutcomeMatcher:
 
         An idle stream does not move its watermark, so without this the last predictions wait on.
         """
-        tick = self.spark.range(1, numPartitions=1).select(time_literal(time).alias("time"))
-        self._ticks.append(tick)
+        tick = {"key": F.lit(""), "time": time_literal(time)}
+        self._ticks.append(self.spark.range(1, numPartitions=1).withColumns(tick))
 
     def with_outcomes(self, log: DataFrame) -> DataFrame:
         """Each row of the prediction log whose wait is over, with its outcome and its error."""
@@ -96,9 +99,8 @@ class OutcomeMatcher:
         own = rows.dropna(subset=["ride_id", time]).selectExpr(
             "concat('#', ride_id) AS key", f"{time} AS time", "true AS is_row", *values
         )
-        ticks = self._ticks.stream().withColumn("key", F.lit(""))
         return (
-            own.unionByName(ticks, allowMissingColumns=True)
+            own.unionByName(self._ticks.stream(), allowMissingColumns=True)
             .withColumn(event_time, to_event_time(F.col("time")))
             .drop("time")
             .withWatermark(event_time, self.lateness)

@@ -188,6 +188,22 @@ def test_node_forest_goes_left_up_to_and_including_the_threshold(spark, max_inli
     assert values(scored, "ride_id", "predicted_duration") == expected
 
 
+def test_tree_too_large_for_one_expression_still_reaches_every_leaf(spark):
+    def node(number: int) -> dict:
+        """Part of a tree that finds the whole kilometres, from 0 to 255, by halving."""
+        depth = number.bit_length() - 1
+        width, is_leaf = 256 >> depth, depth == 8
+        low = (number - 2**depth) * width
+        children = (number, number) if is_leaf else (2 * number, 2 * number + 1)
+        fields = (number, 1, depth, is_leaf, "distance", 1.0, low + width / 2, *children, low)
+        return dict(zip(schemas.DURATION_MODEL.names, fields))
+
+    forest = NodeForest(frame(spark, schemas.DURATION_MODEL, map(node, range(1, 512))))
+    rides = frame(spark, schemas.PROCESSED_RIDES, [ride(distance=km + 0.5) for km in range(256)])
+    found = values(forest.predict(rides), "distance", "predicted_duration")
+    assert found == [(km + 0.5, km) for km in range(256)]
+
+
 def test_missing_model_and_missing_examples_are_errors(spark, tmp_path, steady_rides):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path / "absent"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+from functools import partial
 
 import pytest
 
+from spokeline.parallel import side_by_side
 from spokeline.plans import find_plans, stations, streams, warehouse
 from spokeline.sources.dataset import read_table
 from tests.comparison import assert_same, run_sql
@@ -21,8 +23,17 @@ STATED = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_plan_equals_its_sql(spark, data_dir, name):
-    assert_same(PLANS[name](spark, data_dir), run_sql(STATED[name], data_dir))
+def test_plan_equals_its_sql(spark, sample_data, awkward_data, empty_data, name):
+    def compare(folder: str) -> None:
+        # A session of its own has its own views, and none of the library's settings yet.
+        try:
+            assert_same(PLANS[name](spark.newSession(), folder), run_sql(STATED[name], folder))
+        except Exception as failure:
+            failure.add_note(f"Dataset: {folder}")
+            raise
+
+    folders = (sample_data, awkward_data, empty_data)
+    side_by_side(spark, *(partial(compare, folder) for folder in folders))
 
 
 @pytest.mark.parametrize(

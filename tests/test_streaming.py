@@ -6,7 +6,6 @@ import logging
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +19,7 @@ from spokeline.sources.database import Database, DatabaseTable
 from spokeline.sources.dataset import read_table
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
-from spokeline.streaming import demand, ingest, live_scoring
+from spokeline.streaming import deduplication, demand, ingest, live_scoring
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.live_scoring import METRICS_VIEW, STATION_VIEW
 from spokeline.streaming.outcomes import OutcomeMatcher
@@ -155,24 +154,24 @@ def test_wall_clock_windows_add_up_to_the_accuracy_of_all_predictions(spark, awk
     assert windows.where("window_start NOT BETWEEN now() - INTERVAL 1 HOUR AND now()").isEmpty()
 
 
-def test_ride_that_was_passed_on_is_remembered_and_scratch_is_released(
+def test_ride_that_was_passed_on_is_remembered_across_replay_and_restart(
     spark, tmp_path, inbox, once, lose_last_commit, trips
 ):
-    scratch_before = data_files(Path(spark.conf.get("spark.checkpoint.dir")))
     output = ParquetTable(spark, str(tmp_path / "rides"), schemas.RAW_TRIPS)
     write_csv(inbox / "b.csv", [raw_trip("a"), raw_trip("a"), raw_trip("NA")])
-    ingest.start_deduplication(once(), trips, output)
+    deduplication.start_deduplication(once(), trips, output)
     lose_last_commit("deduplication")
     write_csv(inbox / "a.csv", [raw_trip("a", started_at="2020-01-01"), raw_trip("b")])
-    ingest.start_deduplication(once(), trips, output)
+    deduplication.start_deduplication(once(), trips, output)
 
     assert values(output.read(), "ride_id", "source_file") == [("a", "b.csv"), ("b", "a.csv")]
-    assert data_files(Path(spark.conf.get("spark.checkpoint.dir"))) == scratch_before
 
 
-def test_continuous_load_accounts_for_every_line_even_when_replayed(
+def test_continuous_load_accounts_for_every_line_once_and_releases_its_scratch(
     spark, tmp_path, inbox, once, lose_last_commit, quarantine
 ):
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    scratch_before = data_files(scratch)
     warehouse = ingest.streamed_warehouse(spark, str(tmp_path / "warehouse"))
     rows = [raw_trip("a"), raw_trip(None), raw_trip("x" * 256), raw_trip("b", end_lat="north")]
     write_csv(inbox / "depot [1] 50%.csv", rows)
@@ -187,6 +186,7 @@ def test_continuous_load_accounts_for_every_line_even_when_replayed(
     assert values(quarantine.too_long_trips.read(), "reason") == ["text_too_long"]
     assert values(quarantine.malformed_lines.read(), "reason") == ["bad_coordinate"]
     assert values(quarantine.refused_files.read(), "source_file") == ["other.csv"]
+    assert data_files(scratch) == scratch_before
 
 
 def test_late_trip_corrects_past_windows_and_a_replay_counts_nothing_twice(

@@ -70,6 +70,13 @@ def test_table_can_be_replaced_by_rows_derived_from_itself(table):
     assert values(table.read(), "day") == [FEBRUARY, MARCH]
 
 
+def test_report_is_not_published_over_someone_elses_folder(spark, inbox):
+    (inbox / "trips.csv").write_text("")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(3), str(inbox))
+    assert [path.name for path in inbox.iterdir()] == ["trips.csv"]
+
+
 def test_failed_write_leaves_the_previous_edition_and_no_pending_files(spark, tmp_path):
     path = str(tmp_path / "report")
     publish(spark.range(3), path)
