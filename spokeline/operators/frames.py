@@ -76,16 +76,6 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a materialized batch whose key is not stored. Keys are distinct and not null.
-
-    The stored rows are first narrowed to the keys of the batch. For a batch small enough to
-    broadcast, that is a scan of their key columns, and none of them is shuffled.
-    """
-    seen = stored.select(*keys).join(batch, list(keys), "left_semi")
-    return batch.join(seen, list(keys), "left_anti")
-
-
 def ascending(*names: str) -> list[Column]:
     """Sort order by these columns, smallest first and nulls last."""
     return [F.asc_nulls_last(name) for name in names]

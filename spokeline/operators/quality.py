@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.functions.measures import RIDER_TYPES, row_count
 from spokeline.functions.missing import any_null, is_na_token, present
-from spokeline.functions.times import parse_time, time_format_number
+from spokeline.functions.times import minutes_between, parse_time, time_format_number
 from spokeline.operators.cleaning import defects, rejection_reason, with_parsed_times
+from spokeline.operators.features import live_features
+from spokeline.scratch import materialize
 
 MIN_CLEAN_PERCENT = 80
 
@@ -66,6 +68,27 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(raw: DataFrame) -> DataFrame:
+    """How late rows are delivered, for choosing how long a stream should wait for them.
+
+    A row is late by the time from its start to the latest start in earlier files. ``days_late``
+    is that, rounded up, and ``share_within`` is the share of rows that are no later.
+    """
+    timed = live_features(raw).selectExpr("source_file", "started_at_ts AS start").dropna()
+    # Both windows hold aggregates only: one row per file, and one per day of lateness.
+    earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    latest_before = F.max(F.max("start")).over(earlier_files).alias("latest_before")
+    reached = timed.groupBy("source_file").agg(latest_before)
+    days = F.ceil(minutes_between("start", "latest_before") / (24 * 60))
+    share = F.expr("sum(trips) OVER (ORDER BY days_late) / sum(trips) OVER ()")
+    return (
+        timed.join(materialize(reached, "file-progress"), "source_file")
+        .groupBy(F.greatest(days, F.lit(0)).alias("days_late"))
+        .agg(row_count("trips"))
+        .withColumn("share_within", share)
+    )
+
+
 def quality_gate(raw: DataFrame, min_clean_percent: float = MIN_CLEAN_PERCENT) -> DataFrame:
     """Count each delivered file's faults, and pass it if enough of its rows are usable."""
     found = defects()

@@ -183,6 +183,22 @@ FROM faults
 LEFT JOIN (SELECT source_file, count(*) AS kept FROM cleaned GROUP BY ALL) USING (source_file)"""
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows by the days that they came late, with the share that so much patience would catch."""
+    return quality.lateness_profile(read_table(spark, data_dir, "raw_trips"))
+
+
+DELIVERY_LATENESS_SQL = f"""
+WITH {sql.LIVE_FEATURES},
+delays AS (
+    SELECT (SELECT epoch_us(max(started_at_ts)) FROM live e WHERE e.source_file < l.source_file)
+           - epoch_us(started_at_ts) AS micros
+    FROM live l WHERE started_at_ts IS NOT NULL)
+SELECT greatest(ceil(micros / 864e8), 0)::BIGINT AS days_late, count(*) AS trips,
+       sum(count(*)) OVER (ORDER BY days_late) / sum(count(*)) OVER () AS share_within
+FROM delays GROUP BY 1"""
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned trips with one repeatable choice per ride, and the number of its copies."""
     return duplicates.one_row_per_ride(clean_trips(read_table(spark, data_dir, "raw_trips")))

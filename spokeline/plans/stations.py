@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.ml.station_types import cluster_stations
-from spokeline.operators import network, routes, sketches, stations
+from spokeline.operators import network, rebalancing, routes, sketches, stations
 from spokeline.plans import sql_fragments as sql
 from spokeline.scratch import scratch_folder
 from spokeline.sources.dataset import read_table, read_tables
@@ -69,6 +69,12 @@ SELECT station_id, flow_date, sum(change)::BIGINT AS net_flow,
 FROM balances LEFT JOIN bike_stations USING (station_id) GROUP BY station_id, flow_date, capacity"""
 
 
+def plan_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves, between stations close to each other where possible, that undo each day's flow."""
+    trips, register = read_tables(spark, data_dir, "bike_trips", "bike_stations")
+    return rebalancing.rebalancing_moves(trips, register)
+
+
 def monthly_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by departures in each month, and how they moved since the month before."""
     return stations.monthly_ranking(read_table(spark, data_dir, "bike_trips"))

@@ -138,8 +138,11 @@ FROM scored GROUP BY 1"""
 def stream_score_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on the feature table, save it, and score the stream with the loaded copy."""
     store = new_model_store(spark)
-    training.train(read_table(spark, data_dir, "processed_rides"), store)
-    replay, trips = _trip_replay(spark, data_dir)
+    _, (replay, trips) = side_by_side(
+        spark,
+        lambda: training.train(read_table(spark, data_dir, "processed_rides"), store),
+        lambda: _trip_replay(spark, data_dir),
+    )
     written = _score(_runs(replay), trips, load_model(spark, store.folder), views=())
     return written.select("ride_id", *schemas.FEATURES, "ride_duration", "predicted_duration")
 

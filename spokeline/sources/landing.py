@@ -27,9 +27,9 @@ from spokeline.sources.quarantine import Quarantine
 CSV_SUFFIX = ".csv"
 FOLDER_PREFIX = "source_file="
 
-# A Unicode noncharacter. As the null marker it matches no text, so a quoted empty field stays
-# empty text and only an unquoted one is null.
-_NO_TEXT = "\uffff"
+# Unicode noncharacters. As the null marker they match no text, so a quoted empty field stays empty
+# text and only an unquoted one is null.
+_NO_TEXT = "\ufdd0\ufdd1"
 
 
 class Landing(Protocol):

@@ -1,16 +1,17 @@
-"""Passing each ride on the first time that it is seen.
+"""Passing rows on the first time that their key is seen.
 
-A copy may come months after the original, so no ride is ever forgotten. The ids are kept in the
-state store on disk, where looking up a batch costs the same however long the stream has run.
+A copy may come months after the original, so no key is ever forgotten. The keys are kept in the
+state store on disk, where looking up a batch does not mean reading all that came before it.
 
-``dropDuplicates`` would keep an arbitrary version and send all copies of a ride to one task.
-Instead an aggregate notes which of a batch's rides an earlier batch had, and that note competes
+``dropDuplicates`` would keep an arbitrary version and send all copies of a key to one task.
+Instead an aggregate notes which of a batch's keys an earlier batch had, and that note competes
 with their rows for first place. Both steps reduce copies before they shuffle.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,24 +32,37 @@ def start_deduplication(job: StreamingJob, raw: DataFrame, output: Table) -> Non
     The first batch with a ride decides on its version, so a delivery that consists of several
     parts must be watched without a limit on files per batch.
     """
-    output.open()
     named = raw.where(~is_missing("ride_id"))
+    preference = ["source_file", *schemas.TRIP_COLUMNS[1:]]
+    start_first_seen(job, "deduplication", named, ["ride_id"], output, preference)
+
+
+def start_first_seen(
+    job: StreamingJob,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    output: Table,
+    preference: Sequence[str] = (),
+) -> None:
+    """Append one row for each new key: of its first batch, the smallest by ``preference``."""
+    output.open()
     seen_before = (
-        named.withColumn("batch_time", F.current_timestamp())
-        .groupBy("ride_id")
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
         .agg((F.min("batch_time") < F.max("batch_time")).alias("was_seen"))
         .where("was_seen")
     )
-    order = ascending("was_seen", "source_file", *schemas.TRIP_COLUMNS[1:])
 
     def pass_on(batch: DataFrame, batch_id: str) -> None:
         if output.has_applied(batch_id):
             # The rows are written, but the state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        rides = first_per_key(batch, ["ride_id"], order).where("was_seen IS NULL")
-        log.info("Passed on %d new rides", output.append(rides, batch_id))
+        winners = first_per_key(batch, keys, ascending("was_seen", *preference))
+        count = output.append(winners.where("was_seen IS NULL"), batch_id)
+        log.info("%s passed on %d new rows", name, count)
 
-    contenders = named.unionByName(seen_before, allowMissingColumns=True)
+    contenders = rows.unionByName(seen_before, allowMissingColumns=True)
     with using_settings(job.spark, STATE_ON_DISK):
-        job.for_each_batch("deduplication", contenders, pass_on, output_mode="update")
+        job.for_each_batch(name, contenders, pass_on, output_mode="update")

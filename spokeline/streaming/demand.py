@@ -13,12 +13,12 @@ from spokeline.functions.measures import row_count
 from spokeline.functions.times import parse_year_first_time
 from spokeline.jobs.maintenance import merge_totals
 from spokeline.operators.cleaning import clean_trips
-from spokeline.operators.frames import unseen_rows, with_columns_once
+from spokeline.operators.frames import with_columns_once
 from spokeline.operators.stations import flow_counts, sliding_departures, station_events
 from spokeline.schemas import BIGINT, TEXT, TIMESTAMP
-from spokeline.scratch import materialize
 from spokeline.sources.parquet_table import ParquetTable, by_month
 from spokeline.streaming.control import StreamingJob
+from spokeline.streaming.deduplication import start_first_seen
 from spokeline.streaming.event_time import from_event_time, to_event_time
 from spokeline.streaming.views import publish_view
 
@@ -113,17 +113,11 @@ def start_closed_hours(
 def start_station_balance(job: StreamingJob, raw: DataFrame, stations: DataFrame) -> None:
     """Keep the view ``station_balance``: the bikes taken from and returned to each station.
 
-    One query reduces the stream to trips not seen before, and a second sums those up. Copies of a
-    trip share their start, so a batch is only compared with the months that it touches.
+    One query reduces the stream to trips not seen before, and a second sums those up.
     """
-    path = f"{job.state_folder}/trips"
-    trips = ParquetTable(job.spark, path, _DISTINCT_TRIPS, by_month("started_at")).open()
-
-    def keep_new(batch: DataFrame, _batch_id: str) -> None:
-        batch = materialize(batch.distinct(), "batch")
-        trips.append(unseen_rows(batch, trips.read(trips.partitions_of(batch)), batch.columns))
-
-    job.for_each_batch("distinct_trips", clean_trips(raw).select(*_DISTINCT_TRIPS.names), keep_new)
+    trips = ParquetTable(job.spark, f"{job.state_folder}/trips", _DISTINCT_TRIPS)
+    identity = _DISTINCT_TRIPS.names
+    start_first_seen(job, "distinct_trips", clean_trips(raw).select(*identity), identity, trips)
 
     register = stations.select("station_id", "station_name", "capacity")
     totals = (

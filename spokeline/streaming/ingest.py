@@ -17,7 +17,7 @@ from spokeline import schemas
 from spokeline.operators.cleaning import clean_trips, is_too_long
 from spokeline.operators.csv_records import parse_trip_files
 from spokeline.operators.duplicates import PREFERENCE
-from spokeline.operators.frames import ascending, first_per_key, unseen_rows
+from spokeline.operators.frames import ascending, first_per_key
 from spokeline.parallel import side_by_side
 from spokeline.scratch import materialize
 from spokeline.sources.landing import read_csv_text
@@ -43,7 +43,9 @@ def start_continuous_load(
     def append_new(trips: DataFrame) -> int:
         first_versions = first_per_key(trips, ["ride_id"], ascending("source_file", *PREFERENCE))
         rides = materialize(first_versions, "batch")
-        return warehouse.append(unseen_rows(rides, warehouse.read(), ["ride_id"]))
+        # Narrowed first, so that the stored ids are not shuffled if the batch can be broadcast.
+        stored = warehouse.read().join(rides, "ride_id", "left_semi")
+        return warehouse.append(rides.join(stored, "ride_id", "left_anti"))
 
     def load(batch: DataFrame, _batch_id: str) -> None:
         uris, names = batch.agg(F.collect_set("uri"), F.collect_set("source_file")).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 from random import Random
@@ -15,9 +16,10 @@ from spokeline.operators import charts, network, repair, ridership, stations
 from spokeline.operators.double_records import double_recorded_trips
 from spokeline.operators.predictions import daily_accuracy
 from spokeline.operators.quantiles import exact_quantiles
+from spokeline.operators.rebalancing import rebalancing_moves
 from spokeline.operators.routes import routed
-from spokeline.plans.stations import station_flow_rank
-from spokeline.sources.dataset import read_table
+from spokeline.plans.stations import plan_rebalancing, station_flow_rank
+from spokeline.sources.dataset import read_table, read_tables
 from tests.rows import frame, raw_trip, stored_trip, values
 
 NOON = datetime(2024, 7, 1, 12)
@@ -170,6 +172,32 @@ def test_silence_is_an_outage_only_while_the_rest_of_the_system_is_busy(spark):
     ]
 
 
+def test_moves_undo_as_much_of_each_days_flow_as_they_can_and_no_more(spark, data_dir):
+    stored, register = read_tables(spark, data_dir, "bike_trips", "bike_stations")
+    placed = register.dropna(subset=["latitude", "longitude"])
+    events = stations.station_events(stored).join(placed, "station_id").dropna(subset="at")
+    flow, moved = Counter(), Counter()
+    for *key, change in events.selectExpr("string(date(at))", "station_id", "change").collect():
+        flow[tuple(key)] += change
+    for day, giver, taker, bikes, _ in plan_rebalancing(spark, data_dir).collect():
+        assert flow[str(day), giver] > 0 > flow[str(day), taker]
+        moved.update({(str(day), giver): bikes, (str(day), taker): bikes})
+
+    assert all(bikes <= abs(flow[key]) for key, bikes in moved.items())
+    left_over = {(key[0], net > 0) for key, net in flow.items() if abs(net) > moved[key]}
+    assert not any((day, not is_surplus) in left_over for day, is_surplus in left_over)
+
+
+def test_bikes_are_moved_between_neighbours_before_they_cross_the_city(spark):
+    places = {"A": (1.0, 0.001), "a": (1.0, 0.004), "B": (2.0, 0.002), "b": (2.0, 0.003)}
+    register = [{"station_id": s, "latitude": y, "longitude": x} for s, (y, x) in places.items()]
+    rides = [("b", "A")] * 2 + [("a", "B")] * 3
+    rows = [stored_trip(0, start_station_id=start, end_station_id=end) for start, end in rides]
+    moves = rebalancing_moves(trips(spark, rows), frame(spark, schemas.BIKE_STATIONS, register))
+    found = values(moves, "from_station_id", "to_station_id", "bikes")
+    assert found == [("A", "a", 2), ("B", "a", 1), ("B", "b", 2)]
+
+
 def test_equal_durations_fill_the_middle_bin_and_have_no_curve(spark):
     equal = trips(spark, [stored_trip(1), stored_trip(2)])
     filled = charts.duration_histogram(equal).where("trips > 0")

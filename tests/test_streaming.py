@@ -14,15 +14,17 @@ from spokeline import schemas
 from spokeline.ml.duration import ForestSize, fit_forest
 from spokeline.ml.node_forest import NodeForest
 from spokeline.operators.features import live_features
+from spokeline.operators.predictions import window_metrics
 from spokeline.plans import streams
 from spokeline.sources.database import Database, DatabaseTable
-from spokeline.sources.dataset import read_table
+from spokeline.sources.dataset import read_table, stream_table, table_path
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming import deduplication, demand, ingest, live_scoring
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.live_scoring import METRICS_VIEW, STATION_VIEW
 from spokeline.streaming.outcomes import OutcomeMatcher
+from spokeline.streaming.views import publish_view
 from tests.comparison import assert_same, run_sql
 from tests.rows import data_files, frame, raw_trip, small_forest, stored_trip, values, write_csv
 
@@ -154,6 +156,17 @@ def test_wall_clock_windows_add_up_to_the_accuracy_of_all_predictions(spark, awk
     assert windows.where("window_start NOT BETWEEN now() - INTERVAL 1 HOUR AND now()").isEmpty()
 
 
+def test_metrics_do_not_depend_on_the_order_of_arrival(spark, tmp_path, awkward_data, once):
+    log = read_table(spark, awkward_data, "ride_predictions")
+    log.repartition(4).write.parquet(table_path(str(tmp_path), "ride_predictions"))
+    shuffled = stream_table(spark, str(tmp_path), "ride_predictions", files_per_batch=1)
+    query = publish_view(once(), METRICS_VIEW, window_metrics(shuffled))
+
+    assert query.lastProgress.batchId == 3
+    expected = run_sql(streams.STREAM_PREDICTION_METRICS_SQL, awkward_data)
+    assert_same(spark.table(METRICS_VIEW), expected)
+
+
 def test_ride_that_was_passed_on_is_remembered_across_replay_and_restart(
     spark, tmp_path, inbox, once, lose_last_commit, trips
 ):
