@@ -64,6 +64,7 @@ HELP = {
     "state": "folder for the job's checkpoints; it must outlive the job",
     "stations": "Parquet table of registered stations",
     "strict_header": "refuse files that lack a trip column or have them in another order",
+    "today": "date to take for today",
     "warehouse": "table of trips: a Parquet folder or db:<table>",
     "warehouse_folder": "Parquet table of trips",
 }
@@ -73,6 +74,7 @@ TYPES = {
     "load_time": utc_time,
     "min_clean_percent": float,
     "month": year_and_month,
+    "today": date.fromisoformat,
 }
 
 

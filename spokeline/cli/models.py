@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.cli.arguments import quarantine_at, table_at, warehouse_at
+from spokeline.functions.times import time_literal
 from spokeline.jobs import forecasting, maintenance, scoring, training
 from spokeline.ml.duration import adopt_forest
 from spokeline.ml.model_store import ModelStore, load_model
@@ -64,13 +68,19 @@ def forecast(
     forecasts: str,
     models: str,
     current: str | None = None,
+    today: date | None = None,
 ) -> None:
-    """Forecast next week's daily departures for every registered station."""
+    """Forecast next week's daily departures for every registered station.
+
+    Trips from today on are left out, as today's are incomplete and later ones are misdated.
+    """
+    has_happened = F.col("started_at") < time_literal(today or datetime.now(UTC).date())
     issued = forecasting.forecast_next_week(
-        warehouse_at(spark, warehouse).read(),
+        warehouse_at(spark, warehouse).read().where(has_happened),
         ParquetTable(spark, stations, schemas.BIKE_STATIONS).read(),
         forecasting.issued_forecasts_table(spark, forecasts),
         models,
+        datetime.now(UTC),
     )
     if current:
         maintenance.publish_forecasts(maintenance.current_forecasts_table(spark, current), issued)

@@ -34,6 +34,7 @@ from spokeline.sources.journal import Journal
 
 RECENT_WEEKS = 4
 QUARTER_WEEKS = 13
+# The regression learns from the last three years.
 HISTORY_WEEKS = 3 * 52
 ESTIMATES = ("by_system_weekday", "by_last_week", "by_quarter_share", "by_own_weekday")
 

@@ -123,23 +123,22 @@ def read_csv_text(spark: SparkSession, paths: Collection[str]) -> CsvText:
     """Read files as unparsed lines. Large files are split over tasks."""
     if not paths:
         nothing = empty_frame(spark, schemas.struct(source_file=TEXT, part=TEXT, line_text=TEXT))
-        return CsvText(nothing, nothing)
+        return CsvText(nothing, nothing.drop("source_file"))
     paths = [literal_path(path) for path in paths]
     part = F.col("_metadata.file_path").alias("part")
-    columns = (delivery_of(F.col("part")).alias("source_file"), "part", "line_text")
-
     headers = (
         spark.read.text(paths, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
         .select(part, "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("part")
         .agg(F.min_by("value", "position").alias("line_text"))
+        .withColumn("source_file", delivery_of(F.col("part")))
     )
     # With no quoting and no separator, all that the CSV reader does is leave out the first line.
     body = spark.read.csv(
         paths, "line_text string", header=True, sep=_NO_TEXT, quote="", recursiveFileLookup=True
     )
-    return CsvText(headers.select(*columns), body.select(part, "line_text").select(*columns))
+    return CsvText(headers, body.select(part, "line_text"))
 
 
 def write_headed_csv(rows: DataFrame, folder: str, partition_column: str) -> None:
