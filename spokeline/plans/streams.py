@@ -21,7 +21,7 @@ from spokeline.plans import sql_fragments as sql
 from spokeline.plans.deliveries import READ_TRIP_CSV_SQL
 from spokeline.plans.sandbox import new_model_store, new_quarantine, stored_model
 from spokeline.scratch import materialize, scratch_folder
-from spokeline.sources.dataset import read_table, read_tables, stream_table
+from spokeline.sources.dataset import read_table, read_tables
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming import deduplication, demand, ingest, live_scoring
@@ -46,6 +46,14 @@ def _trip_replay(
     return replay, replay.stream(raw.schema)
 
 
+def _log_replay(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
+    """The logged predictions, waiting, and the stream that they will arrive in."""
+    log = read_table(spark, data_dir, "ride_predictions")
+    durations = log.select("ride_duration", "predicted_duration", "processing_timestamp")
+    replay = Replay.by_quarter(durations, "processing_timestamp")
+    return replay, replay.stream(durations.schema)
+
+
 def _run(replay: Replay) -> StreamingJob:
     """A run of the replay's job that resumes where the last one ended, catches up and stops."""
     return StreamingJob(replay.spark, f"{replay.folder}/job", interval=None)
@@ -149,9 +157,9 @@ def stream_score_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy view after following the prediction log, by its logged times, to its end."""
-    log = stream_table(spark, data_dir, "ride_predictions")
-    job = StreamingJob(spark, scratch_folder(spark, "metrics"), interval=None)
-    publish_view(job, METRICS_VIEW, window_metrics(log))
+    replay, log = _log_replay(spark, data_dir)
+    for job in _runs(replay):
+        publish_view(job, METRICS_VIEW, window_metrics(log))
     return spark.table(METRICS_VIEW)
 
 
@@ -166,10 +174,11 @@ WHERE processing_timestamp IS NOT NULL GROUP BY 1, 2"""
 
 def live_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest accuracy windows, read from the view of a job that is still running."""
-    log = stream_table(spark, data_dir, "ride_predictions")
-    with StreamingJob(spark, scratch_folder(spark, "metrics"), _AT_ONCE) as job:
+    replay, log = _log_replay(spark, data_dir)
+    with StreamingJob(spark, f"{replay.folder}/job", _AT_ONCE) as job:
         publish_view(job, METRICS_VIEW, window_metrics(log))
-        job.catch_up()
+        for _ in replay.waves():
+            job.catch_up()
         return materialize(live_scoring.recent_metrics(spark), "recent-metrics")
 
 

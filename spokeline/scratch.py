@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.schemas import PARQUET_OPTIONS
+from spokeline.session import is_local
 from spokeline.sources.files import Files, OwnFolder, literal_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -55,7 +55,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeline-"))
         shared = context.getCheckpointDir()

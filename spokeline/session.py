@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -34,9 +35,17 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was built elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Streams cannot merge their partitions, and the default of 200 is far too many for one machine.
+    if is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def build_session(
     app_name: str = "spokeline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -26,17 +26,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow an append-only table as a stream of its files."""
-    reader = configure(spark).readStream.schema(schemas.DATASET_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Given a pattern, the file source accepts a single file as well as a folder.
-    return with_finite_numbers(reader.parquet(table_path(data_dir, f"{{{name}}}")))
-
-
 def with_finite_numbers(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every double column."""
     doubles = [field.name for field in frame.schema if field.dataType == schemas.DOUBLE]

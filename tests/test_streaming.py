@@ -17,7 +17,7 @@ from spokeline.operators.features import live_features
 from spokeline.operators.predictions import window_metrics
 from spokeline.plans import streams
 from spokeline.sources.database import Database, DatabaseTable
-from spokeline.sources.dataset import read_table, stream_table, table_path
+from spokeline.sources.dataset import read_table
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming import deduplication, demand, ingest, live_scoring
@@ -158,8 +158,9 @@ def test_wall_clock_windows_add_up_to_the_accuracy_of_all_predictions(spark, awk
 
 def test_metrics_do_not_depend_on_the_order_of_arrival(spark, tmp_path, awkward_data, once):
     log = read_table(spark, awkward_data, "ride_predictions")
-    log.repartition(4).write.parquet(table_path(str(tmp_path), "ride_predictions"))
-    shuffled = stream_table(spark, str(tmp_path), "ride_predictions", files_per_batch=1)
+    log.repartition(4).write.parquet(str(tmp_path / "log"))
+    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
+    shuffled = reader.parquet(str(tmp_path / "log"))
     query = publish_view(once(), METRICS_VIEW, window_metrics(shuffled))
 
     assert query.lastProgress.batchId == 3
