@@ -44,6 +44,7 @@ COMMANDS = (
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser with all commands."""
     parser = argparse.ArgumentParser("spokeline", description="Bike-share analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

@@ -29,6 +29,7 @@ def utc_time(text: str) -> datetime:
 
 
 def year_and_month(text: str) -> date:
+    """The first day of a month given as YYYY-MM."""
     return date.fromisoformat(f"{text}-01")
 
 

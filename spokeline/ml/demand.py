@@ -111,6 +111,7 @@ class DemandModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandModel:
+        """The model that :meth:`save` has written to a folder."""
         saved = json.loads(Files(spark).read_text(f"{folder}/model.json"))
         return cls(tuple(saved["weights"]), saved["dispersion"])
 

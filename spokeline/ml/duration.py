@@ -44,6 +44,8 @@ class DurationModel(Protocol):
 
 
 class ForestSize(NamedTuple):
+    """How deep the trees of a forest may grow, and how many there are."""
+
     max_depth: int = 6
     num_trees: int = 20
 

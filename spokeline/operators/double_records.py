@@ -27,7 +27,8 @@ TRIPS_PER_BLOCK = 500_000
 
 _KEYS = ["start_station_id", "end_station_id", "rideable_type"]
 _MATCHES = (
-    "ride_id string, duplicate_of string, earlier_matches long, start_station_id string, start long"
+    "ride_id string, start_station_id string, start long,"
+    " matches long, first_start long, first_ride string"
 )
 
 
@@ -58,24 +59,49 @@ def double_recorded_trips(
         return _match_block(block, tolerance)
 
     return (
-        blocks.withColumns({"trips": F.lit(1), "is_own": F.lit(True)})
-        .unionByName(_lead_ins(blocks, tolerance).withColumn("is_own", F.lit(False)))
-        .groupBy("block")
+        _tasks(blocks, tolerance, trips_per_block)
+        .groupBy("block", "share")
         .applyInPandas(match, _MATCHES)
-        .withColumn("started_at", F.timestamp_micros("start"))
-        .drop("start")
+        .groupBy("ride_id", "start_station_id", F.timestamp_micros("start").alias("started_at"))
+        .agg(
+            F.min(F.struct("first_start", "first_ride"))["first_ride"].alias("duplicate_of"),
+            F.sum("matches").alias("earlier_matches"),
+        )
+        .select("ride_id", "duplicate_of", "earlier_matches", "start_station_id", "started_at")
     )
 
 
 def _suspects(trips: DataFrame, tolerance: int) -> DataFrame:
-    """The trips that share a cell with another. Cells overlap, so that every match shares one."""
-    step = F.expr(f"start DIV {tolerance + 1}")
-    cells = F.array(F.xxhash64(*_KEYS, step), F.xxhash64(*_KEYS, step + 1))
-    placed = trips.withColumn("cell", F.explode(cells))
+    """The trips that share a cell of start and end times with another, as every match does."""
+    width = 8 * (tolerance + 1)
+    placed = trips.withColumn("cell", F.xxhash64(*_KEYS))
+    for time in ("start", "end"):
+        touched = F.expr(f"sequence(({time} - {tolerance}) DIV {width}, {time} DIV {width})")
+        stepped = placed.withColumn("step", F.explode(touched))
+        placed = stepped.withColumn("cell", F.xxhash64("cell", "step")).drop("step")
     shared = materialize(placed.groupBy("cell").count().where("count > 1"), "shared-cells")
     return placed.join(shared, "cell", "left_semi").drop("cell").distinct()
 
 
+def _tasks(blocks: DataFrame, tolerance: int, trips_per_block: int) -> DataFrame:
+    """Each block's own trips, and its lead-in. Only rows with ``trips`` can be matched with.
+
+    A lead-in that is longer than a block is dealt into shares, each of which meets the block in a
+    task of its own. So no task holds much more than two blocks.
+    """
+    lead_ins = materialize(_lead_ins(blocks, tolerance), "lead-ins")
+    shares = lead_ins.groupBy("block").agg(F.expr(f"ceil(count(*) / {trips_per_block}) AS shares"))
+    earlier = lead_ins.join(shares, "block").withColumns(
+        {"share": F.pmod(F.xxhash64("ride_id"), F.col("shares")), "is_own": F.lit(False)}
+    )
+    own = (
+        blocks.join(shares, "block", "left")
+        .withColumn("share", F.expr("explode(sequence(0, coalesce(shares, 1) - 1))"))
+        .withColumns({"trips": F.expr("IF(share = 0, 1, 0)"), "is_own": F.lit(True)})
+    )
+    return own.unionByName(earlier).drop("shares")
+
+
 def _lead_ins(blocks: DataFrame, tolerance: int) -> DataFrame:
     """For each block, the trips of earlier blocks within its reach; equal times share a row."""
     heads = (
@@ -118,7 +144,9 @@ def _match_block(block: pd.DataFrame, tolerance: int) -> pd.DataFrame:
         low, high = np.where(in_first_half, low, middle), np.where(in_first_half, middle, high)
 
     return block.loc[rows, ["ride_id", "start_station_id", "start"]].assign(
-        duplicate_of=block["ride_id"].to_numpy()[low], earlier_matches=matches
+        matches=matches,
+        first_start=block["start"].to_numpy()[low],
+        first_ride=block["ride_id"].to_numpy()[low],
     )
 
 

@@ -21,6 +21,7 @@ class Tally:
         self._observation = Observation()
 
     def watch(self, frame: DataFrame) -> DataFrame:
+        """The same frame, which now feeds this tally."""
         return frame.observe(self._observation, *self._measures)
 
     def __getitem__(self, name: str):
@@ -29,6 +30,7 @@ class Tally:
 
     @property
     def rows(self) -> int:
+        """The number of rows, once the watched frame has been written."""
         return self["rows"]
 
 

@@ -40,7 +40,7 @@ def constraint_violations(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def loadable_files(listing: DataFrame, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge each listed file, alone, as an all-or-nothing load would."""
+    """Check each listed file, alone, as an all-or-nothing load would."""
     found = constraint_violations(cleaned, stored).withColumnRenamed("source_file", "file_name")
     judged = listing.select("file_name").join(found, "file_name", "left").fillna(0)
     return judged.withColumn("loadable", F.greatest(*VIOLATIONS) == 0)

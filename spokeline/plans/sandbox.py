@@ -34,10 +34,12 @@ def table_copy(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
 
 
 def new_quarantine(spark: SparkSession) -> Quarantine:
+    """An empty quarantine in scratch."""
     return Quarantine(spark, scratch_folder(spark, "quarantine"))
 
 
 def new_model_store(spark: SparkSession) -> ModelStore:
+    """An empty model store in scratch."""
     return ModelStore(spark, scratch_folder(spark, "models"))
 
 

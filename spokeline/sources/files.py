@@ -31,6 +31,7 @@ class Files:
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self.locate(path)
         return system.exists(location)
 
@@ -52,6 +53,7 @@ class Files:
         )
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         system, location = self.locate(folder)
         system.mkdirs(location)
 
@@ -74,6 +76,7 @@ class Files:
             move(f"{source}/{entry.name}", f"{target}/{entry.name}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, location = self.locate(path)
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -98,6 +101,7 @@ class OwnFolder:
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Delete the folder with all that was put in it."""
         self._system.delete(self._location, True)
 
 

@@ -36,6 +36,7 @@ class Partitioning:
         return rows.hint("rebalance", self.column) if rebalance else rows
 
     def folder_name(self, value: str) -> str:
+        """The name of a partition's folder."""
         return self.column + self.separator + escape_partition_value(value)
 
     def name_folders(self, files: Files, written: str) -> None:

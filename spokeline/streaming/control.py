@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,17 @@ class StreamingJob:
         self.state_folder = state_folder
         self.interval = interval
         self.queries: list[StreamingQuery] = []
+        self._files = Files(spark)
         # On a mounted folder a rename is atomic by itself. Without Hadoop's native library, the
         # default way starts several processes for every checkpoint file.
-        if Files(spark).is_mounted(state_folder) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
+        if self._files.is_mounted(state_folder) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
             spark.conf.set(_CHECKPOINT_MANAGER, _PLAIN_RENAMES)
 
     def start(
         self, name: str, writer: DataStreamWriter, interval: str | None = None
     ) -> StreamingQuery:
         """Start a query, or resume the one that ran under this name before."""
-        writer = writer.option("checkpointLocation", f"{self.state_folder}/checkpoints/{name}")
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
         if self.interval is None:
             query = writer.trigger(availableNow=True).start()
         else:
@@ -65,7 +67,7 @@ class StreamingJob:
 
         def with_id(batch: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so a fresh start cannot reuse an old batch id.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            query_id = json.loads(self._files.read_text(f"{self._checkpoint(name)}/metadata"))["id"]
             with scratch_scope(self.spark):
                 handle(batch, f"{query_id}-{number}")
 
@@ -90,6 +92,7 @@ class StreamingJob:
                 raise error
 
     def stop(self) -> None:
+        """Stop all queries, those that follow another's output first."""
         for query in reversed(self.queries):
             query.stop()
 
@@ -98,3 +101,6 @@ class StreamingJob:
 
     def __exit__(self, *_) -> None:
         self.stop()
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.state_folder}/checkpoints/{name}"

@@ -13,8 +13,10 @@ _CALENDAR_CYCLE = "INTERVAL 146097 DAYS"
 
 
 def to_event_time(time: Column) -> Column:
+    """A real time as a watermark should see it."""
     return time + F.expr(_CALENDAR_CYCLE)
 
 
 def from_event_time(event_time: Column) -> Column:
+    """The real time behind an event time."""
     return event_time - F.expr(_CALENDAR_CYCLE)

@@ -73,7 +73,7 @@ def test_fields_are_bound_by_header_name(inbox, landing, caplog):
 
 def test_strict_reading_refuses_another_column_order(spark, inbox, quarantine):
     write_csv(inbox / "reversed.csv", [raw_trip("a")], schemas.TRIP_COLUMNS[::-1])
-    (inbox / "marked.csv").write_bytes(f"﻿{HEADER.upper()}\r\n{line()}\r\n".encode())
+    (inbox / "marked.csv").write_bytes(f"\ufeff{HEADER.upper()}\r\n{line()}\r\n".encode())
 
     trips = CsvLanding(spark, str(inbox), quarantine, by_header=False).trips()
     assert values(trips, "source_file", "member_casual") == [("marked.csv", "member")]

@@ -81,6 +81,17 @@ def test_quality_check_cleaning_and_charts(tmp_path, inbox, read):
     assert read(tmp_path / "charts" / "duration").select("bin_start", "bin_end").count() == 50
 
 
+def test_strict_cleaning_takes_a_file_once_its_header_is_corrected(tmp_path, inbox, read):
+    clean = ("clean", inbox, tmp_path / "cleaned", "--only-changed", "--strict-header")
+    write_csv(inbox / "a.csv", [raw_trip("a")], schemas.REQUIRED_COLUMNS, modified=1000)
+    assert run(*clean) == 0
+    assert values(read(tmp_path / "cleaned"), "ride_id") == []
+
+    write_csv(inbox / "a.csv", [raw_trip("a")], modified=2000)
+    assert run(*clean) == 0
+    assert values(read(tmp_path / "cleaned"), "ride_id") == ["a"]
+
+
 @pytest.mark.usefixtures("database")
 def test_second_load_of_a_file_into_a_database_fails(spark, tmp_path, inbox, read):
     write_csv(inbox / "a.csv", [raw_trip("a")])
@@ -104,7 +115,7 @@ def test_trained_model_scores_from_one_database_table_into_another(spark, tmp_pa
     assert values(scores, "predicted_duration") == pytest.approx([10.0] * 20)
 
 
-def test_tuned_model_can_be_challenged(spark, tmp_path):
+def test_model_is_tuned_challenged_and_adopted(spark, tmp_path):
     rides = [ride(f"r{n}", distance=n / 10, ride_duration=n / 2) for n in range(1, 100)]
     features, models = tmp_path / "features", tmp_path / "models"
     publish(frame(spark, schemas.PROCESSED_RIDES, rides), str(features))
@@ -112,6 +123,11 @@ def test_tuned_model_can_be_challenged(spark, tmp_path):
     assert run("challenge", features, models, models) == 0
     assert len(list((models / "decisions").glob("*.json"))) == 2
 
+    bare_forest = next(models.glob("versions/*/stages/*RandomForest*"))
+    assert run("adopt", bare_forest, features, tmp_path / "adopted") == 0
+    assert run("score", features, tmp_path / "adopted", tmp_path / "scores") == 0
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == len(rides)
+
 
 def test_live_commands_catch_up_and_stop(tmp_path, inbox, empty_data, read, capsys):
     write_csv(inbox / "a.csv", [raw_trip("a"), raw_trip("a")])

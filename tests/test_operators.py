@@ -93,10 +93,12 @@ def test_double_records_match_brute_force_across_blocks(spark, tolerance):
     assert values(found, "ride_id", "duplicate_of", "earlier_matches") == sorted(expected)
 
 
-def test_trip_recorded_without_end_is_not_compared_pair_by_pair(spark):
+def test_flood_of_one_trip_is_counted_without_comparing_its_pairs(spark):
     copies = 200_000
-    numbered = trips(spark, [stored_trip(0)]).withColumn(
-        "ride_id", F.expr(f"explode(cast(sequence(1, {copies}) AS array<string>))")
+    numbered = (
+        spark.range(1, copies + 1)
+        .withColumns({name: F.lit(value) for name, value in stored_trip(0).items() if name != "id"})
+        .withColumn("ride_id", F.col("id").cast("string"))
     )
     found = double_recorded_trips(numbered, trips_per_block=20_000)
     totals = found.agg(F.sum("earlier_matches"), F.collect_set("duplicate_of")).first()

@@ -88,6 +88,15 @@ def test_replayed_batch_adds_no_prediction_and_totals_survive(
     assert values(predictions.read(), "ride_id") == ["a", "a", "c"]
 
 
+def test_job_with_new_state_is_not_mistaken_for_a_replay(spark, tmp_path, model, predictions):
+    for name in ("first", "second"):
+        write_csv(tmp_path / name / "a.csv", [raw_trip(name)])
+        job = StreamingJob(spark, str(tmp_path / f"{name}-state"), interval=None)
+        trips = stream_trip_files(spark, str(tmp_path / name))
+        live_scoring.start_live_scoring(job, trips, model, predictions, views=())
+    assert values(predictions.read(), "ride_id") == ["first", "second"]
+
+
 def test_running_job_publishes_after_each_batch_and_keeps_few_editions(
     spark, tmp_path, inbox, trips, model, predictions
 ):
