@@ -1,4 +1,7 @@
-"""Jobs that produce duration models."""
+"""Jobs that produce duration models.
+
+A job that is given no usable ride warns, returns no rows and leaves the current model in place.
+"""
 
 from __future__ import annotations
 
@@ -20,12 +23,30 @@ from spokeline.ml.model_store import ModelStore, load_model, resolve_model
 from spokeline.operators.cleaning import clean_trips
 from spokeline.operators.duplicates import preferred_version_per_ride
 from spokeline.operators.features import feature_table, has_features, labelled_rides
-from spokeline.schemas import FEATURES
+from spokeline.operators.frames import empty_frame
+from spokeline.schemas import BIGINT, BOOLEAN, DOUBLE, FEATURES, INT, TEXT, struct
 from spokeline.scratch import materialize
 from spokeline.sources.parquet_table import publish
 
 log = logging.getLogger(__name__)
 
+_SCORES = struct(
+    max_depth=INT,
+    num_trees=INT,
+    validated_rows=BIGINT,
+    mean_absolute_error=DOUBLE,
+    accuracy_within_5_mins=DOUBLE,
+    is_best=BOOLEAN,
+)
+_COMPARISON = struct(
+    ride_id=TEXT,
+    ride_duration=DOUBLE,
+    is_test=BOOLEAN,
+    stored_prediction=DOUBLE,
+    new_prediction=DOUBLE,
+    promoted=BOOLEAN,
+)
+
 
 def standardize_features(rides: DataFrame, scaling_path: str) -> DataFrame:
     """Fit the scaling, save it to a new path, and return the rides with their scaled features."""
@@ -40,7 +61,7 @@ def standardize_features(rides: DataFrame, scaling_path: str) -> DataFrame:
 
 
 def train(rides: DataFrame, store: ModelStore) -> str:
-    """Fit a model on all the rides, make it the store's current one, and return its path."""
+    """Fit a model on the rides, of which there must be some; make it current; return its path."""
     path = store.save(fit_forest(rides))
     store.decide(path)
     return path
@@ -53,6 +74,8 @@ def process_and_train(raw: DataFrame, features_path: str, store: ModelStore) ->
     """
     features = publish(feature_table(preferred_version_per_ride(clean_trips(raw))), features_path)
     rides = features.select("ride_id", *FEATURES, "ride_duration", is_held_out().alias("is_test"))
+    if _lacks_rides(rides):
+        return empty_frame(store.spark, struct(rides.schema, predicted_duration=DOUBLE))
     path = store.save(fit_forest(rides.where("NOT is_test")))
     scored = load_model(store.spark, path).predict(rides)
 
@@ -67,6 +90,8 @@ def process_and_train(raw: DataFrame, features_path: str, store: ModelStore) ->
 def tune(rides: DataFrame, store: ModelStore) -> DataFrame:
     """Cross-validate the candidate sizes, and make the best, refitted on all rides, current."""
     examples = labelled_rides(rides).dropna(subset="ride_id")
+    if _lacks_rides(examples):
+        return empty_frame(store.spark, _SCORES)
     scores = materialize(cross_validate(examples), "cross-validation")
     best = scores.where("is_best").drop("is_best").first()
     model = fit_forest(examples, ForestSize(best.max_depth, best.num_trees))
@@ -82,6 +107,8 @@ def challenge(rides: DataFrame, stored_path: str, store: ModelStore) -> DataFram
     stored_path = resolve_model(store.spark, stored_path)
     stored = load_model(store.spark, stored_path)
     examples = labelled_rides(rides).dropna(subset="ride_id").withColumn("is_test", is_held_out())
+    if _lacks_rides(examples):
+        return empty_frame(store.spark, _COMPARISON)
     challenger = fit_forest(examples.where("NOT is_test"))
     new_path = store.save(challenger)
 
@@ -96,6 +123,10 @@ def challenge(rides: DataFrame, stored_path: str, store: ModelStore) -> DataFram
         challenger={"path": new_path, "mean_absolute_error": new_error},
     )
     log.info("Stored error %s, new error %s, promoted: %s", stored_error, new_error, promoted)
-    return scored.select(
-        "ride_id", "ride_duration", "is_test", *outputs, F.lit(promoted).alias("promoted")
-    )
+    return scored.withColumn("promoted", F.lit(promoted)).select(*_COMPARISON.names)
+
+
+def _lacks_rides(rides: DataFrame) -> bool:
+    if is_empty := labelled_rides(rides).isEmpty():
+        log.warning("There are no rides to learn from; the current model stays")
+    return is_empty

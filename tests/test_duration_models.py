@@ -211,6 +211,14 @@ def test_missing_model_and_missing_examples_are_errors(spark, tmp_path, steady_r
         duration.fit_forest(steady_rides.where("month IS NULL"))
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [durations.process_and_train, durations.tune_duration_model, durations.challenge_stored_model],
+)
+def test_training_without_rides_returns_the_usual_columns(spark, awkward_data, empty_data, plan):
+    assert_same(plan(spark, empty_data), plan(spark, awkward_data).limit(0))
+
+
 def test_scoring_appends_and_reports_what_it_skipped(spark, empty_data, tmp_path):
     model = load_model(spark, table_path(empty_data, "duration_model"))
     table = ParquetTable(spark, str(tmp_path / "predictions"), schemas.PREDICTIONS)
