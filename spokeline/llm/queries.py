@@ -5,16 +5,31 @@ The results are digests, one row per document or page, by which two runs can be
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import credentials, decontamination, licenses, mixing, quality
+from spokeline.llm import (
+    credentials,
+    decontamination,
+    kneser_ney,
+    licenses,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    token_shards,
+)
+from spokeline.llm.labelled_pages import labelled_pages
 from spokeline.llm.license_templates import CORE_PHRASES
 from spokeline.llm.text import array_sum
+from spokeline.scratch import scratch_folder
 from spokeline.session import configure
 from spokeline.sources.dataset import table_path
 
 MIXTURE = mixing.Mixture(mixing.repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
+TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +37,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def store_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token shards, by default to scratch, and give each document's place and checksum."""
+    spark = documents.sparkSession
+    folder = folder or scratch_folder(spark, "tokens")
+    token_shards.write_token_shards(documents, folder, tokenizer_file(), END_ID)
+    stored = token_shards.read_token_shards(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and whose."""
     found = decontamination.find_contamination(
@@ -38,6 +67,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids as they are read back from the compressed shards."""
+    return store_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of the documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    folder = scratch_folder(spark, "language-model")
+    model = kneser_ney.train_language_model(documents.where(~held_out), folder)
+    return kneser_ney.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a tree that learns from the library's labelled pages."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.extract_main_text(pages, main_text.fit_block_tree(labelled_pages(spark)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses in each document. The ``base`` columns cover the three core phrases alone."""
     found = licenses.find_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -54,6 +113,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share 85 percent of their five-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(documents, near_duplicates.Likeness(0.85))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 3, 1, 2 in turn and share 150%."""
     plan = mixing.plan_mixture(read_corpus_table(spark, data_dir, "documents"), MIXTURE)
