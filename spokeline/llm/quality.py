@@ -57,9 +57,9 @@ class QualityModel:
     def score(self, content: Column | str) -> Column:
         """The mean log ratio of a text's n-grams in nats; above 0 it looks more trusted than raw."""
         # Catalyst folds this into one constant, where lit() would make an expression per weight.
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
+        table = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
 
-        def mean(grams: Column) -> Column:
+        def mean(weights: Column, grams: Column) -> Column:
             total = F.aggregate(
                 grams,
                 F.lit(0).cast("long"),
@@ -67,7 +67,7 @@ class QualityModel:
             )
             return total * _WEIGHT_UNIT / F.greatest(F.size(grams), F.lit(1))
 
-        return let(_grams(content), mean)
+        return let(table, lambda weights: let(_grams(content), lambda grams: mean(weights, grams)))
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
