@@ -59,6 +59,8 @@ class Encoder:
         calls = (new.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new), _WORDS_AT_ONCE))
         ids = pa.concat_arrays([self._ids, *(self._call(part.to_pylist()) for part in calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        # The outgrown arrays are of no use for larger ones, but Arrow would hold on to them.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _forget(self) -> None:
