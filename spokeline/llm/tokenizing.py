@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokeline.llm.arrays import offsets, ranges, split_words
+from spokeline.llm.arrays import list_array, offsets, ranges, split_words
 from spokeline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The most that a worker remembers of words and their ids, and the words encoded in one call.
 _MEMORY_BYTES = 64 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 512
+# A rare word that is put between others, to show where the ids of each end.
+_MARK = "^"
 _PROBE = " It's\ta  PROBE,\n\n(x=42) 's é́ ́b\r\nend.\x0b?\x0c! "
 
 
@@ -26,10 +30,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._call([_PROBE]).flatten() == self._call(_PROBE.split()).flatten()
+        self._mark_ids = self._call([_MARK])[0].as_py()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +64,7 @@ class Encoder:
         entries[missing] = len(self._words) + np.arange(len(missing))
         new = words.take(missing)
         calls = (new.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *(self._call(part.to_pylist()) for part in calls)])
+        ids = pa.concat_arrays([self._ids, *(self._call_joined(it.to_pylist()) for it in calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         # The outgrown arrays are of no use for larger ones, but Arrow would hold on to them.
         pa.default_memory_pool().release_unused()
@@ -66,6 +73,14 @@ class Encoder:
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), self._call([])
 
+    def _call_joined(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text, at half the cost, unless the marks cannot be told from them."""
+        ids = self._call([f" {_MARK} ".join([*words, ""])]).values.to_numpy()
+        is_mark = np.isin(ids, self._mark_ids)
+        if is_mark.sum() != len(words):
+            return self._call(words)
+        return list_array(ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+
     def _call(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
