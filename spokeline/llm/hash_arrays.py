@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,8 @@ from spokeline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A parcel holds the records that one batch has for one shard, as compressed planes of bytes.
+# A parcel holds the records that one batch has for one shard, as compressed planes of bytes. They
+# are sorted by their first field, of which only the steps are sent.
 PARCEL = "shard int, records int, planes array<array<binary>>"
 _PARCEL = pa.schema(
     {"shard": pa.int32(), "records": pa.int32(), "planes": pa.list_(pa.list_(pa.binary()))}
@@ -88,10 +89,17 @@ class HashArrays:
 
     def parcels(self, counts: Counts) -> pa.RecordBatch:
         """Pack counts for the shuffle to their shards."""
+        parts = self._parts(counts.keys)
+        order = np.arange(len(counts.keys))
+        for _, part in parts:
+            order[part] = part.start + np.argsort(counts.fields[0, part])
+        steps = counts.fields[0][order]
+        for _, part in parts:
+            steps[part][1:] = np.diff(steps[part])
         compress = zstandard.ZstdCompressor(level=1).compress
         planes = [
             [(row >> shift).astype(np.uint8) for shift in range(0, _bit_length(row), 8)]
-            for row in (*counts.fields, *counts.values)
+            for row in chain([steps], (row[order] for row in (*counts.fields[1:], *counts.values)))
         ]
         parcels = [
             {
@@ -99,7 +107,7 @@ class HashArrays:
                 "records": part.stop - part.start,
                 "planes": [[compress(plane[part]) for plane in row] for row in planes],
             }
-            for shard, part in self._parts(counts.keys)
+            for shard, part in parts
         ]
         return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
@@ -117,12 +125,13 @@ class HashArrays:
         def unpack(key: tuple, arrived: pa.Table) -> pa.Table:
             bounds = offsets(arrived["records"].to_numpy())
             content = np.zeros((fields + self.width, bounds[-1], 8), np.uint8)
+            records = content.view("<u8")[:, :, 0]
             expand = zstandard.ZstdDecompressor().decompress
             for (first, end), parcel in zip(pairwise(bounds), arrived["planes"].to_pylist()):
                 for row, planes in enumerate(parcel):
                     for place, plane in enumerate(planes):
                         content[row, first:end, place] = np.frombuffer(expand(plane), np.uint8)
-            records = content.view("<u8")[:, :, 0]
+                records[0, first:end] = np.cumsum(records[0, first:end])
             sent = finish(key[0].as_py(), add_up(records[:fields], records[fields:]))
             return pa.Table.from_batches([] if sent is None else [sent], _PARCEL)
 
