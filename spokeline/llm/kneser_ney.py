@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from spokeline.llm.arrays import bounded_batches, hash_words, offsets, ranges, split_words
 from spokeline.llm.hash_arrays import PARCEL, Counts, HashArrays, add_up, extend_keys
 from spokeline.operators.frames import shuffle_partitions
-from spokeline.session import ship_with_tasks
+from spokeline.session import ship_with_tasks, using_settings
 from spokeline.sources.files import Files
 
 ship_with_tasks(__name__)
 
 _UNKNOWN, _BEGIN, _END, _FIRST_WORD = range(4)
 _BATCH_BYTES = 4 << 20
+# Without this, Spark keeps the shuffle files of a finished job until it next collects garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # For counts of 1, 2 and more, where the corpus is too small or too odd for the usual estimate.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -86,8 +88,9 @@ def train_language_model(
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = max(shuffle_partitions(texts), (size or 0) // shard_bytes + 1)
     tables = Tables(_qualified(spark, folder), order, shards)
-    _count_words(texts, tables)
-    _count_grams(texts, tables)
+    with using_settings(spark, _RELEASE_SHUFFLES):
+        _count_words(texts, tables)
+        _count_grams(texts, tables)
 
     totals = _count_counts(spark, tables)
     ones, twos, threes, fours, more = totals[1][1:]
