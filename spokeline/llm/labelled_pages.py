@@ -1,93 +1,67 @@
 """A small labelled table of invented pages, from which the default block classifier learns.
 
-Each article is set into each layout. The layouts range from semantic markup to bare tables, so the
-classifier meets pages on which only the words and links of the blocks tell the article apart.
+The layouts range from semantic markup to bare tables, on which only the words and links of the blocks
+tell the article apart. Their gaps are filled with seeded stretches of filler of all lengths, so that
+no accident of wording separates the classes. Pages labelled from your own crawl will do better.
 """
 
 from __future__ import annotations
 
 import re
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LINKS = "".join(
-    f'<li><a href="/{name[0]}">{name}</a></li>'
-    for name in ("Home", "News and events", "About us", "How to find us by bus or train", "Contact")
-)
-_TEASERS = (
-    '<p><a href="/1">Council votes to widen the towpath along the old canal next spring</a></p>'
-    '<p><a href="/2">Five short walks for a rainy day</a> (12)</p><p><a href="/3">Archive</a></p>'
-)
-_CONSENT = (
-    "We store small files on your device to remember your settings and to count our visitors. If"
-    " you go on reading, you agree to that, and you can change your mind at any time."
-)
-_OPINION = (
-    "I have lived here for thirty years and never knew any of this, so thank you for writing it"
-    " down. My neighbour says that the dates are wrong, though."
-)
-_OFFER = "Winter tyres at half price, this week only, in all our shops."
-_LEGAL = '&copy; The Valley Post &middot; <a href="/p">Privacy</a> | <a href="/t">Terms of use</a>'
-
 _LAYOUTS = (
-    f"<header><h1>The Valley Post</h1><p>Local news since 1902</p></header><nav><ul>{_LINKS}</ul>"
-    f"</nav><article>{{}}</article><aside><p>{_OFFER}</p>{_TEASERS}</aside><footer>{_LEGAL}</footer>",
-    f'<div class="cookie-notice">{_CONSENT}</div><main><article>{{}}</article><p>Filed on Monday'
-    f'</p><section id="comments"><h2>2 comments</h2><p>{_OPINION}</p><p>Agreed!</p></section></main>',
-    f"<div>{_CONSENT}</div><ul>{_LINKS}</ul><div>{_OFFER}</div><article>{{}}</article>"
-    f"<div><h3>Readers write</h3><p>{_OPINION}</p></div><div>{_LEGAL}</div>",
-    f'<div id="menu"><ul>{_LINKS}</ul></div><div class="post">{{}}</div><div class="sidebar">'
-    f'<p>{_OPINION}</p></div><form><p>Get our letter every week</p></form><div id="footer">{_LEGAL}',
-    f'<div id="content"><ul>{_LINKS}</ul>{{}}<div class="ad">{_OFFER}</div>{_TEASERS}</div>',
-    f"<div>The Valley Post</div><ul>{_LINKS}</ul><div>{{}}</div>{_TEASERS}<div>{_LEGAL}</div>",
-    f"<table><tr><td>Welcome, guest<ul>{_LINKS}</ul></td><td>{{}}</td><td>{_TEASERS}<p>{_OFFER}</p>"
-    f"<ul>{_LINKS}</ul></td></tr></table><p>Last changed in March</p>",
-    "{}",
-)
-
-_ARTICLES = (
-    (
-        "<h1>The ferry returns</h1>",
-        "<p>After two years on the slipway the old chain ferry crossed the river again on Saturday,"
-        " carrying a brass band, forty passengers and one unwilling goat to the eastern bank.</p>",
-        "<p>It was late.</p>",
-        "<p>Nobody minded.</p>",
-        '<p>Volunteers of the <a href="/f">ferry society</a> replaced most of the deck by hand and'
-        " raised the money for a new chain with a long season of raffles and cake stalls.</p>",
-    ),
-    (
-        "<h1>How to keep a sourdough starter alive while you are away on holiday</h1>",
-        "<p>Relax.</p>",
-        "<p>A starter is tougher than it looks, and a cold shelf slows it down so much that a"
-        " fortnight without flour does it no lasting harm at all.</p>",
-        "<h2>Before you leave</h2>",
-        "<li>Feed it stiff</li>",
-        '<li>Use <a href="/j">a clean jar with a loose lid</a> on top</li>',
-        "<p>When you come home, pour off the grey liquid, keep a spoonful and feed it twice a day"
-        " until it doubles again. That seldom takes more than three days, even in a cool kitchen,"
-        " and the first loaf will taste a little sharper than you remember.</p>",
-    ),
-    (
-        "<h2>Library hours</h2>",
-        "<p>From next month the reading room stays open until nine on Tuesdays and Thursdays.</p>",
-    ),
-    (
-        "<p>The survey counted nesting swifts in every street of the town over six evenings in"
-        " June, and found a fifth more pairs than the count of five years ago.</p>",
-        '<p><a href="/r">The full report with maps is here</a>.</p>',
-        "<blockquote>They came back to the very same roofs, as if they had never been away, and"
-        " they brought their friends along.</blockquote>",
-        "<p>Boxes fitted to new houses account for most of the gain, the authors say.</p>",
-        "<p>More soon.</p>",
-    ),
+    "<header><h1>{line}</h1><p>{line}</p></header><nav>{links}</nav><article>{article}</article>"
+    "<aside><h2>{line}</h2>{teaser}{teaser}</aside><footer>{legal}</footer>",
+    '<div class="cookie-notice">{text}</div><main><article>{article}</article><p>{line}</p>'
+    '<section id="comments"><h2>{line}</h2>{teaser}<p>{line}</p>{teaser}</section></main>',
+    "<div>{text}</div><div>{line}</div>{links}<article>{article}</article>"
+    "<div><h3>{line}</h3>{teaser}<p>{text}</p>{teaser}</div><div>{legal}</div>",
+    '<div id="menu">{links}</div><div class="post">{article}</div><div class="sidebar">{links}'
+    '<p>{text}</p></div><form><p>{line}</p></form><div id="footer">{legal}</div>',
+    '<div id="content">{links}{article}<div class="ad">{text}</div>{links}</div>',
+    "<main>{article}</main>",
+    "<div>{line}</div>{links}<div>{article}</div>{links}<div>{legal}</div>",
+    "<table><tr><td>{line}{links}</td><td>{article}</td><td>{links}<p>{line}</p>{links}</td></tr>"
+    "</table><p>{line}</p>",
+    "{article}",
 )
+_FILLER = "the old ferry crossed our river again on a grey morning with forty people aboard".split()
 
 
-def labelled_pages(spark: SparkSession) -> DataFrame:
+def labelled_pages(spark: SparkSession, per_layout: int = 20) -> DataFrame:
     """The ``html`` of each page with its main ``text``, one block per line."""
-    pages = [
-        (layout.format("".join(article)), re.sub(r"<[^>]*>", "", "\n".join(article)))
-        for layout in _LAYOUTS
-        for article in _ARTICLES
-    ]
+    draw = Random(0)
+    pages = [_page(layout, draw) for layout in _LAYOUTS for _ in range(per_layout)]
     return spark.createDataFrame(pages, "html string, text string")
+
+
+def _page(layout: str, draw: Random) -> tuple[str, str]:
+    def words(fewest: int, most: int) -> str:
+        return " ".join(draw.choices(_FILLER, k=draw.randint(fewest, most)))
+
+    def link() -> str:
+        return f'<a href="/">{words(1, draw.choice([2, 12]))}</a>'
+
+    def paragraph() -> str:
+        kinds = words(20, 90), words(20, 90), words(1, 20), f"{words(3, 30)} {link()} {words(1, 9)}"
+        return f"<p>{draw.choice(kinds)}.</p>"
+
+    # Every block of an article ends in a full stop, so none equals a block around it.
+    article = [paragraph() for _ in range(draw.randint(1, 7))]
+    if len(article) > 4:
+        article[2] = draw.choice([f"<h2>{words(1, 5)}.</h2>", f"<p>{link()[:-4]}.</a></p>"])
+    if draw.random() < 0.8:
+        article.insert(0, f"<h1>{words(1, 12)}.</h1>")
+    gaps = {
+        "article": lambda: "".join(article),
+        "line": lambda: words(1, 9),
+        "text": lambda: words(5, 80),
+        "links": lambda: f"<ul>{''.join(f'<li>{link()}' for _ in range(draw.randint(3, 5)))}</ul>",
+        "teaser": lambda: f"<p>{link()}</p><p>{words(5, 80)}</p>",
+        "legal": lambda: f"&copy; {words(1, 6)} | {link()} | {link()}",
+    }
+    html = re.sub(r"\{(\w+)\}", lambda gap: gaps[gap[1]](), layout)
+    return html, re.sub(r"<[^>]*>", "", "\n".join(article))

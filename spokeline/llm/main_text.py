@@ -82,7 +82,7 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 6, max_pages: int = 500
     )
     if examples.isEmpty():
         raise ValueError("The labelled pages have no text to learn from.")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=2, maxBins=64, seed=0)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, maxBins=64, seed=0)
     return _read_tree(iter(learner.fit(examples).toDebugString.splitlines()[1:]))
 
 
@@ -102,10 +102,11 @@ def _blocks(html: str) -> Column:
 
 
 def _described(blocks: Column) -> Column:
-    """Each block's ``text`` and ``FEATURES``. A missing neighbour has no words and no links.
+    """Each block's ``text`` and ``FEATURES``.
 
     ``standing`` is 0 for furniture, 1 outside the content that the page marks, 2 on a page that
-    marks none, and 3 inside the marked content.
+    marks none, and 3 inside the marked content. A neighbour that is missing, or that the markup
+    sets apart, has no words and no links.
     """
 
     def describe(block: Column, at: Column, best_zone: Column) -> Column:
@@ -115,7 +116,8 @@ def _described(blocks: Column) -> Column:
             .when(block.zone == UNMARKED, 2)
             .otherwise(3)
         )
-        around = block, F.get(blocks, at - 1), F.get(blocks, at + 1)
+        beside = F.get(blocks, at - 1), F.get(blocks, at + 1)
+        around = block, *(F.when(other.zone == block.zone, other) for other in beside)
         measures = [it[name] for it in around for name in ("words", "link_density")]
         values = (value.cast("double") for value in (standing, block.is_heading, *measures))
         features = (F.coalesce(it, F.lit(0.0)).alias(name) for name, it in zip(FEATURES, values))
