@@ -40,15 +40,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the :func:`offsets` of the texts. Null has none."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    if not len(texts):
+        return np.zeros(0, np.uint8), offsets([])
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
-    if not len(words):
-        return np.zeros(0, np.uint64)
-    words = words.cast(pa.large_binary())
-    _, bounds, content = words.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[words.offset : words.offset + len(words) + 1]
+    content, bounds = utf8_bytes(words)
     starts, lengths = bounds[:-1], np.diff(bounds)
-    padded = np.append(np.frombuffer(content, np.uint8), np.zeros(8, np.uint8))
+    padded = np.append(content, np.zeros(8, np.uint8))
     eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

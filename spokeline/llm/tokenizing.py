@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokeline.llm.arrays import list_array, offsets, ranges, split_words
+from spokeline.llm.arrays import list_array, offsets, ranges, utf8_bytes
 from spokeline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,13 +21,17 @@ _MEMORY_BYTES = 64 << 20
 _WORDS_AT_ONCE = 512
 # A rare word that is put between others, to show where the ids of each end.
 _MARK = "^"
-_PROBE = " It's\ta  PROBE,\n\n(x=42) 's é́ ́b\r\nend.\x0b?\x0c! "
+_PROBE = " ".join(
+    [" It's\ta  PROBE,\n\n(x=42) 's \u00c9\u0301 \u0301b\r\nEnd...\x0b?\x0c! "]
+    + [f"Word{mark}word{mark}" for mark in string.punctuation]
+)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    If the tokenizer uses white space only to part words, each distinct word is encoded once.
+    Many tokenizers ignore case, and start afresh at white space and where punctuation follows a
+    letter. If a probe shows that this one does, texts are cut there and each word is encoded once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,23 +40,51 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._call([_PROBE]).flatten() == self._call(_PROBE.split()).flatten()
         self._mark_ids = self._call([_MARK])[0].as_py()
         self._forget()
 
+        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._cuts = np.isin(np.arange(256), [ord(it) for it in string.punctuation if it not in added])
+        probe = pa.array([f"{_PROBE} {added} {added.title()}"])
+        self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A null text has none."""
-        if not self._by_word:
-            encoded = self._call(texts.fill_null("").to_pylist())
-            return encoded.flatten().to_numpy(), np.diff(encoded.offsets).astype(np.int64)
-        words, words_per_text = split_words(texts.cast(pa.large_string()))
+        return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._call(texts.fill_null("").to_pylist())
+        return encoded.flatten().to_numpy(), np.diff(encoded.offsets).astype(np.int64)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words = self._cut(texts)
         words = words.dictionary_encode()
         entries = self._remember(words.dictionary)
-        bounds = self._ids.offsets.to_numpy().astype(np.int64)
-        used = words.indices.to_numpy()
-        starts, lengths = bounds[entries][used], (bounds[entries + 1] - bounds[entries])[used]
-        ids = self._ids.values.to_numpy()[ranges(starts, lengths)]
-        return ids, np.diff(offsets(lengths)[offsets(words_per_text)])
+        encoded = self._ids.take(entries).take(words.indices)
+        lengths = np.diff(encoded.offsets.to_numpy()[first_words]).astype(np.int64)
+        return encoded.values.to_numpy(), lengths
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, each with the space before it and a small initial, and the texts' offsets."""
+        content, bounds = utf8_bytes(texts)
+        content = np.append(content, np.full(2, ord(" "), np.uint8))
+        is_letter = (content | 0x20) - ord("a") < 26
+        others = np.flatnonzero(~is_letter[:-2] & (content[:-2] < 0x80))
+        found = content[others]
+        is_space = (found == ord(" ")) | (found - ord("\t") < 5)
+        spaces = others[is_space]
+        content[spaces] = ord(" ")
+        # Before an accent, a capital may compose otherwise than its small letter.
+        capitals = spaces[content[spaces + 1] - ord("A") < 26] + 1
+        content[capitals[content[capitals + 1] < 0x80]] |= 0x20
+
+        begins = np.zeros(len(content), bool)
+        begins[others[is_space | self._cuts[found] & is_letter[others - 1]]] = True
+        begins[bounds] = True
+        starts = np.flatnonzero(begins)
+        buffers = pa.py_buffer(starts), pa.py_buffer(content)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+        return words, np.searchsorted(starts, bounds)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words among the known ones, adding those missing."""

@@ -21,7 +21,8 @@ from spokeline.llm.token_shards import read_token_shards, write_token_shards
 from spokeline.session import using_settings
 from tests.llm.corpus import numbered, odd_documents, prose, read_rows, table_of
 
-SCRAPS = [" ", "\n", "\x1c", " ", "́", "'s", "Σ", "It", "7", "^", "<|endoftext|>"]
+SCRAPS = [" ", " ", "\n", "\x1c", "\u00a0", "\u0301", "J\u030c", "=\u0338", "'s", "'S", "Σ", "It"]
+SCRAPS += ["7", "^", ".", ",", "a", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
