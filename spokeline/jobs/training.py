@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.measures import accuracy, mean_absolute_error, prediction_error, row_count
 from spokeline.ml.duration import (
     ForestSize,
+    NothingToLearn,
     fit_forest,
     fit_scaling,
     is_held_out,
@@ -30,6 +31,7 @@ from spokeline.sources.parquet_table import publish
 
 log = logging.getLogger(__name__)
 
+_NO_RIDES = "There are no rides to learn from; the current model stays"
 _SCORES = struct(
     max_depth=INT,
     num_trees=INT,
@@ -74,9 +76,11 @@ def process_and_train(raw: DataFrame, features_path: str, store: ModelStore) ->
     """
     features = publish(feature_table(preferred_version_per_ride(clean_trips(raw))), features_path)
     rides = features.select("ride_id", *FEATURES, "ride_duration", is_held_out().alias("is_test"))
-    if _lacks_rides(rides):
+    try:
+        path = store.save(fit_forest(rides.where("NOT is_test")))
+    except NothingToLearn:
+        log.warning(_NO_RIDES)
         return empty_frame(store.spark, struct(rides.schema, predicted_duration=DOUBLE))
-    path = store.save(fit_forest(rides.where("NOT is_test")))
     scored = load_model(store.spark, path).predict(rides)
 
     error = prediction_error()
@@ -128,5 +132,5 @@ def challenge(rides: DataFrame, stored_path: str, store: ModelStore) -> DataFram
 
 def _lacks_rides(rides: DataFrame) -> bool:
     if is_empty := labelled_rides(rides).isEmpty():
-        log.warning("There are no rides to learn from; the current model stays")
+        log.warning(_NO_RIDES)
     return is_empty

@@ -1,9 +1,7 @@
 """Fitting models of trip duration.
 
-A forest is not fitted on single rides. Rides that share their calendar features and a narrow band
-of distance are first pooled into one weighted example. A tree that minimises squared error splits
-such examples as it would split the rides, and there are a few hundred thousand at most. So
-training costs a scan, and nothing that grows with the rides is cached or passed over repeatedly.
+Every labelled ride takes part. A forest minimises squared error, so a few bikes that were never
+docked would bend it more than all ordinary rides; such long rides are therefore given less weight.
 """
 
 from __future__ import annotations
@@ -18,22 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.features import has_features, labelled_rides
-from spokeline.parallel import side_by_side
+from spokeline.operators.frames import Tally, explode_range
 from spokeline.schemas import FEATURES
 from spokeline.scratch import materialize
 
 SEED = 42
 HOLDOUT_ONE_IN = 5
 
-# Rides beyond these are mostly bikes that were never docked, or coordinates of 0, 0. A forest
-# minimises squared error, so a few of them would bend it more than all ordinary rides.
-ORDINARY_MINUTES = 120
-ORDINARY_KM = 100
+# A ride of twice this duration has a quarter of the weight.
+FULL_WEIGHT_MINUTES = 60
 
-# A band of distance is 50 metres wide for the shortest rides, and 5 percent for long ones.
-_BAND_WIDTH = 0.05
-# From fewer examples a tree might draw none at all, and would then predict 0.
-_MIN_EXAMPLES_TO_SAMPLE = 50
+
+class NothingToLearn(ValueError):
+    """A model was to be fitted on no rides."""
 
 
 class DurationModel(Protocol):
@@ -92,36 +87,26 @@ def with_scaled_features(rides: DataFrame, scaling: PipelineModel) -> DataFrame:
     )
 
 
-def training_examples(rides: DataFrame) -> DataFrame:
-    """The ordinary labelled rides or, if there are none, all labelled ones, each of weight 1."""
-    labelled = labelled_rides(rides).withColumn("weight", F.lit(1))
-    ordinary = labelled.where(f"ride_duration <= {ORDINARY_MINUTES} AND distance <= {ORDINARY_KM}")
-    for examples in (ordinary, labelled):
-        if not examples.isEmpty():
-            return examples
-    raise ValueError("There is no ride with all features and a positive duration to learn from.")
-
-
-def pool_examples(examples: DataFrame, *keys: str) -> DataFrame:
-    """Merge weighted examples that are alike in their features and equal in ``keys``."""
-    band = F.sinh(F.rint(F.asinh("distance") / _BAND_WIDTH) * _BAND_WIDTH)
-    return (
-        examples.withColumn("distance", band)
-        .groupBy(*keys, *FEATURES)
-        .agg(
-            F.expr("sum(ride_duration * weight) / sum(weight)").alias("ride_duration"),
-            F.sum("weight").alias("weight"),
-        )
-        # The forest draws its samples by position, so a fixed order makes the seed count.
-        .sortWithinPartitions(*keys, *FEATURES)
-    )
-
+def training_examples(
+    rides: DataFrame, *also: str, full_weight_minutes: float = FULL_WEIGHT_MINUTES
+) -> DataFrame:
+    """Each labelled ride's features, duration, ``weight`` and columns ``also``, written to scratch.
 
-def fit_trees(pooled: DataFrame, vector: str, size: ForestSize) -> RandomForestRegressionModel:
-    """Fit a forest on pooled examples that have their features in the column ``vector``."""
-    count = pooled.count()
-    if not count:
-        raise ValueError("There are too few different rides to fit a forest.")
+    A forest draws its samples by position. The rides are therefore laid out by their values, with
+    any flood of equal ones spread over the tasks, so that their order does not change the model.
+    """
+    counted = labelled_rides(rides).groupBy(*FEATURES, "ride_duration", *also).count()
+    laid_out = explode_range(counted, F.lit(1), F.col("count"), "copy", spread=True)
+    weight = F.least(full_weight_minutes / F.col("ride_duration"), F.lit(1.0)) ** 2
+    weighted, tally = laid_out.drop("count", "copy").withColumn("weight", weight), Tally()
+    examples = materialize(tally.watch(weighted), "examples")
+    if not tally.rows:
+        raise NothingToLearn("There is no ride with all features and a positive duration.")
+    return examples
+
+
+def fit_trees(examples: DataFrame, vector: str, size: ForestSize) -> RandomForestRegressionModel:
+    """Fit a forest on :func:`training_examples` that have their features in the column ``vector``."""
     regressor = RandomForestRegressor(
         featuresCol=vector,
         labelCol="ride_duration",
@@ -131,21 +116,20 @@ def fit_trees(pooled: DataFrame, vector: str, size: ForestSize) -> RandomForestR
         # Distance carries most of the signal, so no split should have to do without it.
         featureSubsetStrategy="all",
         minInstancesPerNode=10,
-        bootstrap=count >= _MIN_EXAMPLES_TO_SAMPLE,
         seed=SEED,
     )
-    return regressor.fit(pooled)
-
-
-def fit_forest(rides: DataFrame, size: ForestSize = ForestSize()) -> ScaledForest:
-    """Fit the scaling and a random forest on the ordinary labelled rides."""
-    examples = training_examples(rides)
-    scaling, pooled = side_by_side(
-        rides.sparkSession,
-        lambda: fit_scaling(examples),
-        lambda: materialize(pool_examples(examples), "examples"),
-    )
-    forest = fit_trees(scaling.transform(pooled), "scaled_features", size)
+    return regressor.fit(examples)
+
+
+def fit_forest(
+    rides: DataFrame,
+    size: ForestSize = ForestSize(),
+    full_weight_minutes: float = FULL_WEIGHT_MINUTES,
+) -> ScaledForest:
+    """Fit the scaling and a random forest on all labelled rides."""
+    examples = training_examples(rides, full_weight_minutes=full_weight_minutes)
+    scaling = fit_scaling(examples)
+    forest = fit_trees(scaling.transform(examples), "scaled_features", size)
     return ScaledForest(PipelineModel([*scaling.stages, forest]))
 
 

@@ -17,13 +17,11 @@ from spokeline.ml.duration import (
     feature_assembler,
     fit_trees,
     fold_of_ride,
-    pool_examples,
     training_examples,
 )
 from spokeline.operators.features import labelled_rides
 from spokeline.parallel import side_by_side
 from spokeline.schemas import FEATURES
-from spokeline.scratch import materialize
 
 CANDIDATE_SIZES = tuple(ForestSize(*size) for size in product((5, 8), (10, 20)))
 
@@ -33,16 +31,15 @@ def cross_validate(
 ) -> DataFrame:
     """Each size's error over all rides, each predicted by a forest that has not seen its fold.
 
-    However many sizes and folds there are, the rides are read once to fit and once to validate.
+    However many sizes and folds there are, one pass over the rides validates them all.
     """
     spark, assembler = rides.sparkSession, feature_assembler()
     rides = rides.select(*FEATURES, "ride_duration", fold_of_ride(folds).alias("fold"))
-    pooled = materialize(pool_examples(training_examples(rides), "fold"), "examples")
+    examples = assembler.transform(training_examples(rides, "fold"))
 
     def fit_without(fold: int) -> list[RandomForestRegressionModel]:
-        others = materialize(pool_examples(pooled.where(F.col("fold") != fold)), "examples")
-        examples = assembler.transform(others)
-        fits = (partial(fit_trees, examples, "features", size) for size in sizes)
+        others = examples.where(F.col("fold") != fold)
+        fits = (partial(fit_trees, others, "features", size) for size in sizes)
         return side_by_side(spark, *fits)
 
     forests = side_by_side(spark, *(partial(fit_without, fold) for fold in range(folds)))

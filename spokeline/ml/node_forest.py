@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spokeline.operators.features import has_features
 from spokeline.operators.frames import with_columns_once
 from spokeline.schemas import FEATURES
-from spokeline.scratch import materialize
 
-MAX_INLINE_NODES = 5000
+# Forty full trees of depth 8. Beyond that the plan takes too long to compile.
+MAX_NODES = 40 * 511
 
 # The JVM never compiles a method of more than 8,000 bytes to machine code, which makes one
 # expression for a whole forest some twenty times slower. This many nodes stay under that size.
@@ -23,30 +23,27 @@ class NodeForest:
     """Predicts the mean, over its trees, of the ``node_value`` of the leaf that a ride reaches.
 
     A ride goes left where its ``feature`` divided by ``feature_std`` is at most ``threshold``.
-    A forest of up to ``max_inline_nodes`` becomes nested conditions, so that scoring needs neither
-    a shuffle nor Python. A larger one stays a table and is walked with a join per level.
+    The trees become nested conditions, so that scoring needs neither a shuffle nor Python. A forest
+    of more than ``max_nodes`` is refused; save such a one as a Spark ML pipeline.
     """
 
-    def __init__(self, nodes: DataFrame, max_inline_nodes: int = MAX_INLINE_NODES) -> None:
-        sample = nodes.take(max_inline_nodes + 1)
-        if not sample:
+    def __init__(self, nodes: DataFrame, max_nodes: int = MAX_NODES) -> None:
+        self._nodes = nodes.take(max_nodes + 1)
+        if not self._nodes:
             raise ValueError("The saved forest has no nodes.")
-        self._nodes = nodes
-        self._inline = sample if len(sample) <= max_inline_nodes else None
+        if len(self._nodes) > max_nodes:
+            raise ValueError(f"The saved forest has more than {max_nodes} nodes.")
+        if unknown := {node.feature for node in self._nodes if not node.is_leaf} - set(FEATURES):
+            raise ValueError(f"The saved forest splits on unknown features: {sorted(unknown)}")
 
     def predict(self, rides: DataFrame, output: str = "predicted_duration") -> DataFrame:
         """The rides that have all four features, with their predicted minutes in ``output``."""
-        rides = rides.where(has_features())
-        if self._inline:
-            return _evaluate(self._inline, rides, output)
-        return _walk(self._nodes, rides, output)
+        return _evaluate(self._nodes, rides.where(has_features()), output)
 
 
 def _evaluate(nodes: Sequence[Row], rides: DataFrame, output: str) -> DataFrame:
     by_id = {node.node_id: node for node in nodes}
     scalings = sorted({(node.feature, node.feature_std) for node in nodes if not node.is_leaf})
-    if unknown := {feature for feature, _ in scalings}.difference(FEATURES):
-        raise ValueError(f"The saved forest splits on unknown features: {sorted(unknown)}")
 
     def terms(node: Row) -> list[str]:
         """SQL terms that add up to a subtree's prediction; a large one is cut into several."""
@@ -84,20 +81,3 @@ def _in_steps(terms: Iterable[str]) -> Iterator[list[str]]:
             step = []
         step.append(term)
     yield step
-
-
-def _walk(nodes: DataFrame, rides: DataFrame, output: str) -> DataFrame:
-    """Take each distinct combination of features down every tree, then join the means back."""
-    root = F.when(F.col("node_depth") == 0, F.col("node_id"))
-    roots, depth = nodes.agg(F.collect_list(root), F.max("node_depth")).first()
-    value = F.coalesce(*(F.when(F.col("feature") == name, F.col(name)) for name in FEATURES))
-    goes_left = value / F.col("feature_std") <= F.col("threshold")
-    # A leaf is its own child, so rides that have arrived stay where they are.
-    child = F.when(goes_left, F.col("left_id")).otherwise(F.col("right_id")).alias("node_id")
-
-    walkers = rides.select(*FEATURES).distinct().withColumn("node_id", F.explode(F.lit(roots)))
-    for _ in range(depth):
-        walkers = walkers.join(nodes, "node_id").select(*FEATURES, child)
-    means = walkers.join(nodes, "node_id").groupBy(*FEATURES).agg(F.avg("node_value").alias(output))
-    scored = rides.join(materialize(means, "forest-walk"), list(FEATURES))
-    return scored.select(*rides.columns, output)

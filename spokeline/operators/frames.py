@@ -95,7 +95,7 @@ def explode_range(
     """Repeat each row for every whole number from ``first`` to ``last``, held in ``name``.
 
     No long array is built, however long the range. With ``spread``, the pieces of a range are also
-    dealt out over the cluster.
+    dealt out over the cluster, to places that depend on their values alone.
     """
     chunks = (
         frame.withColumns({"_first": first, "_last": last})
@@ -103,7 +103,7 @@ def explode_range(
         .withColumn("_from", F.expr(f"explode(sequence(_first, _last, {_RANGE_CHUNK}))"))
     )
     if spread:
-        chunks = chunks.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+        chunks = spread_by(chunks, *chunks.columns).sortWithinPartitions(*chunks.columns)
     numbers = F.expr(f"explode(sequence(_from, least(_from + {_RANGE_CHUNK - 1}, _last)))")
     return chunks.withColumn(name, numbers).drop("_first", "_last", "_from")
 
@@ -122,15 +122,18 @@ def fill_date_gaps(
     fillers: Mapping[str, int | None],
     keys: Sequence[str] = (),
     until: Column | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add the missing dates to series that have one row per key and date.
 
     Each series runs from its first date to ``until``, or else to its last date. On an added date
-    the columns in ``fillers`` take the values given there. A series is as long as the calendar,
-    not as the data behind it, so a window can hold it.
+    the columns in ``fillers`` take the values given there; ``at_most`` so many dates are added after
+    a row. A series is as long as the calendar, not as the data behind it, so a window can hold it.
     """
     following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
     last = F.coalesce(F.date_sub(following, 1), F.col(date) if until is None else until)
+    if at_most is not None:
+        last = F.least(last, F.date_add(date, at_most))
     days = explode_dates(daily.withColumn("_until", last), date, "_until", "_day")
     is_own = F.col("_day") == F.col(date)
     return days.select(

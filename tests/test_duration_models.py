@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import product
 from pathlib import Path
 from random import Random
-from statistics import fmean, median
+from statistics import fmean, median, stdev
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -22,8 +22,8 @@ from spokeline.operators.features import labelled_rides
 from spokeline.plans import durations, streams
 from spokeline.sources.dataset import read_table, table_path
 from spokeline.sources.parquet_table import ParquetTable
-from tests.comparison import assert_same, run_sql
-from tests.rows import frame, records, ride, small_forest, values
+from tests.comparison import assert_same, plan_of, run_sql
+from tests.rows import frame, raw_trip, records, ride, small_forest, values
 
 
 @pytest.fixture
@@ -107,13 +107,23 @@ def test_cross_validation_never_shows_a_forest_its_own_fold(spark, steady_rides)
     assert score["mean_absolute_error"] == pytest.approx(90)
 
 
-def test_pooling_keeps_the_weight_and_the_minutes_of_the_rides(steady_rides):
-    examples = duration.training_examples(steady_rides.withColumn("hour_of_day", F.lit(8)))
-    pooled = duration.pool_examples(examples)
-    totals = [F.sum("weight"), F.sum(F.expr("weight * ride_duration"))]
-    assert_same(pooled.agg(*totals), examples.agg(*totals))
-    assert pooled.count() < examples.count() / 10
-    assert_same(duration.pool_examples(pooled), pooled)
+def test_many_rides_of_few_kinds_are_told_apart(spark, tmp_path, store):
+    def trip(number: int) -> dict:
+        km = 1 + number % 15
+        end = f"2024-07-01 {8 + 5 * km // 60}:{5 * km % 60}"
+        return raw_trip(f"r{number}", end_lat=43 + km / 111, ended_at=end)
+
+    raw = frame(spark, schemas.RAW_TRIPS, map(trip, range(15_000)))
+    rows = records(training.process_and_train(raw, str(tmp_path / "features"), store))
+    assert holdout_gain(rows, "predicted_duration") >= 0.7
+
+
+def test_tuned_model_is_refitted_on_every_ride_used(steady_rides, store):
+    rides = steady_rides.withColumn("ride_duration", F.expr("ride_duration * (1 + hour_of_day)"))
+    training.tune(rides, store)
+    distances = values(labelled_rides(rides).dropna(subset="ride_id"), "distance")
+    scaling = PipelineModel.load(store.last_decision()["current"]).stages[1]
+    assert scaling.std[-1] == pytest.approx(stdev(distances))
 
 
 def test_fitting_is_repeatable_and_survives_saving_and_moving(spark, tmp_path, steady_rides, store):
@@ -173,9 +183,8 @@ def test_constant_feature_scales_to_zero_and_the_scaling_is_saved(spark, tmp_pat
     assert list(PipelineModel.load(path).stages[-1].std) == [0, 0, 0, 2]
 
 
-@pytest.mark.parametrize("max_inline_nodes", [100, 1], ids=["inline", "joined"])
-def test_node_forest_goes_left_up_to_and_including_the_threshold(spark, max_inline_nodes):
-    forest = NodeForest(frame(spark, schemas.DURATION_MODEL, small_forest()), max_inline_nodes)
+def test_node_forest_goes_left_up_to_and_including_the_threshold(spark):
+    forest = NodeForest(frame(spark, schemas.DURATION_MODEL, small_forest()))
     rows = [
         ride("on", distance=2.0, month=6),
         ride("on", distance=2.0, month=6),
@@ -188,20 +197,30 @@ def test_node_forest_goes_left_up_to_and_including_the_threshold(spark, max_inli
     assert values(scored, "ride_id", "predicted_duration") == expected
 
 
-def test_tree_too_large_for_one_expression_still_reaches_every_leaf(spark):
-    def node(number: int) -> dict:
+def test_forest_of_ten_thousand_nodes_reaches_every_leaf_without_a_shuffle(spark):
+    def node(tree: int, number: int) -> dict:
         """Part of a tree that finds the whole kilometres, from 0 to 255, by halving."""
         depth = number.bit_length() - 1
         width, is_leaf = 256 >> depth, depth == 8
         low = (number - 2**depth) * width
-        children = (number, number) if is_leaf else (2 * number, 2 * number + 1)
-        fields = (number, 1, depth, is_leaf, "distance", 1.0, low + width / 2, *children, low)
+        numbers = (number,) * 3 if is_leaf else (number, 2 * number, 2 * number + 1)
+        own, *children = (512 * tree + it for it in numbers)
+        fields = (own, tree, depth, is_leaf, "distance", 1.0, low + width / 2, *children, low + tree)
         return dict(zip(schemas.DURATION_MODEL.names, fields))
 
-    forest = NodeForest(frame(spark, schemas.DURATION_MODEL, map(node, range(1, 512))))
+    nodes = (node(tree, number) for tree in range(20) for number in range(1, 512))
     rides = frame(spark, schemas.PROCESSED_RIDES, [ride(distance=km + 0.5) for km in range(256)])
-    found = values(forest.predict(rides), "distance", "predicted_duration")
-    assert found == [(km + 0.5, km) for km in range(256)]
+    scored = NodeForest(frame(spark, schemas.DURATION_MODEL, nodes)).predict(rides)
+    assert values(scored, "distance", "predicted_duration") == [(n + 0.5, n + 9.5) for n in range(256)]
+    assert "Exchange" not in plan_of(scored)
+
+
+def test_oversized_forest_and_unknown_feature_are_refused(spark):
+    nodes = frame(spark, schemas.DURATION_MODEL, small_forest())
+    with pytest.raises(ValueError, match="more than 8 nodes"):
+        NodeForest(nodes, max_nodes=8)
+    with pytest.raises(ValueError, match="weather"):
+        NodeForest(nodes.replace("month", "weather"))
 
 
 def test_missing_model_and_missing_examples_are_errors(spark, tmp_path, steady_rides):
