@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 RIDER_TYPES = ("member", "casual")
@@ -10,8 +10,10 @@ RIDER_TYPES = ("member", "casual")
 # A predicted duration counts as accurate if it is off by at most this many minutes.
 ACCURATE_MINUTES = 5
 
-# A count of more than this many times the typical one is a festival or a faulty dock.
+# A count of more than this many times the recent level is a festival or a faulty dock, unless it
+# lasts for most of so many counts and thereby becomes the level.
 SURGE_FACTOR = 5
+LEVEL_COUNTS = 7
 
 
 def row_count(name: str) -> Column:
@@ -29,13 +31,17 @@ def mean_duration() -> Column:
     return F.avg("trip_duration_minutes").alias("avg_duration")
 
 
-def without_surge(count: str, series: WindowSpec) -> Column:
-    """A count cut down to what is ordinary in its series so far, for forecasts to learn from.
+def surge_weighting(count: str, series: WindowSpec) -> dict[str, Column]:
+    """How far forecasts should ``trust`` a positive count, and its ``ordinary`` value.
 
-    The typical count is the geometric mean, which a single surge hardly moves.
+    The recent level is the median of the series' last counts, so it follows lasting growth and
+    ignores a short surge. A surge loses trust with its height, and the level makes up the rest.
     """
-    typical = F.exp(F.avg(F.log(count)).over(series.rowsBetween(Window.unboundedPreceding, 0)))
-    return F.least(count, F.round(SURGE_FACTOR * typical).cast("long"))
+    last = [F.col(count), *(F.lag(count, back).over(series) for back in range(1, LEVEL_COUNTS))]
+    known = F.least(F.row_number().over(series), F.lit(LEVEL_COUNTS))
+    level = F.sort_array(F.array(*last), asc=False)[F.shiftright(known, 1)]
+    trust = F.least(SURGE_FACTOR * level / F.col(count), F.lit(1.0)) ** 2
+    return {"trust": trust, "ordinary": level + trust * (F.col(count) - level)}
 
 
 def prediction_error(predicted: str = "predicted_duration") -> Column:

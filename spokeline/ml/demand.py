@@ -1,6 +1,6 @@
 """Forecasts of each station's daily departures, a week ahead.
 
-The starting point is the station's mean over the last four weeks. A linear regression, shared by
+The starting point is the station's mean over the last four weeks. A ridge regression, shared by
 all stations, learns how far to move from there towards each of four other estimates:
 
 - the same mean shaped by the whole system's weekday pattern;
@@ -8,8 +8,9 @@ all stations, learns how far to move from there towards each of four other estim
 - the station's share of the last quarter, at the system's present volume;
 - the station's own pattern of weekdays in that quarter, at that volume.
 
-Surges count in the starting point, but the estimates and the regression only see ``ordinary``
-demand, so that one wild day does not bend the forecasts of a whole quarter.
+It learns from all history, with less weight on old days and on surges. Surges count fully in the
+starting point, while the estimates see ``ordinary`` demand, so that one wild day does not bend the
+forecasts of a whole quarter.
 
 Weeks are counted from the last date with trips: week 0 ends on it, and week 1 follows it.
 """
@@ -20,28 +21,29 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.measures import without_surge
-from spokeline.operators.frames import fill_date_gaps, spread_by
-from spokeline.operators.stations import daily_demand
+from spokeline.functions.measures import row_count, surge_weighting
+from spokeline.operators.frames import Tally, fill_date_gaps, spread_by
 from spokeline.scratch import materialize
 from spokeline.sources.files import Files
 from spokeline.sources.journal import Journal
 
 RECENT_WEEKS = 4
 QUARTER_WEEKS = 13
-# The regression learns from the last three years.
-HISTORY_WEEKS = 3 * 52
+# The weeks after which a day counts half in the regression.
+HALF_LIFE_WEEKS = 104
 ESTIMATES = ("by_system_weekday", "by_last_week", "by_quarter_share", "by_own_weekday")
 
 # The standard normal quantile of a 95 percent interval.
 _Z = 1.96
-# With fewer station-days of actual demand to learn from, the four-week mean is left as it is.
-_MIN_BUSY_DAYS = 100
+# No weekday can lie more standard deviations than this from the mean of the seven.
+_WIDEST_SWING = 6**0.5
+# The fit starts from the four-week mean and this dispersion, held as firmly as by a few quiet days.
+_PRIOR_DISPERSION = 0.25
+_PRIOR_STRENGTH = 5.0
 
 
 @dataclass(frozen=True)
@@ -56,17 +58,28 @@ class DemandHistory:
     def of(cls, trips: DataFrame) -> DemandHistory | None:
         """Summarise the trips; None if none of them has a start time."""
         # Trips without a station are in nobody's demand, but their dates still count.
-        first, last = trips.agg(*(F.to_date(f("started_at")) for f in (F.min, F.max))).first()
-        if last is None:
+        daily = (
+            trips.selectExpr("start_station_id AS station_id", "to_date(started_at) AS demand_date")
+            .groupBy("station_id", "demand_date")
+            .agg(row_count("demand"))
+        )
+        span = Tally(first=F.min("demand_date"), last=F.max("demand_date"))
+        daily = materialize(span.watch(daily), "daily-demand").dropna()
+        if span["last"] is None:
             return None
-        rows = materialize(_estimates(daily_demand(trips), last), "demand-history")
-        return cls(rows, first, last)
+        rows = materialize(_estimates(daily, span["last"]), "demand-history")
+        return cls(rows, span["first"], span["last"])
 
     def before(self, week: int) -> DataFrame:
-        """The rows to learn from ahead of a week: earlier ones with four full weeks behind them."""
+        """The rows to learn from ahead of a week, with their ``weight``.
+
+        The first four weeks have no starting point of their own, and only serve those after them.
+        The variance of a count grows with its mean, so busy stations must not drown the others.
+        """
         full_weeks = ((self.last_date - self.first_date).days + 1) // 7
-        first_week = 1 - min(full_weeks - RECENT_WEEKS, HISTORY_WEEKS)
-        return self.rows.where(F.col("week").between(first_week, week - 1))
+        earlier = self.rows.where(F.col("week").between(1 - full_weeks + RECENT_WEEKS, week - 1))
+        freshness = F.pow(0.5, (week - F.col("week")) / HALF_LIFE_WEEKS)
+        return earlier.withColumn("weight", freshness * F.col("trust") / (1 + F.col("baseline")))
 
     def grid(self, stations: DataFrame, week: int) -> DataFrame:
         """A row for every registered station and date of a week, with zeros for no history."""
@@ -82,32 +95,25 @@ class DemandHistory:
 class DemandModel:
     """The weight of each estimate, and the ``dispersion`` d in variance = mean + d * mean ** 2."""
 
-    weights: tuple[float, ...] = (0.0,) * len(ESTIMATES)
-    dispersion: float = 0.25
+    weights: tuple[float, ...]
+    dispersion: float
 
     @classmethod
-    def fit(cls, history: DataFrame) -> DemandModel:
-        """Learn from rows of a :class:`DemandHistory`."""
-        if history.where("demand > 0 AND demand != baseline").count() < _MIN_BUSY_DAYS:
-            return cls()
-        # The variance of a count grows with its mean, so busy stations must not drown the others.
-        examples = history.withColumns(
-            {"excess": F.expr("ordinary - baseline"), "weight": 1 / (1 + F.col("baseline"))}
-        )
-        regression = LinearRegression(
-            labelCol="excess",
-            weightCol="weight",
-            fitIntercept=False,
-            regParam=1e-3,
-            solver="normal",
-        )
-        assembler = VectorAssembler(inputCols=list(ESTIMATES), outputCol="features")
-        weights = tuple(map(float, regression.fit(assembler.transform(examples)).coefficients))
-
-        mean, weight = cls(weights).mean(), F.col("weight")
-        beyond_poisson = F.sum(weight * ((F.col("ordinary") - mean) ** 2 - mean))
-        dispersion = examples.agg(F.try_divide(beyond_poisson, F.sum(weight * mean**2))).first()[0]
-        return cls(weights, max(dispersion or 0.0, 0.0))
+    def fit(cls, examples: DataFrame) -> DemandModel:
+        """Learn from :meth:`DemandHistory.before`. Spark sums the normal equations in one pass."""
+        factors = (*ESTIMATES, "(demand - baseline)")
+        sums = (f"zeroifnull(sum(weight * {one} * {other}))" for one in ESTIMATES for other in factors)
+        equations = np.reshape(examples.selectExpr(*sums).first(), (len(ESTIMATES), len(factors)))
+        ridge = _PRIOR_STRENGTH * np.eye(len(ESTIMATES))
+        weights = tuple(np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1]).tolist())
+
+        mean, weight = cls(weights, 0.0).mean(), F.col("weight")
+        beyond_poisson, scale = examples.agg(
+            F.zeroifnull(F.sum(weight * ((F.col("demand") - mean) ** 2 - mean))),
+            F.zeroifnull(F.sum(weight * mean**2)),
+        ).first()
+        beyond_poisson = max(beyond_poisson, 0) + _PRIOR_STRENGTH * _PRIOR_DISPERSION
+        return cls(weights, beyond_poisson / (scale + _PRIOR_STRENGTH))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandModel:
@@ -123,9 +129,13 @@ class DemandModel:
             change.outdated.add("model.json")
 
     def mean(self) -> Column:
-        """The expected ordinary demand of a history row."""
+        """The expected ordinary demand of a history row.
+
+        The shift is believed as far as the station's recent days scatter, so a steady one stays put.
+        """
         shift = sum(weight * F.col(name) for weight, name in zip(self.weights, ESTIMATES))
-        return F.greatest(F.col("baseline") + shift, F.lit(0.0))
+        belief = F.least(F.try_divide(_WIDEST_SWING * F.col("scatter"), F.abs(shift)), F.lit(1.0))
+        return F.greatest(F.col("baseline") + belief * shift, F.lit(0.0))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predicted demand and the bounds of its 95 percent interval."""
@@ -141,18 +151,18 @@ class DemandModel:
 
 def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
     """Each station-day's demand, its ``baseline``, and how far each other estimate is from that."""
-    start = last_date - timedelta(weeks=HISTORY_WEEKS + QUARTER_WEEKS)
-    ordinary = without_surge("demand", Window.partitionBy("station_id").orderBy("demand_date"))
-    daily = spread_by(daily.where(F.col("demand_date") > start), "station_id")
+    weighting = surge_weighting("demand", Window.partitionBy("station_id").orderBy("demand_date"))
     series = fill_date_gaps(
-        daily.withColumn("ordinary", ordinary),
+        spread_by(daily, "station_id").withColumns(weighting),
         "demand_date",
-        {"demand": 0, "ordinary": 0},
+        {"demand": 0, "ordinary": 0, "trust": 1},
         ["station_id"],
         until=F.lit(last_date + timedelta(weeks=1)),
+        # After a longer silence every estimate is zero, and such a row would add nothing to a sum.
+        at_most=7 * (QUARTER_WEEKS + 1),
     ).withColumn("week", F.ceil(F.datediff("demand_date", F.lit(last_date)) / 7))
 
-    def earlier(column: str, weeks: int, *keys: Column) -> Column:
+    def earlier(column: Column | str, weeks: int, *keys: Column) -> Column:
         """The sum over the weeks before, from running totals, which cost less than a frame."""
         own = Window.partitionBy("station_id", *keys).orderBy("week")
         until_now, until_then = (
@@ -169,11 +179,14 @@ def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
         "last_week": earlier("ordinary", 1),
         "recent": earlier("ordinary", RECENT_WEEKS),
         "recent_demand": earlier("demand", RECENT_WEEKS),
+        "recent_squares": earlier(F.col("demand") ** 2, RECENT_WEEKS),
         "quarter": earlier("ordinary", QUARTER_WEEKS),
         "same_weekday": earlier("ordinary", QUARTER_WEEKS, F.weekday("demand_date")),
     }
+    days = 7 * RECENT_WEEKS
     levels = {
-        "baseline": F.col("recent") / (7 * RECENT_WEEKS),
+        "baseline": F.col("recent") / days,
+        "scatter": F.sqrt(F.abs(days * F.col("recent_squares") - F.col("recent_demand") ** 2)) / days,
         "shape": share_of_system_quarter("same_weekday"),
         "pace": share_of_system_quarter("recent") / RECENT_WEEKS,
     }
@@ -185,9 +198,10 @@ def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
             "week",
             "demand_date AS forecast_date",
             "demand",
-            "ordinary",
+            "trust",
             "baseline",
-            f"(recent_demand - recent) / {7 * RECENT_WEEKS} AS recent_surges",
+            "scatter",
+            f"(recent_demand - recent) / {days} AS recent_surges",
             f"recent / {RECENT_WEEKS} * shape - baseline AS by_system_weekday",
             "last_week * shape - baseline AS by_last_week",
             "quarter * pace * shape - baseline AS by_quarter_share",

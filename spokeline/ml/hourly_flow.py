@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.measures import without_surge
+from spokeline.functions.measures import surge_weighting
 from spokeline.functions.times import is_weekend, time_literal
 from spokeline.operators.frames import explode_dates, spread_by
 from spokeline.operators.stations import daily_stock_need, station_events
@@ -19,6 +19,7 @@ RHYTHM_HALF_LIFE = 120
 UNLIKE_DAY_WEIGHT = 0.02
 # A station's rhythm starts out as that of the system, held with the weight of this many events.
 SYSTEM_RHYTHM_EVENTS = 30
+RECENT_WEEKS = 4
 
 _DIRECTIONS = {"departures": -1, "arrivals": 1}
 
@@ -31,14 +32,18 @@ def last_start_date(trips: DataFrame) -> date | None:
 def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> DataFrame:
     """Predicted and actual departures and arrivals per registered station and hour of a day.
 
-    A prediction is the station's volume on recent days of the same kind, spread over the hours by
-    its own rhythm. Where it has few events, that rhythm leans on the whole system's. Only events
-    before ``day`` are learned from, with their surges cut off.
+    A prediction starts from the hour's mean on the last four weeks' days of the same kind. It then
+    moves towards a smooth estimate, as far as the scatter of those days can explain the difference.
+    So a steady station gets its present level, and a quiet or surging one the smooth estimate.
+
+    That estimate is the station's recent volume, spread over the hours by its own rhythm, which
+    leans on the whole system's where it has few events. Only events before ``day`` are learned from.
     """
     # Days without any event count too, as days of no volume.
     span = trips.agg(F.to_date(F.min("started_at")).alias("first_date"))
     calendar = explode_dates(span, "first_date", F.lit(day), "event_date")
     days_seen = calendar.agg(F.sum(_weight(day, VOLUME_HALF_LIFE))).scalar()
+    like_days = RECENT_WEEKS * (2 if day.weekday() >= 5 else 5)
 
     def predicted(direction: str) -> Column:
         station, rhythm = Window.partitionBy("station_id"), F.col(f"rhythm_{direction}")
@@ -48,7 +53,12 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
             F.sum(rhythm).over(station) + SYSTEM_RHYTHM_EVENTS
         )
         volume = F.try_divide(F.sum(f"volume_{direction}").over(station), F.col("days_seen"))
-        return F.zeroifnull(volume * share).alias(f"predicted_{direction}")
+        recent = F.col(f"recent_{direction}") / like_days
+        noise = (F.col(f"squares_{direction}") / like_days - recent**2) / (like_days - 1)
+        gap = F.zeroifnull(volume * share) - recent
+        explained = F.try_divide(F.sum(noise).over(station), F.sum(gap**2).over(station))
+        mean = recent + gap * F.least(explained, F.lit(1.0))
+        return F.greatest(mean, F.lit(0.0)).alias(f"predicted_{direction}")
 
     hours = stations.select("station_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     same_hour = Window.partitionBy("hour")
@@ -124,18 +134,25 @@ def forecast_availability(
     )
 
 
+def _is_like(day: date) -> Column:
+    return is_weekend("event_date") == is_weekend(F.lit(day))
+
+
 def _weight(day: date, half_life: int) -> Column:
     """How much an ``event_date`` says about ``day``; nothing unless it is earlier."""
     age = F.datediff(F.lit(day), "event_date")
-    is_alike = is_weekend("event_date") == is_weekend(F.lit(day))
-    likeness = F.when(is_alike, 1).otherwise(UNLIKE_DAY_WEIGHT)
+    likeness = F.when(_is_like(day), 1).otherwise(UNLIKE_DAY_WEIGHT)
     return F.when(age > 0, likeness * F.pow(0.5, age / half_life)).otherwise(0.0)
 
 
 def _hourly_sums(trips: DataFrame, day: date) -> DataFrame:
     """Per station, hour and direction: the events of ``day``, and weighted sums of earlier ones."""
     same_hours = Window.partitionBy("station_id", "hour", "change", is_weekend("event_date"))
+    is_recent = F.datediff(F.lit(day), "event_date").between(1, 7 * RECENT_WEEKS) & _is_like(day)
+    recent = F.when(is_recent, F.col("count")).otherwise(0)
     measures = {
+        "recent": recent,
+        "squares": recent**2,
         "actual": F.when(F.col("event_date") == day, F.col("count")).otherwise(0),
         "volume": F.col("ordinary") * _weight(day, VOLUME_HALF_LIFE),
         "rhythm": F.col("ordinary") * _weight(day, RHYTHM_HALF_LIFE),
@@ -147,7 +164,7 @@ def _hourly_sums(trips: DataFrame, day: date) -> DataFrame:
         .groupBy("station_id", "hour", "change", "event_date")
         .count()
         .transform(spread_by, "station_id", "hour")
-        .withColumn("ordinary", without_surge("count", same_hours.orderBy("event_date")))
+        .withColumns(surge_weighting("count", same_hours.orderBy("event_date")))
         .withColumns(measures)
         .groupBy("station_id", "hour")
         .agg(

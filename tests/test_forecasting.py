@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeline import schemas
 from spokeline.jobs import forecasting
 from spokeline.ml import hourly_flow
-from spokeline.ml.demand import DemandModel
+from spokeline.ml.demand import DemandHistory, DemandModel
 from spokeline.plans import forecasts
 from spokeline.sources.dataset import read_table, read_tables
 from tests.comparison import assert_same
@@ -41,6 +41,14 @@ def has_ordered_bounds(row: dict) -> bool:
     return 0 <= lower <= row["predicted_demand"] <= upper < math.inf
 
 
+def morning_trips(spark, daily_counts: list[int]):
+    """So many trips from A to B at eight on each day, the last of them before ``MONDAY``."""
+    days = enumerate(daily_counts, start=-len(daily_counts))
+    starts = ((datetime.combine(MONDAY + timedelta(day), time(8)), count) for day, count in days)
+    rows = (row for start, count in starts for row in [stored_trip(0, start)] * count)
+    return frame(spark, schemas.BIKE_TRIPS, rows)
+
+
 @pytest.fixture(scope="module")
 def commute(spark):
     """Four trips from A to B at eight on each of 28 days, and a register that also has C."""
@@ -102,7 +110,30 @@ def test_rerun_replaces_its_own_forecasts_and_keeps_earlier_ones(spark, commute,
     versions = Counter(values(table.read(), "model_version"))
     assert versions == {"demand-2024-07-27": 21, "demand-2024-07-28": 21}
     assert set(values(issued, "station_id", "predicted_demand")) == {("A", 4), ("B", 0), ("C", 0)}
-    assert DemandModel.load(spark, str(tmp_path / "models" / "demand-2024-07-28")) == DemandModel()
+    saved = DemandModel.load(spark, str(tmp_path / "models" / "demand-2024-07-28"))
+    assert saved == DemandModel.fit(DemandHistory.of(trips).before(week=1))
+
+
+def test_weekly_pattern_is_learned_from_a_short_history(spark, commute, tmp_path):
+    trips = morning_trips(spark, [10, 10, 10, 10, 10, 1, 1] * 7)
+    rows = records(forecasting.backtest(trips, commute[1], str(tmp_path / "test"), weeks=1))
+    assert all(abs(row["predicted_demand"] - row["actual_demand"]) < 1 for row in rows)
+
+
+def test_demand_of_four_years_ago_reaches_the_fit(spark):
+    def weights(first_weeks: list[int]) -> tuple[float, ...]:
+        history = DemandHistory.of(morning_trips(spark, first_weeks * 20 + [2] * 7 * 220))
+        return DemandModel.fit(history.before(week=1)).weights
+
+    assert sum(weights([9, 9, 9, 9, 9, 1, 1])) > sum(weights([2] * 7)) + 0.5
+
+
+def test_lasting_growth_is_forecast_in_full(spark, commute, tmp_path):
+    trips, stations = morning_trips(spark, [2] * 300 + [120] * 60), commute[1]
+    hourly = hourly_flow.forecast_hourly_flow(trips, stations, MONDAY)
+    assert values(hourly, "predicted_departures")[-2:] == [0, 120]
+    daily = forecasting.backtest(trips, stations, str(tmp_path / "test"), weeks=1)
+    assert values(daily, "predicted_demand")[-7:] == pytest.approx([120] * 7)
 
 
 @pytest.mark.parametrize(
