@@ -35,6 +35,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def quote(text: Column) -> Column:
+    """The field that stands for a text, in quotes only if it needs them; empty for null."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def column_name(field: Column) -> Column:
     """A header field without quotes and capitals. Names are ASCII, so only that is folded."""
     return F.translate(unquote(field), ascii_uppercase, ascii_lowercase)

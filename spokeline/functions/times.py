@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -36,13 +38,19 @@ TIME_FORMATS = {
     "Y-m-dTH:M:S[.f][zone]": (_YEAR_FIRST, f"T{_SECONDS}(?:{_FRACTION})?(?:{_ZONE})?"),
 }
 
+# The letters in which further formats are written, and what each stands for.
+_FIELDS = {"Y": _YEAR, "f": r"\d{1,9}", **dict.fromkeys("mdHMS", r"\d\d?")}
 
-def parse_time(text: Column) -> Column:
+
+def parse_time(text: Column, further_formats: Sequence[str] = ()) -> Column:
     """Read a time in any accepted format; null if it has none or names no real instant.
 
     A slash date that can be read both ways is month first. The patterns only decide the order of
     the fields; one cast then does the parsing, which costs far less than trying a formatter for
     each format in turn.
+
+    ``further_formats`` are tried after the others, in order. They are written like ``Y/m/d H:M``,
+    with ``S`` for seconds and ``f`` for their fraction; any other character stands for itself.
     """
     text = F.trim(text)
     year_first = (
@@ -50,7 +58,8 @@ def parse_time(text: Column) -> Column:
         .when(_has_order(text, _MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
         .when(_has_order(text, _DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
     )
-    return year_first.try_cast("timestamp")
+    readings = year_first, *(_rearranged(text, further) for further in further_formats)
+    return F.coalesce(*(reading.try_cast("timestamp") for reading in readings))
 
 
 def parse_year_first_time(text: Column) -> Column:
@@ -101,6 +110,24 @@ def time_literal(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp")
 
 
+def is_between(time: str, start: date | None, end: date | None) -> Column:
+    """Whether a time is known, not before ``start`` and before ``end``. None sets no bound."""
+    from_start = F.col(time) >= time_literal(start) if start else F.isnotnull(time)
+    return from_start & (F.col(time) < time_literal(end)) if end else from_start
+
+
+def _rearranged(text: Column, time_format: str) -> Column:
+    """A text of this format with its year first; null for any other."""
+    letters = [letter for letter in time_format if letter in _FIELDS]
+    if len(set(letters)) < len(letters) or not set("Ymd") <= set(letters):
+        raise ValueError(f"The format {time_format!r} needs Y, m and d, and no field twice.")
+    pieces = (f"(?<{it}>{_FIELDS[it]})" if it in _FIELDS else re.escape(it) for it in time_format)
+    pattern = rf"\A{''.join(pieces)}\z"
+    values = {letter: f"${{{letter}}}" if letter in letters else "0" for letter in _FIELDS}
+    year_first = "{Y}-{m}-{d} {H}:{M}:{S}.{f}".format(**values)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, year_first))
+
+
 def _has_order(text: Column, order: str) -> Column:
     clocks = "|".join(clock for day, clock in TIME_FORMATS.values() if day == order)
     return text.rlike(rf"\A{order}(?:{clocks})\z")

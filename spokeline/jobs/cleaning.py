@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,12 @@ class CleanedFolder:
     """A folder with the Parquet output ``cleaned_<name>`` for each delivered file.
 
     The record of which files ``refresh`` has cleaned lies beside it, in ``<folder>.finished``.
+    ``time_formats``, such as ``Y/m/d H:M``, are accepted besides the usual ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, time_formats: Sequence[str] = ()) -> None:
         self.spark = spark
+        self.time_formats = time_formats
         self.path = folder.rstrip("/")
         self.outputs = ParquetTable(spark, self.path, schemas.CLEANED_TRIPS, _BY_FILE)
         self.finished = FinishedFiles(spark, f"{self.path}.finished")
@@ -49,10 +51,11 @@ class CleanedFolder:
         The files in ``names`` get an output even if none of their rows survives. The rows that
         are dropped go to the ``quarantine``, if there is one.
         """
+        cleaned = clean_trips(raw, self.time_formats)
         rows, _ = side_by_side(
             self.spark,
-            lambda: self.outputs.replace_partitions(clean_trips(raw), names, rebalance=False),
-            lambda: quarantine and quarantine.keep_rejected(raw, names),
+            lambda: self.outputs.replace_partitions(cleaned, names, rebalance=False),
+            lambda: quarantine and quarantine.keep_rejected(raw, names, self.time_formats),
         )
         for name in names:
             self.outputs.create_partition(name)

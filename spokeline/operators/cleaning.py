@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ _TEXT_COLUMNS = [
 ]
 
 
-def with_parsed_times(raw: DataFrame) -> DataFrame:
-    """Add ``start_time`` and ``end_time``: the two texts as timestamps, or null."""
-    return with_columns_once(
-        raw,
-        {"start_time": parse_time(F.col("started_at")), "end_time": parse_time(F.col("ended_at"))},
-    )
+def with_parsed_times(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``start_time`` and ``end_time``: the two texts as timestamps, or null.
+
+    ``time_formats`` are accepted besides the usual ones.
+    """
+    start, end = (parse_time(F.col(name), time_formats) for name in schemas.TIME_COLUMNS)
+    return with_columns_once(raw, {"start_time": start, "end_time": end})
 
 
 def defects() -> dict[str, Column]:
@@ -48,13 +51,13 @@ def derived_columns() -> dict[str, Column]:
     return {"trip_duration_minutes": duration, **calendar_fields("started_at")}
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Keep the usable rows, with real nulls, parsed times and the derived columns.
 
     Each row is judged alone, so this needs no shuffle and works on a stream as well.
     """
     return (
-        with_parsed_times(raw)
+        with_parsed_times(raw, time_formats)
         .where(rejection_reason().isNull())
         .withColumns(
             {
@@ -68,9 +71,9 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_trips(raw: DataFrame) -> DataFrame:
+def rejected_trips(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The rows that :func:`clean_trips` drops, as delivered, each with its ``reason``."""
-    judged = with_parsed_times(raw).withColumn("reason", rejection_reason())
+    judged = with_parsed_times(raw, time_formats).withColumn("reason", rejection_reason())
     return judged.where("reason IS NOT NULL").selectExpr(*schemas.RAW_TRIPS.names, "reason")
 
 

@@ -40,8 +40,8 @@ class Files:
         system, _ = self.locate(path)
         return system.getUri().getScheme() == "file"
 
-    def list(self, folder: str) -> list[Entry]:
-        """The entries of a folder that Spark's readers see, by name; none if it is absent."""
+    def list(self, folder: str, with_hidden: bool = False) -> list[Entry]:
+        """The entries of a folder, by name; none if it is absent."""
         system, location = self.locate(folder)
         if not system.exists(location):
             return []
@@ -49,7 +49,7 @@ class Files:
         return sorted(
             Entry(name, status.isDirectory(), status.getModificationTime())
             for name, status in named
-            if not name.startswith(("_", "."))
+            if with_hidden or not is_hidden(name)
         )
 
     def make_folder(self, folder: str) -> None:
@@ -105,6 +105,11 @@ class OwnFolder:
         self._system.delete(self._location, True)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

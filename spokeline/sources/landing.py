@@ -2,12 +2,16 @@
 
 A delivery is a headed file ``<name>.csv``. One that is too large for a single writer may instead
 be a folder ``source_file=<name>`` of headed parts, moved into place as a whole.
+
+Spark cannot read a file whose name begins with ``_`` or ``.``. Batch jobs list such a delivery as
+refused, and streams do not see it, until it is renamed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -17,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokeline import schemas
+from spokeline.functions.csv_fields import quote, split_fields
 from spokeline.operators.csv_records import CsvText, parse_trip_files
 from spokeline.operators.frames import empty_frame
 from spokeline.schemas import TEXT
 from spokeline.sources.dataset import read_table, with_finite_numbers
-from spokeline.sources.files import Entry, Files, literal_path
+from spokeline.sources.files import Entry, Files, is_hidden, literal_path
 from spokeline.sources.quarantine import Quarantine
 
 CSV_SUFFIX = ".csv"
@@ -44,12 +49,17 @@ class Landing(Protocol):
 
 @dataclass(frozen=True)
 class CsvLanding:
-    """A folder of real files. What cannot be read goes to ``quarantine``."""
+    """A folder of real files named ``*<suffix>``. What cannot be read goes to ``quarantine``.
+
+    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
+    """
 
     spark: SparkSession
     folder: str
     quarantine: Quarantine
     by_header: bool = True
+    multi_line: bool = False
+    suffix: str = CSV_SUFFIX
 
     def names(self) -> list[str]:
         """The names of the CSV deliveries, in order."""
@@ -67,8 +77,11 @@ class CsvLanding:
     def trips(self, names: Collection[str] | None = None) -> DataFrame:
         deliveries = self._deliveries()
         names = list(deliveries if names is None else names)
-        paths = [f"{self.folder}/{deliveries[name].name}" for name in names]
-        parsed = parse_trip_files(read_csv_text(self.spark, paths), self.by_header)
+        hidden = {name for name in names if is_hidden(deliveries[name].name)}
+        paths = [f"{self.folder}/{deliveries[name].name}" for name in names if name not in hidden]
+        parsed = parse_trip_files(read_csv_text(self.spark, paths, self.multi_line), self.by_header)
+        if hidden:
+            parsed = parsed.with_refused(hidden, "hidden_name")
         self.quarantine.keep_unreadable(parsed, names)
         return parsed.trips
 
@@ -76,8 +89,8 @@ class CsvLanding:
         files = Files(self.spark)
         if not files.exists(self.folder):
             raise FileNotFoundError(f"There is no landing folder {self.folder}")
-        named = {delivery_name(entry): entry for entry in files.list(self.folder)}
-        return {name: entry for name, entry in named.items() if name and name.endswith(CSV_SUFFIX)}
+        named = {delivery_name(entry): entry for entry in files.list(self.folder, with_hidden=True)}
+        return {name: entry for name, entry in named.items() if name and name.endswith(self.suffix)}
 
 
 @dataclass(frozen=True)
@@ -119,8 +132,8 @@ def delivery_of(uri: Column) -> Column:
     )
 
 
-def read_csv_text(spark: SparkSession, paths: Collection[str]) -> CsvText:
-    """Read files as unparsed lines. Large files are split over tasks."""
+def read_csv_text(spark: SparkSession, paths: Collection[str], multi_line: bool = False) -> CsvText:
+    """Read files as unparsed records. Unless one may span lines, large files are split over tasks."""
     if not paths:
         nothing = empty_frame(spark, schemas.struct(source_file=TEXT, part=TEXT, line_text=TEXT))
         return CsvText(nothing, nothing.drop("source_file"))
@@ -134,11 +147,37 @@ def read_csv_text(spark: SparkSession, paths: Collection[str]) -> CsvText:
         .agg(F.min_by("value", "position").alias("line_text"))
         .withColumn("source_file", delivery_of(F.col("part")))
     )
-    # With no quoting and no separator, all that the CSV reader does is leave out the first line.
+    if multi_line:
+        return CsvText(headers, _multi_line_records(headers))
+    # With no quoting and no separator, the CSV reader only leaves out the first and blank lines.
     body = spark.read.csv(
         paths, "line_text string", header=True, sep=_NO_TEXT, quote="", recursiveFileLookup=True
     )
-    return CsvText(headers, body.select(part, "line_text"))
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    blank = lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z")).select(part, "value")
+    return CsvText(headers, body.select(part, "line_text").union(blank))
+
+
+def _multi_line_records(headers: DataFrame) -> DataFrame:
+    """Let Spark's CSV reader find the records, and spell each as one text again."""
+
+    def records(width: int, uris: list[str]) -> DataFrame:
+        names = [f"field_{number}" for number in range(width)]
+        rows = headers.sparkSession.read.csv(
+            [literal_path(unquote(uri)) for uri in uris],
+            schemas.struct(**dict.fromkeys([*names, "misfit"], TEXT)),
+            header=True,
+            escape='"',
+            multiLine=True,
+            columnNameOfCorruptRecord="misfit",
+        )
+        spelled = F.concat_ws(",", *(quote(F.col(name)) for name in names))
+        return rows.select("_metadata.file_path", F.coalesce("misfit", spelled))
+
+    by_width = headers.groupBy(F.array_size(split_fields(F.col("line_text"))).alias("width"))
+    alike = by_width.agg(F.collect_list("part")).dropna().collect()
+    nothing = headers.select("part", "line_text").limit(0)
+    return reduce(DataFrame.union, (records(*files) for files in alike), nothing)
 
 
 def write_headed_csv(rows: DataFrame, folder: str, partition_column: str) -> None:

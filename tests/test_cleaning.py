@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 
 import pytest
 
@@ -88,6 +89,7 @@ def test_malformed_lines_are_kept_with_their_text_and_reason(inbox, landing):
         line(start_lat="1e999"): "bad_coordinate",
         HEADER: "bad_coordinate",
         line() + ",extra": "wrong_field_count",
+        "  \t ": "wrong_field_count",
     }
     sound = line(start_station_name='"The ""Elm"", North"', end_station_name=' 5" pipe ')
     (inbox / "a.csv").write_text("\n".join([HEADER, *malformed, "", sound]))
@@ -98,6 +100,31 @@ def test_malformed_lines_are_kept_with_their_text_and_reason(inbox, landing):
     assert dict(values(kept, "line_text", "reason")) == malformed
 
 
+def test_delivery_that_spark_cannot_see_is_listed_as_refused(inbox, landing, cleaned, caplog):
+    write_csv(inbox / "a.csv", [raw_trip("a")])
+    write_csv(inbox / "_b.csv", [raw_trip("b")])
+    assert clean_folder(landing, cleaned) == 1
+    refused = landing.quarantine.refused_files.read()
+    assert values(refused, "source_file", "reason") == [("_b.csv", "hidden_name")]
+    assert "Refused _b.csv" in caplog.text
+
+
+def test_quoted_line_breaks_stay_in_their_field_if_allowed(inbox, landing):
+    name = 'The "Elm",\n\n North '
+    write_csv(inbox / "a [1].csv", [raw_trip("a", start_station_name=name, member_casual=None)])
+    write_csv(inbox / "b+c.csv", [raw_trip("b\nb")], schemas.REQUIRED_COLUMNS[::-1])
+    faulty = {line(start_lat="north"): "bad_coordinate", "too,few": "wrong_field_count"}
+    (inbox / "d.csv").write_text("\n".join([f"\ufeff{HEADER}", *faulty, "", line()]))
+    (inbox / "empty.csv").write_text("")
+    assert values(landing.trips(["a [1].csv"]), "ride_id") == []
+
+    trips = replace(landing, multi_line=True).trips()
+    expected = [("a", name), ("b\nb", None), ("r1", "Alder Square")]
+    assert values(trips, "ride_id", "start_station_name") == expected
+    kept = landing.quarantine.malformed_lines.read()
+    assert dict(values(kept, "line_text", "reason")) == faulty
+
+
 def test_file_that_is_split_over_tasks_loses_no_line(spark, inbox, landing):
     rides = [f"r{number:03d}" for number in range(300)]
     write_csv(inbox / "long.csv", map(raw_trip, rides), schemas.TRIP_COLUMNS[::-1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ def test_live_scoring_does_not_guess_at_slash_dates(spark):
     assert parse(spark, EXAMPLES, parse_year_first_time) == expected
 
 
+def test_further_formats_come_after_the_usual_ones(spark):
+    further = ["Y/m/d H:M:S.f", "Y/m/d", "d.m.Y (H)", "d/m/Y H:M"]
+    expected = {
+        " 2024/1/02 10:00:07.123456789": datetime(2024, 1, 2, 10, 0, 7, 123456),
+        "2024/01/02": datetime(2024, 1, 2),
+        "2.1.2024 (9)": datetime(2024, 1, 2, 9),
+        "01/02/2024 10:00": datetime(2024, 1, 2, 10),
+        **dict.fromkeys(["2024/02/30", "1677/01/02", "2x1x2024 (9)", "2024/01/02 10:00"]),
+    }
+    assert parse(spark, expected, lambda text: parse_time(text, further)) == expected
+    with pytest.raises(ValueError, match="needs Y, m and d"):
+        parse_time(F.lit(""), ["yyyy/MM/dd"])
+
+
 def test_every_slash_date_is_month_first_where_that_is_a_real_date(spark):
     def reading(text: str) -> datetime | None:
         for pattern in ("%m/%d/%Y %H:%M", "%d/%m/%Y %H:%M"):
