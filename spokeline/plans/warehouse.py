@@ -385,7 +385,8 @@ def database_round_trip(
     """
     rides = read_table(spark, data_dir, "processed_rides")
     database = database or Database.embedded(spark)
-    table = DatabaseTable(spark, database, "processed_rides", rides.schema, "hour_of_day")
+    split_by = schemas.CALENDAR_FEATURES
+    table = DatabaseTable(spark, database, "processed_rides", rides.schema, split_by)
     table.open().append(rides)
     return table.read()
 

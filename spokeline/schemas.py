@@ -67,7 +67,8 @@ _VARIED_COLUMNS = (
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS}
 
 # The inputs of the duration model, in vector order.
-FEATURES = ("hour_of_day", "day_of_week", "month", "distance")
+CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "month")
+FEATURES = (*CALENDAR_FEATURES, "distance")
 
 PARSED_TRIP = struct(
     TRIP,
@@ -114,7 +115,8 @@ DURATION_MODEL = struct(
     node_value=DOUBLE,
 )
 
-# What every scoring job writes. Live scoring adds the columns that its views need.
+# What every scoring job writes. Live scoring adds the columns that its views need, so a table that
+# both append to has those too.
 PREDICTIONS = struct(
     ride_id=TEXT,
     start_station_id=TEXT,
@@ -145,6 +147,21 @@ DEMAND_FORECASTS = struct(
     created_at=TIMESTAMP,
 )
 
+ARCHIVED_TRIPS = struct(
+    trip_id=BIGINT,
+    started_at=TIMESTAMP,
+    ended_at=TIMESTAMP,
+    start_station_id=TEXT,
+    end_station_id=TEXT,
+)
+STATION_STATUS = struct(
+    report_id=BIGINT,
+    station_id=TEXT,
+    reported_at=TIMESTAMP,
+    bikes_available=INT,
+    docks_available=INT,
+)
+
 # The tables of a dataset folder, by name.
 DATASET_TABLES = {
     "raw_trips": RAW_TRIPS,
@@ -156,4 +173,6 @@ DATASET_TABLES = {
     "duration_model": DURATION_MODEL,
     "ride_predictions": RIDE_PREDICTIONS,
     "demand_forecasts": DEMAND_FORECASTS,
+    "archived_trips": ARCHIVED_TRIPS,
+    "station_status": STATION_STATUS,
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -48,9 +48,23 @@ class Journal:
 
     def recover(self) -> None:
         """Complete a change that an earlier run stopped in the middle of."""
-        for entry in self._files.list(f"{self._root}/pending"):
-            if self._files.exists(self._record(entry.name)):
-                self._apply(entry.name)
+        for pending in self._unfinished():
+            self._apply(pending)
+
+    def content(self, names: Collection[str] | None = None) -> list[str]:
+        """The paths that hold the folder's files, or those of its named entries. Nothing is moved.
+
+        While a recorded change is half made, these are the paths of what it will have left.
+        """
+        for pending in self._unfinished():
+            stale = self._still_in_place(pending)
+            kept = [] if EVERYTHING in stale else self._files.list(self._folder)
+            places = [(self._folder, entry.name) for entry in kept if entry.name not in stale]
+            places += [(self._new(pending), it.name) for it in self._files.list(self._new(pending))]
+            return [f"{parent}/{name}" for parent, name in places if names is None or name in names]
+        if names is None:
+            return [self._folder]
+        return list(filter(self._files.exists, map(self._entry, names)))
 
     @contextmanager
     def change(self, change_id: str | None = None) -> Iterator[Change]:
@@ -58,7 +72,7 @@ class Journal:
         self.recover()
         started = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-"
         pending = OwnFolder(self._files, f"{self._root}/pending", started)
-        change = Change(f"{pending.path}/new")
+        change = Change(self._new(pending.name))
         try:
             yield change
         except BaseException:
@@ -73,15 +87,27 @@ class Journal:
 
     def _apply(self, pending: str) -> None:
         """Bring a recorded change into the folder. Every step may be repeated."""
-        record_path = self._record(pending)
-        record = json.loads(self._files.read_text(record_path))
-        for name in record["outdated"]:
-            retired = f"{self._root}/retired/{pending}/{name}"
-            if not self._files.exists(retired):
-                self._files.move(self._entry(name), retired)
-        self._files.merge(f"{self._root}/pending/{pending}/new", self._folder)
-        receipt = self._receipt(record["id"]) if record["id"] else f"{record_path}.done"
-        self._files.move(record_path, receipt)
+        for name in self._still_in_place(pending):
+            self._files.move(self._entry(name), self._retired(pending, name))
+        self._files.merge(self._new(pending), self._folder)
+        record = self._record(pending)
+        change_id = json.loads(self._files.read_text(record))["id"]
+        self._files.move(record, self._receipt(change_id) if change_id else f"{record}.done")
+
+    def _unfinished(self) -> list[str]:
+        names = (entry.name for entry in self._files.list(f"{self._root}/pending"))
+        return [name for name in names if self._files.exists(self._record(name))]
+
+    def _still_in_place(self, pending: str) -> list[str]:
+        """The outdated entries of a recorded change that have not been retired yet."""
+        outdated = json.loads(self._files.read_text(self._record(pending)))["outdated"]
+        return [name for name in outdated if not self._files.exists(self._retired(pending, name))]
+
+    def _new(self, pending: str) -> str:
+        return f"{self._root}/pending/{pending}/new"
+
+    def _retired(self, pending: str, name: str) -> str:
+        return f"{self._root}/retired/{pending}/{name}"
 
     def _entry(self, name: str) -> str:
         return f"{self._folder}/{name}"

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeline.functions.times import is_between
 from spokeline.operators.frames import Tally, empty_frame
 from spokeline.schemas import PARQUET_OPTIONS
 from spokeline.sources.files import Files, escape_partition_value, literal_path
@@ -29,6 +32,7 @@ class Partitioning:
     expression: str
     separator: str = "="
     initial: str | None = None
+    time_column: str | None = None
 
     def arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add the partition column. Rebalancing merges small partitions and splits large ones."""
@@ -53,7 +57,7 @@ BY_DELIVERY = Partitioning("delivery", "source_file")
 def by_month(time_column: str) -> Partitioning:
     """One partition per calendar month, such as ``2024-02``, and one for rows without a time."""
     month = f"coalesce(date_format({time_column}, 'yyyy-MM'), '{UNDATED}')"
-    return Partitioning("period", month, initial=UNDATED)
+    return Partitioning("period", month, initial=UNDATED, time_column=time_column)
 
 
 class ParquetTable:
@@ -93,15 +97,35 @@ class ParquetTable:
         self._create(self._folder_of(partition))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the files of the others are not even listed."""
-        folders = [self.path]
-        if partitions is not None:
-            folders = list(filter(self._files.exists, map(self._folder_of, partitions)))
+        """All rows, or those of some partitions; the files of the others are not even listed.
+
+        After a writer has stopped halfway, this is the whole table before or after its change.
+        """
+        names = None if partitions is None else list(map(self.partitioning.folder_name, partitions))
+        folders = self.journal.content(names)
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
+    def read_between(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows of a :func:`by_month` table from ``start`` to before ``end``, in UTC.
+
+        Only the months in between are listed and opened.
+        """
+        first, last = (start or date.min).isoformat()[:7], (end or date.max).isoformat()[:7]
+        # A month before the year 0 or after 9999 begins with a sign, and does not sort as text.
+        months = [month for month in self.partitions() if first <= month <= last or month[0] in "+-"]
+        return self.read(months).where(is_between(self.partitioning.time_column, start, end))
+
+    def partitions(self) -> list[str]:
+        """The partitions that the table has."""
+        prefix = self.partitioning.folder_name("")
+        paths = self.journal.content()
+        if paths == [self.path]:
+            paths = [entry.name for entry in self._files.list(self.path)]
+        return sorted({unquote(path.rpartition("/")[2].removeprefix(prefix)) for path in paths})
+
     def stream(self) -> DataFrame:
         """Follow the rows of a table that is only ever appended to."""
         reader = self.spark.readStream.schema(self.schema)
@@ -112,6 +136,10 @@ class ParquetTable:
         values = rows.selectExpr(self.partitioning.expression).distinct()
         return sorted(value for (value,) in values.collect())
 
+    def generates(self, column: str) -> bool:
+        """Files number nothing by themselves."""
+        return False
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is in the table."""
         self.journal.recover()

@@ -17,6 +17,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def generates(self, column: str) -> bool:
+        """Whether the table numbers its rows in this column when it is left out."""
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is in the table."""
 
@@ -29,10 +32,10 @@ class Table(Protocol):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its order and types. Absent ones are null."""
-    given = set(rows.columns)
+    given = {name.lower() for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({f'`{field.name}`' if field.name in given else 'NULL'}"
+            f"CAST({f'`{field.name}`' if field.name.lower() in given else 'NULL'}"
             f" AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in schema
         )

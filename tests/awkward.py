@@ -54,6 +54,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "processed_rides": _rides(random),
         "ride_predictions": _predictions(random, stored),
         "demand_forecasts": _forecasts(random),
+        "archived_trips": [trip | {"trip_id": trip["id"]} for trip in stored[:300]],
+        "station_status": _status_reports(random),
     }
 
 
@@ -229,3 +231,21 @@ def _forecasts(random: Random) -> list[dict]:
         }
         for number in range(300)
     ]
+
+
+def _status_reports(random: Random) -> list[dict]:
+    days = [-20_000, 398, 399, 400, 433, 433, 433, 434]
+    minutes = [0, 10, 30, 360, 450, 480, 480 + 1 / 6e7, 510, 600, 1020, 1320, 1410, 1439.5]
+    return [
+        {
+            "report_id": number,
+            "station_id": _mostly(random, STATIONS[:9], [None, "unlisted"]),
+            "reported_at": _mostly(random, [time], [None], 0.03),
+            "bikes_available": _mostly(random, [0, 0, 0, 1, 7], [None, -1]),
+            "docks_available": _mostly(random, [0, 0, 3], [None, -1]),
+        }
+        for number in random.sample(range(500), 500)
+        for time in [
+            datetime(2023, 1, 20) + timedelta(random.choice(days), minutes=random.choice(minutes))
+        ]
+    ]

@@ -64,6 +64,11 @@ def ride(ride_id: str | None = "r1", **changes) -> dict:
     return dict(zip(schemas.PROCESSED_RIDES.names, values)) | changes
 
 
+def status_report(number: int, at: datetime, bikes: int | None, docks: int = 5, **changes) -> dict:
+    """A count of bikes and free docks that station A has sent."""
+    return dict(zip(schemas.STATION_STATUS.names, (number, "A", at, bikes, docks))) | changes
+
+
 def small_forest() -> list[dict]:
     """Three trees: one splits on distance and then hour, one on month, and one is a bare leaf."""
     nodes = [

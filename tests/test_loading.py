@@ -36,7 +36,8 @@ def warehouse(request, spark, tmp_path) -> Table:
         table = parquet_warehouse(spark, str(tmp_path / "warehouse"))
     else:
         table = database_warehouse(spark, Database.embedded(spark))
-    table.open().append(frame(spark, schemas.BIKE_TRIPS, [stored_trip(7)]))
+    stored = frame(spark, schemas.BIKE_TRIPS, [stored_trip(7)])
+    table.open().append(stored.drop("id") if table.generates("id") else stored)
     return table
 
 
@@ -55,8 +56,9 @@ def test_newest_file_is_chosen_by_time_and_then_by_name(inbox, landing, warehous
     write_csv(inbox / "c.csv", [raw_trip("older")], modified=1000)
     write_csv(inbox / "d.csv.tmp", [raw_trip("unfinished")], modified=3000)
 
+    (last_id,) = values(warehouse.read(), "id")
     assert loading.load_newest_file(landing, warehouse, LOAD_TIME) == LoadReport(inserted=1)
-    added = warehouse.read().where("id > 7")
+    added = warehouse.read().where(f"id > {last_id}")
     assert values(added, "ride_id", "created_at", "updated_at") == [("newest", *[LOAD_TIME] * 2)]
 
 
@@ -104,6 +106,21 @@ def test_loading_twice_equals_loading_once(spark, warehouse, quarantine):
     assert values(quarantine.too_long_trips.read(), "ride_id") == ["long"]
 
 
+@pytest.mark.parametrize("is_foreign", [False, True], ids=["own table", "existing table"])
+def test_other_clients_can_insert_between_loads_into_a_database(spark, quarantine, is_foreign):
+    table = database_warehouse(spark, Database.embedded(spark))
+    if is_foreign:
+        columns = table.definition.upper().replace("BY DEFAULT", "ALWAYS")
+        table.execute(f"CREATE TABLE bike_trips ({columns})")
+    for turn in "ab":
+        trips = cleaned(spark, raw_trip(f"{turn}1"))
+        assert loading.load_new_trips(trips, table, quarantine, LOAD_TIME).inserted == 1
+        column = "ride_id" if is_foreign else '"ride_id"'
+        table.execute(f"INSERT INTO bike_trips ({column}) VALUES ('{turn}2')")
+    assert values(table.read(), "id", "ride_id") == [(1, "a1"), (2, "a2"), (3, "b1"), (4, "b2")]
+    assert None not in values(table.read(), "created_at")
+
+
 def test_new_ids_leave_few_gaps_and_ignore_the_order_of_rows(spark):
     rides = spark.range(50_000).selectExpr("string(id) AS ride_id")
     stored = spark.range(100)

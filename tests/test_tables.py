@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.sources.files import Files
+from spokeline.sources.layers import SummedTable
 from spokeline.sources.parquet_table import BY_DELIVERY, ParquetTable, by_month, publish
 from tests.awkward import FILES
+from tests.comparison import plan_of
 from tests.faults import Stopped, stop_at_call
 from tests.rows import data_files, frame, values
 
@@ -54,6 +56,33 @@ def test_reading_some_partitions_lists_only_their_files(table):
     assert all("period=2024-02" in path for path in rows.inputFiles())
 
 
+def test_reading_a_span_of_time_opens_only_its_months(spark, table):
+    table.append(days(spark, LEAP_DAY, MARCH))
+    rows = table.read_between(date(2024, 2, 1), LEAP_DAY)
+    assert values(rows, "day") == [FEBRUARY]
+    assert all("period=2024-02" in path for path in rows.inputFiles())
+    assert "LessThan(day,2024-02-29)" in plan_of(rows)
+
+
+def test_small_additions_leave_a_large_total_alone_and_few_files_behind(spark, tmp_path):
+    def amounts(keys: int):
+        return spark.range(keys, numPartitions=1).withColumn("amount", F.lit(1).cast("long"))
+
+    path = str(tmp_path / "totals")
+    table = SummedTable(spark, path, amounts(0).schema, ["id"])
+    table.add(amounts(40_000), "large")
+    large = data_files(path)
+    for number in range(12):
+        table.add(amounts(1), f"small {number}")
+    assert large < data_files(path) and len(data_files(tmp_path)) < 8
+
+    with pytest.raises(Stopped), stop_at_call(Files, "move"):
+        table.add(amounts(1), "stopped")
+    restarted = SummedTable(spark, path, table.schema, ["id"])
+    restarted.add(amounts(1), "small 11")
+    assert values(restarted.read().groupBy("amount").count(), "amount", "count") == [(1, 39_999), (13, 1)]
+
+
 def test_replaced_files_are_retired_and_others_are_untouched(spark, table):
     before = data_files(table.path)
     table.replace_partitions(days(spark, LEAP_DAY), ["2024-01"])
@@ -105,6 +134,9 @@ def test_change_stopped_at_any_rename_is_whole_or_absent(spark, tmp_path, change
         except Stopped:
             # The first rename is the one that records the change.
             recovered = expected if renames else [JANUARY, FEBRUARY, None]
+            assert values(table.read(), "day") == recovered
+            later = [day for day in recovered if day and day >= FEBRUARY]
+            assert values(table.read_between(FEBRUARY), "day") == later
             assert values(table.open().read(), "day") == recovered
             change(table, rows)
             assert values(table.open().read(), "day") == expected
