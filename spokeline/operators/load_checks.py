@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeline import schemas
 from spokeline.functions.measures import mean_duration, row_count
 from spokeline.functions.missing import any_null
-from spokeline.functions.times import calendar_fields, minutes_between, time_literal
+from spokeline.functions.times import calendar_fields, is_between, minutes_between
 from spokeline.operators.cleaning import clean_trips, is_too_long
 from spokeline.operators.duplicates import preferred_version_per_ride
 from spokeline.operators.frames import fill_date_gaps
@@ -75,6 +75,17 @@ def delivery_ledger(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_rides(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered rides that the warehouse could store, and does not hold exactly once."""
+    delivered = cleaned.where(~is_too_long()).select("ride_id").distinct()
+    return (
+        delivered.join(stored.selectExpr("ride_id", "true AS is_stored"), "ride_id", "left")
+        .groupBy("ride_id")
+        .agg(F.count("is_stored").alias("stored_rows"))
+        .where("stored_rows != 1")
+    )
+
+
 def latest_load_date(trips: DataFrame) -> date | None:
     """The date of the last load, if there was one."""
     return trips.agg(F.to_date(F.max("created_at"))).first()[0]
@@ -85,8 +96,7 @@ def loaded_on(trips: DataFrame, load_date: date | None) -> DataFrame:
     if load_date is None:
         return trips.limit(0)
     # A range, unlike a test of the date part, is pushed down to the files or the database.
-    start, end = time_literal(load_date), time_literal(load_date + timedelta(days=1))
-    return trips.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    return trips.where(is_between("created_at", load_date, load_date + timedelta(days=1)))
 
 
 def load_summary(trips: DataFrame, load_date: date | None) -> DataFrame:

@@ -6,76 +6,62 @@ scratch, so plans stay short and a lost executor costs one step at most.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.frames import Tally
 from spokeline.operators.routes import route_counts
 from spokeline.scratch import materialize
-from spokeline.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-ROUTES_PER_BLOCK = 1_000_000
+_STEPS_PER_WRITE = 8
 
 
-def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    routes_per_block: int = ROUTES_PER_BLOCK,
-) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank of the stations, with routes weighted by their trips.
 
     Every station is given one bike. Each visit to a station is counted, after which the share
     ``damping`` of the visitors rides on and the rest leave. The visits, scaled to sum to 1, are
     the ranks; ``tolerance`` bounds their total error.
 
-    Stations are dealt into blocks by hash. In one pass a block follows its bikes until they
-    leave the network or ride to a station of another block, so that only those cost a shuffle.
+    A step joins the visits to the routes and sums them by destination. After every few steps the
+    visits are scaled so that as many bikes leave as were given out, which saves most of the steps.
     """
-    route_tally = Tally()
-    routes = materialize(route_tally.watch(route_counts(trips)), "routes")
-    block_count = max(math.ceil(route_tally.rows / routes_per_block), 1)
-
-    def block_of(station: str) -> Column:
-        return F.pmod(F.xxhash64(station), F.lit(block_count))
-
-    links = routes.withColumns(
-        {"block": block_of("start_station_id"), "end_block": block_of("end_station_id")}
+    routes = materialize(route_counts(trips), "routes")
+    ends = routes.selectExpr(
+        "stack(2, start_station_id, trips, 0L, end_station_id, 0L, trips) AS (station_id, out, in)"
     )
-    stations = (
-        routes.selectExpr(
-            "stack(2, start_station_id, 0L, end_station_id, trips) AS (station_id, arrivals)"
-        )
-        .groupBy("station_id")
-        .agg(F.sum("arrivals").alias("arrivals"))
+    stations = materialize(
+        ends.groupBy("station_id").agg(F.sum("out").alias("out"), F.sum("in").alias("arrivals")),
+        "stations",
     )
-    # Bikes still under way will make 1 / (1 - damping) visits each at most.
-    negligible = tolerance * (1 - damping) / 2
-
-    def ride(bikes: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
-        return _ride_within_block(bikes, own_links, damping, negligible / 100)
+    rides = routes.join(stations, F.col("start_station_id") == F.col("station_id")).select(
+        "station_id", "end_station_id", (damping * F.col("trips") / F.col("out")).alias("chance")
+    )
+    # A link to itself that no bike takes keeps a station without arrivals in every step.
+    links = materialize(rides.union(stations.selectExpr("station_id", "station_id", "0D")), "links")
 
-    state = stations.selectExpr("station_id", "0D AS visits", "1D AS bikes")
+    shrinkage = damping**_STEPS_PER_WRITE
+    state = stations.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
-        moved = (
-            state.withColumn("block", block_of("station_id"))
-            .groupBy("block")
-            .cogroup(links.groupBy("block"))
-            .applyInPandas(ride, "station_id string, visits double, bikes double")
-            .groupBy("station_id")
-            .agg(F.sum("visits").alias("visits"), F.sum("bikes").alias("bikes"))
+        moved = state.select("station_id", "visits")
+        for _ in range(_STEPS_PER_WRITE):
+            moved = (
+                links.join(moved, "station_id")
+                .groupBy(F.col("end_station_id").alias("station_id"))
+                .agg(F.expr("1 + sum(visits * chance) AS visits"))
+            )
+        totals = Tally(
+            visits=F.sum("visits"),
+            leaving=F.sum(F.col("visits") * (1 - damping * F.sign("out"))),
+            change=F.expr("sum(abs(visits - earlier))"),
         )
-        totals = Tally(visits=F.sum("visits"), bikes=F.sum("bikes"))
-        state = materialize(totals.watch(moved), "flow-rank")
-        if not totals["bikes"] or totals["bikes"] <= negligible * totals["visits"]:
-            scores = state.select("station_id", (F.col("visits") / totals["visits"]).alias("score"))
-            return stations.join(scores, "station_id")
+        compared = state.withColumnRenamed("visits", "earlier").join(moved, "station_id")
+        state = materialize(totals.watch(compared), "flow-rank").drop("earlier")
+        error = totals.rows and 2 * totals["change"] / totals["visits"] * shrinkage / (1 - shrinkage)
+        if error <= tolerance:
+            score = F.col("visits") / totals["visits"]
+            return state.select("station_id", "arrivals", score.alias("score"))
+        state = state.withColumn("visits", F.col("visits") * (totals.rows / totals["leaving"]))
 
 
 def service_zones(trips: DataFrame) -> DataFrame:
@@ -127,27 +113,3 @@ def _leap(paths: DataFrame) -> DataFrame:
             "mark",
         )
     )
-
-
-def _ride_within_block(
-    state: pd.DataFrame, links: pd.DataFrame, damping: float, negligible: float
-) -> pd.DataFrame:
-    """Count a block's visits, and hand on the bikes that ride to other blocks."""
-    stations = pd.Index(state["station_id"])
-    origin = stations.get_indexer(links["start_station_id"])
-    trips = links["trips"].to_numpy(float)
-    chance = damping * trips / np.bincount(origin, trips, len(stations))[origin]
-    stays = (links["end_block"] == links["block"]).to_numpy()
-    inner_origin, inner_chance = origin[stays], chance[stays]
-    inner_destination = stations.get_indexer(links["end_station_id"][stays])
-
-    bikes, visits = state["bikes"].to_numpy(), np.zeros(len(stations))
-    while bikes.sum() > negligible * len(stations):
-        visits += bikes
-        bikes = np.bincount(inner_destination, bikes[inner_origin] * inner_chance, len(stations))
-
-    leaving = pd.DataFrame(
-        {"station_id": links["end_station_id"], "visits": 0.0, "bikes": visits[origin] * chance}
-    )
-    staying = state.assign(visits=state["visits"] + visits, bikes=bikes.astype(float))
-    return pd.concat([staying[leaving.columns], leaving[~stays]])

@@ -83,6 +83,28 @@ def latest_per_ride(log: DataFrame) -> DataFrame:
     )
 
 
+def station_dashboard(trips: DataFrame, log: DataFrame, new_scores: DataFrame) -> DataFrame:
+    """Per start station, its trips set against their latest predictions.
+
+    ``trips`` mark those just loaded with ``is_new``, and ``new_scores`` has the rides just scored.
+    """
+    predicted, actual = F.col("predicted_duration"), F.col("trip_duration_minutes")
+    return (
+        trips.join(latest_per_ride(log).select("ride_id", predicted), "ride_id", "left")
+        .join(new_scores.selectExpr("ride_id", "true AS is_newly_scored"), "ride_id", "left")
+        .groupBy("start_station_id")
+        .agg(
+            row_count("total_trips"),
+            F.count_if("is_new").alias("new_trips"),
+            F.count("is_newly_scored").alias("newly_scored"),
+            F.count(predicted).alias("predicted_trips"),
+            F.avg(actual).alias("actual_avg_duration"),
+            F.avg(predicted).alias("predicted_avg_duration"),
+            mean_absolute_error(predicted - actual),
+        )
+    )
+
+
 def daily_accuracy(log: DataFrame, baseline_days: int = 28, alert_ratio: float = 0.75) -> DataFrame:
     """Errors per day, with an alert when accuracy falls well below that of the days before."""
     error = prediction_error()

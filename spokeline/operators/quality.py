@@ -12,7 +12,6 @@ from spokeline.functions.measures import RIDER_TYPES, row_count
 from spokeline.functions.missing import any_null, is_na_token, present
 from spokeline.functions.times import minutes_between, parse_time, time_format_number
 from spokeline.operators.cleaning import defects, rejection_reason, with_parsed_times
-from spokeline.operators.features import live_features
 from spokeline.scratch import materialize
 
 MIN_CLEAN_PERCENT = 80
@@ -72,20 +71,22 @@ def lateness_profile(raw: DataFrame) -> DataFrame:
     """How late rows are delivered, for choosing how long a stream should wait for them.
 
     A row is late by the time from its start to the latest start in earlier files. ``days_late``
-    is that, rounded up, and ``share_within`` is the share of rows that are no later.
+    is that, rounded up, and ``share_within`` is the share of rows that are no later. Rows whose
+    start cannot be read are counted in a line of their own, in which both are null.
     """
-    timed = live_features(raw).selectExpr("source_file", "started_at_ts AS start").dropna()
+    timed = raw.select("source_file", parse_time(F.col("started_at")).alias("start"))
     # Both windows hold aggregates only: one row per file, and one per day of lateness.
     earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     latest_before = F.max(F.max("start")).over(earlier_files).alias("latest_before")
     reached = timed.groupBy("source_file").agg(latest_before)
     days = F.ceil(minutes_between("start", "latest_before") / (24 * 60))
-    share = F.expr("sum(trips) OVER (ORDER BY days_late) / sum(trips) OVER ()")
+    alike = Window.partitionBy(F.isnull("days_late"))
+    share = F.sum("trips").over(alike.orderBy("days_late")) / F.sum("trips").over(alike)
     return (
         timed.join(materialize(reached, "file-progress"), "source_file")
-        .groupBy(F.greatest(days, F.lit(0)).alias("days_late"))
+        .groupBy(F.when(F.isnotnull("start"), F.greatest(days, F.lit(0))).alias("days_late"))
         .agg(row_count("trips"))
-        .withColumn("share_within", share)
+        .withColumn("share_within", F.when(F.isnotnull("days_late"), share))
     )
 
 

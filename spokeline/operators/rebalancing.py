@@ -1,93 +1,73 @@
-"""Planning the van moves that undo each day's flow of bikes.
-
-Weighing every surplus against every shortage would be quadratic. Instead they are settled within
-small cells of the map first, and what remains is passed on to ever larger ones.
-"""
+"""Planning the van moves that undo each day's flow of bikes, nearest stations first."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.geo import KM_PER_DEGREE, planar_km
+from spokeline.functions.geo import KM_PER_DEGREE
+from spokeline.operators.frames import spread_by
 from spokeline.operators.stations import station_events
-from spokeline.scratch import materialize
+from spokeline.session import ship_with_tasks
 
-CELL_SIZES_KM = (2, 8)
+ship_with_tasks(__name__)
 
-# A cell holds one row per station, however many trips they have.
-_CELL = ["flow_date", "cell_row", "cell_column"]
+_MOVE = (
+    "flow_date date, from_station_id string, to_station_id string, bikes long, distance_km double"
+)
 
 
-def rebalancing_moves(
-    trips: DataFrame, stations: DataFrame, cell_sizes_km: Sequence[float] = CELL_SIZES_KM
-) -> DataFrame:
+def rebalancing_moves(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """For each day, the ``bikes`` to take from stations that gained some to those that lost some.
 
-    Only registered stations with a place take part. If their gains and losses differ, as bikes
-    are also left elsewhere, the smaller of the two totals is moved.
+    The two closest stations that can still help each other are always settled first, and ties go to
+    the smaller ids. Only registered stations with a place take part. If their gains and losses
+    differ, as bikes are also left elsewhere, the smaller of the two totals is moved.
+
+    Days are planned side by side, each from one row per station, however many trips there were.
     """
-    places = stations.select("station_id", "latitude", "longitude").dropna()
-    unsettled = (
+    return (
         station_events(trips)
         .dropna(subset="at")
         .groupBy("station_id", F.to_date("at").alias("flow_date"))
         .agg(F.sum("change").alias("net_flow"))
-        .join(places, "station_id")
-        .withColumns({"gives": F.col("net_flow") > 0, "bikes": F.abs("net_flow")})
+        .where("net_flow != 0")
+        .join(stations.select("station_id", "latitude", "longitude").dropna(), "station_id")
+        .transform(spread_by, "flow_date")
+        .groupBy("flow_date")
+        .applyInArrow(_plan_day, _MOVE)
     )
-    moves = []
-    for size_km in (*cell_sizes_km, math.inf):
-        queues = materialize(_line_up(unsettled.where("bikes > 0"), size_km), "rebalancing")
-        moves.append(_pair_off(queues))
-        unsettled = queues.withColumn("bikes", F.expr("least(bikes, through - settled)"))
-    return reduce(DataFrame.union, moves)
 
 
-def _line_up(stations: DataFrame, size_km: float) -> DataFrame:
-    """Form a queue of givers and one of takers in each cell, from west to east.
+def _plan_day(day: pa.Table) -> pa.Table:
+    """Walk from each station to its nearest counterpart until two are each other's nearest.
 
-    ``through`` counts a queue's bikes up to and including the station's. The first ``settled``
-    bikes of both queues go to each other.
+    Such a pair would also be settled if all pairs were sorted by distance, so none are listed.
     """
-    degrees = size_km / KM_PER_DEGREE
-    cell = Window.partitionBy(*_CELL)
-    queue = Window.partitionBy(*_CELL, "gives").orderBy("longitude", "station_id")
-    offered = F.expr("sum(IF(gives, bikes, 0))").over(cell)
-    return (
-        stations.withColumn("cell_row", F.floor(F.col("latitude") / degrees))
-        .withColumn("cell_column", F.floor(F.col("longitude") / degrees))
-        .withColumn("settled", F.least(offered, F.sum("bikes").over(cell) - offered))
-        .withColumn("through", F.sum("bikes").over(queue))
-    )
-
-
-def _pair_off(queues: DataFrame) -> DataFrame:
-    """Walk both queues from the back. Each stretch between two counts is one move."""
-    backwards = Window.partitionBy(*_CELL).orderBy(F.desc("through"), "gives")
-    station = F.struct("station_id", "latitude", "longitude")
-
-    def current(is_in_queue: Column) -> Column:
-        return F.last(F.when(is_in_queue, station), ignorenulls=True).over(backwards)
-
-    ends = [f"{end}.{axis}" for end in ("giver", "taker") for axis in ("latitude", "longitude")]
-    return (
-        queues.select(
-            "flow_date",
-            current(F.col("gives")).alias("giver"),
-            current(~F.col("gives")).alias("taker"),
-            (F.col("through") - F.lead("through", default=0).over(backwards)).alias("bikes"),
-        )
-        .where("giver IS NOT NULL AND taker IS NOT NULL AND bikes > 0")
-        .select(
-            "flow_date",
-            F.col("giver.station_id").alias("from_station_id"),
-            F.col("taker.station_id").alias("to_station_id"),
-            "bikes",
-            planar_km(*map(F.col, ends)).alias("distance_km"),
-        )
+    day = day.sort_by("station_id")
+    places = day["latitude"].to_numpy() + 1j * day["longitude"].to_numpy()
+    surplus = day["net_flow"].to_numpy().copy()
+    moves, walk = [], []
+    while surplus.max() > 0 > surplus.min():
+        walk = walk or [surplus.argmax()]
+        counterparts = np.flatnonzero(surplus < 0 if surplus[walk[-1]] > 0 else surplus > 0)
+        nearest = counterparts[np.abs(places[counterparts] - places[walk[-1]]).argmin()]
+        if walk[-2:-1] != [nearest]:
+            walk.append(nearest)
+            continue
+        taker, giver = sorted([walk.pop(), walk.pop()], key=lambda station: surplus[station])
+        bikes = min(surplus[giver], -surplus[taker])
+        surplus[[giver, taker]] += -bikes, bikes
+        moves.append((giver, taker, bikes))
+    givers, takers, bikes = np.array(moves, np.int64).reshape(-1, 3).T
+    return pa.table(
+        {
+            "flow_date": day["flow_date"].take(givers),
+            "from_station_id": day["station_id"].take(givers),
+            "to_station_id": day["station_id"].take(takers),
+            "bikes": bikes,
+            "distance_km": KM_PER_DEGREE * np.abs(places[givers] - places[takers]),
+        }
     )

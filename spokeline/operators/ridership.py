@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,11 +113,11 @@ def daily_trend(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
+def daily_peaks(trips: DataFrame, horizon: date | None = None) -> DataFrame:
     """Per day, the rides under way at some time, the most at once, and when that first was.
 
-    An end after the year 9999 is a marker for "never". Such a ride counts on every day up to the
-    last one on which anything happened, and adds no days of its own beyond that.
+    A ride counts on every date that it touches, so one whose end is misdated by ages adds a row for
+    each day until then. With a ``horizon``, the dates after it are left out.
     """
     # An end at midnight closes the day before, so each day opens with the rides truly under way.
     events = trips.where("ended_at > started_at").selectExpr(
@@ -123,13 +125,13 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
             struct(to_date(started_at) AS day, started_at AS at, 1 AS change),
             struct(to_date(ended_at - INTERVAL 1 MICROSECOND) AS day, ended_at AS at, -1 AS change)
         ))"""
-    ).where("change > 0 OR day <= DATE '9999-12-31'")
+    )
     # One row per day from here on, so a single window can carry the level across the calendar.
     calendar = Window.orderBy("day")
     closing = F.sum("net").over(calendar.rowsBetween(Window.unboundedPreceding, 0))
     quiet_until = F.when(closing > 0, F.date_sub(F.lead("day").over(calendar), 1))
     days = balance_extremes(events, ["day"]).withColumns(
-        {"closing": closing, "until": F.coalesce(quiet_until, "day")}
+        {"closing": closing, "until": F.least(F.coalesce(quiet_until, "day"), F.lit(horizon))}
     )
 
     has_events = F.col("trip_date") == F.col("day")

@@ -146,6 +146,8 @@ def silences(trips: DataFrame, min_expected: float = 10) -> DataFrame:
 
     ``expected_events`` is the station's usual share of what the whole system did meanwhile, so
     nights and bad weather raise no alarm. Chance leaves 10 expected events out once in 22,000 runs.
+    A station that has not come back is judged up to the system's last hour; its ``silent_until`` is
+    null.
     """
     events = station_events(trips).dropna(subset="at")
     hours = events.groupBy("station_id", F.date_trunc("hour", "at").alias("hour"))
@@ -155,12 +157,19 @@ def silences(trips: DataFrame, min_expected: float = 10) -> DataFrame:
         active.groupBy("hour")
         .agg(F.sum("events").alias("system_events"))
         .withColumn("through", F.sum("system_events").over(Window.orderBy("hour")))
-        .selectExpr("hour", "through", "through - system_events AS before")
+        .selectExpr(
+            "hour",
+            "through",
+            "through - system_events AS before",
+            "max(through) OVER () - through AS after",
+        )
     )
     lifetime = Window.partitionBy("station_id")
     in_order = lifetime.orderBy("hour")
-    system_total = F.max("through").over(lifetime) - F.min("before").over(lifetime)
-    meanwhile = F.lead("before").over(in_order) - F.col("through")
+    until_next = F.lead("before").over(in_order) - F.col("through")
+    ever_since = F.when(until_next.isNull(), F.col("after")).otherwise(0)
+    meanwhile = F.coalesce(until_next, ever_since)
+    system_total = F.max("through").over(lifetime) - F.min("before").over(lifetime) + ever_since
     return (
         active.join(system, "hour")
         .select(

@@ -189,14 +189,16 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_LATENESS_SQL = f"""
-WITH {sql.LIVE_FEATURES},
+WITH {sql.timed()},
 delays AS (
-    SELECT (SELECT epoch_us(max(started_at_ts)) FROM live e WHERE e.source_file < l.source_file)
-           - epoch_us(started_at_ts) AS micros
-    FROM live l WHERE started_at_ts IS NOT NULL)
+    SELECT (SELECT epoch_us(max(start_time)) FROM timed e WHERE e.source_file < l.source_file)
+           - epoch_us(start_time) AS micros
+    FROM timed l WHERE start_time IS NOT NULL)
 SELECT greatest(ceil(micros / 864e8), 0)::BIGINT AS days_late, count(*) AS trips,
        sum(count(*)) OVER (ORDER BY days_late) / sum(count(*)) OVER () AS share_within
-FROM delays GROUP BY 1"""
+FROM delays GROUP BY 1
+UNION ALL
+SELECT NULL, count(*), NULL FROM timed WHERE start_time IS NULL HAVING count(*) > 0"""
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.jobs.reporting import write_exploration
@@ -165,16 +167,16 @@ SELECT grouping(member_casual, rideable_type, day_of_week)::INT AS rolled_up,
 FROM bike_trips GROUP BY CUBE (member_casual, rideable_type, day_of_week) HAVING count(*) > 0"""
 
 
-def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bikes were out at once at each day's peak."""
-    return ridership.daily_peaks(read_table(spark, data_dir, "bike_trips"))
+def peak_concurrent_rides(
+    spark: SparkSession, data_dir: str, horizon: date | None = None
+) -> DataFrame:
+    """How many bikes were out at once at each day's peak, by default for as long as any is out."""
+    return ridership.daily_peaks(read_table(spark, data_dir, "bike_trips"), horizon)
 
 
-PEAK_CONCURRENT_RIDES_SQL = """
+DAILY_PEAKS_THROUGH_2099_SQL = """
 WITH rides AS (
-    SELECT started_at, IF(year(ended_at) <= 9999, ended_at, NULL) AS known_end,
-           max(coalesce(known_end - INTERVAL 1 MICROSECOND, started_at)) OVER () AS last_event,
-           coalesce(known_end, last_event::DATE + INTERVAL 1 DAY) AS stop
+    SELECT started_at, least(ended_at, TIMESTAMP '2100-01-01') AS stop
     FROM bike_trips WHERE ended_at > started_at),
 pieces AS (
     SELECT midnight::DATE AS trip_date, greatest(started_at, midnight) AS since, stop

@@ -156,3 +156,10 @@ DAILY_DEMAND = """
         SELECT start_station_id AS station_id, started_at::DATE AS day, count(*) AS trips
         FROM bike_trips
         WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL)"""
+
+READINGS = """
+    readings AS (
+        SELECT * FROM station_status
+        WHERE station_id IS NOT NULL AND reported_at IS NOT NULL
+          AND bikes_available >= 0 AND docks_available >= 0
+        QUALIFY report_id = max(report_id) OVER (PARTITION BY station_id, reported_at))"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.ml.station_types import cluster_stations
-from spokeline.operators import network, rebalancing, routes, sketches, stations
+from spokeline.operators import availability, network, rebalancing, routes, sketches, stations
 from spokeline.plans import sql_fragments as sql
 from spokeline.scratch import scratch_folder
 from spokeline.sources.dataset import read_table, read_tables
@@ -114,19 +114,88 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.silences(read_table(spark, data_dir, "bike_trips"))
 
 
-STATION_OUTAGES_SQL = f"""
-WITH {sql.STATION_EVENTS},
-active AS (
-    SELECT DISTINCT station_id, hour, rank() OVER (ORDER BY hour) - 1 AS earlier,
-           count(*) OVER (ORDER BY hour) AS so_far, count(*) OVER (PARTITION BY station_id) AS own
-    FROM (SELECT station_id, date_trunc('hour', event_time) AS hour
-          FROM station_events WHERE event_time IS NOT NULL))
-SELECT station_id, hour + INTERVAL 1 HOUR AS silent_from, lead(hour) OVER series AS silent_until,
-       (lead(earlier) OVER series - so_far)
-           / (max(so_far) OVER station - min(earlier) OVER station) * own AS expected_events
-FROM active
-WINDOW station AS (PARTITION BY station_id), series AS (PARTITION BY station_id ORDER BY hour)
-QUALIFY expected_events >= 10"""
+def archived_station_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closures of the archived year, of which no list was kept, as its trips show them."""
+    return stations.silences(read_table(spark, data_dir, "archived_trips"))
+
+
+def _silences_sql(trips: str) -> str:
+    return f"""
+    WITH active AS (
+        SELECT DISTINCT station_id, hour, rank() OVER (ORDER BY hour) - 1 AS earlier,
+               count(*) OVER (ORDER BY hour) AS so_far, count(*) OVER () AS total,
+               count(*) OVER (PARTITION BY station_id) AS own
+        FROM (SELECT unnest([start_station_id, end_station_id]) AS station_id,
+                     date_trunc('hour', unnest([started_at, ended_at])) AS hour FROM {trips})
+        WHERE station_id IS NOT NULL AND hour IS NOT NULL)
+    SELECT station_id, try(hour + INTERVAL 1 HOUR) AS silent_from,
+           lead(hour) OVER series AS silent_until,
+           (coalesce(lead(earlier) OVER series, total) - so_far)
+               / (IF(silent_until IS NULL, total, max(so_far) OVER station)
+                  - min(earlier) OVER station) * own AS expected_events
+    FROM active
+    WINDOW station AS (PARTITION BY station_id), series AS (PARTITION BY station_id ORDER BY hour)
+    QUALIFY expected_events >= 10"""
+
+
+STATION_OUTAGES_SQL = _silences_sql("bike_trips")
+ARCHIVED_STATION_CLOSURES_SQL = _silences_sql("archived_trips")
+
+
+def station_availability(
+    spark: SparkSession, data_dir: str, hold_minutes: float = availability.HOLD_MINUTES
+) -> DataFrame:
+    """How long each station stood empty or full on each day, and how well it was stocked."""
+    status, register = read_tables(spark, data_dir, "station_status", "bike_stations")
+    return availability.daily_availability(status, register, hold_minutes)
+
+
+def _held_sql(unit: str) -> str:
+    return f"""{sql.READINGS},
+    held AS (
+        SELECT *, least(lead(reported_at) OVER (PARTITION BY station_id ORDER BY reported_at),
+                        reported_at + INTERVAL 120 MINUTES) AS stop
+        FROM readings),
+    pieces AS (
+        SELECT *, (epoch_us(least(stop, piece + INTERVAL 1 {unit}))
+                   - epoch_us(greatest(reported_at, piece))) AS micros
+        FROM (SELECT *, unnest(range(date_trunc('{unit}', reported_at), stop, INTERVAL 1 {unit}))
+                            AS piece FROM held))"""
+
+
+STATION_AVAILABILITY_SQL = f"""
+WITH {_held_sql("day")}
+SELECT station_id, piece::DATE AS status_date, sum(micros) / 6e7 AS known_minutes,
+       sum(IF(bikes_available = 0, micros, 0)) / 6e7 AS empty_minutes,
+       sum(IF(docks_available = 0, micros, 0)) / 6e7 AS full_minutes,
+       sum(bikes_available::DOUBLE * micros) / sum(micros) AS avg_bikes,
+       avg_bikes / IF(capacity > 0, capacity, NULL) AS occupancy
+FROM pieces LEFT JOIN bike_stations USING (station_id) GROUP BY 1, 2, capacity"""
+
+
+def estimate_lost_departures(
+    spark: SparkSession, data_dir: str, min_stocked_minutes: float = 60
+) -> DataFrame:
+    """The rides that could not start at each station because it was empty."""
+    status, trips = read_tables(spark, data_dir, "station_status", "bike_trips")
+    return availability.lost_departures(status, trips, min_stocked_minutes)
+
+
+ESTIMATE_LOST_DEPARTURES_SQL = f"""
+WITH {_held_sql("hour")},
+slots AS (
+    SELECT station_id, sum(stocked) AS stocked, sum(bare) AS bare, sum(served) AS served
+    FROM (SELECT station_id, piece, IF(bikes_available > 0, micros, 0) AS stocked,
+                 micros - stocked AS bare, 0 AS served FROM pieces
+          UNION ALL
+          SELECT station_id, started_at, 0, 0, 1 FROM bike_trips JOIN held
+            ON station_id = start_station_id AND reported_at <= started_at AND started_at < stop
+          WHERE bikes_available > 0)
+    GROUP BY station_id, hour(piece), isodow(piece) > 5)
+SELECT station_id, sum(stocked) / 6e7 AS stocked_minutes, sum(bare) / 6e7 AS empty_minutes,
+       sum(served)::BIGINT AS served_departures,
+       sum(IF(stocked >= 36e8, served * bare / stocked, 0)) AS lost_departures
+FROM slots GROUP BY station_id"""
 
 
 def station_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:

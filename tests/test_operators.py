@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -113,10 +113,10 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert sum(values(ranks, "arrivals")) == len(pairs)
 
 
-def test_flow_rank_is_the_same_when_bikes_cross_between_blocks(spark):
+def test_flow_rank_keeps_a_looser_tolerance_with_another_damping(spark):
     random = Random(2)
     pairs = [(f"s{random.randrange(8)}", f"s{random.randrange(12)}") for _ in range(60)]
-    ranks = network.flow_rank(routes(spark, pairs), 0.5, tolerance=1e-5, routes_per_block=15)
+    ranks = network.flow_rank(routes(spark, pairs), 0.5, tolerance=1e-5)
     expected = stationary_distribution(pairs, 0.5)
     assert dict(values(ranks, "station_id", "score")) == pytest.approx(expected, abs=1e-5)
 
@@ -161,6 +161,24 @@ def test_rides_that_only_touch_do_not_overlap_and_long_ones_count_each_day(spark
     ]
 
 
+def test_ride_that_ends_after_the_year_9999_counts_on_every_date(spark):
+    end = F.expr("TIMESTAMP '+10000-01-02'")
+    peaks = ridership.daily_peaks(trips(spark, [stored_trip(1, NOON)]).withColumn("ended_at", end))
+    assert peaks.where("peak_rides = 1").count() == (date.max - NOON.date()).days + 2
+
+
+def test_station_that_never_comes_back_has_an_open_outage(spark):
+    def visit(station: str, hour: int) -> dict:
+        start = NOON + timedelta(hours=hour)
+        return stored_trip(0, start, start_station_id=station, end_station_id=station)
+
+    rows = [visit("A", hour) for hour in range(120)] + [visit("B", hour) for hour in range(20)]
+    found = stations.silences(trips(spark, [*rows, visit("seen once", 0)]))
+    assert values(found, *found.columns) == [
+        ("B", NOON + timedelta(hours=20), None, pytest.approx(200 * 40 / 282))
+    ]
+
+
 def test_silence_is_an_outage_only_while_the_rest_of_the_system_is_busy(spark):
     def busy(station: str, hour: int) -> list[dict]:
         start = NOON + timedelta(hours=hour)
@@ -200,6 +218,26 @@ def test_bikes_are_moved_between_neighbours_before_they_cross_the_city(spark):
     assert found == [("A", "a", 2), ("B", "a", 1), ("B", "b", 2)]
 
 
+def test_moves_are_those_of_sorting_all_pairs_by_distance(spark):
+    random = Random(8)
+    places = {f"s{n}": complex(random.uniform(-0.1, 0.1), random.uniform(-0.1, 0.1)) for n in range(40)}
+    places |= {"east": 0.0001j, "west": -0.0001j}
+    rides = [random.sample(sorted(places)[1:-1], 2) for _ in range(300)] + [("east", "west")]
+    net = Counter(end for _, end in rides)
+    net.subtract(start for start, _ in rides)
+    expected = []
+    for giver, taker in sorted(product(places, places), key=lambda it: abs(places[it[0]] - places[it[1]])):
+        if (bikes := min(net[giver], -net[taker])) > 0:
+            net.update({giver: -bikes, taker: bikes})
+            expected.append((giver, taker, bikes))
+
+    register = [{"station_id": s, "latitude": z.real, "longitude": z.imag} for s, z in places.items()]
+    rows = [stored_trip(0, start_station_id=start, end_station_id=end) for start, end in rides]
+    moves = rebalancing_moves(trips(spark, rows), frame(spark, schemas.BIKE_STATIONS, register))
+    assert values(moves, "from_station_id", "to_station_id", "bikes") == sorted(expected)
+    assert ("west", "east", 1) in expected
+
+
 def test_equal_durations_fill_the_middle_bin_and_have_no_curve(spark):
     equal = trips(spark, [stored_trip(1), stored_trip(2)])
     filled = charts.duration_histogram(equal).where("trips > 0")

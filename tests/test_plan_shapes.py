@@ -58,12 +58,14 @@ def test_load_date_reaches_the_scan_which_reads_four_columns(spark, awkward_data
         "double_recorded_trips",
         "duration_density",
         "duration_outliers",
+        "estimate_lost_departures",
         "feature_drift",
         "fill_missing_coordinates",
         "fill_missing_stations",
         "forecast_accuracy",
         "forecast_bike_availability",
         "prediction_error_by_segment",
+        "station_availability",
         "station_demand_features",
         "station_outages",
         "station_utilization",
