@@ -36,7 +36,9 @@ COMMANDS = (
     streams.load_live,
     streams.dedupe_live,
     streams.count_live,
+    streams.alert_live,
     reports.explore,
+    reports.dashboard,
     reports.summarize_load,
     reports.list_plans,
     reports.run_plan,

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from spokeline import schemas
 from spokeline.sources.database import Database, DatabaseTable
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.sources.quarantine import Quarantine
@@ -34,8 +35,9 @@ def year_and_month(text: str) -> date:
 
 
 HELP = {
+    "alert_minutes": "how long a station must stay empty or full",
     "cleaned": "folder of cleaned outputs",
-    "console": "also print every scored row",
+    "console": "also print every scored row; each batch must fit in this process's memory",
     "console_interval": "time between the batches of the console feed",
     "csv_copy": "folder that gets the cleaned outputs as CSV as well",
     "current": "dashboard table of current forecasts to merge the new ones into",
@@ -64,12 +66,15 @@ HELP = {
     "quarantine": "folder for what cannot be used, by default beside the output",
     "state": "folder for the job's checkpoints; it must outlive the job",
     "stations": "Parquet table of registered stations",
+    "status": "Parquet folder to which the stations' reports are appended",
     "strict_header": "refuse files that lack a trip column or have them in another order",
+    "time_formats": "further formats to accept, such as 'Y/m/d H:M:S.f'",
     "today": "date to take for today",
     "warehouse": "table of trips: a Parquet folder or db:<table>",
     "warehouse_folder": "Parquet table of trips",
 }
 TYPES = {
+    "alert_minutes": float,
     "files_per_batch": int,
     "load_date": date.fromisoformat,
     "load_time": utc_time,
@@ -94,19 +99,26 @@ def add_command(commands, function: Callable) -> None:
             parser.add_argument(name, type=TYPES.get(name), help=text)
         elif default is False:
             parser.add_argument(option, action="store_true", help=text)
+        elif default == ():
+            parser.add_argument(option, nargs="+", default=(), help=text)
         else:
             text += "" if default is None else f" (default: {default})"
             parser.add_argument(option, type=TYPES.get(name), default=default, help=text)
 
 
 def table_at(
-    spark: SparkSession, place: str, schema: StructType, split_column: str | None = None
+    spark: SparkSession, place: str, schema: StructType, split_by: str | Sequence[str] = ()
 ) -> Table:
-    """The database table ``db:<name>``, read in ranges of ``split_column``, or a Parquet folder."""
+    """The database table ``db:<name>``, read in parallel by ``split_by``, or a Parquet folder."""
     if not place.startswith(DATABASE_PREFIX):
         return ParquetTable(spark, place, schema)
     name = place.removeprefix(DATABASE_PREFIX)
-    return DatabaseTable(spark, Database.from_environment(), name, schema, split_column)
+    return DatabaseTable(spark, Database.from_environment(), name, schema, split_by)
+
+
+def predictions_at(spark: SparkSession, place: str) -> Table:
+    """The predictions table, with the same columns whether batch or live scoring creates it."""
+    return table_at(spark, place, schemas.LIVE_PREDICTIONS, "predicted_duration")
 
 
 def warehouse_at(spark: SparkSession, place: str) -> Table:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
 
@@ -42,12 +43,14 @@ def clean(
     quarantine: str | None = None,
     only_changed: bool = False,
     strict_header: bool = False,
+    multi_line: bool = False,
+    time_formats: Sequence[str] = (),
     csv_copy: str | None = None,
 ) -> None:
     """Write the output cleaned_<name> for each delivered CSV file."""
     unusable = quarantine_at(spark, quarantine, cleaned)
-    files = CsvLanding(spark, landing, unusable, by_header=not strict_header)
-    outputs = CleanedFolder(spark, cleaned)
+    files = CsvLanding(spark, landing, unusable, by_header=not strict_header, multi_line=multi_line)
+    outputs = CleanedFolder(spark, cleaned, time_formats)
     if only_changed:
         outputs.refresh(files, files.quarantine)
     else:
@@ -79,10 +82,13 @@ def ingest(
     quarantine: str | None = None,
     load_time: datetime | None = None,
     only_changed: bool = False,
+    multi_line: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> None:
     """The nightly run: clean, remove duplicates, load, and print the summary of the day's load."""
-    files = CsvLanding(spark, landing, quarantine_at(spark, quarantine, cleaned))
-    outputs = CleanedFolder(spark, cleaned)
+    unusable = quarantine_at(spark, quarantine, cleaned)
+    files = CsvLanding(spark, landing, unusable, multi_line=multi_line)
+    outputs = CleanedFolder(spark, cleaned, time_formats)
     loaded = FinishedFiles(spark, f"{outputs.path}.loaded")
     with loaded.changes(files) if only_changed else nullcontext(files.names()) as names:
         summary = loading.run_daily_ingest(

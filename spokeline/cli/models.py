@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokeline import schemas
-from spokeline.cli.arguments import quarantine_at, table_at, warehouse_at
-from spokeline.functions.times import time_literal
+from spokeline.cli.arguments import predictions_at, quarantine_at, table_at, warehouse_at
 from spokeline.jobs import forecasting, maintenance, scoring, training
 from spokeline.ml.duration import adopt_forest
 from spokeline.ml.model_store import ModelStore, load_model
@@ -17,6 +15,7 @@ from spokeline.operators.features import feature_table
 from spokeline.sources.dataset import with_finite_numbers
 from spokeline.sources.landing import CsvLanding
 from spokeline.sources.parquet_table import ParquetTable, publish
+from spokeline.sources.warehouse import started_between
 
 
 def build_features(spark: SparkSession, warehouse: str, features: str) -> None:
@@ -56,7 +55,7 @@ def score(
 ) -> None:
     """The hourly run: predict the duration of the feature table's rides and append the results."""
     loaded = load_model(spark, model)
-    table = table_at(spark, predictions, schemas.PREDICTIONS, "predicted_duration")
+    table = predictions_at(spark, predictions)
     job = scoring.score_new_rides if only_new else scoring.score_rides
     job(_rides(spark, features), loaded, table)
 
@@ -74,9 +73,8 @@ def forecast(
 
     Trips from today on are left out, as today's are incomplete and later ones are misdated.
     """
-    has_happened = F.col("started_at") < time_literal(today or datetime.now(UTC).date())
     issued = forecasting.forecast_next_week(
-        warehouse_at(spark, warehouse).read().where(has_happened),
+        started_between(warehouse_at(spark, warehouse), None, today or datetime.now(UTC).date()),
         ParquetTable(spark, stations, schemas.BIKE_STATIONS).read(),
         forecasting.issued_forecasts_table(spark, forecasts),
         models,
@@ -87,5 +85,5 @@ def forecast(
 
 
 def _rides(spark: SparkSession, features: str) -> DataFrame:
-    table = table_at(spark, features, schemas.PROCESSED_RIDES, "hour_of_day")
+    table = table_at(spark, features, schemas.PROCESSED_RIDES, schemas.CALENDAR_FEATURES)
     return with_finite_numbers(table.read())

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import inspect
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from spokeline.cli.arguments import CheckFailed, warehouse_at
+from spokeline.cli.arguments import CheckFailed, predictions_at, quarantine_at, warehouse_at
 from spokeline.jobs.cleaning import CleanedFolder
+from spokeline.jobs.dashboard import DashboardChain, LoadInvalid
 from spokeline.jobs.maintenance import StationDaySummary
 from spokeline.jobs.reporting import write_exploration
+from spokeline.ml.model_store import load_model
 from spokeline.operators.load_checks import loaded_on
 from spokeline.plans import find_plans
+from spokeline.sources.landing import CsvLanding
 from spokeline.sources.parquet_table import publish
 
 
@@ -29,6 +32,30 @@ def summarize_load(spark: SparkSession, warehouse: str, load_date: date, output:
     StationDaySummary(spark, output).refresh(trips, load_date.isoformat())
 
 
+def dashboard(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    model: str,
+    predictions: str,
+    output: str,
+    quarantine: str | None = None,
+    load_time: datetime | None = None,
+) -> None:
+    """Clean, load, derive features, score, and publish <output>/dashboard.
+
+    To retry a run that has stopped, give the same load time again.
+    """
+    files = CsvLanding(spark, landing, quarantine_at(spark, quarantine, output))
+    tables = warehouse_at(spark, warehouse), predictions_at(spark, predictions)
+    chain = DashboardChain(*tables, load_model(spark, model), files.quarantine, output)
+    names = files.names()
+    try:
+        chain.run(files.trips(names), load_time or datetime.now(UTC), names)
+    except LoadInvalid as failure:
+        raise CheckFailed(str(failure)) from failure
+
+
 def list_plans(_spark: SparkSession) -> None:
     """Print the name and purpose of every plan."""
     for name, plan in find_plans().items():

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from spokeline import schemas
-from spokeline.cli.arguments import quarantine_at, table_at
+from spokeline.cli.arguments import predictions_at, quarantine_at
 from spokeline.ml.model_store import load_model
 from spokeline.sources.landing import stream_arrivals, stream_trip_files
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming import deduplication, demand, ingest, live_scoring
 from spokeline.streaming.control import DEFAULT_INTERVAL, StreamingJob
+from spokeline.streaming.stockouts import ALERT_MINUTES, StockoutAlerts
 
 
 def score_live(
@@ -32,7 +33,7 @@ def score_live(
     """
     loaded = load_model(spark, model)
     trips = stream_trip_files(spark, landing, files_per_batch, multi_line)
-    table = table_at(spark, predictions, schemas.LIVE_PREDICTIONS)
+    table = predictions_at(spark, predictions)
     with StreamingJob(spark, state, None if once else interval) as job:
         live_scoring.start_live_scoring(
             job, trips, loaded, table, console_interval=console_interval if console else None
@@ -102,3 +103,20 @@ def count_live(
         demand.start_station_balance(job, trips, register)
         late_data = demand.start_closed_hours(job, trips, f"{output}/closed_hours", lateness)
         job.wait(on_poll=late_data.report)
+
+
+def alert_live(
+    spark: SparkSession,
+    status: str,
+    output: str,
+    state: str,
+    alert_minutes: float = ALERT_MINUTES,
+    interval: str = DEFAULT_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Raise and clear alerts on stations that stay empty or full; print the open ones at the end."""
+    alerts = StockoutAlerts(spark, output, alert_minutes)
+    with StreamingJob(spark, state, None if once else interval) as job:
+        alerts.start(job, ParquetTable(spark, status, schemas.STATION_STATUS).stream())
+        job.wait()
+    alerts.read().where("cleared_at IS NULL").show(truncate=False)

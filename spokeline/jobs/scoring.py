@@ -36,10 +36,15 @@ def score_rides(rides: DataFrame, model: DurationModel, predictions: Table) -> S
 
 def score_new_rides(rides: DataFrame, model: DurationModel, predictions: Table) -> DataFrame:
     """Append one prediction for each ride that has none yet, and return those predictions."""
-    done = predictions.open().read().dropna(subset=["ride_id", "predicted_duration"])
+    scored = materialize(predict_unscored(rides, model, predictions.open().read()), "new-scores")
+    log.info("Scored %d new rides", predictions.append(scored))
+    return scored
+
+
+def predict_unscored(rides: DataFrame, model: DurationModel, logged: DataFrame) -> DataFrame:
+    """One prediction for each ride with features that the ``logged`` predictions lack."""
+    done = logged.dropna(subset=["ride_id", "predicted_duration"])
     candidates = rides.where(F.isnotnull("ride_id") & has_features())
     unique = first_per_key(candidates, ["ride_id"], ascending(*schemas.PROCESSED_RIDES.names[1:]))
     unscored = unique.join(done.select("ride_id").distinct(), "ride_id", "left_anti")
-    scored = materialize(model.predict(unscored).select(*schemas.PREDICTIONS.names), "new-scores")
-    log.info("Scored %d new rides", predictions.append(scored))
-    return scored
+    return model.predict(unscored).select(*schemas.PREDICTIONS.names)

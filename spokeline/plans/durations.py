@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline import schemas
 from spokeline.jobs import scoring, training
+from spokeline.jobs.dashboard import DashboardChain
 from spokeline.ml.evaluation import feature_importance
 from spokeline.operators import features, predictions
 from spokeline.plans import sql_fragments as sql
-from spokeline.plans.sandbox import new_model_store, stored_model, table_copy
+from spokeline.plans.sandbox import (
+    RUN_TIME,
+    new_model_store,
+    new_quarantine,
+    stored_model,
+    table_copy,
+    warehouse_copy,
+)
+from spokeline.plans.warehouse import TRIPS_AFTER_FULL_LOAD_SQL
 from spokeline.schemas import FEATURES
 from spokeline.scratch import scratch_folder
 from spokeline.sources.dataset import read_table, read_tables, table_path
@@ -37,11 +48,11 @@ def build_processed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rides, scratch_folder(spark, "features"))
 
 
-BUILD_PROCESSED_RIDES_SQL = f"""
-SELECT ride_id, start_station_id, end_station_id, hour(started_at)::INT AS hour_of_day,
-       dayofweek(started_at)::INT + 1 AS day_of_week, month(started_at)::INT AS month,
-       {sql.DISTANCE} AS distance, trip_duration_minutes AS ride_duration
-FROM bike_trips"""
+_FEATURE_TABLE = f"""ride_id, start_station_id, end_station_id, hour(started_at)::INT AS hour_of_day,
+    dayofweek(started_at)::INT + 1 AS day_of_week, month(started_at)::INT AS month,
+    {sql.DISTANCE} AS distance, trip_duration_minutes AS ride_duration"""
+
+BUILD_PROCESSED_RIDES_SQL = f"SELECT {_FEATURE_TABLE} FROM bike_trips"
 
 
 def standardize_ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +130,36 @@ QUALIFY row_number() OVER (
     ride ORDER BY processing_timestamp DESC NULLS LAST, {sql.PREDICTION_COLUMNS}) = 1"""
 
 
+def deliveries_to_dashboard(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The station dashboard after cleaning, loading and scoring all deliveries in one run."""
+    chain = DashboardChain(
+        warehouse_copy(spark, data_dir),
+        table_copy(spark, data_dir, "ride_predictions"),
+        stored_model(spark, data_dir),
+        new_quarantine(spark),
+        scratch_folder(spark, "dashboard"),
+    )
+    return chain.run(read_table(spark, data_dir, "raw_trips"), load_time)
+
+
+DELIVERIES_TO_DASHBOARD_SQL = f"""
+WITH RECURSIVE loaded AS ({TRIPS_AFTER_FULL_LOAD_SQL}),
+logged AS ({COMPACT_RIDE_PREDICTIONS_SQL}),
+unscored AS (SELECT {_FEATURE_TABLE} FROM loaded ANTI JOIN logged USING (ride_id)),
+{sql.scored("unscored")}
+SELECT loaded.start_station_id, count(*) AS total_trips, count(*) - count(id) AS new_trips,
+       count(scored.ride_id) AS newly_scored, count(predicted) AS predicted_trips,
+       avg(trip_duration_minutes) AS actual_avg_duration, avg(predicted) AS predicted_avg_duration,
+       avg(abs(predicted - trip_duration_minutes)) AS mean_absolute_error
+FROM loaded LEFT JOIN (SELECT ride_id, id FROM bike_trips) USING (ride_id)
+LEFT JOIN scored USING (ride_id)
+LEFT JOIN (SELECT ride_id, predicted_duration AS predicted FROM logged
+           UNION ALL SELECT ride_id, predicted_duration FROM scored) USING (ride_id)
+GROUP BY 1"""
+
+
 def daily_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's errors on each day, with an alert when its accuracy drops."""
     return predictions.daily_accuracy(read_table(spark, data_dir, "ride_predictions"))

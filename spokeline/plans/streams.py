@@ -10,9 +10,10 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeline import schemas
-from spokeline.jobs import training
+from spokeline.jobs import scoring, training
 from spokeline.ml.duration import DurationModel
 from spokeline.ml.model_store import load_model
 from spokeline.operators.predictions import reconcile_with_totals, window_metrics
@@ -29,6 +30,7 @@ from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.live_scoring import METRICS_VIEW, STATION_VIEW
 from spokeline.streaming.outcomes import OutcomeMatcher
 from spokeline.streaming.replay import Replay
+from spokeline.streaming.stockouts import ALERT_MINUTES, StockoutAlerts
 from spokeline.streaming.views import publish_view
 
 # The trigger interval at which a batch starts as soon as there is data.
@@ -86,6 +88,30 @@ def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SCORE_TRIPS_SQL = f"WITH {_LIVE_SCORES} SELECT {sql.PREDICTION_COLUMNS} FROM scored"
 
 
+def score_into_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One predictions table after batch scoring and then the live job have appended to it."""
+    model = stored_model(spark, data_dir)
+    table = live_scoring.predictions_table(spark, scratch_folder(spark, "predictions"))
+    _, (replay, trips) = side_by_side(
+        spark,
+        lambda: scoring.score_rides(read_table(spark, data_dir, "processed_rides"), model, table),
+        lambda: _trip_replay(spark, data_dir),
+    )
+    for job in _runs(replay):
+        live_scoring.start_live_scoring(job, trips, model, table, views=())
+    writer = F.when(F.isnull("processing_timestamp"), "batch").otherwise("live")
+    return table.read().select(*schemas.RIDE_PREDICTIONS.names, writer.alias("writer"))
+
+
+# Without processing_timestamp, which is a time on the wall clock.
+SHARED_PREDICTIONS_SQL = f"""
+(WITH {_LIVE_SCORES}
+ SELECT {sql.PREDICTION_COLUMNS}, start_station_name, member_casual, 'live' AS writer FROM scored)
+UNION ALL
+(WITH RECURSIVE {sql.scored("processed_rides")}
+ SELECT {sql.PREDICTION_COLUMNS}, NULL, NULL, 'batch' FROM scored)"""
+
+
 def stream_station_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's running totals per start station, after the last trip."""
     replay, trips = _trip_replay(spark, data_dir)
@@ -266,6 +292,35 @@ SELECT station_id, station_name, capacity, {sql.FLOW_COUNTS},
 FROM moves LEFT JOIN bike_stations USING (station_id) GROUP BY 1, 2, 3"""
 
 
+def stream_stockout_alerts(
+    spark: SparkSession, data_dir: str, alert_minutes: float = ALERT_MINUTES
+) -> DataFrame:
+    """The alerts on stations that stayed empty or full, after following their reports to the end."""
+    status = read_table(spark, data_dir, "station_status")
+    replay = Replay.in_halves(status, "reported_at")
+    alerts = StockoutAlerts(spark, f"{replay.folder}/alerts", alert_minutes)
+    for job in _runs(replay):
+        alerts.start(job, replay.stream(status.schema))
+    return alerts.read()
+
+
+STREAM_STOCKOUT_ALERTS_SQL = f"""
+WITH {sql.READINGS},
+states AS (
+    SELECT *, CASE WHEN bikes_available = 0 THEN 'empty' WHEN docks_available = 0 THEN 'full' END
+                  AS state,
+           row_number() OVER series AS place, lead(reported_at) OVER series AS following
+    FROM readings WINDOW series AS (PARTITION BY station_id ORDER BY reported_at)),
+runs AS (
+    SELECT *, place - row_number() OVER (PARTITION BY station_id, state ORDER BY place) AS run
+    FROM states WHERE state IS NOT NULL)
+SELECT station_id, began_at, state,
+       min(reported_at) FILTER (reported_at - INTERVAL 30 MINUTES >= began_at) AS alerted_at,
+       last(following ORDER BY place) AS cleared_at, count(*) AS readings
+FROM (SELECT *, min(reported_at) OVER (PARTITION BY station_id, state, run) AS began_at FROM runs)
+GROUP BY 1, 2, 3 HAVING alerted_at IS NOT NULL"""
+
+
 def stream_match_outcomes(spark: SparkSession, data_dir: str, wait_hours: int = 48) -> DataFrame:
     """Every logged prediction with the trip that was loaded for it in time, if there was one."""
     log, trips = read_tables(spark, data_dir, "ride_predictions", "bike_trips")
@@ -281,7 +336,7 @@ def stream_match_outcomes(spark: SparkSession, data_dir: str, wait_hours: int =
         if is_last:
             matcher.advance()
         matcher.start(job, made.stream(scorings.schema), loaded.stream(loads.schema))
-    return matcher.with_outcomes(log)
+    return matcher.with_outcomes(log, has_ended=True)
 
 
 STREAM_MATCH_OUTCOMES_SQL = """

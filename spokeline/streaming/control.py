@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeline.scratch import scratch_scope
+from spokeline.session import using_settings
 from spokeline.sources.files import Files
 
 DEFAULT_INTERVAL = "30 seconds"
 
-_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -34,10 +36,11 @@ class StreamingJob:
         self.interval = interval
         self.queries: list[StreamingQuery] = []
         self._files = Files(spark)
+        self._starting = threading.Lock()
         # On a mounted folder a rename is atomic by itself. Without Hadoop's native library, the
         # default way starts several processes for every checkpoint file.
-        if self._files.is_mounted(state_folder) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
-            spark.conf.set(_CHECKPOINT_MANAGER, _PLAIN_RENAMES)
+        is_plain = self._files.is_mounted(state_folder) and not spark.conf.get(_MANAGER, None)
+        self._settings = {_MANAGER: _PLAIN_RENAMES} if is_plain else {}
 
     def start(
         self, name: str, writer: DataStreamWriter, interval: str | None = None
@@ -45,9 +48,11 @@ class StreamingJob:
         """Start a query, or resume the one that ran under this name before."""
         writer = writer.option("checkpointLocation", self._checkpoint(name))
         if self.interval is None:
-            query = writer.trigger(availableNow=True).start()
+            writer = writer.trigger(availableNow=True)
         else:
-            query = writer.trigger(processingTime=interval or self.interval).start()
+            writer = writer.trigger(processingTime=interval or self.interval)
+        with self._starting, using_settings(self.spark, self._settings):
+            query = writer.start()
         self.queries.append(query)
         if self.interval is None:
             query.awaitTermination()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline import schemas
@@ -44,8 +44,12 @@ def start_first_seen(
     keys: Sequence[str],
     output: Table,
     preference: Sequence[str] = (),
+    passes: Column | bool = True,
 ) -> None:
-    """Append one row for each new key: of its first batch, the smallest by ``preference``."""
+    """Append one row for each new key: of its first batch, the smallest by ``preference``.
+
+    If that row fails the condition ``passes``, its key is only remembered.
+    """
     output.open()
     seen_before = (
         rows.withColumn("batch_time", F.current_timestamp())
@@ -60,7 +64,7 @@ def start_first_seen(
             batch.write.format("noop").mode("append").save()
             return
         winners = first_per_key(batch, keys, ascending("was_seen", *preference))
-        count = output.append(winners.where("was_seen IS NULL"), batch_id)
+        count = output.append(winners.where(F.isnull("was_seen") & passes), batch_id)
         log.info("%s passed on %d new rows", name, count)
 
     contenders = rows.unionByName(seen_before, allowMissingColumns=True)

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeline import schemas
 from spokeline.functions.measures import row_count
 from spokeline.functions.times import parse_year_first_time
-from spokeline.jobs.maintenance import merge_totals
 from spokeline.operators.cleaning import clean_trips
 from spokeline.operators.frames import with_columns_once
 from spokeline.operators.stations import flow_counts, sliding_departures, station_events
 from spokeline.schemas import BIGINT, TEXT, TIMESTAMP
-from spokeline.sources.parquet_table import ParquetTable, by_month
+from spokeline.sources.layers import SummedTable
+from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.deduplication import start_first_seen
 from spokeline.streaming.event_time import from_event_time, to_event_time
@@ -37,29 +37,26 @@ _DISTINCT_TRIPS = schemas.struct(
 )
 
 
-def demand_table(spark: SparkSession, path: str) -> ParquetTable:
+def demand_table(spark: SparkSession, path: str) -> SummedTable:
     """The table of departures per station and sliding window."""
-    return ParquetTable(spark, path, STATION_DEMAND, by_month("window_start"))
+    return SummedTable(spark, path, STATION_DEMAND, ["start_station_id", *WINDOW.names])
 
 
 def start_station_demand(
     job: StreamingJob,
     raw: DataFrame,
-    demand: ParquetTable,
+    demand: SummedTable,
     length: str = "60 minutes",
     step: str = "15 minutes",
 ) -> None:
     """Keep each station's departures per sliding window current, however late trips come.
 
     No window ever closes, so the counts live in the table and not in stream state. Each batch is
-    added to the months that it touches, exactly once.
+    added to it exactly once.
     """
-    demand.open()
-    keys = ["start_station_id", *WINDOW.names]
-    sums = [f"sum({name}) AS {name}" for name in ("departures", "member_trips")]
 
     def add(batch: DataFrame, batch_id: str) -> None:
-        merge_totals(demand, sliding_departures(batch, length, step), keys, sums, batch_id)
+        demand.add(sliding_departures(batch, length, step), batch_id)
 
     starts = clean_trips(raw).select("start_station_id", "started_at", "member_casual")
     job.for_each_batch("station_demand", starts, add)

@@ -10,11 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CALENDAR_CYCLE = "INTERVAL 146097 DAYS"
+# Early enough for a cycle, a wait and a lateness to fit in before timestamps end, in 294247.
+_LAST_TIME = "TIMESTAMP '+290000-01-01'"
+
+
+def end_of_time() -> Column:
+    """The latest time that a watermark can be moved to."""
+    return F.expr(_LAST_TIME)
 
 
 def to_event_time(time: Column) -> Column:
-    """A real time as a watermark should see it."""
-    return time + F.expr(_CALENDAR_CYCLE)
+    """A real time as a watermark should see it. All beyond :func:`end_of_time` count as that."""
+    return F.when(time > end_of_time(), end_of_time()).otherwise(time) + F.expr(_CALENDAR_CYCLE)
 
 
 def from_event_time(event_time: Column) -> Column:

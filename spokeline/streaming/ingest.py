@@ -1,8 +1,8 @@
 """Loading trip files continuously as they land.
 
-Whether a ride is new is looked up in the warehouse itself. So the table may already hold rides,
-and neither a replayed batch nor a lost checkpoint can add one twice. The price is a scan of the
-stored ids for each batch, so a large warehouse calls for a long interval between batches.
+One query parses and cleans the files into a log in the job's state folder. A second follows that
+log, looks each ride up in keyed state, and appends the new ones. So a batch costs what its own rows
+cost. The warehouse is read only once, when a job starts without state, to note the rides it holds.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from spokeline import schemas
 from spokeline.operators.cleaning import clean_trips, is_too_long
 from spokeline.operators.csv_records import parse_trip_files
 from spokeline.operators.duplicates import PREFERENCE
-from spokeline.operators.frames import ascending, first_per_key
 from spokeline.parallel import side_by_side
-from spokeline.scratch import materialize
 from spokeline.sources.landing import read_csv_text
 from spokeline.sources.parquet_table import ParquetTable, by_month
 from spokeline.sources.quarantine import Quarantine
 from spokeline.sources.table import Table
 from spokeline.streaming.control import StreamingJob
+from spokeline.streaming.deduplication import start_first_seen
 
 log = logging.getLogger(__name__)
 
+_CANDIDATES = schemas.struct(schemas.CLEANED_TRIPS, is_stored=schemas.BOOLEAN)
+_STORED_RIDES = "stored-rides"
+
 
 def streamed_warehouse(spark: SparkSession, path: str) -> ParquetTable:
     """The table of cleaned trips that continuous loading fills."""
@@ -38,26 +40,25 @@ def start_continuous_load(
     job: StreamingJob, arrivals: DataFrame, warehouse: Table, quarantine: Quarantine
 ) -> None:
     """Parse, clean and load the CSV files that ``arrivals`` announces; quarantine all else."""
-    warehouse.open()
-
-    def append_new(trips: DataFrame) -> int:
-        first_versions = first_per_key(trips, ["ride_id"], ascending("source_file", *PREFERENCE))
-        rides = materialize(first_versions, "batch")
-        # Narrowed first, so that the stored ids are not shuffled if the batch can be broadcast.
-        stored = warehouse.read().join(rides, "ride_id", "left_semi")
-        return warehouse.append(rides.join(stored, "ride_id", "left_anti"))
+    candidates = ParquetTable(job.spark, f"{job.state_folder}/candidates", _CANDIDATES).open()
+    if not candidates.has_applied(_STORED_RIDES):
+        stored = warehouse.open().read().selectExpr("ride_id", "true AS is_stored")
+        candidates.append(stored, _STORED_RIDES)
 
-    def load(batch: DataFrame, _batch_id: str) -> None:
+    def load(batch: DataFrame, batch_id: str) -> None:
         uris, names = batch.agg(F.collect_set("uri"), F.collect_set("source_file")).first()
         parsed = parse_trip_files(read_csv_text(job.spark, [unquote(uri) for uri in uris]))
         cleaned = clean_trips(parsed.trips)
-        loaded, *_ = side_by_side(
+        usable, *_ = side_by_side(
             job.spark,
-            lambda: append_new(cleaned.where(~is_too_long())),
+            lambda: candidates.append(cleaned.where(~is_too_long()), batch_id),
             lambda: quarantine.keep_unreadable(parsed, names),
             lambda: quarantine.keep_rejected(parsed.trips, names),
             lambda: quarantine.keep_too_long(cleaned, names),
         )
-        log.info("Loaded %d rides from %s", loaded, ", ".join(sorted(names)))
+        log.info("Found %d usable trips in %s", usable, ", ".join(sorted(names)))
 
     job.for_each_batch("load", arrivals, load)
+    preference = ["is_stored", "source_file", *PREFERENCE]
+    is_new = F.isnull("is_stored")
+    start_first_seen(job, "new_rides", candidates.stream(), ["ride_id"], warehouse, preference, is_new)

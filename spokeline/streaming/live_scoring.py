@@ -32,6 +32,7 @@ METRICS_VIEW = "prediction_metrics"
 VIEWS = {STATION_VIEW: station_totals, METRICS_VIEW: window_metrics}
 
 CONSOLE_INTERVAL = "10 seconds"
+_ALL_ROWS = 2**31 - 1
 
 
 def predictions_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -59,7 +60,8 @@ def start_live_scoring(
 
     Files are parsed and scored by one query. The views, the console feed (if it is given an
     interval) and a database table all follow the Parquet that this query writes. So they agree
-    with each other, and each reads only the columns that it needs.
+    with each other, and each reads only the columns that it needs. The console feed brings each
+    whole batch to this process and prints all its rows, so it is for small streams.
     """
     if isinstance(predictions, ParquetTable):
         scored_log = predictions.open()
@@ -83,7 +85,7 @@ def start_live_scoring(
     publish = publish_in_memory if views_in_memory else publish_view
     side_by_side(job.spark, *(partial(publish, job, name, VIEWS[name](live)) for name in views))
     if console_interval:
-        feed = live.writeStream.format("console").option("truncate", False)
+        feed = live.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
         job.start("console", feed, console_interval)
 
 

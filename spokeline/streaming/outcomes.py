@@ -13,9 +13,7 @@ from spokeline.schemas import BOOLEAN, DOUBLE, TEXT, TIMESTAMP
 from spokeline.session import STATE_ON_DISK, using_settings
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.streaming.control import StreamingJob
-from spokeline.streaming.event_time import from_event_time, to_event_time
-
-END_OF_TIME = datetime(9000, 1, 1)
+from spokeline.streaming.event_time import end_of_time, from_event_time, to_event_time
 
 _SCORING = ["ride_id", "processing_timestamp"]
 # A tick's key is stored and not added as a constant. From a batch of ticks alone, Catalyst would
@@ -75,20 +73,24 @@ class OutcomeMatcher:
         with using_settings(self.spark, STATE_ON_DISK):
             job.start("outcomes", writer)
 
-    def advance(self, time: datetime = END_OF_TIME) -> None:
+    def advance(self, time: datetime | None = None) -> None:
         """Declare that both streams have reached ``time``; by default, that they have ended.
 
         An idle stream does not move its watermark, so without this the last predictions wait on.
         """
-        tick = {"key": F.lit(""), "time": time_literal(time)}
+        tick = {"key": F.lit(""), "time": time_literal(time) if time else end_of_time()}
         self._ticks.append(self.spark.range(1, numPartitions=1).withColumns(tick))
 
-    def with_outcomes(self, log: DataFrame) -> DataFrame:
-        """Each row of the prediction log whose wait is over, with its outcome and its error."""
+    def with_outcomes(self, log: DataFrame, has_ended: bool = False) -> DataFrame:
+        """Each row of the prediction log whose wait is over, with its outcome and its error.
+
+        Once the streams have ended, every wait is over, and what has no match is unmatched.
+        """
         outcomes = self.spark.read.schema(_OUTCOMES).parquet(self._output)
         error = F.abs(F.col("predicted_duration") - F.col("actual_duration"))
-        settled = log.select(*_SCORING, "predicted_duration").join(outcomes, _SCORING)
-        return settled.withColumn("absolute_error", error)
+        made = log.select(*_SCORING, "predicted_duration").dropna(subset=_SCORING)
+        settled = made.join(outcomes, _SCORING, "left" if has_ended else "inner")
+        return settled.fillna({"matched": False}).withColumn("absolute_error", error)
 
     def _timed(self, rows: DataFrame, time: str, event_time: str, *values: str) -> DataFrame:
         """The stream's rows together with the ticks, under one watermark.

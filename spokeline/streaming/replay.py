@@ -80,6 +80,15 @@ class Replay:
         timed.write.options(**PARQUET_OPTIONS).partitionBy("quarter").parquet(replay._waiting)
         return replay
 
+    @classmethod
+    def in_halves(cls, rows: DataFrame, time: str) -> Replay:
+        """The rows that have a ``time`` as Parquet, in an earlier and a later delivery."""
+        replay = cls(rows.sparkSession)
+        is_later = F.col(time) > rows.agg(F.percentile_approx(time, 0.5)).scalar()
+        timed = rows.dropna(subset=time).withColumn("half", is_later.cast("int"))
+        timed.write.options(**PARQUET_OPTIONS).partitionBy("half").parquet(replay._waiting)
+        return replay
+
     def stream(self, schema: StructType) -> DataFrame:
         """The rows of Parquet deliveries, as they land."""
         return ParquetTable(self.spark, self.landing, schema).stream()

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections import deque
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeline.operators.frames import empty_frame
-from spokeline.sources.files import Files, OwnFolder, literal_path
+from spokeline.sources.layers import LayeredTable
 from spokeline.streaming.control import StreamingJob
 
-# A run keeps this many editions of a view, so that a reader has two batches of time to finish.
-_EDITIONS = 3
-
 
 def publish_view(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQuery:
     """Keep the complete result of a streaming aggregate behind the temporary view ``name``.
@@ -21,34 +15,20 @@ def publish_view(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQu
     The rows are kept in the job's state folder. So no process has to hold them in memory, and a
     restarted job shows them again before any new data has come.
     """
-    files, schema = Files(job.spark), totals.schema
-    folder = f"{job.state_folder}/views/{name}"
-    editions: deque[OwnFolder] = deque()
-
-    def show(path: str) -> None:
-        job.spark.read.schema(schema).parquet(literal_path(path)).createOrReplaceTempView(name)
-
-    def write_edition(rows: DataFrame, batch: int) -> None:
-        edition = OwnFolder(files, folder, f"{batch:012d}-")
-        rows.write.mode("append").parquet(edition.path)
-        files.write_text(f"{edition.path}/_complete", "")
-        show(edition.path)
-        editions.append(edition)
-        if len(editions) > _EDITIONS:
-            editions.popleft().remove()
-
-    newest_first = (f"{folder}/{entry.name}" for entry in reversed(files.list(folder)))
-    if last := next((path for path in newest_first if files.exists(f"{path}/_complete")), None):
-        show(last)
-    else:
-        empty_frame(job.spark, schema).createOrReplaceTempView(name)
+    table = LayeredTable(job.spark, f"{job.state_folder}/views/{name}", totals.schema)
+
+    def write_edition(rows: DataFrame, _batch: int) -> None:
+        table.replace(rows)
+        table.read().createOrReplaceTempView(name)
+
+    table.read().createOrReplaceTempView(name)
     return job.start(name, totals.writeStream.outputMode("complete").foreachBatch(write_edition))
 
 
 def publish_in_memory(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQuery:
     """Like :func:`publish_view` without the files, for small results in an interactive session.
 
-    After a restart this view stays empty until the next batch.
+    The whole result is held in this process. After a restart the view stays empty until the next batch.
     """
     writer = totals.writeStream.outputMode("complete").format("memory").queryName(name)
     return job.start(name, writer)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from spokeline import schemas
 from spokeline.cli import COMMANDS, main
-from spokeline.cli.arguments import table_at, warehouse_at
+from spokeline.cli.arguments import predictions_at, table_at, warehouse_at
 from spokeline.plans import find_plans
 from spokeline.sources.database import Database
 from spokeline.sources.dataset import table_path
 from spokeline.sources.parquet_table import publish
-from tests.rows import frame, raw_trip, ride, values, write_csv
+from tests.rows import frame, raw_trip, ride, status_report, values, write_csv
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -115,6 +117,42 @@ def test_trained_model_scores_from_one_database_table_into_another(spark, tmp_pa
     assert values(scores, "predicted_duration") == pytest.approx([10.0] * 20)
 
 
+@pytest.mark.usefixtures("database")
+@pytest.mark.parametrize("order", [1, -1], ids=["batch first", "live first"])
+def test_batch_and_live_scoring_share_a_database_table(spark, tmp_path, inbox, empty_data, order):
+    model = table_path(empty_data, "duration_model")
+    publish(frame(spark, schemas.PROCESSED_RIDES, [ride("batch")]), str(tmp_path / "features"))
+    write_csv(inbox / "a.csv", [raw_trip("live")])
+    commands = [
+        ("score", tmp_path / "features", model, "db:scores"),
+        ("score-live", inbox, model, "db:scores", tmp_path / "state", "--once"),
+    ]
+    assert [run(*command) for command in commands[::order]] == [0, 0]
+    scores = predictions_at(spark, "db:scores").read()
+    assert values(scores, "ride_id", "member_casual") == [("batch", None), ("live", "member")]
+    assert values(scores.dropna(subset="prediction_timestamp"), "ride_id") == ["live"]
+
+
+def test_spreadsheet_export_is_cleaned_only_with_both_options(tmp_path, inbox, read):
+    write_csv(inbox / "a.csv", [raw_trip(started_at="2024/07/01 7:00", end_station_name="a\nb")])
+    options = ("--multi-line", "--time-formats", "d.m.Y", "Y/m/d H:M")
+    for chosen, minutes in ((options[:1], []), (options[1:], []), (options, [70])):
+        assert run("clean", inbox, tmp_path / "cleaned", *chosen) == 0
+        assert values(read(tmp_path / "cleaned"), "trip_duration_minutes") == minutes
+
+
+def test_dashboard_and_alerts(tmp_path, inbox, empty_data, read, spark, capsys):
+    write_csv(inbox / "a.csv", [raw_trip("a")])
+    tables = tmp_path / "trips", table_path(empty_data, "duration_model"), tmp_path / "scores"
+    assert run("dashboard", inbox, *tables, tmp_path / "out") == 0
+    assert values(read(tmp_path / "out" / "dashboard"), "new_trips", "newly_scored") == [(1, 1)]
+
+    reports = [status_report(hour, datetime(2024, 7, 1, hour), bikes=0) for hour in (8, 9)]
+    publish(frame(spark, schemas.STATION_STATUS, reports), str(tmp_path / "status"))
+    assert run("alert-live", *(tmp_path / it for it in ("status", "alerts", "state")), "--once") == 0
+    assert "|empty|2024-07-01 09:00:00|NULL" in capsys.readouterr().out
+
+
 def test_model_is_tuned_challenged_and_adopted(spark, tmp_path):
     rides = [ride(f"r{n}", distance=n / 10, ride_duration=n / 2) for n in range(1, 100)]
     features, models = tmp_path / "features", tmp_path / "models"

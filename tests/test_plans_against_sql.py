@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
+from datetime import date
 from functools import partial
 
 import pytest
 
 from spokeline.parallel import side_by_side
-from spokeline.plans import find_plans, stations, streams, warehouse
+from spokeline.plans import find_plans, ridership, stations, streams, warehouse
 from spokeline.sources.dataset import read_table
 from tests.comparison import assert_same, run_sql
 from tests.rows import values
@@ -60,3 +61,13 @@ def test_station_view_equals_its_sql_and_has_update_times(spark, data_dir):
     view = streams.stream_station_predictions(spark, data_dir)
     assert_same(view.drop("last_update"), run_sql(streams.STATION_TOTALS_SQL, data_dir))
     assert None not in values(view, "last_update")
+
+
+def test_shared_predictions_equal_their_sql(spark, data_dir):
+    table = streams.score_into_shared_table(spark, data_dir).drop("processing_timestamp")
+    assert_same(table, run_sql(streams.SHARED_PREDICTIONS_SQL, data_dir))
+
+
+def test_daily_peaks_equal_their_sql_up_to_a_horizon(spark, data_dir):
+    peaks = ridership.peak_concurrent_rides(spark, data_dir, horizon=date(2099, 12, 31))
+    assert_same(peaks, run_sql(ridership.DAILY_PEAKS_THROUGH_2099_SQL, data_dir))

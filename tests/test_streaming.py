@@ -26,7 +26,17 @@ from spokeline.streaming.live_scoring import METRICS_VIEW, STATION_VIEW
 from spokeline.streaming.outcomes import OutcomeMatcher
 from spokeline.streaming.views import publish_view
 from tests.comparison import assert_same, run_sql
-from tests.rows import data_files, frame, raw_trip, small_forest, stored_trip, values, write_csv
+from tests.faults import stop_at_call
+from tests.rows import (
+    data_files,
+    frame,
+    raw_trip,
+    small_forest,
+    stored_trip,
+    values,
+    write_csv,
+    write_dataset,
+)
 
 NOON = datetime(2024, 7, 1, 12)
 
@@ -212,6 +222,39 @@ def test_continuous_load_accounts_for_every_line_once_and_releases_its_scratch(
     assert data_files(scratch) == scratch_before
 
 
+def test_continuous_load_reads_the_warehouse_once_and_still_knows_its_rides(
+    spark, tmp_path, inbox, once, quarantine
+):
+    warehouse = ingest.streamed_warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.append(frame(spark, warehouse.schema, [stored_trip(1), stored_trip(2)]))
+    arrivals = stream_arrivals(spark, str(inbox))
+    write_csv(inbox / "a.csv", [raw_trip("r1"), raw_trip("r3")])
+    ingest.start_continuous_load(once(), arrivals, warehouse, quarantine)
+
+    write_csv(inbox / "b.csv", [raw_trip("r2"), raw_trip("r3"), raw_trip("r4")])
+    with stop_at_call(warehouse, "read"):
+        ingest.start_continuous_load(once(), arrivals, warehouse, quarantine)
+    assert values(warehouse.read(), "ride_id") == ["r1", "r2", "r3", "r4"]
+
+
+def test_console_feed_prints_every_row_and_the_session_is_left_as_it_was(
+    spark, inbox, once, trips, model, predictions
+):
+    settings = spark.conf.getAll
+    rides = [f"a ride with a very long id, number {number:02d}" for number in range(30)]
+    write_csv(inbox / "a.csv", map(raw_trip, rides))
+    java = spark._jvm
+    printed = java.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(java.scala, "Console$"), "MODULE$")
+    console.setOutDirect(java.java.io.PrintStream(printed))
+    try:
+        live_scoring.start_live_scoring(once(), trips, model, predictions, (), "1 second")
+    finally:
+        console.setOutDirect(java.System.out)
+    assert all(ride in printed.toString() for ride in rides)
+    assert spark.conf.getAll == settings
+
+
 def test_late_trip_corrects_past_windows_and_a_replay_counts_nothing_twice(
     spark, tmp_path, inbox, once, lose_last_commit, trips
 ):
@@ -296,3 +339,15 @@ def test_prediction_waits_for_its_trip_and_no_longer_than_allowed(spark, tmp_pat
 
     matcher.advance(NOON + timedelta(hours=50))
     assert settled()[2:] == [("r2", False, None)]
+
+
+def test_predictions_of_the_far_future_come_out_when_the_streams_end(spark, tmp_path):
+    last_day = datetime(9999, 12, 31)
+    times = {"r1": last_day, "r2": last_day, "r3": 2**63 - 2}
+    data_dir = write_dataset(
+        tmp_path,
+        ride_predictions=[{"ride_id": it, "processing_timestamp": times[it]} for it in times],
+        bike_trips=[stored_trip(1, created_at=last_day)],
+    )
+    outcomes = values(streams.stream_match_outcomes(spark, data_dir), "ride_id", "matched")
+    assert outcomes == [("r1", True), ("r2", False), ("r3", False)]
