@@ -238,9 +238,8 @@ def _shared_parts(sets: DataFrame, likeness: Likeness) -> DataFrame:
     size = F.size("shingles").cast("long").alias("size")
     held = sets.select("node", "group", size, F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    shared = broadcast_if_small(shared.where("is_shared").select("shingle"), "shared", row_bytes=32)
     return (
-        held.join(shared, "shingle", "left_semi")
+        held.join(shared.where("is_shared"), "shingle", "left_semi")
         .groupBy("node", "size")
         .agg(F.collect_list("shingle").alias("shingles"))
         .where(likeness.reached(F.size("shingles").cast("long"), F.col("size")))
