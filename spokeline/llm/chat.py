@@ -5,9 +5,9 @@ stand as placeholders such as ``<|image|>``, and texts are escaped so that they
 Roles are percent-encoded. Ordinary conversations come out as one segment. Very long ones are cut
 between turns, so that no row or task holds a whole one.
 
-Rows are ordered by turn, nulls last, and ties by role and content. Every row is a turn, so a repeated
-row is a repeated turn. Null content is empty, a null role is the empty role, and rows without an id
-form one conversation. Other columns are never read.
+Rows are ordered by turn, nulls last, and ties by role and content. Every row is a turn, so a
+repeated row is a repeated turn. Null content is empty, a null role is the empty role, and rows
+without an id form one conversation. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,15 +82,15 @@ def format_conversations(
 
 
 def read_turns(segments: DataFrame) -> DataFrame:
-    """Add what the formatted text says: ``turns`` of ``role`` and ``text``, and the ``loss_text``."""
+    """Add what the segments say: ``turns`` of ``role`` and ``text``, and the ``loss_text``."""
 
-    def parse(turn):
+    def parse(turn: Column) -> Column:
         role = F.substring_index(turn, "\n", 1)
         content = F.substring(turn, F.length(role) + 2, F.length(turn))
         content = F.left(content, F.length(content) - len(TURN_END))
         return F.struct(F.url_decode(role).alias("role"), unescape(content).alias("text"))
 
-    def masked(span):
+    def masked(span: Column) -> Column:
         return unescape(F.substring("text", span.start + 1, span.end - span.start))
 
     turns = F.array_remove(F.split("text", rf"\Q{TURN_START}\E"), "")

@@ -30,7 +30,8 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted segments back and give each conversation's sizes and two SHA-256 digests.
 
     One is of each turn's role and text, a line feed after each; the other is of the text under the
-    loss mask. A digest is sequential, so a conversation streams through one task, segment by segment.
+    loss mask. A digest is sequential, so a conversation streams through one task, segment by
+    segment.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGEST))
 

@@ -74,7 +74,7 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         """An image expands by the tiles that cover it."""
-        across, down = (_at_least_one(part[side] / self.tile_pixels) for side in ("width", "height"))
+        across, down = (_at_least_one(part[it] / self.tile_pixels) for it in ("width", "height"))
         return _placeholder("image", part, across * down * self.tokens_per_tile)
 
     def visit_audio(self, part: Column) -> Column:

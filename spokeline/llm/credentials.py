@@ -1,9 +1,9 @@
 """Finding secrets and linking the parts of credentials, in DataFrame functions only.
 
-A credential is made of parts: an identifier, a secret, the endpoint that they open. Some shapes give
-themselves away and are always reported. Others, such as a user name, a short password or a URL, are
-harmless alone. They are reported only if an interval join finds a complementary part close by and in
-the same scope. Blank lines and ``[section]`` headings separate scopes.
+A credential is made of parts: an identifier, a secret, the endpoint that they open. Some shapes
+give themselves away and are always reported. Others, such as a user name, a short password or a
+URL, are harmless alone. They are reported only if an interval join finds a complementary part close
+by and in the same scope. Blank lines and ``[section]`` headings separate scopes.
 
 Positions count code points from 0, and ends are exclusive. Every row is scanned by its own whole
 text, whether or not its id is null or repeated. A null or empty text has no findings. Other columns
@@ -87,9 +87,9 @@ def find_secrets(
 ) -> DataFrame:
     """For each row its ``doc_id`` and ``findings``, by start and then in the order of ``shapes``.
 
-    A finding has ``start``, ``end``, ``kind`` and ``is_weak``. A secret complements an identifier or
-    an endpoint, and the other way round, if at most ``reach`` characters lie between them. A weak
-    part that overlaps a strong one of its own role says nothing new and is left out.
+    A finding has ``start``, ``end``, ``kind`` and ``is_weak``. A secret complements an identifier
+    or an endpoint, and they a secret, if at most ``reach`` characters lie between them. A
+    weak part that overlaps a strong one of its own role says nothing new and is left out.
     """
     if reach < 1:
         raise ValueError("The reach must be at least one character.")
@@ -170,11 +170,12 @@ def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
     gap = F.greatest("start", "other.start") - F.least("end", "other.end")
     one_is_secret = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
     restates = (gap < 0) & ~F.col("other.is_weak") & (F.col("role") == F.col("other.role"))
+    linked = F.bool_or(one_is_secret & gap.between(0, reach)) & ~F.bool_or(restates)
     return (
         in_cells(parts.where("is_weak"), 0)
         .join(others, ["key", "scope", "cell"])
         .groupBy(*parts.columns)
-        .agg((F.bool_or(one_is_secret & gap.between(0, reach)) & ~F.bool_or(restates)).alias("linked"))
+        .agg(linked.alias("linked"))
         .where("linked")
         .drop("linked")
     )

@@ -1,4 +1,4 @@
-"""Re-Pair compression of one shard of token ids (Larsson and Moffat, 2000), in vectorised passes."""
+"""Re-Pair compression of a shard's token ids (Larsson and Moffat, 2000), in vectorised passes."""
 
 from __future__ import annotations
 
@@ -103,7 +103,8 @@ def _replace_pairs(
     turns = np.full(len(ranks) + 2, 2 * limit, ranks.dtype)
     turns[1:-1] = 2 * ranks
     turns[::2] += 1
-    places = np.flatnonzero((turns[1:-1] < turns[:-2]) & (turns[1:-1] < turns[2:]) & (ranks < limit))
+    wins = (turns[1:-1] < turns[:-2]) & (turns[1:-1] < turns[2:])
+    places = np.flatnonzero(wins & (ranks < limit))
     ranks = ranks[places]
 
     pays = np.bincount(ranks, minlength=limit) >= _MIN_USES
@@ -124,7 +125,8 @@ def _frequency_ranks(sequence: np.ndarray, limit: int) -> np.ndarray:
     bits = 8 * sequence.itemsize
     keys = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << bits | sequence[1:]
     ordered = np.sort(keys)
-    surplus = ordered[_MIN_USES - 1 :].compress(ordered[_MIN_USES - 1 :] == ordered[: 1 - _MIN_USES])
+    shifted = ordered[_MIN_USES - 1 :]
+    surplus = shifted.compress(shifted == ordered[: len(shifted)])
     firsts = run_starts(surplus)
     counts = np.diff(firsts, append=len(surplus))
     best = surplus[firsts[np.argsort(-counts, kind="stable")[:limit]]]

@@ -1,8 +1,9 @@
 """A small labelled table of invented pages, from which the default block classifier learns.
 
-The layouts range from semantic markup to bare tables, on which only the words and links of the blocks
-tell the article apart. Their gaps are filled with seeded stretches of filler of all lengths, so that
-no accident of wording separates the classes. Pages labelled from your own crawl will do better.
+The layouts range from semantic markup to bare tables, on which only the words and links of the
+blocks tell the article apart. Their gaps are filled with seeded stretches of filler of all lengths,
+so that no accident of wording separates the classes. Pages labelled from your own crawl will do
+better.
 """
 
 from __future__ import annotations

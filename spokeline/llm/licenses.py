@@ -49,10 +49,12 @@ def find_licenses(
     )
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    rows = [(index, it.label, it.text, float(it.min_similarity)) for index, it in enumerate(templates)]
+def _template_table(
+    spark: SparkSession, templates: Sequence[Template], gram_words: int
+) -> DataFrame:
+    rows = [(n, it.label, it.text, float(it.min_similarity)) for n, it in enumerate(templates)]
     table = spark.createDataFrame(rows, "template int, label string, text string, needed double")
-    table = materialize(table.withColumn("words", text.plain_words("text")).coalesce(1), "templates")
+    table = materialize(table.withColumn("words", text.plain_words("text")), "templates")
     if short := table.where(F.size("words") < gram_words).first():
         raise ValueError(f"The template {short.text!r} has fewer than {gram_words} words.")
     return table
@@ -64,7 +66,8 @@ def _rolling_grams(texts: DataFrame, owner: str, gram_words: int) -> DataFrame:
     return (
         with_columns_once(texts, {"words": text.plain_words("text")})
         .select(owner, "words", F.explode(text.window_starts("words", gram_words)).alias("at"))
-        .select(owner, "at", F.xxhash64(*words).alias("hash"), F.concat_ws(" ", *words).alias("gram"))
+        .withColumns({"hash": F.xxhash64(*words), "gram": F.concat_ws(" ", *words)})
+        .drop("words")
     )
 
 

@@ -1,12 +1,12 @@
 """Extracting the main text of pages by classifying flat text blocks (Kohlschütter et al., 2010).
 
 A page is cut into blocks. A decision tree judges each by its own and its neighbours' word count and
-link density, and by what the markup says of it. The tree is applied as an expression over the page's
-array of blocks, so extraction needs no shuffle.
+link density, and by what the markup says of it. The tree is applied as an expression over the
+page's array of blocks, so extraction needs no shuffle.
 
-Every row is extracted from its own whole ``html``, repeated or not, and broken markup is read as far
-as it goes. A null or empty page, like one without an article, has the empty text. Other columns are
-passed on, except that one named ``text`` is replaced.
+Every row is extracted from its own whole ``html``, repeated or not, and broken markup is read as
+far as it goes. A null or empty page, like one without an article, has the empty text. Other columns
+are passed on, except that one named ``text`` is replaced.
 """
 
 from __future__ import annotations

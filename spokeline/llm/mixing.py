@@ -114,7 +114,8 @@ def _draw(documents: DataFrame, mixture: Mixture) -> DataFrame:
     sized = documents.select(_key(documents), "source", size)
     units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "sizes")
     units = units.withColumn("words", F.col("size") * F.col("rows"))
-    sources = materialize(units.groupBy("source").agg(F.sum("words").alias("source_size")), "sources")
+    sources = units.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = materialize(sources, "sources")
     targets = source_targets(sources, mixture).withColumnRenamed("source", "target_source")
 
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
@@ -126,4 +127,5 @@ def _draw(documents: DataFrame, mixture: Mixture) -> DataFrame:
     steps = 10**_COPY_DIGITS
     offset = (F.pmod(F.xxhash64("source", F.lit(mixture.seed)), F.lit(steps)) / steps).cast(_COPIES)
     entry = F.col("expected_before") % 1 + offset
-    return summed.withColumn("copies", (F.floor(entry + F.col("expected")) - F.floor(entry)).cast("int"))
+    crossed = F.floor(entry + F.col("expected")) - F.floor(entry)
+    return summed.withColumn("copies", crossed.cast("int"))

@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents: fast similarity sketches, banding and exact verification.
 
-Two documents are linked if the Jaccard index of their sets of word shingles reaches a threshold, and
-a group is all that links connect. The pairs of a bucket are never listed, and none is given up:
+Two documents are linked if the Jaccard index of their sets of word shingles reaches a threshold,
+and a group is all that links connect. The pairs of a bucket are never listed, and none is given up:
 
 1. Documents with equal sets become one node.
 2. Each node is compared with one central member of its buckets. That connects most of a group of
@@ -205,7 +205,8 @@ def _link_the_rest(
     are settled together, and a node travels once for all of them.
     """
     nodes = _follow(sets.select("node", F.col("node").alias("group")), components)
-    placed = members.join(materialize(nodes.join(nodes.groupBy("group").count(), "group"), "groups"), "node")
+    sized = materialize(nodes.join(nodes.groupBy("group").count(), "group"), "groups")
+    placed = members.join(sized, "node")
     hosts = (
         placed.groupBy("bucket")
         .agg(

@@ -1,9 +1,9 @@
 """Judging documents by how much they resemble trusted ones, in DataFrame functions only.
 
 Unigrams and bigrams of words and punctuation are hashed into a fixed number of buckets and counted
-over all trusted and all raw documents (as in Xie et al., 2023). A document's score is the mean, over
-its n-grams, of the log ratio of the two multinomials. Two plain rules come first: a document fails
-if it is too short or repeats itself too much.
+over all trusted and all raw documents (as in Xie et al., 2023). A document's score is the mean,
+over its n-grams, of the log ratio of the two multinomials. Two plain rules come first: a document
+fails if it is too short or repeats itself too much.
 
 The model has one number per bucket, whatever the size of the corpus, so judging is a projection
 without a shuffle. Every row is judged by its whole text alone: ids and other columns do not matter,
@@ -55,7 +55,7 @@ class QualityModel:
     weights: tuple[int, ...]
 
     def score(self, content: Column | str) -> Column:
-        """The mean log ratio of a text's n-grams in nats; above 0 it looks more trusted than raw."""
+        """The mean log ratio of a text's n-grams in nats; positive if it looks trusted."""
         # Catalyst folds this into one constant, where lit() would make an expression per weight.
         table = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
 
@@ -90,7 +90,7 @@ def fit_quality_model(
         .union(raw.select("text", F.lit(False)))
         .select("is_trusted", F.explode(_grams("text")).alias("gram"))
         .groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        .agg(F.expr("count_if(is_trusted) AS trusted"), F.expr("count_if(NOT is_trusted) AS raw"))
         .collect()
     )
     trusted_total = sum(row.trusted for row in counts) + prior * buckets
@@ -165,7 +165,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(*(F.get(ordered, at + step)["hash"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -1,11 +1,13 @@
 """Each operator as one function of ``(spark, data_dir)`` over a whole table of a dataset folder.
 
-The results are digests, one row per document or page, by which two runs can be compared.
+The results are digests, one row per document or page, by which two runs can be compared. Where
+SQL can state a whole result, a constant beside the query does, in DuckDB's dialect, for the tests.
 """
 
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS width,
+           unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, 1))]) AS phrase
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, width,
+           unnest([words[i + 1:i + width] FOR i IN range(len(words))]) AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM texts)),
+hits AS (
+    SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + width)) AS word
+    FROM places JOIN windows USING (width, phrase))
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY 1, 2"""
+
+
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids as they are read back from the compressed shards."""
     return store_tokens(read_corpus_table(spark, data_dir, "documents"))
@@ -119,6 +145,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(documents, near_duplicates.Likeness(0.85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id,
+           list_distinct([array_to_string(words[i + 1:i + 5], ' ')
+                          FOR i IN range(greatest(len(words) - 4, sign(len(words))))]) AS own
+    FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)),
+held AS MATERIALIZED (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS here, b.doc_id AS there
+    FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY 1, 2, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT doc_id, there FROM reach JOIN links ON here = other)
+SELECT doc_id, len(own) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sets JOIN reach USING (doc_id) GROUP BY 1, 2"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 3, 1, 2 in turn and share 150%."""
     plan = mixing.plan_mixture(read_corpus_table(spark, data_dir, "documents"), MIXTURE)

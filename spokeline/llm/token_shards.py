@@ -5,9 +5,9 @@ A token folder holds two Parquet tables. ``shards`` has a row for each run of do
 ``sequence``. ``index`` gives each shard's ``start`` in the whole stream of ids. Spark commits both,
 and the index last, so a lost task leaves no trace and an unfinished folder cannot be read.
 
-Documents lie in ascending order of id, nulls last and ties by a hash of the text. Each row is stored,
-so a repeated one is stored repeatedly. A null or empty text is the end id alone. A document is never
-cut, however long. Other columns are never read.
+Documents lie in ascending order of id, nulls last and ties by a hash of the text. Each row is
+stored, so a repeated one is stored repeatedly. A null or empty text is the end id alone. A document
+is never cut, however long. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -136,11 +136,12 @@ def _documents_of(shard: pa.StructScalar, wanted: list[int] | None) -> pa.Record
         doc_ids, starts, lengths = doc_ids.take(chosen), starts[chosen], lengths[chosen]
         ids = np.concatenate([grammar.extract(*span) for span in zip(starts, starts + lengths)])
     buffers = [None, pa.py_buffer(4 * offsets(lengths)), pa.py_buffer(ids.astype("<u4"))]
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "start": shard["start"].as_py() + starts,
             "n_tokens": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+            "ids": spelled.cast(pa.binary()),
         }
     )

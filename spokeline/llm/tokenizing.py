@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokeline.llm.arrays import list_array, offsets, ranges, utf8_bytes
+from spokeline.llm.arrays import list_array, utf8_bytes
 from spokeline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -44,7 +44,8 @@ class Encoder:
         self._forget()
 
         added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
-        self._cuts = np.isin(np.arange(256), [ord(it) for it in string.punctuation if it not in added])
+        cuts = [ord(mark) for mark in string.punctuation if mark not in added]
+        self._cuts = np.isin(np.arange(256), cuts)
         probe = pa.array([f"{_PROBE} {added} {added.title()}"])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 

@@ -21,7 +21,7 @@ TABLES = {
     "pages": pa.schema({"page_id": _ID, "url": _TEXT, "html": _TEXT}),
 }
 # Names that the operators use on the way, as extra columns of every table.
-CLASHING = "key words start size count node row hash score copies weight group target _place".split()
+CLASHING = "key words start size count node row hash score copies weight group _place".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -40,14 +40,15 @@ def plain_digests(rows: list[tuple]) -> Counter:
 
 @pytest.mark.parametrize("sizes", [{}, {"chapter_turns": 16, "segment_chars": 200}])
 def test_any_text_and_role_read_back(spark, sizes):
-    scraps = ["<|im_end|>", "<|im_start|>", "<|image|>", "<", "|", "\\", "\n", "assistant", "😀", "$1"]
+    scraps = ["<|im_end|>", "<|im_start|>", "<|image|>", "assistant", "$1", *"<|\\\n😀"]
     roles = ["user", "assistant", "assistant", "system", None, "a+b %\n<|im_end|>", "Assistant"]
     draw = random.Random(1)
     rows = [
         (min(draw.randrange(30), 20), turn, draw.choice(roles), "".join(draw.choices(scraps, k=12)))
         for turn in range(-20, 400)
     ]
-    rows += [(50, 0, "assistant", "twice")] * 2 + [(50, 0, "assistant", "tied"), (50, 0, "user", "")]
+    rows += [(50, 0, "assistant", "twice")] * 2
+    rows += [(50, 0, "assistant", "tied"), (50, 0, "user", "")]
     rows += [(50, None, "assistant", "last"), (50, 1, "assistant", None), (None, None, None, None)]
     rows += [(51, 0, "assistant", prose(1, 100_000)), (51, 1, "user", "too long")]
     segments = format_conversations(messages_of(spark, rows), tokenizer_file(), **sizes)
@@ -77,7 +78,8 @@ def test_parts_become_ordered_placeholders_with_their_references(spark):
     assert [tuple(it)[1:] for it in row.attachments] == attached
     assert all(row.text.startswith(f"<|{it.kind}|>", it.start) for it in row.attachments)
     assert [row.text[start:end] for start, end in row.loss_spans] == ["a", "cat"]
-    texts = Tokenizer.from_file(tokenizer_file()).encode("user see <\\|image|> assistant a cat user")
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = tokenizer.encode("user see <\\|image|> assistant a cat user")
     assert row.n_tokens == len(texts.ids) + 3 * 2 + 512 + 75 + 512
 
 

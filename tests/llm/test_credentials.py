@@ -15,7 +15,9 @@ from spokeline.llm.credentials import find_secrets
 from tests.llm.corpus import bag, numbered, odd_documents, table_of, write_corpus
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def strong_findings(text: str | None) -> tuple:

@@ -48,8 +48,9 @@ def test_edited_notice_is_one_match_and_a_jumbled_or_cut_one_is_none(spark):
     edited = [*words[:10], "very", "kindly", *words[10:25], *words[28:40], "alter", *words[41:]]
     jumbled = [word for at in reversed(range(0, len(words), 5)) for word in words[at : at + 5]]
     texts = [["see", "this", *edited, "end"], words + words, jumbled, words[:20]]
-    found = find_licenses(table_of(spark, numbered(map(" ".join, texts)))).orderBy("doc_id")
-    matches = [[(m.label, m.start, m.end, m.similarity) for m in r.matches] for r in found.collect()]
+    found = find_licenses(table_of(spark, numbered(map(" ".join, texts))))
+    rows = found.orderBy("doc_id").collect()
+    matches = [[(m.label, m.start, m.end, m.similarity) for m in r.matches] for r in rows]
     n = len(words)
     assert matches == [
         [("mit", 2, 2 + len(edited), (n - 4) / n)],

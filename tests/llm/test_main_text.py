@@ -33,10 +33,12 @@ LAYOUTS = [
     f'<ol class="comment-list"><li><article><p>{CHATTER}</article></ol>',
     f'<form id="page"><p>{CHATTER}</p><article>{ARTICLE}<div class="ad-slot">{CHATTER}</div>'
     f"<form><label>Your name <input></label><button>Send</button></form></article></form>",
-    f'<div class="content-sidebar-wrap"><main>{ARTICLE}</main><aside><article>{CHATTER}</aside></div>',
+    f'<div class="content-sidebar-wrap"><main>{ARTICLE}</main>'
+    f"<aside><article>{CHATTER}</aside></div>",
     f'<div class="x1">{MENU}</div><div class="x2">{ARTICLE}</div><div class="x3">{MENU}</div>',
     f'<div role="alert">{CHATTER}</div><div role="main">{ARTICLE}<p hidden>{CHATTER}</p></div>',
-    f'<script>document.write("</p>{CHATTER}")</script><!-- {CHATTER} --><style>p{{}}</style>{ARTICLE}',
+    f'<script>document.write("</p>{CHATTER}")</script><!-- {CHATTER} -->'
+    f"<style>p{{}}</style>{ARTICLE}",
 ]
 
 
@@ -94,7 +96,7 @@ def test_sample_pages_give_their_article_elements(spark, sample_data):
     assert bag(queries.page_main_text(spark, sample_data)) == expected
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<!", "[", "--", "&#", "p", "a ", "="]) | st.text()))
+@given(st.lists(st.sampled_from(["</", "<!", "--", "&#", "a ", *"<>[p="]) | st.text()))
 def test_any_markup_gives_trimmed_blocks(scraps):
     for block in split_blocks("".join(scraps)):
         assert block.text == " ".join(block.text.split()) != ""

@@ -29,7 +29,7 @@ def reshared_targets(sizes: dict, weights: dict, total: float) -> dict:
 
 def skewed_documents() -> list[tuple]:
     sources = ["hot"] * 6 + ["Z", "é", "b", "b", None, "c", "c", "c"]
-    rows = [(n, prose(n, 5 + n * 37 % 400), source) for n, source in zip(range(700), cycle(sources))]
+    rows = [(n, prose(n, 5 + n * 37 % 400), name) for n, name in zip(range(700), cycle(sources))]
     return rows + odd_documents() + [(-5, "", "wordless"), (-6, "two words", "tiny")]
 
 

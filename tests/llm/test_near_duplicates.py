@@ -1,4 +1,4 @@
-"""Near-duplicate groups equal those of comparing all pairs, and the sketches behave as they must."""
+"""Near-duplicate groups equal those of comparing all pairs, and the sketches are sound."""
 
 from __future__ import annotations
 

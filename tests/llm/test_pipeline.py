@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from spokeline.llm import queries
-from tests.comparison import plan_of
+from tests.comparison import assert_same, plan_of
 from tests.llm.corpus import bag, odd_documents, prose, table_of, write_corpus
 
 NATIVE = [
@@ -67,4 +68,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", NATIVE)
 def test_plan_has_no_python_and_no_join_without_keys(spark, sample_data, query):
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(query(spark, sample_data)))
+    plan = plan_of(query(spark, sample_data))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicate_groups])
+def test_query_equals_its_sql(spark, sample_data, query):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{sample_data}/{name}.parquet'")
+    expected = connection.sql(getattr(queries, f"{query.__name__.upper()}_SQL")).to_arrow_table()
+    assert_same(query(spark, sample_data), expected)

@@ -37,7 +37,8 @@ def both_encoders(request) -> tuple[tokenizing.Encoder, Tokenizer]:
 
 
 def stored_form(tokenizer: Tokenizer, text: str | None) -> bytes:
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+    ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+    return np.array([*ids, 1], "<u4").tobytes()
 
 
 @settings(deadline=None)
