@@ -1,8 +1,8 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the dataset folder, from which stages read ``labels`` and ``benchmark``. All but the last return
-rows of ``docs`` unchanged, with whatever columns it has; no rows in give no rows out.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the dataset folder, from which stages read ``labels`` and ``benchmark``. All but the
+last return rows of ``docs`` unchanged, with whatever columns it has; no rows in give no rows out.
 """
 
 from __future__ import annotations
