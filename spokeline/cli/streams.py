@@ -114,7 +114,7 @@ def alert_live(
     interval: str = DEFAULT_INTERVAL,
     once: bool = False,
 ) -> None:
-    """Raise and clear alerts on stations that stay empty or full; print the open ones at the end."""
+    """Raise and clear alerts on stations that stay empty or full; at the end, print open ones."""
     alerts = StockoutAlerts(spark, output, alert_minutes)
     with StreamingJob(spark, state, None if once else interval) as job:
         alerts.start(job, ParquetTable(spark, status, schemas.STATION_STATUS).stream())

@@ -70,7 +70,9 @@ class DashboardChain:
             files.write_text(note, str(last_id))
         return int(files.read_text(note))
 
-    def _load(self, raw: DataFrame, load_time: datetime, names: Collection[str] | None) -> DataFrame:
+    def _load(
+        self, raw: DataFrame, load_time: datetime, names: Collection[str] | None
+    ) -> DataFrame:
         outputs = CleanedFolder(raw.sparkSession, f"{self.folder}/cleaned")
         outputs.write(raw, names or (), self.quarantine)
         cleaned = outputs.read(names)

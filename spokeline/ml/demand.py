@@ -102,7 +102,7 @@ class DemandModel:
     def fit(cls, examples: DataFrame) -> DemandModel:
         """Learn from :meth:`DemandHistory.before`. Spark sums the normal equations in one pass."""
         factors = (*ESTIMATES, "(demand - baseline)")
-        sums = (f"zeroifnull(sum(weight * {one} * {other}))" for one in ESTIMATES for other in factors)
+        sums = (f"zeroifnull(sum(weight * {a} * {b}))" for a in ESTIMATES for b in factors)
         equations = np.reshape(examples.selectExpr(*sums).first(), (len(ESTIMATES), len(factors)))
         ridge = _PRIOR_STRENGTH * np.eye(len(ESTIMATES))
         weights = tuple(np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1]).tolist())
@@ -131,7 +131,8 @@ class DemandModel:
     def mean(self) -> Column:
         """The expected ordinary demand of a history row.
 
-        The shift is believed as far as the station's recent days scatter, so a steady one stays put.
+        The shift is believed as far as the station's recent days scatter, so a steady one stays
+        put.
         """
         shift = sum(weight * F.col(name) for weight, name in zip(self.weights, ESTIMATES))
         belief = F.least(F.try_divide(_WIDEST_SWING * F.col("scatter"), F.abs(shift)), F.lit(1.0))
@@ -186,7 +187,7 @@ def _estimates(daily: DataFrame, last_date: date) -> DataFrame:
     days = 7 * RECENT_WEEKS
     levels = {
         "baseline": F.col("recent") / days,
-        "scatter": F.sqrt(F.abs(days * F.col("recent_squares") - F.col("recent_demand") ** 2)) / days,
+        "scatter": F.expr(f"sqrt(abs({days} * recent_squares - pow(recent_demand, 2))) / {days}"),
         "shape": share_of_system_quarter("same_weekday"),
         "pace": share_of_system_quarter("recent") / RECENT_WEEKS,
     }

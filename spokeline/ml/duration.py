@@ -106,7 +106,7 @@ def training_examples(
 
 
 def fit_trees(examples: DataFrame, vector: str, size: ForestSize) -> RandomForestRegressionModel:
-    """Fit a forest on :func:`training_examples` that have their features in the column ``vector``."""
+    """Fit a forest on :func:`training_examples` whose features are in the column ``vector``."""
     regressor = RandomForestRegressor(
         featuresCol=vector,
         labelCol="ride_duration",

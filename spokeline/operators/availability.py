@@ -37,14 +37,14 @@ def daily_availability(
 
     ``occupancy`` is that mean over the registered capacity, or null without a positive one.
     """
-    bikes, capacity = F.col("bikes_available"), F.col("capacity")
+    bikes, docks, capacity = map(F.col, ("bikes_available", "docks_available", "capacity"))
     return (
         _held(status, hold_minutes)
         .groupBy(*_STATION_DAY)
         .agg(
             (F.sum(_micros()) / MICROS_PER_MINUTE).alias("known_minutes"),
             (F.sum(_micros(bikes == 0)) / MICROS_PER_MINUTE).alias("empty_minutes"),
-            (F.sum(_micros(F.col("docks_available") == 0)) / MICROS_PER_MINUTE).alias("full_minutes"),
+            (F.sum(_micros(docks == 0)) / MICROS_PER_MINUTE).alias("full_minutes"),
             (F.sum(bikes.cast("double") * _micros()) / F.sum(_micros())).alias("avg_bikes"),
         )
         .join(stations.select("station_id", "capacity"), "station_id", "left")
@@ -61,8 +61,8 @@ def lost_departures(
 ) -> DataFrame:
     """Per station, the departures that its empty time would have seen at the rate of stocked time.
 
-    Rates are taken per hour of day, for working days and weekends apart. A slot that was stocked for
-    less than ``min_stocked_minutes`` gives no rate, and so no estimate.
+    Rates are taken per hour of day, for working days and weekends apart. A slot that was stocked
+    for less than ``min_stocked_minutes`` gives no rate, and so no estimate.
     """
     bikes = F.col("bikes_available")
     hours = F.explode(F.expr(f"sequence(since DIV {_HOUR}, (until - 1) DIV {_HOUR})"))
@@ -142,16 +142,17 @@ def _day_and_time(time: str) -> list[Column]:
 
 
 def _held(status: DataFrame, hold_minutes: float) -> DataFrame:
-    """Each reading on each date on which it holds, ``since`` and ``until`` that day's microsecond."""
+    """Each reading on each date that it holds, ``since`` and ``until`` a microsecond of it."""
     hold = round(hold_minutes * MICROS_PER_MINUTE)
     if hold <= 0:
         raise ValueError("A reading must hold for some time.")
     counts = "bikes_available", "docks_available"
     following = F.lead("since").over(Window.partitionBy(*_STATION_DAY).orderBy("since"))
+    days_on = F.expr(f"sequence(0, int((since + {hold - 1}) DIV {_DAY}))")
     return (
         readings(status)
         .select("station_id", *_day_and_time("reported_at"), *counts)
-        .withColumn("days_on", F.expr(f"explode(sequence(0, int((since + {hold - 1}) DIV {_DAY})))"))
+        .withColumn("days_on", F.explode(days_on))
         .withColumn("status_date", F.date_add("status_date", "days_on"))
         .withColumn("since", F.col("since") - F.col("days_on") * _DAY)
         .withColumn("until", F.least(following, F.col("since") + hold, F.lit(_DAY)))

@@ -127,8 +127,9 @@ def fill_date_gaps(
     """Add the missing dates to series that have one row per key and date.
 
     Each series runs from its first date to ``until``, or else to its last date. On an added date
-    the columns in ``fillers`` take the values given there; ``at_most`` so many dates are added after
-    a row. A series is as long as the calendar, not as the data behind it, so a window can hold it.
+    the columns in ``fillers`` take the values given there; ``at_most`` so many dates are added
+    after a row. A series is as long as the calendar, not as the data behind it, so a window can
+    hold it.
     """
     following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
     last = F.coalesce(F.date_sub(following, 1), F.col(date) if until is None else until)

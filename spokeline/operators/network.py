@@ -40,7 +40,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # A link to itself that no bike takes keeps a station without arrivals in every step.
     links = materialize(rides.union(stations.selectExpr("station_id", "station_id", "0D")), "links")
 
-    shrinkage = damping**_STEPS_PER_WRITE
+    # Each step shrinks the error by the damping at least, so a small change proves a small error.
+    negligible = tolerance * (max(damping, 0.5) ** -_STEPS_PER_WRITE - 1) / 2
     state = stations.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
         moved = state.select("station_id", "visits")
@@ -57,8 +58,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         )
         compared = state.withColumnRenamed("visits", "earlier").join(moved, "station_id")
         state = materialize(totals.watch(compared), "flow-rank").drop("earlier")
-        error = totals.rows and 2 * totals["change"] / totals["visits"] * shrinkage / (1 - shrinkage)
-        if error <= tolerance:
+        if not totals.rows or totals["change"] <= negligible * totals["visits"]:
             score = F.col("visits") / totals["visits"]
             return state.select("station_id", "arrivals", score.alias("score"))
         state = state.withColumn("visits", F.col("visits") * (totals.rows / totals["leaving"]))

@@ -48,9 +48,10 @@ def build_processed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rides, scratch_folder(spark, "features"))
 
 
-_FEATURE_TABLE = f"""ride_id, start_station_id, end_station_id, hour(started_at)::INT AS hour_of_day,
-    dayofweek(started_at)::INT + 1 AS day_of_week, month(started_at)::INT AS month,
-    {sql.DISTANCE} AS distance, trip_duration_minutes AS ride_duration"""
+_FEATURE_TABLE = f"""ride_id, start_station_id, end_station_id,
+    hour(started_at)::INT AS hour_of_day, dayofweek(started_at)::INT + 1 AS day_of_week,
+    month(started_at)::INT AS month, {sql.DISTANCE} AS distance,
+    trip_duration_minutes AS ride_duration"""
 
 BUILD_PROCESSED_RIDES_SQL = f"SELECT {_FEATURE_TABLE} FROM bike_trips"
 

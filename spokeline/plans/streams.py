@@ -295,7 +295,7 @@ FROM moves LEFT JOIN bike_stations USING (station_id) GROUP BY 1, 2, 3"""
 def stream_stockout_alerts(
     spark: SparkSession, data_dir: str, alert_minutes: float = ALERT_MINUTES
 ) -> DataFrame:
-    """The alerts on stations that stayed empty or full, after following their reports to the end."""
+    """The alerts on stations that stayed empty or full, after following all their reports."""
     status = read_table(spark, data_dir, "station_status")
     replay = Replay.in_halves(status, "reported_at")
     alerts = StockoutAlerts(spark, f"{replay.folder}/alerts", alert_minutes)

@@ -133,7 +133,7 @@ def delivery_of(uri: Column) -> Column:
 
 
 def read_csv_text(spark: SparkSession, paths: Collection[str], multi_line: bool = False) -> CsvText:
-    """Read files as unparsed records. Unless one may span lines, large files are split over tasks."""
+    """Read files as unparsed records. Without ``multi_line``, large files are split over tasks."""
     if not paths:
         nothing = empty_frame(spark, schemas.struct(source_file=TEXT, part=TEXT, line_text=TEXT))
         return CsvText(nothing, nothing.drop("source_file"))

@@ -88,7 +88,9 @@ class SummedTable(LayeredTable):
     there are logarithmically many, and a row is rewritten logarithmically often.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+    ) -> None:
         super().__init__(spark, path, schema)
         self.keys = keys
 

@@ -115,7 +115,7 @@ class ParquetTable:
         """
         first, last = (start or date.min).isoformat()[:7], (end or date.max).isoformat()[:7]
         # A month before the year 0 or after 9999 begins with a sign, and does not sort as text.
-        months = [month for month in self.partitions() if first <= month <= last or month[0] in "+-"]
+        months = [it for it in self.partitions() if first <= it <= last or it[0] in "+-"]
         return self.read(months).where(is_between(self.partitioning.time_column, start, end))
 
     def partitions(self) -> list[str]:

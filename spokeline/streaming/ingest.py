@@ -60,5 +60,5 @@ def start_continuous_load(
 
     job.for_each_batch("load", arrivals, load)
     preference = ["is_stored", "source_file", *PREFERENCE]
-    is_new = F.isnull("is_stored")
-    start_first_seen(job, "new_rides", candidates.stream(), ["ride_id"], warehouse, preference, is_new)
+    rides, is_new = candidates.stream(), F.isnull("is_stored")
+    start_first_seen(job, "new_rides", rides, ["ride_id"], warehouse, preference, is_new)

@@ -1,8 +1,8 @@
 """Live alerts on stations that stay empty or full.
 
-Each batch of reports is cut into episodes by the batch operator, together with a few rows per station
-that stand for its unfinished past. So a batch costs what its own rows and the stations cost, and a
-station that sends most of the reports is still spread over the tasks.
+Each batch of reports is cut into episodes by the batch operator, together with a few rows per
+station that stand for its unfinished past. So a batch costs what its own rows and the stations
+cost, and a station that sends most of the reports is still spread over the tasks.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ class StockoutAlerts:
     """The alerts in a folder. One is raised when a station has been empty or full for so long.
 
     Each station must report in order of time; an earlier report is counted in the log and ignored.
-    Its latest reading can still be replaced by a later-sent one of the same instant, so an episode is
-    only filed for good when two readings follow it.
+    Its latest reading can still be replaced by a later-sent one of the same instant, so an episode
+    is only filed for good when two readings follow it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: float = ALERT_MINUTES) -> None:

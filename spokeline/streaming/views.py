@@ -28,7 +28,8 @@ def publish_view(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQu
 def publish_in_memory(job: StreamingJob, name: str, totals: DataFrame) -> StreamingQuery:
     """Like :func:`publish_view` without the files, for small results in an interactive session.
 
-    The whole result is held in this process. After a restart the view stays empty until the next batch.
+    The whole result is held in this process. After a restart the view stays empty until the next
+    batch.
     """
     writer = totals.writeStream.outputMode("complete").format("memory").queryName(name)
     return job.start(name, writer)

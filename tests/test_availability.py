@@ -62,7 +62,7 @@ def test_reading_holds_until_the_next_or_two_hours_and_across_midnight(spark):
 
 def test_empty_time_loses_departures_at_the_rate_of_the_same_hour(spark):
     day = 24 * 60
-    reports = status(spark, status_report(1, at(0), bikes=3), status_report(2, at(day + 30), bikes=0))
+    reports = status(spark, status_report(1, at(0), 3), status_report(2, at(day + 30), 0))
     starts = [at(-1), at(0), at(10), at(59), at(120), at(day + 40)]
     trips = frame(spark, schemas.BIKE_TRIPS, [stored_trip(0, start) for start in starts])
     assert tuple(lost_departures(reports, trips).first()) == ("A", 120, 120, 3, 1.5)
@@ -76,7 +76,8 @@ def test_alert_is_published_while_open_and_follows_corrections(follow, caplog):
     assert after(status_report(1, at(0), 0), status_report(2, at(29), 0)) == []
     assert after(status_report(3, at(30), 0)) == [(at(0), at(30), None, 3)]
     assert after(status_report(4, at(50), 2)) == [(at(0), at(30), at(50), 3)]
-    assert after(status_report(5, at(50), 0), status_report(6, at(0), 7)) == [(at(0), at(30), None, 4)]
+    correction, too_late = status_report(5, at(50), 0), status_report(6, at(0), 7)
+    assert after(correction, too_late) == [(at(0), at(30), None, 4)]
     assert "Ignored 1 readings" in caplog.text
 
     with pytest.raises(StreamingQueryException), stop_at_call(LayeredTable, "replace"):

@@ -149,7 +149,8 @@ def test_dashboard_and_alerts(tmp_path, inbox, empty_data, read, spark, capsys):
 
     reports = [status_report(hour, datetime(2024, 7, 1, hour), bikes=0) for hour in (8, 9)]
     publish(frame(spark, schemas.STATION_STATUS, reports), str(tmp_path / "status"))
-    assert run("alert-live", *(tmp_path / it for it in ("status", "alerts", "state")), "--once") == 0
+    folders = (tmp_path / name for name in ("status", "alerts", "state"))
+    assert run("alert-live", *folders, "--once") == 0
     assert "|empty|2024-07-01 09:00:00|NULL" in capsys.readouterr().out
 
 

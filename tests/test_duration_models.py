@@ -205,13 +205,15 @@ def test_forest_of_ten_thousand_nodes_reaches_every_leaf_without_a_shuffle(spark
         low = (number - 2**depth) * width
         numbers = (number,) * 3 if is_leaf else (number, 2 * number, 2 * number + 1)
         own, *children = (512 * tree + it for it in numbers)
-        fields = (own, tree, depth, is_leaf, "distance", 1.0, low + width / 2, *children, low + tree)
+        split = ("distance", 1.0, low + width / 2)
+        fields = (own, tree, depth, is_leaf, *split, *children, low + tree)
         return dict(zip(schemas.DURATION_MODEL.names, fields))
 
     nodes = (node(tree, number) for tree in range(20) for number in range(1, 512))
     rides = frame(spark, schemas.PROCESSED_RIDES, [ride(distance=km + 0.5) for km in range(256)])
     scored = NodeForest(frame(spark, schemas.DURATION_MODEL, nodes)).predict(rides)
-    assert values(scored, "distance", "predicted_duration") == [(n + 0.5, n + 9.5) for n in range(256)]
+    found = values(scored, "distance", "predicted_duration")
+    assert found == [(km + 0.5, km + 9.5) for km in range(256)]
     assert "Exchange" not in plan_of(scored)
 
 

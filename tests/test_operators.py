@@ -220,18 +220,21 @@ def test_bikes_are_moved_between_neighbours_before_they_cross_the_city(spark):
 
 def test_moves_are_those_of_sorting_all_pairs_by_distance(spark):
     random = Random(8)
-    places = {f"s{n}": complex(random.uniform(-0.1, 0.1), random.uniform(-0.1, 0.1)) for n in range(40)}
+    places = {f"s{n}": complex(*(random.uniform(-0.1, 0.1) for _ in "xy")) for n in range(40)}
     places |= {"east": 0.0001j, "west": -0.0001j}
     rides = [random.sample(sorted(places)[1:-1], 2) for _ in range(300)] + [("east", "west")]
     net = Counter(end for _, end in rides)
     net.subtract(start for start, _ in rides)
     expected = []
-    for giver, taker in sorted(product(places, places), key=lambda it: abs(places[it[0]] - places[it[1]])):
+    distances = {(a, b): abs(places[a] - places[b]) for a, b in product(places, places)}
+    for giver, taker in sorted(distances, key=distances.get):
         if (bikes := min(net[giver], -net[taker])) > 0:
             net.update({giver: -bikes, taker: bikes})
             expected.append((giver, taker, bikes))
 
-    register = [{"station_id": s, "latitude": z.real, "longitude": z.imag} for s, z in places.items()]
+    register = [
+        {"station_id": s, "latitude": z.real, "longitude": z.imag} for s, z in places.items()
+    ]
     rows = [stored_trip(0, start_station_id=start, end_station_id=end) for start, end in rides]
     moves = rebalancing_moves(trips(spark, rows), frame(spark, schemas.BIKE_STATIONS, register))
     assert values(moves, "from_station_id", "to_station_id", "bikes") == sorted(expected)

@@ -18,7 +18,8 @@ def trips(spark, *rows):
 
 
 def stations(spark, *rows):
-    return frame(spark, schemas.BIKE_STATIONS, (dict(zip(schemas.BIKE_STATIONS.names, r)) for r in rows))
+    named = (dict(zip(schemas.BIKE_STATIONS.names, row)) for row in rows)
+    return frame(spark, schemas.BIKE_STATIONS, named)
 
 
 def test_audit_names_each_problem_of_each_trip(spark):
@@ -42,7 +43,7 @@ def test_audit_names_each_problem_of_each_trip(spark):
 
 def test_loads_are_judged_by_the_median_of_two_weeks(spark):
     nights = enumerate([4] * 14 + [1, 0, 9, 8], start=2)
-    rows = (stored_trip(0, created_at=datetime(2024, 7, day)) for day, n in nights for _ in range(n))
+    rows = (stored_trip(0, created_at=datetime(2024, 7, d)) for d, n in nights for _ in range(n))
     history = load_checks.load_history(trips(spark, *rows))
     found = [row[1:] for row in values(history, "load_date", "late_trips", "usual_trips", "status")]
     assert found[:2] == [(0, None, "ok"), (4, None, "ok")]
@@ -53,7 +54,10 @@ def test_every_delivered_row_has_one_fate(spark):
     rows = [raw_trip(ride_id) for ride_id in (None, "x" * 256, "r1", "new", "new", "other")]
     raw = frame(spark, schemas.RAW_TRIPS, [*rows, raw_trip("new", source_file="b.csv")])
     ledger = load_checks.delivery_ledger(raw, trips(spark, stored_trip(1)))
-    assert values(ledger, *ledger.columns) == [("a.csv", 6, 1, 1, 1, 1, 2), ("b.csv", 1, 0, 0, 1, 0, 0)]
+    assert values(ledger, *ledger.columns) == [
+        ("a.csv", 6, 1, 1, 1, 1, 2),
+        ("b.csv", 1, 0, 0, 1, 0, 0),
+    ]
 
 
 def test_lateness_reads_slash_dates_and_counts_unreadable_rows(spark):
@@ -67,9 +71,9 @@ def test_lateness_reads_slash_dates_and_counts_unreadable_rows(spark):
 def test_drift_is_the_population_stability_index(spark):
     month = trips(spark, *(stored_trip(0, datetime(2024, 7, 1, hour)) for hour in (8, 8, 8, 9)))
     baseline = frame(spark, schemas.PROCESSED_RIDES, [ride(hour_of_day=8), ride(hour_of_day=9)])
-    assert dict(values(features.feature_drift(month, baseline), "feature", "psi")) == pytest.approx(
-        {"day_of_week": 0, "hour_of_day": math.log(3) / 4, "distance": 2 * 0.9999 * math.log(10_000)}
-    )
+    drift = dict(values(features.feature_drift(month, baseline), "feature", "psi"))
+    expected = {"hour_of_day": math.log(3) / 4, "distance": 2 * 0.9999 * math.log(10_000)}
+    assert drift == pytest.approx({"day_of_week": 0, **expected})
 
 
 def test_only_forecasts_issued_ahead_for_covered_days_are_judged(spark):

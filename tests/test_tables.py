@@ -80,7 +80,8 @@ def test_small_additions_leave_a_large_total_alone_and_few_files_behind(spark, t
         table.add(amounts(1), "stopped")
     restarted = SummedTable(spark, path, table.schema, ["id"])
     restarted.add(amounts(1), "small 11")
-    assert values(restarted.read().groupBy("amount").count(), "amount", "count") == [(1, 39_999), (13, 1)]
+    totals = restarted.read().groupBy("amount").count()
+    assert values(totals, "amount", "count") == [(1, 39_999), (13, 1)]
 
 
 def test_replaced_files_are_retired_and_others_are_untouched(spark, table):
