@@ -29,8 +29,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Shape:
     """One kind of part. Its matches are taken from left to right without overlaps.
 
-    A match is then dropped if its ``group`` has fewer than ``min_length`` characters. The pattern
-    must not match the empty text.
+    The part is the match's ``group``, which must end it. One of fewer than ``min_length``
+    characters is then dropped. The pattern must not match the empty text.
     """
 
     kind: str
@@ -59,14 +59,17 @@ WEAK_SHAPES = (
     Shape(
         "account",
         IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|(?:client|app|key)_?id){_ASSIGNED}{_VALUE}+",
+        r"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|(?:client|app|key)_?id)"
+        rf"{_ASSIGNED}({_VALUE}+)",
         is_weak=True,
+        group=1,
     ),
     Shape(
         "passphrase",
         SECRET,
-        rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}{_VALUE}{{4,}}",
+        rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}({_VALUE}{{4,}})",
         is_weak=True,
+        group=1,
     ),
     Shape("key", SECRET, r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}", is_weak=True),
     Shape(
@@ -108,7 +111,7 @@ def find_secrets(
 
 
 def _measured_matches(shape: Shape, rank: int) -> Column:
-    """A shape's matches with their lengths and those of the gaps before them."""
+    """For each match of a shape, the ``step`` from the last match's end to its own."""
 
     def measure(found: Column, gaps: Column) -> Column:
         def describe(match: Column, at: Column) -> Column:
@@ -116,8 +119,8 @@ def _measured_matches(shape: Shape, rank: int) -> Column:
             return F.struct(
                 F.lit(rank).alias("rank"),
                 at.alias("ordinal"),
-                F.length(gaps[at]).alias("gap"),
-                F.length(match).alias("length"),
+                (F.length(gaps[at]) + F.length(match)).alias("step"),
+                F.length(value).alias("length"),
                 (F.length(value) >= shape.min_length).alias("is_valid"),
             )
 
@@ -131,7 +134,7 @@ def _measured_matches(shape: Shape, rank: int) -> Column:
 
 
 def _locate_parts(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """One row per part with its place and scope. Places are running sums of gaps and lengths."""
+    """One row per part with its place and scope. Its end is the running sum of the steps."""
     breaks = _measured_matches(_SCOPE_BREAK, len(shapes))
     found = text.let(
         F.concat(*(_measured_matches(shape, rank) for rank, shape in enumerate(shapes))),
@@ -149,7 +152,7 @@ def _locate_parts(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         .select("key", F.inline("found"))
         .distinct()
         .repartition("key")
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(along_kind))
+        .withColumn("end", F.sum("step").over(along_kind))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(along_text))
         .where(F.col("is_valid") & ~is_break)

@@ -26,8 +26,8 @@ def strong_findings(text: str | None) -> tuple:
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16],
     }
-    found = sorted(((kind, m) for kind in kinds for m in kinds[kind]), key=lambda it: it[1].start())
-    spelled = ",".join(f"{kind}:{match.start()}:{match.end()}" for kind, match in found)
+    spans = [(kind, *match.span(match.re.groups)) for kind in kinds for match in kinds[kind]]
+    spelled = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda it: it[1]))
     return *map(len, kinds.values()), hashlib.sha256(spelled.encode()).hexdigest()
 
 
@@ -53,14 +53,14 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
         "pwd=tulip": [],
         key: [],
         "user=ann host=db.example": [],
-        "user=ann pwd=tulip": ["user=ann", "pwd=tulip"],
-        "😀 postgres://db.example/x\npwd: tulip": ["postgres://db.example/x", "pwd: tulip"],
+        "user=ann pwd=tulip": ["ann", "tulip"],
+        "😀 postgres://db.example/x\npwd: tulip": ["postgres://db.example/x", "tulip"],
         f"{ACCESS_ID} {key}": [ACCESS_ID, key],
         "user=ann\n\npwd=tulip": [],
         "[one]\nuser=ann\n[two]\npwd=tulip": [],
-        f"user=ann{' ' * 200}pwd=tulip": ["user=ann", "pwd=tulip"],
-        f"pwd=tulip{' ' * 201}user=ann": [],
-        "login=ann password=madeupmadeup": ["login=ann", "password=madeupmadeup"],
+        f"user=ann{' ' * 196}pwd=tulip": ["ann", "tulip"],
+        f"pwd=tulip{' ' * 196}user=ann": [],
+        "login=ann password=madeupmadeup": ["ann", "madeupmadeup"],
         "https://x.example/0123456789abcdef": ["0123456789abcdef"],
     }
     texts = list(cases)
