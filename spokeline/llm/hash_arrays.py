@@ -29,6 +29,7 @@ _PARCEL = pa.schema(
 )
 
 _KEYS_PER_SLOT = 4
+_RARE = 255
 # Far below the number of mappings that Linux allows a process.
 _MAX_MAPPED = 8192
 
@@ -69,14 +70,24 @@ class Shard(NamedTuple):
 
     The upper half of a key picks a slot, whose entries begin at ``slots[slot]``, so only the lower
     half is stored, in ``tails``. An absent key is taken for a present one once in a billion times.
-    Few entries differ in their values, so ``codes`` point to columns of ``values``.
+    Few entries differ in their values, so ``codes`` point to columns of ``values``. Those that
+    do not fit in a byte are in ``rare_codes``, by their sorted ``rare_entries``.
     """
 
     slots: np.ndarray
     tails: np.ndarray
     codes: np.ndarray
+    rare_entries: np.ndarray
+    rare_codes: np.ndarray
     values: np.ndarray
 
+    def values_of(self, entries: np.ndarray) -> np.ndarray:
+        """A column of values for each entry."""
+        codes = self.codes[entries].astype(np.int64)
+        rare = np.flatnonzero(codes == _RARE)
+        codes[rare] = self.rare_codes[np.searchsorted(self.rare_entries, entries[rare])]
+        return self.values.take(codes, axis=1)
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -145,11 +156,15 @@ class HashArrays:
         """Store a shard's sorted keys. It appears whole, and a repeated task writes the same."""
         slot_count = len(keys) // _KEYS_PER_SLOT + 1
         _, examples, codes = np.unique(keys_of(values), return_index=True, return_inverse=True)
+        by_use = np.argsort(-np.bincount(codes), kind="stable")
+        codes = np.argsort(by_use)[codes]
         arrays = Shard(
             slots=offsets(np.bincount(self._slots(keys, slot_count), minlength=slot_count)),
             tails=keys.astype(np.uint32),
-            codes=codes,
-            values=values[:, examples].ravel(),
+            codes=np.minimum(codes, _RARE),
+            rare_entries=np.flatnonzero(codes >= _RARE),
+            rare_codes=codes[codes >= _RARE],
+            values=values[:, examples[by_use]].ravel(),
         )
         table = pa.table({name: _one_list(array) for name, array in arrays._asdict().items()})
         system, path = self._locate(shard)
@@ -181,7 +196,7 @@ class HashArrays:
             entries = ranges(firsts, sizes)
             askers = np.repeat(np.arange(part.start, part.stop), sizes)
             hits = np.flatnonzero(shard.tails[entries] == wanted[askers].astype(np.uint32))
-            found[:, askers[hits]] = shard.values.take(shard.codes[entries[hits]], axis=1)
+            found[:, askers[hits]] = shard.values_of(entries[hits])
         return found.take(places, axis=1)
 
     def _parts(self, ordered_keys: np.ndarray) -> list[tuple[int, slice]]:

@@ -221,7 +221,7 @@ def _count_counts(spark: SparkSession, tables: Tables) -> dict[int, list[int]]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for length in range(1, tables.order + 1):
                 shard = tables.grams(length).read(number)
-                counts = shard.values[0][shard.codes].astype(np.int64)
+                counts = shard.values_of(np.arange(len(shard.codes)))[0].astype(np.int64)
                 totals = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
                 yield pa.record_batch({"length": [length], "totals": [totals]})
 

@@ -110,6 +110,16 @@ def test_model_of_no_texts_knows_nothing(spark, tmp_path):
     assert tuple(row) == (None, 3, 0, 0.0, 0.0, 1.0)
 
 
+def test_table_gives_back_common_and_rare_values(tmp_path):
+    random = np.random.default_rng(1)
+    keys = np.unique(random.integers(0, 1 << 64, 5000, dtype=np.uint64))
+    values = random.zipf(1.2, (2, len(keys))).view(np.uint64)
+    table = HashArrays(str(tmp_path), shards=1, width=2)
+    table.write(0, keys[::2], values[:, ::2])
+    values[:, 1::2] = 0
+    assert table.lookup(keys).tolist() == values.tolist()
+
+
 def test_table_on_a_file_system_that_cannot_be_mapped_is_copied(tmp_path, monkeypatch):
     remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
     monkeypatch.setattr(HashArrays, "_locate", lambda _, shard: (remote, f"table/{shard}"))
