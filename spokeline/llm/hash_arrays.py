@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import GOLDEN, mix, offsets, ranges, run_starts
@@ -91,7 +92,7 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table from hashes to ``width`` whole numbers: one Arrow file per shard in a shared folder."""
+    """A table from hashes to ``width`` whole numbers, with one Arrow file per shard."""
 
     folder: str
     shards: int
@@ -167,19 +168,29 @@ class HashArrays:
             values=values[:, examples[by_use]].ravel(),
         )
         table = pa.table({name: _one_list(array) for name, array in arrays._asdict().items()})
-        system, path = self._locate(shard)
-        system.create_dir(path.rpartition("/")[0])
+        if self._is_mounted():
+            system, folder = LocalFileSystem(), self._mappable_folder()
+        else:
+            system, folder = FileSystem.from_uri(self.folder.replace("s3a://", "s3://"))
+        system.create_dir(folder)
+        path = f"{folder}/{shard:06}.arrow"
         draft = f"{path}.{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, table.schema) as out:
             out.write(table)
         system.move(draft, path)
 
+    def share(self, spark: SparkSession) -> None:
+        """Make the finished table readable. Unless its folder is mounted, executors fetch it."""
+        if not self._is_mounted():
+            spark.sparkContext.addFile(self.folder, recursive=True)
+
     def read(self, shard: int) -> Shard:
         """A shard's arrays, mapped into memory and not copied."""
         if shard not in self._mapped:
             if len(self._mapped) >= _MAX_MAPPED:
                 self._mapped.popitem()
-            table = _map_file(*self._locate(shard))
+            with pa.memory_map(f"{self._mappable_folder()}/{shard:06}.arrow") as mapped:
+                table = pa.ipc.open_file(mapped).read_all()
             *arrays, values = (table[name].chunk(0).values.to_numpy() for name in Shard._fields)
             self._mapped[shard] = Shard(*arrays, values.reshape(self.width, -1))
         return self._mapped[shard]
@@ -208,11 +219,13 @@ class HashArrays:
         within_shard = (keys >> 32) * self.shards & 0xFFFFFFFF
         return (within_shard * slot_count >> 32).view(np.int64)
 
-    def _locate(self, shard: int) -> tuple[FileSystem, str]:
-        path = f"{self.folder}/{shard:06}.arrow"
-        if "://" in path and not path.startswith("file:"):
-            return FileSystem.from_uri(path)
-        return LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    def _is_mounted(self) -> bool:
+        return urlsplit(self.folder).scheme in ("", "file")
+
+    def _mappable_folder(self) -> str:
+        if self._is_mounted():
+            return self.folder.removeprefix("file://").removeprefix("file:")
+        return SparkFiles.get(self.folder.rpartition("/")[2])
 
 
 def _bit_length(numbers: np.ndarray) -> int:
@@ -222,14 +235,3 @@ def _bit_length(numbers: np.ndarray) -> int:
 def _one_list(numbers: np.ndarray) -> pa.LargeListArray:
     narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
     return pa.LargeListArray.from_arrays([0, len(narrow)], narrow)
-
-
-def _map_file(system: FileSystem, path: str) -> pa.Table:
-    """Map a file in place, or else a private copy that has no name once it is mapped."""
-    if isinstance(system, LocalFileSystem):
-        with pa.memory_map(path) as mapped:
-            return pa.ipc.open_file(mapped).read_all()
-    with system.open_input_stream(path) as remote, tempfile.NamedTemporaryFile() as copy:
-        copy.write(remote.read())
-        copy.flush()
-        return _map_file(LocalFileSystem(), copy.name)

@@ -13,6 +13,7 @@ unknown word and gives every token the probability 1.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -41,15 +42,16 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 @dataclass(frozen=True)
 class Tables:
-    """Where a model's counts lie."""
+    """Where a model's counts lie. ``model_id`` keeps apart the copies that executors fetch."""
 
     folder: str
     order: int
     shards: int
+    model_id: str
 
     def words(self) -> HashArrays:
         """From a word to its count and its number."""
-        return HashArrays(f"{self.folder}/words", self.shards, width=2)
+        return HashArrays(f"{self.folder}/words-{self.model_id}", self.shards, width=2)
 
     def grams(self, length: int) -> HashArrays:
         """From an n-gram to its count, which below the top order is that of distinct predecessors.
@@ -57,7 +59,11 @@ class Tables:
         There the followers come next: the sum of their counts, and how many have 1, 2 and more.
         """
         width = 1 if length == self.order else 5
-        return HashArrays(f"{self.folder}/{length}-grams", self.shards, width)
+        return HashArrays(f"{self.folder}/{length}-grams-{self.model_id}", self.shards, width)
+
+    def all_grams(self) -> list[HashArrays]:
+        """The tables of all orders, from 1 up."""
+        return [self.grams(length) for length in range(1, self.order + 1)]
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ def train_language_model(
     texts = documents.select("text")
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = max(shuffle_partitions(texts), (size or 0) // shard_bytes + 1)
-    tables = Tables(_qualified(spark, folder), order, shards)
+    tables = Tables(_qualified(spark, folder), order, shards, uuid.uuid4().hex)
     with using_settings(spark, _RELEASE_SHUFFLES):
         _count_words(texts, tables)
         _count_grams(texts, tables)
@@ -110,6 +116,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model in this folder, which may have been moved. An unfinished one cannot be loaded."""
     saved = json.loads(Files(spark).read_text(f"{folder}/model.json"))
     tables = Tables(**saved.pop("tables") | {"folder": _qualified(spark, folder)})
+    for table in (tables.words(), *tables.all_grams()):
+        table.share(spark)
     return LanguageModel(tables, **saved)
 
 
@@ -121,11 +129,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = model.tables.order
-        words = model.tables.words()
-        grams = [model.tables.grams(length) for length in range(1, order + 1)]
+        words, grams = model.tables.words(), model.tables.all_grams()
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            tokens, counts, lengths = _token_stream(batch["text"], words, order)
+            tokens, counts, lengths = _token_stream(batch["text"], words, len(grams))
             is_scored = tokens != _BEGIN
             counts = np.where(tokens == _END, model.texts, counts)[is_scored]
             plain = (counts + 1) / (model.tokens + model.distinct_tokens + 1)
@@ -183,6 +189,7 @@ def _count_words(texts: DataFrame, tables: Tables) -> None:
         words.write(shard, counted.keys, np.stack([counts, numbers]))
 
     words.gather(texts.mapInArrow(count, PARCEL), 1, number).count()
+    words.share(texts.sparkSession)
 
 
 def _count_grams(texts: DataFrame, tables: Tables) -> None:
@@ -202,6 +209,8 @@ def _count_grams(texts: DataFrame, tables: Tables) -> None:
     for length in range(tables.order, 0, -1):
         parcels = tables.grams(length).gather(parcels, length, partial(store, length))
     parcels.count()
+    for table in tables.all_grams():
+        table.share(texts.sparkSession)
 
 
 def _shorten(counted: Counts) -> Counts:

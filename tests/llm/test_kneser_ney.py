@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from spokeline.llm import queries
 from spokeline.llm.hash_arrays import HashArrays
@@ -68,7 +67,8 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     folder = tmp_path / "model"
     train_language_model(table_of(spark, training), str(folder), order, shard_bytes=20_000)
     model = load_language_model(spark, str(folder.rename(tmp_path / "moved")))
-    texts = [prose(3, 80, 40), prose(900, 60), "W1 unheard w2", "", None, "x" * 50_000, "x" * 50_001]
+    texts = [prose(3, 80, 40), prose(900, 60), "W1 unheard w2", "", None]
+    texts += ["x" * 50_000, "x" * 50_001]
     scored = score_documents(table_of(spark, numbered(texts)), model)
     textbook = TextbookModel([row[1] for row in training], order)
     scores = [row.score for row in scored.orderBy("doc_id").collect()]
@@ -120,9 +120,10 @@ def test_table_gives_back_common_and_rare_values(tmp_path):
     assert table.lookup(keys).tolist() == values.tolist()
 
 
-def test_table_on_a_file_system_that_cannot_be_mapped_is_copied(tmp_path, monkeypatch):
-    remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
-    monkeypatch.setattr(HashArrays, "_locate", lambda _, shard: (remote, f"table/{shard}"))
-    table, keys = HashArrays("remote://table", shards=1, width=1), np.arange(1, 4, dtype=np.uint64)
-    table.write(0, keys, 100_000 * keys[None])
-    assert table.lookup(np.array([3, 9, 1], np.uint64)).tolist() == [[300_000, 0, 100_000]]
+def test_model_in_a_store_that_is_not_mounted_is_fetched(spark, tmp_path, monkeypatch):
+    documents = table_of(spark, numbered(prose(seed, 50) for seed in range(20)))
+    in_place = train_language_model(documents, str(tmp_path / "mounted"))
+    expected = score_documents(documents, in_place).collect()
+    monkeypatch.setattr(HashArrays, "_is_mounted", lambda table: "/store/" not in table.folder)
+    fetched = train_language_model(documents, str(tmp_path / "store"))
+    assert score_documents(documents, fetched).collect() == expected
