@@ -7,8 +7,8 @@ and a group is all that links connect. The pairs of a bucket are never listed, a
 2. Each node is compared with one central member of its buckets. That connects most of a group of
    any size with one comparison per member.
 3. Buckets that still hold several groups are settled exactly. Nodes that share too little with any
-   other group drop out, and the rest is compared in tiles of bounded size, which emit only the
-   links that join groups.
+   other group drop out, and nodes that share the same are compared through the smallest of them.
+   This is done in tiles of bounded size, which emit only the links that join groups.
 
 Words lie between ASCII white space and are compared without ASCII case. A null or empty text has an
 empty set and is linked with nothing. Rows with a repeated id are judged each by its own text. Of a
@@ -41,6 +41,9 @@ ship_with_tasks(__name__)
 _BATCH_BYTES = 1 << 20
 # The shingles of a tile that are multiplied at once.
 _TILE_COLUMNS = 4096
+# The two flags of a node's role. Nodes that have a flag in common need not be compared.
+_OF_HOST, _FOLLOWER = 1, 2
+_ROLES = 4
 
 
 @dataclass(frozen=True)
@@ -218,7 +221,9 @@ def _link_the_rest(
     guests = placed.join(hosts, "bucket").select("host", "node", "group").distinct()
     guests = materialize(guests, "unsettled")
     linkable = _shared_parts(sets.join(guests.drop("host").distinct(), "node"), likeness)
-    tiles = _deal_to_tiles(guests.join(materialize(linkable, "shared-parts"), "node"), likeness)
+    linkable = materialize(linkable, "shared-parts")
+    places = _deal_to_tiles(guests.join(linkable.drop("shingles"), "node"), likeness)
+    tiles = places.join(linkable.select("node", "size", "shingles"), "node")
 
     def link(tile_key: tuple, tile: pa.Table) -> pa.Table:
         left, right = (tile.filter(pc.equal(tile["block"], block)) for block in tile_key[1:])
@@ -242,28 +247,38 @@ def _shared_parts(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         held.join(shared.where("is_shared"), "shingle", "left_semi")
         .groupBy("node", "size")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .where(likeness.reached(F.size("shingles").cast("long"), F.col("size")))
+        .agg(
+            F.collect_list("shingle").alias("shingles"),
+            F.count("shingle").alias("part_size"),
+            F.bit_xor(F.xxhash64("shingle")).alias("part"),
+        )
+        .where(likeness.reached(F.col("part_size"), F.col("size")))
     )
 
 
 def _deal_to_tiles(guests: DataFrame, likeness: Likeness) -> DataFrame:
-    """Cut a host's visitors and its own nodes into blocks, and pair all blocks but two own ones."""
-    is_own = F.col("group") == F.col("host")
-    load = F.greatest(F.lit(1 / likeness.block_sets), F.size("shingles") / likeness.block_shingles)
-    blocks = guests.groupBy("host").agg(
-        F.ceil(F.sum(F.when(~is_own, load))).alias("visiting"),
-        F.ceil(F.sum(F.when(is_own, load).otherwise(0))).alias("own"),
-    )
-    lot, visiting = F.xxhash64("node"), F.col("visiting")
-    block = F.when(is_own, visiting + F.pmod(lot, "own")).otherwise(F.pmod(lot, visiting))
-    partners = F.when(is_own, visiting).otherwise(visiting + F.col("own"))
+    """Cut each host's nodes into blocks of one role, and pair the blocks that must be compared.
+
+    The host's own nodes are connected already. Of nodes with the same shared part, the smallest is
+    linked to whatever its followers are, so two followers are connected through their leaders.
+    """
+    smallest = F.min(F.struct("size", "node"))["node"].alias("leader")
+    leaders = guests.groupBy("host", "part").agg(smallest)
+    flags = F.expr(f"IF(group = host, {_OF_HOST}, 0) | IF(node = leader, 0, {_FOLLOWER})")
+    load = F.greatest(F.lit(1 / likeness.block_sets), F.col("part_size") / likeness.block_shingles)
+    cast = guests.join(leaders, ["host", "part"]).withColumns({"role": flags, "load": load})
+    cast = materialize(cast, "roles")
+    counts = (F.expr(f"ceil(sum(IF(role = {role}, load, 0)))") for role in range(_ROLES))
+    layouts = materialize(cast.groupBy("host").agg(F.array(*counts).alias("blocks")), "blocks")
+
+    block = f"role + {_ROLES} * pmod(xxhash64(node), blocks[role]) AS block"
     return (
-        guests.join(materialize(blocks.where(visiting > 0), "blocks"), "host")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        cast.join(layouts, "host")
+        .selectExpr("*", block, "posexplode(blocks) AS (other, count)")
+        .where("role & other = 0 AND count > 0")
+        .withColumn("partner", F.expr(f"explode(sequence(other, {_ROLES} * count - 1, {_ROLES}))"))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .select("host", "left", "right", "block", "group", "size", "shingles")
+        .select("host", "left", "right", "block", "group", "node")
     )
 
 

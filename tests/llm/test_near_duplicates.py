@@ -67,6 +67,21 @@ def test_tiles_alone_lose_no_link(spark, monkeypatch):
     assert bag(grouped) == brute_force(documents, 85)
 
 
+def test_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    deal, places = near_duplicates._deal_to_tiles, []
+
+    def watched(*arguments):
+        places.append(deal(*arguments))
+        return places[0]
+
+    monkeypatch.setattr(near_duplicates, "_deal_to_tiles", watched)
+    tails = (" ".join(f"own{number}-{word}" for word in range(10)) for number in range(2000))
+    documents = table_of(spark, numbered(f"{prose(1, 104)} {tail}" for tail in tails))
+    grouped = group_near_duplicates(documents, Likeness(0.85, block_sets=4))
+    assert grouped.where("NOT kept").isEmpty()
+    assert 0 < places[0].count() < 2 * places[0].select("host", "node").distinct().count()
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
     kept = [(2, first, "a"), (5, second, "a"), (7, None, "a"), (8, "", "a"), (None, "alone", "a")]
