@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from spokeline.session import ship_with_tasks
@@ -14,6 +14,19 @@ ship_with_tasks(__name__)
 # What the markup says of a block: that it surrounds the content, nothing, or that it is content.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
+# A comment, an element whose content is no markup, a tag, or a declaration. One that is left open
+# runs to the end of the page, as in browsers, which keeps the scan linear on broken pages.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)
+    | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
+       (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+
 # HTML elements by how they bear on the text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q"
@@ -21,8 +34,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea"
-    " title video".split()
+    "audio button canvas datalist iframe noscript object select svg template video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
@@ -62,35 +74,43 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str | None) -> list[Block]:
     """The visible blocks in page order, references decoded and white space made single spaces."""
-    splitter = _Splitter()
-    splitter.feed(html or "")
-    splitter.close()
+    html, splitter, done = _ENDLESS_REFERENCE.sub("\ufffd", html or ""), _Splitter(), 0
+    for markup in _MARKUP.finditer(html):
+        splitter.add_text(unescape(html[done : markup.start()]))
+        done = markup.end()
+        if markup["closes"]:
+            splitter.close(markup["tag"].lower())
+        elif markup["tag"]:
+            splitter.open(markup["tag"].lower(), markup["attributes"])
+    splitter.add_text(unescape(html[done:]))
     splitter.end_block()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
+    """Follows which elements are open, and gathers the text between block-level tags."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         innermost = self._open[-1]
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if innermost.tag in _ENDED_BY_NEXT and innermost.tag in (tag, "p" if is_block else tag):
-            self.handle_endtag(innermost.tag)
+            self.close(innermost.tag)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif is_block and not self._open[-1].is_unseen:
             self.end_block()
-        if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+        if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
+            named = {key.lower(): it.strip("\"'") for key, it in _ATTRIBUTE.findall(attributes)}
+            self._open.append(_enter(self._open[-1], tag, named))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         """Close the element and all that were left open inside it. A stray end tag is ignored."""
         closed = None
         while self._open_tags[tag] and closed != tag:
@@ -100,14 +120,10 @@ class _Splitter(HTMLParser):
             if closed not in _INLINE and not element.is_unseen and tag not in _INLINE:
                 self.end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+    def add_text(self, data: str) -> None:
+        if data and not self._open[-1].is_unseen:
             self._pieces.append((data, self._open[-1]))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do, where the base class would raise on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if words := "".join(data for data, _ in pieces).split():
@@ -120,10 +136,10 @@ class _Splitter(HTMLParser):
             )
 
 
-def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     hints = _hints(attributes) if attributes and tag not in ("html", "body", "a") else frozenset()
     is_aside = parent.is_aside or tag in _FURNITURE_TAGS or bool(hints & _COMMENT_WORDS)
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+    style = attributes.get("style", "").replace(" ", "").lower()
     return _Element(
         tag,
         FURNITURE if is_aside else _zone(parent.zone, tag, hints),
@@ -143,8 +159,8 @@ def _zone(outer: int, tag: str, hints: frozenset[str]) -> int:
     return MAIN if outer == UNMARKED and hints & _CONTENT_WORDS else outer
 
 
-def _hints(attributes: dict[str, str | None]) -> frozenset[str]:
+def _hints(attributes: dict[str, str]) -> frozenset[str]:
     """The words that name an element, but not those like ``has-sidebar`` that describe others."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     worded = ([word.lower() for word in re.findall(r"[A-Z]*[a-z]+|[A-Z]+", it)] for it in names)
     return frozenset(word for words in worded if _LAYOUT_WORDS.isdisjoint(words) for word in words)

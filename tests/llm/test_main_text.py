@@ -75,6 +75,8 @@ def test_odd_pages(spark, tree):
         ),
         "<article><![odd]><p>1 < 2</p></div><p>1 < 2": "1 < 2\n1 < 2",
         f"<article>{'<div>' * 5000}{long}": long,
+        f"<article>cut off{'<a ' * 100_000}": "cut off",
+        f"<ARTICLE title='a>b'><svg/>&#{'9' * 5000};{'<!--' * 100_000}": "\ufffd",
     }
     assert extracted(spark, tree, list(cases)) == list(cases.values())
 
