@@ -150,7 +150,7 @@ class HashArrays:
         blanks = parcels.sparkSession.range(self.shards, numPartitions=1).select(
             F.col("id").cast("int"), F.lit(0), F.array()
         )
-        dealt = parcels.union(blanks).repartition(self.shards, "shard")
+        dealt = parcels.union(blanks).repartitionById(self.shards, "shard")
         return dealt.groupBy("shard").applyInArrow(unpack, PARCEL)
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
