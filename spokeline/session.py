@@ -19,6 +19,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only save time, and cannot be changed once a session runs.
+_STARTUP_SETTINGS = {
+    # Noting the Python line of each column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans, so compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 # For streaming state that grows with the trips and not just with the stations.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +60,7 @@ def build_session(
     app_name: str = "spokeline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
