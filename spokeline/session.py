@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both the JVM and a Python worker keep the memory that their largest batch has taken.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
 }
 
 # These only save time, and cannot be changed once a session runs.
