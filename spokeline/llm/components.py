@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.llm.frames import join_summary
 from spokeline.operators.frames import Tally
 from spokeline.scratch import materialize
 
@@ -29,7 +30,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.col("root") != F.col("smallest")
-    return edges.join(smallest, "node").select(
+    return join_summary(edges, smallest, "node").select(
         F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("smallest").alias("root"),
         moved.alias("moved"),
@@ -40,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
     above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
     return (
-        edges.join(above, "root", "left")
+        join_summary(edges, above, "root", how="left")
         .groupBy("node", F.coalesce("above", "root").alias("root"))
         .agg(F.bool_or(F.col("moved") | F.col("above").isNotNull()).alias("moved"))
     )

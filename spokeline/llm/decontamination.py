@@ -35,7 +35,7 @@ def find_contamination(
     items cover, and ``item_ids`` are those items. Both are sorted, and empty for a clean document.
     """
     windows = _item_windows(benchmark, window_words)
-    shared = materialize(_shared_windows(documents, windows, window_words), "shared-windows")
+    shared = materialize(_shared_windows(documents, windows, window_words).distinct(), "shared")
     items = (
         shared.select("key", "phrase")
         .distinct()
@@ -145,7 +145,7 @@ def _shared_windows(documents: DataFrame, windows: DataFrame, window_words: int)
         .select("key", "words", F.inline("places"))
         .where(end <= F.size("words"))
         .select("key", "start", end.alias("end"), _phrase())
-        .join(windows.select("phrase").distinct(), "phrase", "left_semi")
+        .join(windows.select("phrase"), "phrase", "left_semi")
     )
 
 

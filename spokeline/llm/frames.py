@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.operators.frames import Tally, ascending
+from spokeline.operators.frames import Tally, ascending, with_columns_once
 from spokeline.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -37,6 +37,16 @@ def broadcast_if_small(frame: DataFrame, purpose: str, row_bytes: Column | int =
     return F.broadcast(stored) if (tally["bytes"] or 0) <= BROADCAST_BYTES else stored
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows of which one key may hold very many.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate would keep its partitioning and skip that, so its keys are passed on as new columns.
+    """
+    rekeyed = with_columns_once(summary, {key: F.col(key) for key in keys})
+    return rows.join(rekeyed, list(keys), how)
+
+
 def without_keys(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``key`` is not among the rejected."""
     keys = broadcast_if_small(rejected.select("key").distinct(), "rejected")

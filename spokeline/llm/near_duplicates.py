@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import bounded_batches, list_array
 from spokeline.llm.components import connected_components
-from spokeline.llm.frames import broadcast_if_small, document_key, keyed_texts, without_keys
+from spokeline.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    join_summary,
+    keyed_texts,
+    without_keys,
+)
 from spokeline.llm.sketching import band_hashes, choose_banding, shingle_sets
 from spokeline.operators.frames import first_per_key, spread_by
 from spokeline.scratch import materialize
@@ -116,7 +122,7 @@ def _group(texts: DataFrame, likeness: Likeness) -> DataFrame:
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("smallest"))
     return (
         sketches.select("key", "n_shingles", "digest")
-        .join(grouped.join(smallest, "group"), "digest", "left")
+        .join(join_summary(grouped, smallest, "group"), "digest", "left")
         .withColumn("component_id", F.coalesce("smallest", "key.doc_id"))
     )
 
@@ -182,7 +188,7 @@ def _link_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
         .agg(F.max(F.struct("pull", "node")).alias("centre"))
     )
     probes = (
-        members.join(centres, "bucket")
+        join_summary(members, centres, "bucket")
         .where("node != centre.node")
         .groupBy("node", "centre")
         .count()
@@ -208,7 +214,7 @@ def _link_the_rest(
     are settled together, and a node travels once for all of them.
     """
     nodes = _follow(sets.select("node", F.col("node").alias("group")), components)
-    sized = materialize(nodes.join(nodes.groupBy("group").count(), "group"), "groups")
+    sized = materialize(join_summary(nodes, nodes.groupBy("group").count(), "group"), "groups")
     placed = members.join(sized, "node")
     hosts = (
         placed.groupBy("bucket")
@@ -218,7 +224,7 @@ def _link_the_rest(
         )
         .where("is_mixed")
     )
-    guests = placed.join(hosts, "bucket").select("host", "node", "group").distinct()
+    guests = join_summary(placed, hosts, "bucket").select("host", "node", "group").distinct()
     guests = materialize(guests, "unsettled")
     linkable = _shared_parts(sets.join(guests.drop("host").distinct(), "node"), likeness)
     linkable = materialize(linkable, "shared-parts")
@@ -245,7 +251,7 @@ def _shared_parts(sets: DataFrame, likeness: Likeness) -> DataFrame:
     held = sets.select("node", "group", size, F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
     return (
-        held.join(shared.where("is_shared"), "shingle", "left_semi")
+        join_summary(held, shared.where("is_shared"), "shingle", how="left_semi")
         .groupBy("node", "size")
         .agg(
             F.collect_list("shingle").alias("shingles"),
@@ -266,7 +272,7 @@ def _deal_to_tiles(guests: DataFrame, likeness: Likeness) -> DataFrame:
     leaders = guests.groupBy("host", "part").agg(smallest)
     flags = F.expr(f"IF(group = host, {_OF_HOST}, 0) | IF(node = leader, 0, {_FOLLOWER})")
     load = F.greatest(F.lit(1 / likeness.block_sets), F.col("part_size") / likeness.block_shingles)
-    cast = guests.join(leaders, ["host", "part"]).withColumns({"role": flags, "load": load})
+    cast = join_summary(guests, leaders, "host", "part").withColumns({"role": flags, "load": load})
     cast = materialize(cast, "roles")
     counts = (F.expr(f"ceil(sum(IF(role = {role}, load, 0)))") for role in range(_ROLES))
     layouts = materialize(cast.groupBy("host").agg(F.array(*counts).alias("blocks")), "blocks")
