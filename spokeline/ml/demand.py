@@ -131,8 +131,7 @@ class DemandModel:
     def mean(self) -> Column:
         """The expected ordinary demand of a history row.
 
-        The shift is believed as far as the station's recent days scatter, so a steady one stays
-        put.
+        A shift is believed as far as the station's recent days scatter; a steady one stays put.
         """
         shift = sum(weight * F.col(name) for weight, name in zip(self.weights, ESTIMATES))
         belief = F.least(F.try_divide(_WIDEST_SWING * F.col("scatter"), F.abs(shift)), F.lit(1.0))

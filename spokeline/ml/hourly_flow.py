@@ -37,8 +37,7 @@ def forecast_hourly_flow(trips: DataFrame, stations: DataFrame, day: date) -> Da
     So a steady station gets its present level, and a quiet or surging one the smooth estimate.
 
     That estimate is the station's recent volume, spread over the hours by its own rhythm, which
-    leans on the whole system's where it has few events. Only events before ``day`` are learned
-    from.
+    leans on the whole system's where it has few events. Only events before ``day`` count.
     """
     # Days without any event count too, as days of no volume.
     span = trips.agg(F.to_date(F.min("started_at")).alias("first_date"))

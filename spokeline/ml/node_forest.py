@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokeline.operators.features import has_features
-from spokeline.operators.frames import with_columns_once
 from spokeline.schemas import FEATURES
 
-# Forty full trees of depth 8. Beyond that the plan takes too long to compile.
-MAX_NODES = 40 * 511
+# A hundred full trees of depth 8. Beyond that the plan takes too long to compile.
+MAX_NODES = 100 * 511
 
-# The JVM never compiles a method of more than 8,000 bytes to machine code, which makes one
-# expression for a whole forest some twenty times slower. This many nodes stay under that size.
-_NODES_PER_STEP = 250
+# Whole-stage code generation would put the forest in one method, too large for the JVM to compile.
+# It leaves alone an expression with a lambda, which Spark then compiles as many small methods.
+_ZERO_WITH_LAMBDA = "transform(array(0D), zero -> zero)[0]"
 
 
 class NodeForest:
@@ -45,39 +44,24 @@ def _evaluate(nodes: Sequence[Row], rides: DataFrame, output: str) -> DataFrame:
     by_id = {node.node_id: node for node in nodes}
     scalings = sorted({(node.feature, node.feature_std) for node in nodes if not node.is_leaf})
 
-    def terms(node: Row) -> list[str]:
-        """SQL terms that add up to a subtree's prediction; a large one is cut into several."""
+    def tree(node: Row) -> str:
         if node.is_leaf:
-            return [f"{node.node_value!r}D"]
+            return f"{node.node_value!r}D"
         scaled = f"_scaled_{scalings.index((node.feature, node.feature_std))}"
-        left, right = terms(by_id[node.left_id]), terms(by_id[node.right_id])
-        if sum(map(_node_count, left + right)) < _NODES_PER_STEP:
-            branches = zip(left, right, strict=True)
-        else:
-            branches = [(term, "0D") for term in left] + [("0D", term) for term in right]
-        return [f"IF({scaled} <= {node.threshold!r}D, {yes}, {no})" for yes, no in branches]
-
-    roots = [node for node in sorted(nodes) if node.node_depth == 0]
+        left, right = tree(by_id[node.left_id]), tree(by_id[node.right_id])
+        return f"IF({scaled} <= {node.threshold!r}D, {left}, {right})"
+
+    trees = [tree(node) for node in sorted(nodes) if node.node_depth == 0]
     # No feature is null here. Saying so spares the generated code a null test at every node.
-    scored = rides.selectExpr(
-        "*",
-        "0D AS _total",
-        *(f"coalesce({f} / {std!r}D, 0D) AS _scaled_{i}" for i, (f, std) in enumerate(scalings)),
-    )
-    for step in _in_steps(term for root in roots for term in terms(root)):
-        scored = with_columns_once(scored, {"_total": F.expr(" + ".join(["_total", *step]))})
-    return scored.select(*rides.columns, (F.col("_total") / len(roots)).alias(output))
-
-
-def _node_count(term: str) -> int:
-    return 2 * term.count("IF(") + 1
-
-
-def _in_steps(terms: Iterable[str]) -> Iterator[list[str]]:
-    step = []
-    for term in terms:
-        if step and sum(map(_node_count, [*step, term])) > _NODES_PER_STEP:
-            yield step
-            step = []
-        step.append(term)
-    yield step
+    scaled = {
+        f"_scaled_{number}": F.expr(f"coalesce({feature} / {std!r}D, 0D)")
+        for number, (feature, std) in enumerate(scalings)
+    }
+    mean = F.expr(_sum([*trees, _ZERO_WITH_LAMBDA])) / len(trees)
+    return rides.withColumns(scaled).select(*rides.columns, mean.alias(output))
+
+
+def _sum(terms: Sequence[str]) -> str:
+    """The terms added up in halves, which keeps the expression shallow."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]

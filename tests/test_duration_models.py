@@ -197,7 +197,7 @@ def test_node_forest_goes_left_up_to_and_including_the_threshold(spark):
     assert values(scored, "ride_id", "predicted_duration") == expected
 
 
-def test_forest_of_ten_thousand_nodes_reaches_every_leaf_without_a_shuffle(spark):
+def test_forest_of_twenty_thousand_nodes_reaches_every_leaf_without_a_shuffle(spark):
     def node(tree: int, number: int) -> dict:
         """Part of a tree that finds the whole kilometres, from 0 to 255, by halving."""
         depth = number.bit_length() - 1
@@ -209,11 +209,11 @@ def test_forest_of_ten_thousand_nodes_reaches_every_leaf_without_a_shuffle(spark
         fields = (own, tree, depth, is_leaf, *split, *children, low + tree)
         return dict(zip(schemas.DURATION_MODEL.names, fields))
 
-    nodes = (node(tree, number) for tree in range(20) for number in range(1, 512))
+    nodes = (node(tree, number) for tree in range(40) for number in range(1, 512))
     rides = frame(spark, schemas.PROCESSED_RIDES, [ride(distance=km + 0.5) for km in range(256)])
     scored = NodeForest(frame(spark, schemas.DURATION_MODEL, nodes)).predict(rides)
     found = values(scored, "distance", "predicted_duration")
-    assert found == [(km + 0.5, km + 9.5) for km in range(256)]
+    assert found == [(km + 0.5, km + 19.5) for km in range(256)]
     assert "Exchange" not in plan_of(scored)
 
 
