@@ -1,9 +1,10 @@
 """Finding license names and notices in documents by diagonal voting.
 
 Every word k-gram of every document is joined, by its hash, to the places where templates have it.
-Each meeting votes for a diagonal: the place in the document less the place in the template. A
-verbatim copy fills one diagonal. Words put in or left out move the rest of a copy to a neighbouring
-one, so those are merged. A candidate is then verified on the words themselves and on their order.
+Each meeting whose words truly agree votes for a diagonal: the place in the document less the place
+in the template. A verbatim copy fills one diagonal. Words put in or left out move the rest of a
+copy to a neighbouring one, so those are merged. A span is then verified by finding its best chain
+of votes that advances in both texts, so stray quotations in or around a copy cannot hide it.
 
 Words are compared without ASCII case and punctuation. Every row is scanned by its own whole text,
 whether or not its id is null or repeated. A null or empty text has no words and no matches. Other
@@ -23,6 +24,9 @@ from spokeline.llm.license_templates import TEMPLATES, Template
 from spokeline.operators.frames import with_columns_once
 from spokeline.scratch import materialize
 
+# What a vote carries of its template: index, label, number of words and the similarity needed.
+_TRAITS = "template", "label", "size", "needed"
+
 
 def find_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3
@@ -31,16 +35,16 @@ def find_licenses(
 
     A match has ``start`` and ``end`` (words from 0, end exclusive), the index of its ``template``,
     that template's ``label``, and a ``similarity``: the words that agree in order, over the longer
-    of passage and template. A template with fewer than ``gram_words`` words is refused.
+    of passage and template. Of overlapping passages of one template the most similar is reported.
+    A template with fewer than ``gram_words`` words is refused.
     """
     texts = keyed_texts(documents)
     known = _template_table(documents.sparkSession, templates, gram_words)
-    candidates = _merge_diagonals(_vote(texts, known, gram_words), known, gram_words)
-    match = F.struct("start", "end", "template", "label", "similarity")
+    passages = _verify(_merge_diagonals(_vote(texts, known, gram_words), gram_words))
     found = (
-        _verify(candidates, known, gram_words)
+        _best_of_overlapping(passages)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
     return (
         texts.select("key", text.count_matches("text", text.PLAIN_WORD).alias("n_words"))
@@ -52,77 +56,111 @@ def find_licenses(
 def _template_table(
     spark: SparkSession, templates: Sequence[Template], gram_words: int
 ) -> DataFrame:
+    if not all(0 < it.min_similarity <= 1 for it in templates):
+        raise ValueError("A template's similarity must be above 0 and at most 1.")
     rows = [(n, it.label, it.text, float(it.min_similarity)) for n, it in enumerate(templates)]
     table = spark.createDataFrame(rows, "template int, label string, text string, needed double")
-    table = materialize(table.withColumn("words", text.plain_words("text")), "templates")
-    if short := table.where(F.size("words") < gram_words).first():
+    table = materialize(table.withColumn("size", F.size(text.plain_words("text"))), "templates")
+    if short := table.where(F.col("size") < gram_words).first():
         raise ValueError(f"The template {short.text!r} has fewer than {gram_words} words.")
     return table
 
 
-def _rolling_grams(texts: DataFrame, owner: str, gram_words: int) -> DataFrame:
-    """One row per k-gram: its ``owner``, the word it is ``at``, its ``hash`` and its ``gram``."""
+def _rolling_grams(texts: DataFrame, owners: Sequence[str], gram_words: int) -> DataFrame:
+    """One row per k-gram: its ``owners``, the word it is ``at``, its ``hash`` and its ``gram``."""
     words = [F.col("words")[F.col("at") + offset] for offset in range(gram_words)]
     return (
         with_columns_once(texts, {"words": text.plain_words("text")})
-        .select(owner, "words", F.explode(text.window_starts("words", gram_words)).alias("at"))
+        .select(*owners, "words", F.explode(text.window_starts("words", gram_words)).alias("at"))
         .withColumns({"hash": F.xxhash64(*words), "gram": F.concat_ws(" ", *words)})
         .drop("words")
     )
 
 
 def _vote(texts: DataFrame, known: DataFrame, gram_words: int) -> DataFrame:
-    """The ``votes`` of each diagonal, which are at most as many as its template has words."""
-    places = _rolling_grams(known, "template", gram_words).select(
-        "hash", "template", F.col("at").alias("place")
+    """The ``votes`` of each diagonal: places in its template, so at most as many as that has."""
+    places = _rolling_grams(known, _TRAITS, gram_words).withColumnsRenamed(
+        {"at": "place", "gram": "wanted"}
     )
+    row_bytes = 96 + F.octet_length(F.concat_ws("", "label", "wanted"))
+    vote = F.when(F.col("gram") == F.col("wanted"), F.col("place"))
     return (
-        _rolling_grams(texts, "key", gram_words)
-        .join(broadcast_if_small(places, "template-grams", row_bytes=32), "hash")
-        .groupBy("key", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set(F.struct("at", "place", "gram")).alias("votes"))
+        _rolling_grams(texts, ["key"], gram_words)
+        .join(broadcast_if_small(places, "template-grams", row_bytes), "hash")
+        .groupBy("key", *_TRAITS, (F.col("at") - F.col("place")).alias("diagonal"))
+        .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
     )
 
 
-def _merge_diagonals(diagonals: DataFrame, known: DataFrame, gram_words: int) -> DataFrame:
-    """Merge diagonals that lie no further apart than their template tolerates edits."""
-    length = F.size("words")
-    limits = known.select(
-        "template",
-        (length * (1 - F.col("needed"))).alias("max_shift"),
-        F.floor(length * F.col("needed") / gram_words).alias("min_votes"),
-    )
+def _longest_passage() -> Column:
+    """No passage of more words can reach its template's similarity."""
+    return F.ceil(F.col("size") / F.col("needed"))
+
+
+def _merge_diagonals(diagonals: DataFrame, gram_words: int) -> DataFrame:
+    """Each ``run`` of consecutive votes, with the ``band`` of diagonals that edits could connect.
+
+    A run ends before the word ``end`` of the document and ``place`` of the template, and has
+    ``agreed`` words.
+    """
+
+    def edges(step: int) -> Column:
+        return F.filter("votes", lambda it, at: ~F.get("votes", at + step).eqNullSafe(it + step))
+
+    def run(first: Column, last: Column) -> Column:
+        place = last + gram_words
+        end, agreed = place + F.col("diagonal"), place - first
+        return F.struct(end.alias("end"), place.alias("place"), agreed.alias("agreed"))
+
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    runs = F.zip_with(edges(-1), edges(1), run)
     return (
-        diagonals.join(limits, "template")
-        .withColumn("opens", shift > F.col("max_shift"))
+        diagonals.withColumn("opens", shift > _longest_passage() - F.col("size"))
         .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy("key", "template", "band", "min_votes")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
-        .where(F.size("votes") >= F.col("min_votes"))
+        .select("key", *_TRAITS, "band", F.explode(runs).alias("run"))
     )
 
 
-def _verify(candidates: DataFrame, known: DataFrame, gram_words: int) -> DataFrame:
-    """Follow the votes whose words truly agree and that advance in both document and template."""
+def _verify(runs: DataFrame) -> DataFrame:
+    """The best passage that begins with each run, if it is similar enough.
+
+    A row holds only the runs within one passage's reach, however long the document.
+    """
 
-    def chain(start: Column, at: Column, place: Column, agreed: Column) -> Column:
-        fields = {"start": start, "at": at, "place": place, "agreed": agreed}
-        return F.struct(*(value.cast("int").alias(name) for name, value in fields.items()))
+    def extend(chains: Column, run: Column) -> Column:
+        def after(chain: Column) -> Column:
+            gain = F.least(run.end - chain.end, run.place - chain.place, run.agreed)
+            return F.when(gain > 0, run.withField("agreed", chain.agreed + gain))
 
-    def follow(so_far: Column, vote: Column) -> Column:
-        wanted = F.concat_ws(" ", *(F.col("words")[vote.place + n] for n in range(gram_words)))
-        gain = F.least(vote.at - so_far.at, vote.place - so_far.place, F.lit(gram_words))
-        longer = chain(F.coalesce(so_far.start, vote.at), vote.at, vote.place, so_far.agreed + gain)
-        return F.when((vote.gram == wanted) & (gain > 0), longer).otherwise(so_far)
+        return F.array_append(chains, F.array_max(F.transform(chains, after)))
 
-    followed = F.aggregate("votes", chain(F.lit(None), F.lit(None), F.lit(None), F.lit(0)), follow)
-    extent = F.greatest(F.col("end") - F.col("start"), F.size("words"))
+    def rated(chain: Column) -> Column:
+        similarity = chain.agreed / F.greatest(chain.end - F.col("start"), "size")
+        return F.struct(similarity.alias("similarity"), chain.end.alias("end"))
+
+    ahead = Window.partitionBy("key", "template", "band").orderBy("reaches").rangeBetween(0, 1)
+    chains = F.aggregate(F.sort_array("ahead"), F.array("run"), extend)
+    best = F.array_max(F.transform(chains, rated))
     return (
-        candidates.join(known, "template")
-        .select("key", "template", "label", "needed", "words", F.inline(F.array(followed)))
-        .withColumn("end", F.col("at") + gram_words)
-        .withColumn("similarity", F.col("agreed") / extent)
+        runs.withColumn("start", F.col("run.end") - F.col("run.agreed"))
+        .withColumn("reaches", F.col("start") / _longest_passage())
+        .withColumn("ahead", F.collect_list("run").over(ahead))
+        .where(text.array_sum(F.col("ahead.agreed")) / F.col("size") >= F.col("needed"))
+        .select("key", *_TRAITS, "start", F.inline(F.array(best)))
         .where(F.col("similarity") >= F.col("needed"))
     )
+
+
+def _best_of_overlapping(passages: DataFrame) -> DataFrame:
+    """One ``match`` for each stretch that passages of a template cover. Ties go to the earliest."""
+    in_order = Window.partitionBy("key", "template").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    match = F.struct("start", "end", "template", "label", "similarity")
+    merit = F.struct("similarity", -F.col("start"), "end")
+    return (
+        passages.withColumn("opens", F.col("start") >= reached)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("key", "template", "stretch")
+        .agg(F.max_by(match, merit).alias("match"))
+    )

@@ -60,6 +60,60 @@ def test_edited_notice_is_one_match_and_a_jumbled_or_cut_one_is_none(spark):
     ]
 
 
+def best_similarity(words: list[str], template: list[str]) -> float:
+    """Try every chain of shared trigrams that advances in both texts."""
+    votes = [
+        (at, place)
+        for at in range(len(words) - 2)
+        for place in range(len(template) - 2)
+        if words[at : at + 3] == template[place : place + 3]
+    ]
+    best = 0.0
+    for first, (start, _) in enumerate(votes):
+        agreed = {votes[first]: 3}
+        for at, place in votes[first + 1 :]:
+            gains = [(total, min(at - a, place - p, 3)) for (a, p), total in agreed.items()]
+            if totals := [total + gain for total, gain in gains if gain > 0]:
+                agreed[at, place] = max(totals)
+        for (at, _), total in agreed.items():
+            best = max(best, total / max(at + 3 - start, len(template)))
+    return best
+
+
+def test_quotations_around_and_between_copies_do_not_hide_them(spark):
+    texts, expected = [], []
+    for notice in NOTICES:
+        words = plain_words(notice.text)
+        quotes = [word for at in range(len(words) - 3, 0, -2) for word in words[at : at + 3]]
+        texts.append(" ".join([*quotes, "x", *words, "x"] * 2 + quotes))
+        starts = len(quotes) + 1, 2 * len(quotes) + len(words) + 3
+        expected.append([(notice.label, start, start + len(words), 1.0) for start in starts])
+    rows = find_licenses(table_of(spark, numbered(texts)), NOTICES).orderBy("doc_id").collect()
+    assert [[(m.label, m.start, m.end, m.similarity) for m in r.matches] for r in rows] == expected
+
+
+def test_best_passage_equals_brute_force(spark):
+    draw = random.Random(2)
+    template = draw.choices("abcde", k=20)
+
+    def scraps() -> list[str]:
+        cuts = [draw.randrange(len(template)) for _ in range(draw.randint(1, 10))]
+        return [word for cut in cuts for word in template[cut : cut + draw.randint(1, 9)]]
+
+    texts = [scraps() for _ in range(300)]
+    documents = table_of(spark, numbered(map(" ".join, texts)))
+    found = find_licenses(documents, [Template("letters", " ".join(template), 0.6)])
+    best = {r.doc_id: max(m.similarity for m in r.matches) for r in found.collect() if r.matches}
+    expected = {n: best_similarity(words, template) for n, words in enumerate(texts)}
+    assert best == {n: similarity for n, similarity in expected.items() if similarity >= 0.6}
+    assert 30 < len(best) < 270
+
+
+def test_template_that_anything_would_match_is_refused(spark):
+    with pytest.raises(ValueError, match="above 0"):
+        find_licenses(table_of(spark, []), [Template("mit", "under the MIT license", 0)])
+
+
 def test_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="fewer than 3 words"):
         find_licenses(table_of(spark, []), [Template("mit", "MIT license")])
