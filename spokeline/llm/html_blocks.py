@@ -13,6 +13,8 @@ ship_with_tasks(__name__)
 
 # What the markup says of a block: that it surrounds the content, nothing, or that it is content.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# Furniture that may frame the whole page, as forms and elements named after a sidebar often do.
+_FRAME = -1
 
 # A comment, an element whose content is no markup, a tag, or a declaration. One that is left open
 # runs to the end of the page, as in browsers, which keeps the scan linear on broken pages.
@@ -40,15 +42,16 @@ _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
 
 # Words in class names, ids and roles by which authors mark furniture and content.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FRAME_WORDS = frozenset("side sidebar widget".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related share sharing side sidebar signup"
-    " social sponsor sponsored subscribe toolbar widget".split()
-)
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright"
+    " foot footer masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup related share sharing signup social subscribe toolbar".split()
+).union(_ADVERT_WORDS, _FRAME_WORDS)
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_LAYOUT_WORDS = frozenset("category has no tag with without".split())
+_LAYOUT_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
 
 
 class Block(NamedTuple):
@@ -62,14 +65,19 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``is_aside`` is furniture that not even an article inside it undoes."""
+    """An open element. ``depth`` counts the elements around it that are named as furniture.
+
+    ``is_aside`` is furniture that not even an article inside it undoes.
+    """
 
     tag: str = ""
     zone: int = UNMARKED
+    depth: int = 0
     is_aside: bool = False
     is_unseen: bool = False
     is_link: bool = False
     is_heading: bool = False
+    is_code: bool = False
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -84,7 +92,7 @@ def split_blocks(html: str | None) -> list[Block]:
             splitter.open(markup["tag"].lower(), markup["attributes"])
     splitter.add_text(unescape(html[done:]))
     splitter.end_block()
-    return splitter.blocks
+    return _settle_zones(splitter.blocks, splitter.depths)
 
 
 class _Splitter:
@@ -92,6 +100,7 @@ class _Splitter:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.depths: list[int] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -134,29 +143,60 @@ class _Splitter:
             self.blocks.append(
                 Block(" ".join(words), len(words), density, chief.zone, chief.is_heading)
             )
+            self.depths.append(chief.depth)
+
+
+def _settle_zones(blocks: list[Block], depths: list[int]) -> list[Block]:
+    """Of the marked content, keep that which lies in the least furniture; the rest are teasers.
+
+    If it all lies in some, it must also outweigh the unmarked text outside.
+    """
+    weights: Counter[int] = Counter()
+    for block, depth in zip(blocks, depths):
+        if block.zone >= UNMARKED:
+            weights[depth] += block.words * (1 - block.link_density)
+    least = min((depth for block, depth in zip(blocks, depths) if block.zone >= MAIN), default=0)
+    chosen = least if weights[least] > weights[0] else 0
+    return [
+        block if depth == chosen and block.zone >= UNMARKED else block._replace(zone=FURNITURE)
+        for block, depth in zip(blocks, depths)
+    ]
 
 
 def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    hints = _hints(attributes) if attributes and tag not in ("html", "body", "a") else frozenset()
+    # Inside code, class names such as ``comment`` only colour the text.
+    is_named = attributes and not parent.is_code and tag not in ("html", "body", "a")
+    hints = _hints(attributes) if is_named else frozenset()
     is_aside = parent.is_aside or tag in _FURNITURE_TAGS or bool(hints & _COMMENT_WORDS)
     style = attributes.get("style", "").replace(" ", "").lower()
+    is_hidden = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+    is_inline_advert = tag in _INLINE and bool(hints & _ADVERT_WORDS)
+    role = "main" if attributes.get("role") == "main" else tag
+    zone, depth = (FURNITURE, parent.depth) if is_aside else _place(parent, role, hints)
     return _Element(
         tag,
-        FURNITURE if is_aside else _zone(parent.zone, tag, hints),
+        zone,
+        depth,
         is_aside,
-        parent.is_unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
+        parent.is_unseen or is_hidden or is_inline_advert,
         parent.is_link or (tag == "a" and "href" in attributes),
         tag in ("h1", "h2", "h3", "h4", "h5", "h6") or (parent.is_heading and tag in _INLINE),
+        parent.is_code or tag in ("code", "pre"),
     )
 
 
-def _zone(outer: int, tag: str, hints: frozenset[str]) -> int:
-    is_header = tag == "header" or "header" in hints
-    if tag in ("article", "main"):
-        return ARTICLE if tag == "article" else max(outer, MAIN)
-    if tag == "form" or hints & _FURNITURE_WORDS or (is_header and outer < MAIN):
-        return FURNITURE
-    return MAIN if outer == UNMARKED and hints & _CONTENT_WORDS else outer
+def _place(parent: _Element, tag: str, hints: frozenset[str]) -> tuple[int, int]:
+    """An element's zone, and its depth in furniture."""
+    outer, depth, named = parent.zone, parent.depth, hints & _FURNITURE_WORDS
+    if tag == "main":
+        return max(outer, MAIN), 0
+    if tag == "article":
+        return ARTICLE, depth + bool(named)
+    if named - _FRAME_WORDS or ((tag == "header" or "header" in hints) and outer < MAIN):
+        return FURNITURE, depth + 1
+    if named or tag == "form":
+        return FURNITURE if outer == FURNITURE else _FRAME, depth + 1
+    return MAIN if outer in (UNMARKED, _FRAME) and hints & _CONTENT_WORDS else outer, depth
 
 
 def _hints(attributes: dict[str, str]) -> frozenset[str]:

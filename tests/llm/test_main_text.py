@@ -39,6 +39,13 @@ LAYOUTS = [
     f'<div role="alert">{CHATTER}</div><div role="main">{ARTICLE}<p hidden>{CHATTER}</p></div>',
     f'<script>document.write("</p>{CHATTER}")</script><!-- {CHATTER} -->'
     f"<style>p{{}}</style>{ARTICLE}",
+    f'<form id="page"><div id="menu">{MENU}</div><div id="content">{ARTICLE}</div></form>',
+    f'<div class="layout-sidebar"><div class="content">{ARTICLE}</div>'
+    f'<div class="sidebar"><div class="content">{CHATTER}</div></div></div>',
+    f'<main>{ARTICLE}</main><div class="related"><article>{CHATTER}</article></div>',
+    f'<div class="sidebar"><article>{CHATTER * 9}</article></div><article>{ARTICLE}</article>',
+    f'<div>{ARTICLE}</div><div class="sidebar"><article>{CHATTER}</article></div>',
+    f'<article class="post comments-open">{ARTICLE}<article class="sponsored">{CHATTER}',
 ]
 
 
@@ -70,6 +77,9 @@ def test_odd_pages(spark, tree):
         None: "",
         "": "",
         f"<nav>{MENU}</nav>": "",
+        f'<div class="cookie-notice"><div class="content">{CHATTER}': "",
+        '<article><p>Before <span class="ad">Buy now</span> and after': "Before and after",
+        '<article><pre>x = 1 <span class="comment"># the first one</span>': "x = 1 # the first one",
         "<article><header><h1>Ti<b>tle</h1></header><p>a &amp;lt;\n\t&#233;&nbsp;b<br>c</b></i>": (
             "Title\na &lt; é b c"
         ),
