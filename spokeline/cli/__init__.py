@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -56,8 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data has failed a check."""
-    arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    return run_command(**vars(build_parser().parse_args(argv)))
+
+
+def run_command(command: Callable, **arguments) -> int:
+    """Call a command with a session and scratch space of its own, and return the exit status."""
     owns_session = SparkSession.getActiveSession() is None
     spark = build_session(f"spokeline-{command.__name__}")
     _set_up_logging(spark)

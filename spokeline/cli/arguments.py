@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -84,7 +84,12 @@ TYPES = {
 }
 
 
-def add_command(commands, function: Callable) -> None:
+def add_command(
+    commands,
+    function: Callable,
+    helps: Mapping[str, str] = HELP,
+    types: Mapping[str, Callable] = TYPES,
+) -> None:
     """Offer a function of ``(spark, ...)`` as a command. Parameters with a default are options."""
     description = inspect.getdoc(function)
     parser = commands.add_parser(
@@ -94,16 +99,16 @@ def add_command(commands, function: Callable) -> None:
     )
     parser.set_defaults(command=function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        option, text, default = f"--{name.replace('_', '-')}", HELP[name], parameter.default
+        option, text, default = f"--{name.replace('_', '-')}", helps[name], parameter.default
         if default is parameter.empty:
-            parser.add_argument(name, type=TYPES.get(name), help=text)
+            parser.add_argument(name, type=types.get(name), help=text)
         elif default is False:
             parser.add_argument(option, action="store_true", help=text)
         elif default == ():
             parser.add_argument(option, nargs="+", default=(), help=text)
         else:
             text += "" if default is None else f" (default: {default})"
-            parser.add_argument(option, type=TYPES.get(name), default=default, help=text)
+            parser.add_argument(option, type=types.get(name), default=default, help=text)
 
 
 def table_at(
