@@ -25,6 +25,7 @@ from spokeline.llm import (
 )
 from spokeline.llm.labelled_pages import labelled_pages
 from spokeline.llm.license_templates import CORE_PHRASES
+from spokeline.llm.stages import whole_folder
 from spokeline.llm.text import array_sum
 from spokeline.scratch import scratch_folder
 from spokeline.session import configure
@@ -48,7 +49,8 @@ def store_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token shards, by default to scratch, and give each document's place and checksum."""
     spark = documents.sparkSession
     folder = folder or scratch_folder(spark, "tokens")
-    token_shards.write_token_shards(documents, folder, tokenizer_file(), END_ID)
+    with whole_folder(spark, folder) as draft:
+        token_shards.write_token_shards(documents, draft, tokenizer_file(), END_ID)
     stored = token_shards.read_token_shards(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
