@@ -7,11 +7,17 @@ last return rows of ``docs`` unchanged, with whatever columns it has; no rows in
 
 from __future__ import annotations
 
+import argparse
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.cli import run_command
 from spokeline.llm import decontamination, mixing, near_duplicates, quality
 from spokeline.llm.queries import MIXTURE, read_corpus_table, store_tokens
-from spokeline.scratch import materialize
+from spokeline.llm.stages import run_stages
+from spokeline.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +50,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, MIXTURE)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token shards and return each row's place and checksum in them.
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Write token shards, by default to scratch, and return each row's place and checksum in them.
 
     Each copy of a document is stored. A null text is the end id alone.
     """
-    return store_tokens(docs)
+    return store_tokens(docs, folder)
 
 
 STAGES = [
@@ -61,9 +69,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under ``output`` and reread.
+
+    The shards go to ``<output>/tokens``. A run that was stopped goes on with its unfinished stage
+    if it is given the same ``output``. The default is a new folder in the shared scratch space.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    store = partial(encode, folder=f"{output}/tokens")
+    stages = [(name, store if stage is encode else stage) for name, stage in STAGES]
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), stages, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder, or that of a stopped run to go on with")
+    arguments = parser.parse_args()
+    sys.exit(run_command(run, sf_dir=arguments.dataset, output=arguments.output))
