@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from spokeline.llm import queries
+from spokeline.llm.token_shards import read_token_shards
 from tests.comparison import assert_same, plan_of
 from tests.llm.corpus import bag, odd_documents, prose, table_of, write_corpus
 
@@ -44,7 +45,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         benchmark=[(1, item)],
         labels=[(number, 1, 0) for number in range(50)] + [(300, 0, 0), (301, None, None)],
     )
-    copies = bag(corpus_pipeline.run(spark, data_dir), "doc_id")
+    copies = bag(corpus_pipeline.run(spark, data_dir, output=f"{data_dir}/run"), "doc_id")
+    assert copies == bag(read_token_shards(spark, f"{data_dir}/run/tokens"), "doc_id")
     assert copies.keys() == {(number,) for number in range(100)}
     assert sorted(copies.values()) == [1] * 50 + [2] * 50
 
