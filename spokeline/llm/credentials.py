@@ -29,8 +29,9 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Shape:
     """One kind of part. Its matches are taken from left to right without overlaps.
 
-    The part is the match's ``group``, which must end it. One of fewer than ``min_length``
-    characters is then dropped. The pattern must not match the empty text.
+    The part is the match's ``group``. If more of the match follows, that must be the group
+    ``tail``. A part of fewer than ``min_length`` characters is then dropped. The pattern must not
+    match the empty text.
     """
 
     kind: str
@@ -39,10 +40,15 @@ class Shape:
     is_weak: bool = False
     group: int = 0
     min_length: int = 1
+    tail: int | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""[^\s"',;]"""
+# Where a name begins, also inside ``dbPassword``. What follows matches in either case.
+_NAMED = r"(?:(?<![A-Za-z])|(?=[A-Z])(?<=[a-z]))(?i)"
+# The two sides of the colon in ``scheme://user:password@host``.
+_URL_USER, _URL_PASSWORD = r"""[^\s"'/:@]*+""", r"""[^\s"'/@]++"""
 
 STRONG_SHAPES = (
     Shape(
@@ -59,15 +65,15 @@ WEAK_SHAPES = (
     Shape(
         "account",
         IDENTIFIER,
-        r"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|(?:client|app|key)_?id)"
-        rf"{_ASSIGNED}({_VALUE}+)",
+        rf"{_NAMED}(?:user(?:[_ ]?(?:name|id))?|login|(?:client|app|key)_?id)"
+        rf"{_ASSIGNED}([{_VALUE}&&[^&]]+)",
         is_weak=True,
         group=1,
     ),
     Shape(
         "passphrase",
         SECRET,
-        rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}({_VALUE}{{4,}})",
+        rf"{_NAMED}(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}({_VALUE}{{4,}})",
         is_weak=True,
         group=1,
     ),
@@ -75,10 +81,34 @@ WEAK_SHAPES = (
     Shape(
         "endpoint",
         ENDPOINT,
-        r"(?i)(?<![a-z])(?:(?:https?|s?ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://"
-        rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}){_VALUE}+",
+        rf"{_NAMED}(?:(?:https?|s?ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://"
+        rf"(?!{_URL_USER}:{_URL_PASSWORD}@)"
+        rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED})[{_VALUE}&&[^?]]+",
         is_weak=True,
     ),
+    Shape(
+        "url_user",
+        IDENTIFIER,
+        f"://({_URL_USER})(:{_URL_PASSWORD}@)",
+        is_weak=True,
+        group=1,
+        tail=2,
+    ),
+    Shape(
+        "url_password",
+        SECRET,
+        f"://{_URL_USER}:({_URL_PASSWORD})(@)",
+        is_weak=True,
+        group=1,
+        tail=2,
+    ),
+    Shape(
+        "url_host",
+        ENDPOINT,
+        rf"://{_URL_USER}:{_URL_PASSWORD}@([\w.:\[\]-]+)",
+        is_weak=True,
+        group=1,
+    ),
 )
 SHAPES = (*STRONG_SHAPES, *WEAK_SHAPES)
 
@@ -116,11 +146,13 @@ def _measured_matches(shape: Shape, rank: int) -> Column:
     def measure(found: Column, gaps: Column) -> Column:
         def describe(match: Column, at: Column) -> Column:
             value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+            tail = F.regexp_extract(match, shape.pattern, shape.tail) if shape.tail else F.lit("")
             return F.struct(
                 F.lit(rank).alias("rank"),
                 at.alias("ordinal"),
                 (F.length(gaps[at]) + F.length(match)).alias("step"),
                 F.length(value).alias("length"),
+                F.length(tail).alias("tail"),
                 (F.length(value) >= shape.min_length).alias("is_valid"),
             )
 
@@ -134,7 +166,7 @@ def _measured_matches(shape: Shape, rank: int) -> Column:
 
 
 def _locate_parts(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """One row per part with its place and scope. Its end is the running sum of the steps."""
+    """One row per part with its place and scope. A match ends at the running sum of steps."""
     breaks = _measured_matches(_SCOPE_BREAK, len(shapes))
     found = text.let(
         F.concat(*(_measured_matches(shape, rank) for rank, shape in enumerate(shapes))),
@@ -152,7 +184,7 @@ def _locate_parts(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         .select("key", F.inline("found"))
         .distinct()
         .repartition("key")
-        .withColumn("end", F.sum("step").over(along_kind))
+        .withColumn("end", F.sum("step").over(along_kind) - F.col("tail"))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(along_text))
         .where(F.col("is_valid") & ~is_break)

@@ -62,6 +62,13 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
         f"pwd=tulip{' ' * 196}user=ann": [],
         "login=ann password=madeupmadeup": ["ann", "madeupmadeup"],
         "https://x.example/0123456789abcdef": ["0123456789abcdef"],
+        "postgres://ann:tulip@db.example:5432/x": ["ann", "tulip", "db.example:5432"],
+        "😀 a://:one@x.example b://bo:two@[::1]": ["one", "x.example", "bo", "two", "[::1]"],
+        "https://ann@x.example http://x.example:8080/a@b http://x.example:80": [],
+        "mysql://db.example/x?user=ann&password=tulip": ["mysql://db.example/x", "ann", "tulip"],
+        "dbUser: ann\ndbPassword: tulip": ["ann", "tulip"],
+        "User Id=ann;Password=tulip;": ["ann", "tulip"],
+        "abuser: ann COMPASS: north": [],
     }
     texts = list(cases)
     found = {
