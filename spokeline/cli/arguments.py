@@ -15,6 +15,7 @@ from spokeline.sources.parquet_table import ParquetTable
 from spokeline.sources.quarantine import Quarantine
 from spokeline.sources.table import Table
 from spokeline.sources.warehouse import database_warehouse, parquet_warehouse
+from spokeline.streaming.live_scoring import predictions_table
 
 DATABASE_PREFIX = "db:"
 
@@ -123,6 +124,8 @@ def table_at(
 
 def predictions_at(spark: SparkSession, place: str) -> Table:
     """The predictions table, with the same columns whether batch or live scoring creates it."""
+    if not place.startswith(DATABASE_PREFIX):
+        return predictions_table(spark, place)
     return table_at(spark, place, schemas.LIVE_PREDICTIONS, "predicted_duration")
 
 

@@ -26,6 +26,7 @@ class Partitioning:
     """Puts each row in the folder ``<column><separator><value of the SQL expression>``.
 
     A new table gets an empty file in the partition ``initial``, which tells tools its columns.
+    ``is_scattered`` says that the rows of one write may fall in many partitions.
     """
 
     column: str
@@ -33,11 +34,12 @@ class Partitioning:
     separator: str = "="
     initial: str | None = None
     time_column: str | None = None
+    is_scattered: bool = True
 
     def arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add the partition column. Rebalancing merges small partitions and splits large ones."""
         rows = rows.withColumn(self.column, F.expr(self.expression))
-        return rows.hint("rebalance", self.column) if rebalance else rows
+        return rows.hint("rebalance", self.column) if rebalance and self.is_scattered else rows
 
     def folder_name(self, value: str) -> str:
         """The name of a partition's folder."""
@@ -60,6 +62,12 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning("period", month, initial=UNDATED, time_column=time_column)
 
 
+def by_arrival_day(time_column: str) -> Partitioning:
+    """One partition per date of a time that the rows of a write share, so none is shuffled."""
+    day = f"coalesce(date_format({time_column}, 'yyyy-MM-dd'), '{UNDATED}')"
+    return Partitioning("period", day, initial=UNDATED, time_column=time_column, is_scattered=False)
+
+
 class ParquetTable:
     """A Parquet folder that any tool can read, with one writing job at a time.
 
@@ -109,14 +117,14 @@ class ParquetTable:
         return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def read_between(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The rows of a :func:`by_month` table from ``start`` to before ``end``, in UTC.
+        """The rows of a table that is divided by time from ``start`` to before ``end``, in UTC.
 
-        Only the months in between are listed and opened.
+        Only the months or days in between are listed and opened.
         """
-        first, last = (start or date.min).isoformat()[:7], (end or date.max).isoformat()[:7]
-        # A month before the year 0 or after 9999 begins with a sign, and does not sort as text.
-        months = [it for it in self.partitions() if first <= it <= last or it[0] in "+-"]
-        return self.read(months).where(is_between(self.partitioning.time_column, start, end))
+        first, last = (start or date.min).isoformat(), (end or date.max).isoformat()
+        # A period before the year 0 or after 9999 begins with a sign, and does not sort as text.
+        wanted = [it for it in self.partitions() if first[: len(it)] <= it <= last or it[0] in "+-"]
+        return self.read(wanted).where(is_between(self.partitioning.time_column, start, end))
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""

@@ -20,7 +20,8 @@ from spokeline.operators.predictions import (
     window_metrics,
 )
 from spokeline.parallel import side_by_side
-from spokeline.sources.parquet_table import ParquetTable
+from spokeline.sources.files import Files
+from spokeline.sources.parquet_table import ParquetTable, by_arrival_day
 from spokeline.sources.table import Table
 from spokeline.streaming.control import StreamingJob
 from spokeline.streaming.views import publish_in_memory, publish_view
@@ -36,8 +37,13 @@ _ALL_ROWS = 2**31 - 1
 
 
 def predictions_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table of live predictions, in files."""
-    return ParquetTable(spark, path, schemas.LIVE_PREDICTIONS)
+    """The table of predictions in files, divided by processing date; batch rows are undated.
+
+    A folder that already holds plain files stays flat, or other tools would overlook those.
+    """
+    is_flat = any(not entry.is_folder for entry in Files(spark).list(path))
+    by_day = None if is_flat else by_arrival_day("processing_timestamp")
+    return ParquetTable(spark, path, schemas.LIVE_PREDICTIONS, by_day)
 
 
 def score_trips(raw: DataFrame, model: DurationModel) -> DataFrame:
