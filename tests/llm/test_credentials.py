@@ -26,7 +26,7 @@ def strong_findings(text: str | None) -> tuple:
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16],
     }
-    spans = [(kind, *match.span(match.re.groups)) for kind in kinds for match in kinds[kind]]
+    spans = [(kind, *match.span()) for kind in kinds for match in kinds[kind]]
     spelled = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda it: it[1]))
     return *map(len, kinds.values()), hashlib.sha256(spelled.encode()).hexdigest()
 
@@ -46,6 +46,19 @@ def test_strong_findings_equal_a_plain_scan(spark, tmp_path):
         assert hashlib.sha256(",".join(strong).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_is_placed_and_ordered_from_its_name(spark, tmp_path):
+    cases = {
+        '😀 Token" : "madeupmadeup"': "assign:2:24",
+        "token=madeupmadeu": "",
+        "secret=0123456789abcdef": "assign:0:23,hex:7:23",
+        f"api_key={ACCESS_ID}": "assign:0:28,access:8:28",
+        "0123456789abcdefapikey=madeupmadeup": "hex:0:17,assign:16:35",
+        "pwd=tulip user=token=madeupmadeup": "passphrase:4:9,assign:15:33,account:15:33",
+    }
+    scanned = queries.secret_scan(spark, write_corpus(tmp_path, documents=numbered(cases)))
+    assert bag(scanned, "doc_id", "spans") == Counter(numbered(cases.values()))
+
+
 def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
     key = "MadeUp/Key" * 4
     cases = {
