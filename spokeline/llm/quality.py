@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +26,11 @@ from spokeline.llm import text
 from spokeline.llm.frames import broadcast_if_small
 from spokeline.llm.text import let
 
-_TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
-_SYMBOL = r"[#*$%&|<>]"
+# Java looks listed characters up in one table, but tries ranges and named classes one by one.
+_SPACE, _PUNCTUATION = re.escape(string.whitespace), re.escape(string.punctuation)
+_WORD = f"[^{_SPACE}]+"
+_TOKEN = f"[^{_PUNCTUATION}{_SPACE}]+|[{_PUNCTUATION}]+"
+_BETWEEN_SYMBOLS = r"[^#*$%&|<>]+"
 _REPEAT_WINDOW = 8
 # Weights are whole multiples of this many nats, so that their sums are exact.
 _WEIGHT_UNIT = 1e-4
@@ -59,15 +64,19 @@ class QualityModel:
         # Catalyst folds this into one constant, where lit() would make an expression per weight.
         table = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
 
-        def mean(weights: Column, grams: Column) -> Column:
-            total = F.aggregate(
-                grams,
-                F.lit(0).cast("long"),
-                lambda so_far, gram: so_far + weights[_bucket(gram, len(self.weights))],
-            )
-            return total * _WEIGHT_UNIT / F.greatest(F.size(grams), F.lit(1))
+        def mean(weights: Column, hashes: Column) -> Column:
+            def weight(gram: Column) -> Column:
+                return weights[_bucket(gram, len(self.weights))]
 
-        return let(table, lambda weights: let(_grams(content), lambda grams: mean(weights, grams)))
+            def ending_at(unigram: Column, at: Column) -> Column:
+                bigram = F.xxhash64(hashes[at - 1], unigram)
+                return F.when(at > 0, weight(unigram) + weight(bigram)).otherwise(weight(unigram))
+
+            total = text.array_sum(F.transform(hashes, ending_at))
+            return total * _WEIGHT_UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+
+        unigrams = text.word_hashes(text.matches(content, _TOKEN))
+        return let(table, lambda weights: let(unigrams, lambda hashes: mean(weights, hashes)))
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def fit_quality_model(
     counts = (
         trusted.select("text", F.lit(True).alias("is_trusted"))
         .union(raw.select("text", F.lit(False)))
-        .select("is_trusted", F.explode(_grams("text")).alias("gram"))
+        .transform(_gram_rows, "is_trusted")
         .groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
         .agg(F.expr("count_if(is_trusted) AS trusted"), F.expr("count_if(NOT is_trusted) AS raw"))
         .collect()
@@ -117,13 +126,13 @@ def judge_quality(
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            text.count_matches("text", _SYMBOL).alias("n_symbols"),
+            _symbols("text").alias("n_symbols"),
             _duplicate_lines("text").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
             model.score("text").alias("score"),
         )
 
-    words = text.matches("text", text.SPACED_WORD)
+    words = text.matches("text", _WORD)
     measured = documents.select("doc_id", F.inline(F.array(let(words, measures))))
     failed = rules.fails(F.col("n_words"), F.col("n_repeat_words"))
     return measured.select(
@@ -139,24 +148,39 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`judge_quality` keeps."""
     failed = let(
-        text.matches("text", text.SPACED_WORD),
+        text.matches("text", _WORD),
         lambda words: rules.fails(F.size(words).cast("long"), _repeated_words(words)),
     )
     return documents.where(~failed & (model.score("text") >= rules.min_score))
 
 
-def _grams(content: Column | str) -> Column:
-    unigrams = text.word_hashes(text.matches(content, _TOKEN))
-    return let(unigrams, lambda hashes: F.concat(hashes, text.gram_hashes(hashes, 2)))
+def _gram_rows(texts: DataFrame, *also: str) -> DataFrame:
+    """One row per unigram and bigram of each ``text``: the columns ``also`` and the hash ``gram``.
+
+    Spark compiles generators into one loop with the aggregate after them, but interprets lambdas.
+    """
+    pairs = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))
+    bigram = F.when(F.col("next").isNotNull(), F.xxhash64("unigram", F.xxhash64("next")))
+    return (
+        texts.select(*also, text.matches("text", _TOKEN).alias("tokens"))
+        .select(*also, F.inline(pairs).alias("token", "next"))
+        .withColumn("unigram", F.xxhash64("token"))
+        .select(*also, F.explode(F.array("unigram", bigram)).alias("gram"))
+        .where(F.col("gram").isNotNull())
+    )
 
 
 def _bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(gram, F.lit(buckets))
 
 
+def _symbols(content: Column | str) -> Column:
+    return F.length(F.regexp_replace(text.or_empty(content), _BETWEEN_SYMBOLS, "")).cast("long")
+
+
 def _duplicate_lines(content: Column | str) -> Column:
     lines = F.split(text.or_empty(content), "\n")
-    worded = F.filter(lines, lambda line: line.rlike(text.SPACED_WORD))
+    worded = F.filter(lines, lambda line: line.rlike(_WORD))
     return let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 

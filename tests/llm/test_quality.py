@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokeline.llm import quality, queries
+from spokeline.llm.text import gram_hashes, word_hashes
 from tests.comparison import plan_of
 from tests.llm.corpus import (
     bag,
@@ -62,6 +65,45 @@ def test_score_is_the_mean_log_ratio(spark):
     assert scores == pytest.approx({"good": math.log(1.5), "bad": math.log(0.5)}, abs=0.003)
 
 
+def test_fitting_and_scoring_take_every_unigram_and_bigram_once(spark):
+    texts = ["a".join(string.printable), string.printable, "a b a b", "b,a"]
+    texts += [row[1] for row in odd_documents()]
+    marks = re.escape(string.punctuation)
+    tokens = [re.findall(rf"[^{marks}\s]+|[{marks}]+", text or "", re.A) for text in texts]
+    unigrams = word_hashes("tokens")
+    buckets = F.transform(F.concat(unigrams, gram_hashes(unigrams, 2)), lambda it: F.pmod(it, 9973))
+    listed = spark.createDataFrame(numbered(tokens), "doc_id long, tokens array<string>")
+    grams = dict(listed.select("doc_id", buckets).collect())
+    trusted, raw = Counter(grams[0] + grams[1] + grams[2]), Counter(sum(grams.values(), []))
+    weights = [0] * 9973
+    for bucket, count in raw.items():
+        share = (count + 1) / (raw.total() + 9973)
+        trusted_share = (trusted[bucket] + 9973 * share) / (trusted.total() + 9973)
+        weights[bucket] = round(math.log(trusted_share / share) / 1e-4)
+
+    documents = table_of(spark, numbered(texts))
+    model = quality.fit_quality_model(documents.where("doc_id < 3"), documents, 9973, prior=1)
+    assert model.weights == tuple(weights)
+    means = {key: sum(weights[it] * 1e-4 / len(own) for it in own) for key, own in grams.items()}
+    assert dict(documents.select("doc_id", model.score("text")).collect()) == pytest.approx(means)
+
+
+def test_fitting_tokenizes_each_frame_once_and_interprets_no_lambda(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, documents=numbered([prose(1, 30)]))
+    documents = queries.read_corpus_table(spark, folder, "documents")
+    collect, plans = type(documents).collect, []
+
+    def noting_the_plan(frame):
+        plans.append(plan_of(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(type(documents), "collect", noting_the_plan)
+    quality.fit_quality_model(documents, documents)
+    (plan,) = plans
+    assert "lambdafunction" not in plan
+    assert plan.count("regexp_extract_all") == 2
+
+
 def test_verdicts_agree_with_held_out_labels_and_need_no_shuffle(spark, sample_data):
     documents = queries.read_corpus_table(spark, sample_data, "documents")
     labels = queries.read_corpus_table(spark, sample_data, "labels")
