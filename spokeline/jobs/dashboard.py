@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.jobs.cleaning import CleanedFolder
-from spokeline.jobs.loading import load_new_trips
+from spokeline.jobs.loading import highest_id, load_new_trips
 from spokeline.jobs.scoring import predict_unscored
 from spokeline.ml.duration import DurationModel
 from spokeline.operators.features import feature_table
@@ -50,12 +50,12 @@ class DashboardChain:
         """Run the stages in order and return the dashboard. ``names`` are the files of ``raw``."""
         run_id = f"{load_time:%Y%m%dT%H%M%S%f}"
         try:
-            last_id = self._last_id_before(run_id)
-            trips = self._load(raw, load_time, names)
+            last_id = highest_id(self.warehouse.open().read())
+            is_new = F.col("id") > self._last_id_before(run_id, last_id)
+            trips = self._load(raw, load_time, names, last_id)
             rides = publish(feature_table(trips), f"{self.folder}/features")
-            new_scores = self._score(rides, run_id)
-            marked = trips.withColumn("is_new", F.col("id") > last_id)
-            stations = station_dashboard(marked, self.predictions.read(), new_scores)
+            logged, new_scores = self._score(rides, run_id)
+            stations = station_dashboard(trips.withColumn("is_new", is_new), logged, new_scores)
             dashboard = publish(stations, f"{self.folder}/dashboard")
         except Exception:
             log.error("The run with the load time %s failed; it is safe to retry it", load_time)
@@ -63,28 +63,32 @@ class DashboardChain:
         log.info("The run with the load time %s is complete", load_time)
         return dashboard
 
-    def _last_id_before(self, run_id: str) -> int:
+    def _last_id_before(self, run_id: str, last_id: int) -> int:
+        """The ``last_id`` that the first attempt of this run has found."""
         files, note = Files(self.quarantine.spark), f"{self.folder}/runs/{run_id}/last_id"
         if not files.exists(note):
-            last_id = self.warehouse.open().read().agg(F.zeroifnull(F.max("id"))).first()[0]
             files.write_text(note, str(last_id))
         return int(files.read_text(note))
 
     def _load(
-        self, raw: DataFrame, load_time: datetime, names: Collection[str] | None
+        self, raw: DataFrame, load_time: datetime, names: Collection[str] | None, last_id: int
     ) -> DataFrame:
         outputs = CleanedFolder(raw.sparkSession, f"{self.folder}/cleaned")
         outputs.write(raw, names or (), self.quarantine)
         cleaned = outputs.read(names)
-        load_new_trips(cleaned, self.warehouse, self.quarantine, load_time, names or ())
+        load_new_trips(cleaned, self.warehouse, self.quarantine, load_time, names or (), last_id)
         trips = self.warehouse.read()
         if faulty := unloaded_rides(cleaned, trips).count():
             raise LoadInvalid(f"{faulty} delivered rides are not in the warehouse exactly once.")
         return trips
 
-    def _score(self, rides: DataFrame, run_id: str) -> DataFrame:
+    def _score(self, rides: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+        """Score the rides that have no prediction; return the log's rows and the new scores."""
         path = f"{self.folder}/runs/{run_id}/scores"
         scores = ParquetTable(rides.sparkSession, path, schemas.PREDICTIONS)
-        scores.append(predict_unscored(rides, self.model, self.predictions.open().read()), run_id)
-        log.info("Scored %d rides", self.predictions.append(scores.read(), f"dashboard-{run_id}"))
-        return scores.read()
+        logged, is_retry = self.predictions.open().read(), scores.has_applied(run_id)
+        scores.append(predict_unscored(rides, self.model, logged), run_id)
+        new_scores = scores.read()
+        log.info("Scored %d rides", self.predictions.append(new_scores, f"dashboard-{run_id}"))
+        # Since an earlier attempt, other jobs may have logged predictions that rival its scores.
+        return (self.predictions.read() if is_retry else logged), new_scores

@@ -87,11 +87,17 @@ def station_dashboard(trips: DataFrame, log: DataFrame, new_scores: DataFrame) -
     """Per start station, its trips set against their latest predictions.
 
     ``trips`` mark those just loaded with ``is_new``, and ``new_scores`` has the rides just scored.
+    A ride that has no prediction in ``log`` takes its new score, so the log need not hold those.
     """
-    predicted, actual = F.col("predicted_duration"), F.col("trip_duration_minutes")
+    latest = latest_per_ride(log).select("ride_id", "predicted_duration")
+    scored = new_scores.selectExpr(
+        "ride_id", "nanvl(predicted_duration, NULL) AS new_score", "true AS is_newly_scored"
+    )
+    predicted = F.coalesce("predicted_duration", "new_score")
+    actual = F.col("trip_duration_minutes")
     return (
-        trips.join(latest_per_ride(log).select("ride_id", predicted), "ride_id", "left")
-        .join(new_scores.selectExpr("ride_id", "true AS is_newly_scored"), "ride_id", "left")
+        trips.join(latest, "ride_id", "left")
+        .join(scored, "ride_id", "left")
         .groupBy("start_station_id")
         .agg(
             row_count("total_trips"),

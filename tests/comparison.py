@@ -8,7 +8,9 @@ from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.sources.dataset import table_path
@@ -46,6 +48,17 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises each time that one of them is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def note_read() -> bool:
+        reads.add(1)
+        return True
+
+    return frame.where(F.udf(note_read, "boolean", useArrow=False).asNondeterministic()()), reads
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Timestamps without a zone, and texts in one representation."""
 

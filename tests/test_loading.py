@@ -11,14 +11,17 @@ from spokeline.jobs import loading
 from spokeline.jobs.cleaning import CleanedFolder
 from spokeline.jobs.loading import LoadReport
 from spokeline.operators.cleaning import clean_trips
+from spokeline.session import using_settings
 from spokeline.sources.database import Database
 from spokeline.sources.parquet_table import ParquetTable
 from spokeline.sources.table import Table
 from spokeline.sources.warehouse import database_warehouse, parquet_warehouse
+from tests.comparison import counting_reads, plan_of
 from tests.faults import Stopped, stop_at_call
 from tests.rows import LOAD_TIME, data_files, frame, raw_trip, stored_trip, values, write_csv
 
 MAY, JUNE = datetime(2024, 5, 1, 8), datetime(2024, 6, 1, 8)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def cleaned(spark, *trips):
@@ -106,6 +109,38 @@ def test_loading_twice_equals_loading_once(spark, warehouse, quarantine):
     assert values(quarantine.too_long_trips.read(), "ride_id") == ["long"]
 
 
+def test_large_delivery_is_read_once_to_load_and_once_to_quarantine(
+    spark, three_months, quarantine
+):
+    trips, reads = counting_reads(cleaned(spark, raw_trip("r3"), raw_trip("r5"), raw_trip("r5")))
+    with using_settings(spark, NO_BROADCAST):
+        report = loading.load_new_trips(trips, three_months, quarantine, LOAD_TIME)
+    assert report == LoadReport(inserted=1, skipped=2)
+    assert reads.value == 2 * 3
+
+
+def test_small_delivery_narrows_the_stored_ids(spark, three_months, quarantine, monkeypatch):
+    plans = []
+    monkeypatch.setattr(three_months, "append", lambda rows: plans.append(plan_of(rows)) or 0)
+    loading.load_new_trips(cleaned(spark, raw_trip("r5")), three_months, quarantine, LOAD_TIME)
+    assert "BroadcastHashJoin LeftSemi" in plans[0]
+
+
+@pytest.mark.parametrize(
+    ("trips", "expected"),
+    [
+        ([], LoadReport()),
+        ([raw_trip(None)], LoadReport()),
+        ([raw_trip("r3")] * 2, LoadReport(skipped=2)),
+        ([raw_trip("long", member_casual="m" * 21)] * 2, LoadReport(quarantined=2)),
+    ],
+    ids=["empty", "unusable", "stored", "too long"],
+)
+def test_load_that_adds_nothing_counts_its_rows(spark, three_months, quarantine, trips, expected):
+    report = loading.load_new_trips(cleaned(spark, *trips), three_months, quarantine, LOAD_TIME)
+    assert report == expected
+
+
 @pytest.mark.parametrize("is_foreign", [False, True], ids=["own table", "existing table"])
 def test_other_clients_can_insert_between_loads_into_a_database(spark, quarantine, is_foreign):
     table = database_warehouse(spark, Database.embedded(spark))
