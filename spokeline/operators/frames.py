upsert_corrected_trips: tell new rides from stored ones only once

Symptom: A merge read six times as many rows as its tables hold, and shuffled whole trips again and again.
Evidence: The written copy of the delivery was scanned and shuffled four times, each time to find out which of its 982,888 rides are stored; 23,191 are. The result then shuffled the whole merged warehouse to attach the actions.
Fix: Rides are looked up in the stage that already groups their copies, and stored and new ones are written apart, so each later step reads only its own. Inserted rows are known by their ids and skip the last join. Merges and loads narrow the stored side only by a delivery that is smaller than it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 930 -> 698 s, shuffle 7.03 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.38 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 4219 -> 3554 s, shuffle 71.10 -> 37.78 GB, spill 0.00 -> 0.00 GB, read 31.58 -> 26.12 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 772 MB; with hot keys, at 1 GB of input CPU 888 -> 842 s, shuffle 6.92 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.37 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -60,10 +60,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with for the frame. No row is read to find it."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcastable(frame: DataFrame) -> bool:
     """Whether Spark expects the frame to be small enough for a join to broadcast it."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:

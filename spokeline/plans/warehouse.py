@@ -138,9 +138,18 @@ def upsert_corrected_trips(
     """The warehouse after merging in new and corrected rides, with the ``action`` on each."""
     warehouse = warehouse_copy(spark, data_dir)
     cleaned = clean_trips(read_table(spark, data_dir, "raw_trips"))
-    actions = loading.merge_corrections(cleaned, warehouse, new_quarantine(spark), load_time)
-    merged = warehouse.read().drop("id").join(actions, "ride_id", "left")
-    return merged.fillna({"action": "untouched"})
+    quarantine, last_id = new_quarantine(spark), loading.highest_id(warehouse.read())
+    actions = loading.merge_corrections(cleaned, warehouse, quarantine, load_time, last_id)
+    # Inserted rows are known by their ids, so only the earlier ones need a join.
+    merged, is_inserted = warehouse.read(), F.col("id") > last_id
+    inserted = merged.where(is_inserted).withColumn("action", F.lit("inserted"))
+    return (
+        merged.where(~is_inserted | F.isnull("id"))
+        .join(actions.where("action != 'inserted'"), "ride_id", "left")
+        .unionByName(inserted)
+        .fillna({"action": "untouched"})
+        .drop("id")
+    )
 
 
 UPSERT_CORRECTED_TRIPS_SQL = f"""

@@ -8,12 +8,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeline.schemas import PARQUET_OPTIONS
-from spokeline.session import is_local
+from spokeline.session import is_local, with_own_settings
 from spokeline.sources.files import Files, OwnFolder, literal_path
 
+_DEFAULT_ROW_GROUP_BYTES = 128 * 2**20
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,6 +37,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
+def materialize_split(
+    frame: DataFrame, condition: Column, purpose: str
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`materialize`, but as two copies: the rows that meet a condition, and the rest.
+
+    One pass writes both. Reading either leaves the other unopened, and each has its own size.
+    """
+    spark, path = frame.sparkSession, _write_sides(frame, condition, purpose)
+
+    def read(side: str) -> DataFrame:
+        folder = f"{path}/split_side={side}"
+        Files(spark).make_folder(folder)
+        return spark.read.schema(frame.schema).parquet(literal_path(folder))
+
+    return read("met"), read("rest")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the scratch space that is taken inside the block when the block ends.
@@ -49,6 +69,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write_sides(frame: DataFrame, condition: Column, purpose: str) -> str:
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    sided = frame.withColumn("split_side", F.when(condition, "met").otherwise("rest"))
+    # With room for more open files than there are sides, a task need not sort its rows by side.
+    sided = with_own_settings(sided, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+    # Its two files then share the memory that one would have for a row group.
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    half = settings.getLong("parquet.block.size", _DEFAULT_ROW_GROUP_BYTES) // 2
+    writer = sided.write.options(**PARQUET_OPTIONS).option("parquet.block.size", half)
+    writer.partitionBy("split_side").parquet(path)
+    return path
+
+
 def _scratch_root(spark: SparkSession) -> str:
     if scope := _scope.get():
         return scope

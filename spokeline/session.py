@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
     # Trip times carry no zone. In UTC no wall-clock time is skipped or repeated.
@@ -82,6 +82,14 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def with_own_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The frame in a copy of its session, with settings that actions beside it must not see."""
+    spark = frame.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(own._jsparkSession, frame._jdf.logicalPlan()), own)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from spokeline.jobs import loading
 from spokeline.jobs.cleaning import CleanedFolder
 from spokeline.jobs.loading import LoadReport
 from spokeline.operators.cleaning import clean_trips
+from spokeline.plans.warehouse import upsert_corrected_trips
 from spokeline.session import using_settings
 from spokeline.sources.database import Database
 from spokeline.sources.parquet_table import ParquetTable
@@ -18,7 +20,16 @@ from spokeline.sources.table import Table
 from spokeline.sources.warehouse import database_warehouse, parquet_warehouse
 from tests.comparison import counting_reads, plan_of
 from tests.faults import Stopped, stop_at_call
-from tests.rows import LOAD_TIME, data_files, frame, raw_trip, stored_trip, values, write_csv
+from tests.rows import (
+    LOAD_TIME,
+    data_files,
+    frame,
+    raw_trip,
+    stored_trip,
+    values,
+    write_csv,
+    write_dataset,
+)
 
 MAY, JUNE = datetime(2024, 5, 1, 8), datetime(2024, 6, 1, 8)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -185,6 +196,44 @@ def test_merge_keeps_ids_and_rewrites_only_months_that_change(spark, three_month
     assert contents(three_months) == merged
 
 
+def test_merged_warehouse_is_returned_without_rereading_the_inserted_rides(spark, tmp_path):
+    tables = {"raw_trips": [raw_trip("r1"), raw_trip("r2")], "bike_trips": [stored_trip(1)]}
+    with using_settings(spark, NO_BROADCAST):
+        merged = upsert_corrected_trips(spark, write_dataset(tmp_path, **tables))
+        plan = plan_of(merged)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan)) == 1
+    assert "GreaterThan(id,1)" in plan and "delivered-" not in plan
+    assert values(merged, "ride_id", "action") == [("r1", "unchanged"), ("r2", "inserted")]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_merge_copes_with_repeated_rides_and_null_keys(spark, tmp_path, settings):
+    stored = [
+        stored_trip(1, MAY),
+        stored_trip(2, JUNE, ride_id="r1"),
+        stored_trip(3, started_at=None),
+        stored_trip(4, id=None),
+        stored_trip(5, ride_id=None),
+        stored_trip(6),
+    ]
+    raw = [
+        *map(raw_trip, ["r1", "r1", "r3", "r4", "r7", "r7", None]),
+        raw_trip("r6", member_casual="m" * 21),
+        raw_trip("r7", member_casual=None, source_file="b.csv"),
+    ]
+    data = write_dataset(tmp_path, raw_trips=raw, bike_trips=stored)
+    with using_settings(spark, settings):
+        merged = upsert_corrected_trips(spark, data)
+        assert values(merged, "ride_id", "month", "member_casual", "action") == [
+            *[("r1", 7, "member", "updated")] * 4,
+            ("r3", 7, "member", "updated"),
+            ("r4", 7, "member", "unchanged"),
+            ("r6", 7, "member", "untouched"),
+            ("r7", 7, None, "inserted"),
+            (None, 7, "member", "untouched"),
+        ]
+
+
 def test_merge_stopped_halfway_loses_nothing_and_can_be_finished(spark, three_months, quarantine):
     trips = cleaned(spark, raw_trip("r2"), raw_trip("r5"))
     with pytest.raises(Stopped), stop_at_call(ParquetTable, "append"):

@@ -6,10 +6,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeline.parallel import side_by_side
-from spokeline.scratch import materialize, scratch_folder, scratch_scope
-from spokeline.session import using_settings
+from spokeline.scratch import materialize, materialize_split, scratch_folder, scratch_scope
+from spokeline.session import using_settings, with_own_settings
+from tests.comparison import counting_reads
+from tests.rows import values
 
 
 def folder_of(frame) -> Path:
@@ -20,6 +23,26 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_split_copy_takes_one_pass_and_loses_no_row(spark):
+    numbers, reads = counting_reads(spark.range(4).selectExpr("nullif(id, 0) AS number"))
+    met, rest = materialize_split(numbers, F.col("number") > 1, "test")
+    assert (values(met, "number"), values(rest, "number")) == ([2, 3], [1, None])
+    assert reads.value == 4
+    assert not set(met.inputFiles()) & set(rest.inputFiles())
+
+    met, rest = materialize_split(spark.range(2), F.lit(True), "test")
+    assert (values(met, "id"), values(rest, "id")) == ([0, 1], [])
+
+
+def test_own_settings_of_a_frame_do_not_reach_its_session(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    numbers = with_own_settings(spark.range(2), {key: "3"})
+    assert values(numbers, "id") == [0, 1]
+    assert (numbers.sparkSession.conf.get(key), spark.conf.get(key)) == ("3", "0")
+    assert numbers.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.active().conf.get(key) == "0"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None
