clean_spreadsheet_exports: parse each delivered record once

Symptom: Cleaning a folder of multi-line CSV files read seven rows for each one delivered and spent most of its time parsing the same text again.
Evidence: All lines were scanned twice to find the headers. Records that Spark had split were quoted, joined and split again. The cleaned outputs and the quarantine each read all records and parsed their times.
Fix: Each pass hands on what it has found. Headers are kept, split fields are passed on as they are, and records are judged as they are read, with usable and rejected ones in separate files so that each writer reads only its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 654 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 6.26 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 4740 -> 3469 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 55.23 -> 37.45 GB, longest task 46 -> 57 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 982 -> 678 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 6.29 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -41,6 +41,16 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
+def as_field(text: Column) -> Column:
+    """A text that is already split off, in quotes only if :func:`unquote` would alter it."""
+    return F.when(text.startswith('"'), quote(text)).otherwise(text)
+
+
+def join_fields(fields: Column) -> Column:
+    """The line that holds these fields, each in quotes only if it needs them."""
+    return F.concat_ws(",", F.transform(fields, lambda field: quote(unquote(field))))
+
+
 def column_name(field: Column) -> Column:
     """A header field without quotes and capitals. Names are ASCII, so only that is folded."""
     return F.translate(unquote(field), ascii_uppercase, ascii_lowercase)

@@ -102,4 +102,4 @@ class CleanedFolder:
 def clean_folder(landing: CsvLanding, cleaned: CleanedFolder) -> int:
     """Clean every CSV file of a landing folder, and return the number of rows kept."""
     names = landing.names()
-    return cleaned.write(landing.trips(names), names, landing.quarantine)
+    return cleaned.write(landing.trips(names, cleaned.time_formats), names, landing.quarantine)

@@ -54,6 +54,15 @@ def materialize_split(
     return read("met"), read("rest")
 
 
+def materialize_apart(frame: DataFrame, condition: Column, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but the rows that meet a condition get files of their own.
+
+    A filter for or against a simple condition then skips the other files by their statistics.
+    """
+    path = literal_path(_write_sides(frame, condition, purpose))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the scratch space that is taken inside the block when the block ends.

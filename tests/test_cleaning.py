@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import csv
 from dataclasses import replace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokeline import schemas
 from spokeline.jobs.cleaning import CleanedFolder, clean_folder
 from spokeline.session import using_settings
-from spokeline.sources.landing import CsvLanding
+from spokeline.sources.landing import CsvLanding, read_csv_text
+from tests.comparison import plan_of
 from tests.faults import Stopped, stop_at_call
 from tests.rows import data_files, raw_trip, values, write_csv
 
@@ -125,6 +128,58 @@ def test_quoted_line_breaks_stay_in_their_field_if_allowed(inbox, landing):
     assert dict(values(kept, "line_text", "reason")) == faulty
 
 
+def test_multi_line_files_are_searched_for_headers_once_and_split_once(spark, inbox):
+    write_csv(inbox / "a.csv", [raw_trip(start_station_name="Elm,\nNorth")])
+    text = read_csv_text(spark, [str(inbox / "a.csv")], multi_line=True)
+    assert "Scan text" not in plan_of(text.headers) + plan_of(text.body)
+    assert values(text.headers, "line_text") == [HEADER]
+    assert tuple(text.body.selectExpr("line_text", "fields[4]").first()) == (None, "Elm,\nNorth")
+
+
+def test_folder_is_cleaned_with_the_times_parsed_while_reading_it(inbox, landing, cleaned):
+    write_csv(inbox / "a.csv", [raw_trip("a"), raw_trip("b", ended_at="soon"), raw_trip("c")])
+    write = mock.Mock(wraps=cleaned.outputs.replace_partitions)
+    with mock.patch.object(cleaned.outputs, "replace_partitions", write):
+        assert clean_folder(landing, cleaned) == 2
+
+    kept = write.call_args.args[0]
+    assert "RLIKE" not in plan_of(kept)
+    files = [pq.read_table(uri)["ride_id"].to_pylist() for uri in kept.inputFiles()]
+    assert sorted(map(sorted, files)) == [["a", "c"], ["b"]]
+
+
+def test_odd_records_of_a_spreadsheet_export_are_kept_or_set_aside(spark, tmp_path, inbox, landing):
+    slashed = {"started_at": "2024/07/01 08:00", "ended_at": "2024/07/01 08:30"}
+    sound = line(start_station_name='"""Elm"",\nNorth"', member_casual='""', **slashed)
+    malformed = {
+        line(start_station_name='"""a"",\nb"', member_casual="", end_lat="x"): "bad_coordinate",
+        line() + ",extra": "wrong_field_count",
+    }
+    rejected = [line(ride_id="NA"), "," * 12, line(ended_at="2024/02/30 08:30")]
+    (inbox / "a.csv").write_text("\n".join([HEADER, sound, "", *malformed, *rejected, sound]))
+    (inbox / "b.csv").write_text(f'"{HEADER}\n{line()}')
+    (inbox / "c.csv").write_text("")
+    outputs = CleanedFolder(spark, str(tmp_path / "cleaned"), ["Y/m/d H:M"])
+
+    assert clean_folder(replace(landing, multi_line=True), outputs) == 2
+    columns = ("ride_id", "start_station_name", "member_casual", "trip_duration_minutes")
+    assert values(outputs.read(), *columns) == [("r1", '"Elm",\nNorth', None, 30)] * 2
+    kept = landing.quarantine
+    assert dict(values(kept.malformed_lines.read(), "line_text", "reason")) == malformed
+    assert values(kept.refused_files.read(), "source_file") == ["b.csv"]
+    assert values(kept.rejected_trips.read(), "ended_at", "reason") == [
+        ("2024-07-01 08:10:00", "missing_ride_id"),
+        ("2024/02/30 08:30", "bad_end_time"),
+        (None, "missing_ride_id"),
+    ]
+
+
+def test_folder_of_empty_files_is_cleaned_to_nothing(inbox, landing, cleaned):
+    (inbox / "a.csv").write_text("")
+    assert clean_folder(replace(landing, multi_line=True), cleaned) == 0
+    assert cleaned.outputs.partitions() == ["a.csv"]
+
+
 def test_file_that_is_split_over_tasks_loses_no_line(spark, inbox, landing):
     rides = [f"r{number:03d}" for number in range(300)]
     write_csv(inbox / "long.csv", map(raw_trip, rides), schemas.TRIP_COLUMNS[::-1])
